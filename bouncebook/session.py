@@ -1,0 +1,26 @@
+"""A Spark session with the settings that the jobs are tuned for."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+# No result depends on these; they only affect speed and housekeeping.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def create_session(
+    master: str | None = None, conf: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session; without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("bouncebook")
+    if master is not None:
+        builder = builder.master(master)
+    return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()

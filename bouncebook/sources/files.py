@@ -1,0 +1,67 @@
+"""Small file operations on whatever file system the cluster is configured for."""
+
+import hashlib
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, file)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all.
+
+    Raises:
+        FileExistsError: If the file is there already; it is never overwritten.
+    """
+    file_system, path = _resolve(spark, file)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(file)
+
+
+def create_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` until the application ends. One that exists already is left alone."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path) and file_system.mkdirs(path):
+        file_system.deleteOnExit(path)
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the name, size and change time of every data file under ``paths``.
+
+    Spark lists the files and sums their hashes, without opening any of them.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    summary = listing.selectExpr(
+        "count(*)", "sum(cast(xxhash64(path, length, modificationTime) AS decimal(38)))"
+    ).first()
+    return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()

@@ -1,0 +1,49 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bouncebook.sources import files
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's own folder under ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_DIR, None)
+        if not configured and context.master.split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="bouncebook-"))
+    return context.getCheckpointDir()
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, into a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def scratch_path(spark: SparkSession, name: str | None = None) -> str:
+    """A place for output that need not outlive the application; a new one unless it is named."""
+    root = f"{shared_folder(spark)}/bouncebook"
+    files.create_temporary_folder(spark, root)
+    return f"{root}/{name or uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, now, into a scratch table, and read it back through ``spark``.
+
+    Unlike a checkpoint, the table can be read column by column, and Spark knows its true size. It
+    will broadcast the table when that is small enough, and shuffle it otherwise.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
