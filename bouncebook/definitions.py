@@ -33,6 +33,11 @@ def _prerequisites(name: str) -> list[str]:
     return list(dict.fromkeys(ordered))
 
 
+def definition_names() -> list[str]:
+    """The names of all definitions."""
+    return sorted(_texts())
+
+
 def definition(name: str) -> str:
     """One self-contained query over the raw tables."""
     steps = [f"{step} AS (\n{_texts()[step]})" for step in (*_prerequisites(name), name)]

@@ -15,7 +15,7 @@ SHARES = ["nsf_share", "cured_share", "repeat_share"]
 
 
 def behaviour_shares(transactions: DataFrame) -> DataFrame:
-    """Per loan with a bounce: how often it bounces, cures in time, and bounces within an episode."""
+    """Per loan with a bounce: how often it bounces, cures in time, and bounces mid-episode."""
     nsfs = F.count_if("is_nsf")
     return (
         transactions.where("loan_id IS NOT NULL")
@@ -36,10 +36,12 @@ def cluster_loans(shares: DataFrame, clusters: int = 5, restarts: int = 6) -> Da
     cured share to the highest, so that a number keeps its meaning from run to run.
     """
     shares = materialize(shares)
-    if shares.isEmpty():
+    kinds = materialize(shares.groupBy(*SHARES).count().sortWithinPartitions(*SHARES))
+    clusters = min(clusters, kinds.count())
+    if clusters < 2:
         return shares.withColumn("cluster_id", F.lit(0))
     as_points = VectorAssembler(inputCols=SHARES, outputCol="features").transform
-    points = as_points(materialize(shares.groupBy(*SHARES).count().sortWithinPartitions(*SHARES)))
+    points = as_points(kinds)
     fits = [
         partial(KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100).fit, points)
         for seed in range(restarts)

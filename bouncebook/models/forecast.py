@@ -20,7 +20,7 @@ def weekly_rate_forecast(
 ) -> DataFrame:
     """Forecast ``weeks`` weeks from ``first_monday``, from the rows posted before it only.
 
-    The forecast is the industry's past rate, with a week's weight halving every ``half_life_weeks``.
+    The forecast is the industry's past rate; a week's weight halves every ``half_life_weeks``.
     It is pulled towards the overall rate as if ``prior_rows`` more rows had shown that rate, which
     steadies small industries and leaves large ones alone.
     """

@@ -1,11 +1,12 @@
 """How each origination segment changes the odds of an early bounce, other segments held equal."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.functions.dates import days_between, posting_day
+from bouncebook.operators.joins import lookup
+from bouncebook.operators.literals import literal_rows
 from bouncebook.sources.scratch import materialize
 
 FACTORS = (
@@ -16,6 +17,10 @@ FACTORS = (
     "industry",
 )
 
+# The number of the term that every loan has. The levels are numbered from 1.
+_INTERCEPT = 0
+_MOST_STEPS = 100
+
 
 def with_early_bounce(loans: DataFrame, events: DataFrame, within_days: int) -> DataFrame:
     """Add whether each loan ``bounced`` within so many days of its funding."""
@@ -33,51 +38,76 @@ def odds_ratios(loans: DataFrame) -> DataFrame:
     """The odds ratio of ``bounced`` for every level of the ``FACTORS``; null is a level too.
 
     It comes from a logistic regression with a weight per level that minimises the summed log loss
-    plus half the squared weights. Loans alike in all factors are fitted as one weighted row, so the
-    iterations cost the same however many loans there are.
+    plus half the squared weights. Loans alike in all factors are fitted as one row, so the
+    iterations cost the same however many loans there are. Only the model's terms are collected.
     """
-    levels_of_loan = F.array(*[F.to_json(F.array(F.lit(name), name)) for name in FACTORS])
+    spark = loans.sparkSession
+    counts = ["loan_count", "bounced_count"]
     cells = materialize(
-        loans.groupBy(*FACTORS, "bounced")
-        .agg(F.count("*").alias("loans"))
-        .select(levels_of_loan.alias("levels"), "bounced", "loans")
+        loans.groupBy(*FACTORS).agg(F.count("*"), F.count_if("bounced")).toDF(*FACTORS, *counts)
     )
     levels = (
-        cells.withColumn("token", F.explode("levels"))
-        .groupBy("token")
-        .agg(
-            F.sum("loans").alias("loan_count"),
-            F.expr("sum(if(bounced, loans, 0)) AS bounced_count"),
-        )
-        .selectExpr("*", "from_json(token, 'array<string>') AS parts")
-        .selectExpr("*", "parts[0] AS factor", "parts[1] AS level")
+        cells.unpivot(counts, list(FACTORS), "factor", "level")
+        .groupBy("factor", "level")
+        .sum(*counts)
+        .collect()
     )
-    # Shifting a factor's weights only moves the intercept, so at the optimum they average zero.
-    # Centring them removes what the solver leaves in that nearly flat direction.
-    centred = F.col("weight") - F.avg("weight").over(Window.partitionBy("factor"))
-    return levels.join(_fit_weights(cells), "token").select(
-        "factor", "level", "loan_count", "bounced_count", F.exp(centred).alias("odds_ratio")
+    for factor in FACTORS:
+        numbered = [(row.level, n) for n, row in enumerate(levels, start=1) if row.factor == factor]
+        terms = literal_rows(spark, numbered, f"{factor} string, {factor}_term int")
+        cells = lookup(cells, terms, [factor])
+    all_terms = F.array(F.lit(_INTERCEPT), *[f"{factor}_term" for factor in FACTORS])
+    weights = _fit(materialize(cells.select(all_terms.alias("terms"), *counts)), len(levels) + 1)
+    return literal_rows(
+        spark,
+        [(*level, float(np.exp(weight))) for level, weight in zip(levels, weights[1:])],
+        "factor string, level string, loan_count bigint, bounced_count bigint, odds_ratio double",
     )
 
 
-def _fit_weights(cells: DataFrame) -> DataFrame:
-    """The ``weight`` of each level ``token``. Only the model's own terms are collected."""
-    tokens, outcomes = (
-        cells.withColumn("token", F.explode("levels"))
-        .agg(F.sort_array(F.collect_set("token")), F.collect_set("bounced"))
-        .first()
-    )
-    weights = [0.0] * len(tokens)
-    if len(outcomes) == 2:
-        encoder = CountVectorizerModel.from_vocabulary(tokens, "levels", "features")
-        regression = LogisticRegression(
-            weightCol="loans",
-            regParam=1 / cells.agg(F.sum("loans")).first()[0],
-            standardization=False,
-            tol=1e-14,
-            maxIter=1000,
+def _fit(cells: DataFrame, size: int) -> np.ndarray:
+    """The weight of each term, by Newton's method. All are 0 unless both outcomes occur."""
+    weights, step, lowest_loss = np.zeros(size), np.zeros(size), np.inf
+    loans, bounced = cells.agg(F.sum("loan_count"), F.sum("bounced_count")).first()
+    if bounced in (0, loans):
+        return weights
+    penalty = (np.arange(size) != _INTERCEPT).astype(float)
+    for _ in range(_MOST_STEPS):
+        loss, slope, curvature = _log_loss(cells, weights)
+        loss += penalty @ weights**2 / 2
+        if loss > lowest_loss * (1 + 1e-9):
+            # The last step overshot, so half of it is taken back.
+            step /= 2
+            weights += step
+            continue
+        lowest_loss = loss
+        step = np.linalg.solve(curvature + np.diag(penalty), slope + penalty * weights)
+        weights -= step
+        # Each step squares the error, so after one this small nothing is left to gain.
+        if np.abs(step).max() < 1e-6:
+            return weights
+    raise RuntimeError(f"the regression did not converge in {_MOST_STEPS} steps")
+
+
+def _log_loss(cells: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss at ``weights`` and its first two derivatives, in one aggregation."""
+    weight_list = ", ".join(f"{weight!r}D" for weight in weights.tolist())
+    log_odds = f"aggregate(terms, 0D, (total, term) -> total + array({weight_list})[term])"
+    sums = (
+        cells.selectExpr("*", f"{log_odds} AS log_odds")
+        .selectExpr("*", "1 / (1 + exp(-log_odds)) AS chance", "explode(terms) AS term")
+        .selectExpr("*", "explode(terms) AS other_term")
+        .groupBy("term", "other_term")
+        .agg(
+            F.expr("sum(loan_count * log1p(exp(log_odds)) - bounced_count * log_odds) AS loss"),
+            F.expr("sum(loan_count * chance - bounced_count) AS slope"),
+            F.expr("sum(loan_count * chance * (1 - chance)) AS curvature"),
         )
-        training = encoder.transform(cells).withColumn("label", F.col("bounced").cast("double"))
-        weights = regression.fit(training).coefficients.toArray().tolist()
-    terms = list(zip(tokens, weights))
-    return cells.sparkSession.createDataFrame(terms, "token string, weight double")
+    )
+    losses, slope = np.zeros((2, len(weights)))
+    curvature = np.zeros((len(weights), len(weights)))
+    for pair in sums.collect():
+        curvature[pair.term, pair.other_term] = pair.curvature
+        if pair.term == pair.other_term:
+            losses[pair.term], slope[pair.term] = pair.loss, pair.slope
+    return losses[_INTERCEPT], slope, curvature

@@ -150,7 +150,8 @@ def next_month_bounce_risk(
         .agg(F.count("*").alias("bounces"))
     )
     # One row per loan and month, so the calendar bounds these windows.
-    months = Window.partitionBy("loan_id").orderBy(F.expr("year(month_end) * 12 + month(month_end)"))
+    month_number = F.expr("year(month_end) * 12 + month(month_end)")
+    months = Window.partitionBy("loan_id").orderBy(month_number)
     next_month_is_over = F.last_day(F.date_add("month_end", 1)) <= settings.last_day
     bounced_next_month = F.count("bounces").over(months.rangeBetween(1, 1)) > 0
     history = (

@@ -28,11 +28,6 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
-
-
 def fan_out_join(
     left: DataFrame, right: DataFrame, key: str, rows_per_shard: int = 1000
 ) -> DataFrame:
@@ -47,6 +42,7 @@ def fan_out_join(
     copies = lookup(right.where(F.isnotnull(key)), shards, [key], "inner").selectExpr(
         "* EXCEPT (_shards)", "explode(sequence(0, _shards - 1)) AS _shard"
     )
-    tasks = left.sparkSession.sparkContext.defaultParallelism
+    # An explicit number keeps adaptive execution from merging the small partitions again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = salted.repartition(tasks, key, "_shard")
     return spread.join(copies, [key, "_shard"], "left").drop("_shard", "_shards")

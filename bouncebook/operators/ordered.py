@@ -34,7 +34,8 @@ class Fold:
 
     def over_whole_key(self) -> "Fold":
         """The same aggregate over all rows of the key, the current and later ones included."""
-        return replace(self, whole_key=True)
+        # What a slice inherits then covers the slice's own rows as well.
+        return replace(self, whole_key=True, combine=lambda own, whole: F.coalesce(whole, own))
 
     def frame(self, ordered: WindowSpec) -> WindowSpec:
         """The rows of an ordered window that this aggregate sees."""
@@ -115,7 +116,7 @@ def _fold(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> Dat
 
 
 def _with_inherited(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
-    """Add, for each fold, its aggregate over the other slices of the row's key."""
+    """Add, for each fold, what the row's slice inherits; null unless its key has several."""
     if sliced.rdd.getNumPartitions() <= 1:
         return sliced.withColumns({f"_inherited_{name}": F.lit(None) for name in folds})
     summaries = sliced.groupBy(*keys, _SLICE).agg(

@@ -30,7 +30,7 @@ def plan_effect_estimate(
     settings: Settings,
     follow_up_days: int = 120,
 ) -> DataFrame:
-    """Per plan category and outcome, the change in its chance among the NSFs that got such a plan."""
+    """Per plan category and outcome, the change in its chance among NSFs with such a plan."""
     mature_before = settings.days_ago(settings.plan_window_days + follow_up_days)
     nsfs = report.where("is_nsf AND loan_id IS NOT NULL")
     starts = one_row_per_id(
@@ -51,7 +51,7 @@ def plan_effect_estimate(
 def _outcomes_after(
     landmarks: DataFrame, nsfs: DataFrame, snapshots: DataFrame, follow_up_days: int
 ) -> DataFrame:
-    """Whether a bounce or write-off followed each loan-day on which the loan was not written off."""
+    """Whether a bounce or write-off followed each day on which a loan was not written off."""
     bounces = nsfs.selectExpr("loan_id", "posted_date AS day", "true AS bounce")
     writeoffs = snapshots.where(F.col("state") == WRITTEN_OFF).select(
         F.col("loan_guid").alias("loan_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bouncebook.functions.numbers import ratio, total
+from bouncebook.operators.literals import literal_rows
 from bouncebook.portfolio.book import DPD_STAGES, FINAL_STAGES, WRITTEN_OFF, is_live
 
 MISSING = "missing"
@@ -64,9 +65,8 @@ def eventual_writeoff_probability(roll_rates: DataFrame) -> DataFrame:
         if moves_out[row]
     ]
     ends = ", ".join(f"eventually_{end} double" for end in FINAL_STAGES)
-    return roll_rates.sparkSession.createDataFrame(
-        rows, f"stage string, move_count bigint, writeoff_in_12_months double, {ends}"
-    )
+    columns = f"stage string, move_count bigint, writeoff_in_12_months double, {ends}"
+    return literal_rows(roll_rates.sparkSession, rows, columns)
 
 
 def _as_chances(weights: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def _as_chances(weights: np.ndarray) -> np.ndarray:
 
 
 def _long_run(chances: np.ndarray) -> np.ndarray:
-    """The chances after 2**64 moves. Unlike a linear solve, this allows for stages that only cycle."""
+    """The chances after 2**64 moves. Unlike a linear solve, this allows stages that only cycle."""
     for _ in range(64):
         chances = _as_chances(chances @ chances)
     return chances

@@ -8,7 +8,8 @@ SELECT funding_month, CAST(months AS INTEGER) AS months_on_book, count(*) AS loa
 FROM (
     SELECT CAST(date_trunc('month', loan_deposited_at) AS DATE) AS funding_month, principal_amount,
            date_diff('month', funding_month, first_bounce) AS bounce_month,
-           unnest(generate_series(0, date_diff('month', funding_month, DATE '2026-02-01'))) AS months
+           unnest(generate_series(0, date_diff('month', funding_month, DATE '2026-02-01')))
+               AS months
     FROM loans
     LEFT JOIN (SELECT loan_id, min(posted_date) AS first_bounce FROM nsf_events GROUP BY ALL)
       ON loan_id = loan_guid

@@ -11,7 +11,8 @@ FROM (
         FROM portfolio_snapshots
         GROUP BY ALL
     )
-    LEFT JOIN loan_versions ON as_of_date BETWEEN dbt_valid_from AND ifnull(dbt_valid_to, 'infinity')
+    LEFT JOIN loan_versions
+      ON as_of_date BETWEEN dbt_valid_from AND ifnull(dbt_valid_to, 'infinity')
     ORDER BY dbt_updated_at DESC NULLS FIRST, dbt_valid_from DESC, state, dpd, outstanding_balance
 )
 GROUP BY as_of_date, reported_balance

@@ -6,9 +6,9 @@ spares the widest table of the job a shuffle for each block of attributes.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bouncebook.operators.concurrent import concurrently
+from bouncebook.operators.intervals import SpanIndex
 from bouncebook.operators.joins import fan_out_join
 from bouncebook.report.columns import REPORT_COLUMNS, TRANSACTION_COLUMNS
 from bouncebook.report.loan_state import (
@@ -37,59 +37,55 @@ def build_report(
 
     ``dedupe_transactions`` keeps one transaction per id beforehand, so that none is multiplied.
     """
-
-    def prepare_transactions() -> DataFrame:
-        rows = described_transactions(sources, settings)
-        if dedupe_transactions:
-            rows = one_row_per_id(rows).unionByName(rows.where("transaction_id IS NULL"))
-        return materialize(rows)
-
     transactions, facts = concurrently(
         sources["ledger"].sparkSession,
-        prepare_transactions,
+        lambda: materialize(described_transactions(sources, settings)),
         lambda: materialize(loan_facts(sources, settings)),
     )
-    return assemble_report(transactions, facts, sources, settings)
+    if dedupe_transactions:
+        without_id = transactions.where("transaction_id IS NULL")
+        transactions = materialize(one_row_per_id(transactions).unionByName(without_id))
+    versions = index_versions(sources["loan_snapshots"], transactions).checkpointed()
+    return assemble_report(transactions, versions, facts, sources["portfolio_snapshots"], settings)
 
 
 def assemble_report(
-    transactions: DataFrame, facts: DataFrame, sources: Sources, settings: Settings
+    transactions: DataFrame,
+    versions: SpanIndex,
+    facts: DataFrame,
+    portfolio: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """The report rows of ``transactions``, which must hold all rows of each of its ids.
 
-    ``transactions`` and ``facts`` (see ``loan_facts``) are read more than once, so pass them in
+    The transactions, ``index_versions`` and ``loan_facts`` are read more than once, so pass them in
     stored or checkpointed. A row without an id gets no attributes at all.
     """
-    identified = transactions.where("transaction_id IS NOT NULL")
-    versions, repeated = concurrently(
-        transactions.sparkSession,
-        lambda: index_versions(sources["loan_snapshots"], transactions).checkpointed(),
-        lambda: materialize(repeated_ids(transactions)),
-    )
-    calendar = portfolio_calendar(sources["portfolio_snapshots"], settings.portfolio_window_days)
+    calendar = portfolio_calendar(portfolio, settings.portfolio_window_days)
 
-    def look_up(rows: DataFrame) -> DataFrame:
-        with_state = point_in_time_join(rows, versions)
-        return portfolio_range_join(dimension_lookup(with_state, facts), calendar)
+    def on_posting_day(rows: DataFrame) -> DataFrame:
+        return portfolio_range_join(point_in_time_join(rows, versions), calendar)
 
-    single = identified.join(repeated, "transaction_id", "left_anti")
-    shared = identified.join(repeated, "transaction_id", "left_semi")
+    repeated = materialize(repeated_ids(transactions))
+    identified = transactions.where("transaction_id IS NOT NULL")
+    single = on_posting_day(identified.join(repeated, "transaction_id", "left_anti"))
+    shared = on_posting_day(identified.join(repeated, "transaction_id", "left_semi"))
     return (
-        with_state_bands(look_up(single))
+        with_state_bands(dimension_lookup(single, facts))
         .select(*REPORT_COLUMNS)
-        .unionByName(attach_attributes(shared, look_up(shared)))
+        .unionByName(attach_attributes(materialize(shared), facts))
         .unionByName(transactions.where("transaction_id IS NULL"), allowMissingColumns=True)
     )
 
 
-def attach_attributes(transactions: DataFrame, found: DataFrame) -> DataFrame:
-    """Give each transaction the attributes of its id, from what the id's rows ``found``.
+def attach_attributes(found: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give each transaction the attributes of its id, from what all of the id's rows ``found``.
 
     Loan state and portfolio balance are one per id. Merchant attributes are one per row, so k rows
     that share an id become k times k; ``deduplicate_report`` offers one row per id instead.
     """
-    found = materialize(found)
     one_per_id = loan_state_attributes(found).join(portfolio_attributes(found), "transaction_id")
-    attributes = merchant_attributes(found).join(one_per_id, "transaction_id")
-    own_columns = transactions.select(*TRANSACTION_COLUMNS)
-    return fan_out_join(own_columns, attributes, "transaction_id").select(*REPORT_COLUMNS)
+    loans = dimension_lookup(found.select("transaction_id", "loan_id"), facts)
+    attributes = merchant_attributes(loans).join(one_per_id, "transaction_id")
+    transactions = found.select(*TRANSACTION_COLUMNS)
+    return fan_out_join(transactions, attributes, "transaction_id").select(*REPORT_COLUMNS)

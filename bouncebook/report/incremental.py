@@ -10,7 +10,7 @@ ever added; after a correction or deletion in a raw table, rebuild the report.
 """
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -30,10 +30,12 @@ from bouncebook.report.events import (
     union_nsf_events,
     with_event_id,
 )
+from bouncebook.report.loan_state import index_versions
 from bouncebook.report.origination import loan_facts
 from bouncebook.report.stored import (
     BUILT_FROM,
     DAILY_PAYMENTS,
+    EVENT_LINES,
     EVENTS,
     FLAGGED_EVENTS,
     LOAN_FACTS,
@@ -51,7 +53,7 @@ from bouncebook.report.transactions import (
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources
 from bouncebook.sources.scratch import materialize
-from bouncebook.sources.store import TableStore
+from bouncebook.sources.store import Revision, TableStore
 
 Arrivals = Mapping[str, DataFrame]
 
@@ -61,13 +63,6 @@ MERGEABLE_SOURCES = ("ledger", "charges_a", "charges_b", "charge_details_b", "ad
 REPORT_CHANGES = "report_changes"
 
 
-class Revision(NamedTuple):
-    """The rows of some keys of a table, before and after an update."""
-
-    old: DataFrame
-    new: DataFrame
-
-
 def merge_arrivals(
     store: TableStore,
     sources: Sources,
@@ -82,8 +77,7 @@ def merge_arrivals(
     mark = f"merged {delivery}"
     if mark in store.marks:
         return
-    known = sources.replacing({"ledger": materialize(event_lines(sources["ledger"]))})
-    revision = update_report(store, known, arrivals, settings)
+    revision = update_report(store, sources, arrivals, settings)
     store.replace(REPORT_CHANGES, changed_keys(*revision, "transaction_id"))
     store.marks[mark] = True
     store.commit()
@@ -92,11 +86,33 @@ def merge_arrivals(
 def update_report(
     store: TableStore, sources: Sources, arrivals: Arrivals, settings: Settings
 ) -> Revision:
-    """Update every stage and the report. Of the known ledger, only ``event_lines`` are needed."""
+    """Update every stage and the report. Of the ledger, only the arrivals are read."""
     unsupported = sorted(set(arrivals) - set(MERGEABLE_SOURCES))
     if unsupported:
         raise ValueError(f"rows of {', '.join(unsupported)} cannot be merged; rebuild the report")
-    new = _arrived(sources, arrivals)
+    ids = materialize(_update_stages(store, sources, arrivals, settings).distinct())
+    transactions = describe_transactions(stored_transactions(store, settings), settings)
+    affected = materialize(matching(transactions, ids, ["transaction_id"]))
+    loans = affected.select("loan_id")
+    snapshots = matching(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
+    versions, facts = concurrently(
+        store.spark,
+        lambda: index_versions(snapshots, affected).checkpointed(),
+        lambda: materialize(matching(store.read(LOAN_FACTS), loans, ["loan_id"])),
+    )
+    rows = assemble_report(affected, versions, facts, sources["portfolio_snapshots"], settings)
+    store.marks.pop(BUILT_FROM, None)
+    return store.upsert(REPORT, rows, ["transaction_id"], ids)
+
+
+def _update_stages(
+    store: TableStore, sources: Sources, arrivals: Arrivals, settings: Settings
+) -> DataFrame:
+    """Update all tables but the report, and return the ids whose report rows may have changed."""
+    if "ledger" in arrivals:
+        store.append(EVENT_LINES, event_lines(arrivals["ledger"]))
+    sources = sources.replacing({"ledger": store.read(EVENT_LINES)})
+    new_lines = _arrived(sources, arrivals)["ledger"]
 
     def update_bounces() -> Revision:
         events = update_events(store, sources, arrivals, settings)
@@ -105,27 +121,12 @@ def update_report(
     bounces, payments, facts = concurrently(
         store.spark,
         update_bounces,
-        lambda: update_payments(store, payment_lines(new["ledger"], settings.report_start)),
+        lambda: update_payments(store, payment_lines(new_lines, settings.report_start)),
         lambda: _update_loan_facts(store, sources, arrivals.get("adjudications"), settings),
     )
-    transactions = describe_transactions(stored_transactions(store, settings), settings)
-    ids = materialize(
-        _ids_of(changed_rows(*bounces))
-        .union(_ids_of(payments.old))
-        .union(_ids_of(payments.new))
-        .union(_ids_of(matching(transactions, changed_rows(*facts), ["loan_id"])))
-        .distinct()
-    )
-    affected = materialize(matching(transactions, ids, ["transaction_id"]))
-    loans = affected.select("loan_id")
-    rows = assemble_report(
-        affected,
-        matching(store.read(LOAN_FACTS), loans, ["loan_id"]),
-        _restricted(sources, loans, loan_snapshots="loan_guid"),
-        settings,
-    )
-    store.marks.pop(BUILT_FROM, None)
-    return _revise(store, REPORT, rows, ["transaction_id"], ids)
+    reassessed = matching(stored_transactions(store, settings), changed_rows(*facts), ["loan_id"])
+    touched = (changed_rows(*bounces), payments.old, payments.new, reassessed)
+    return reduce(DataFrame.union, map(_ids_of, touched))
 
 
 def update_events(
@@ -142,7 +143,7 @@ def update_events(
         events = union_nsf_events(*platforms)
     else:
         events = collect_events(sources, settings)
-    return _revise(store, EVENTS, with_event_id(events), ["nsf_source", "event_id"])
+    return store.upsert(EVENTS, with_event_id(events), ["nsf_source", "event_id"])
 
 
 def update_flags(
@@ -155,14 +156,14 @@ def update_flags(
         matching(snapshots, loans.toDF("loan_guid"), ["loan_guid"]),
         settings,
     )
-    return _revise(store, FLAGGED_EVENTS, platform_precedence(judged), ["loan_id"], loans)
+    return store.upsert(FLAGGED_EVENTS, platform_precedence(judged), ["loan_id"], loans)
 
 
 def update_payments(store: TableStore, lines: DataFrame) -> Revision:
     """Add new ``payment_lines`` to the payments of their loans and days, however old those are."""
     if DAILY_PAYMENTS in store:
         lines = lines.unionByName(matching(store.read(DAILY_PAYMENTS), lines, LOAN_DAY))
-    return _revise(store, DAILY_PAYMENTS, roll_up_payments(lines), list(LOAN_DAY))
+    return store.upsert(DAILY_PAYMENTS, roll_up_payments(lines), list(LOAN_DAY))
 
 
 def _update_loan_facts(
@@ -177,7 +178,7 @@ def _update_loan_facts(
         sources, merchants, loans="merchant_guid", adjudications="merchant_guid", merchants="guid"
     )
     theirs = _restricted(theirs, theirs["loans"].select("loan_guid"), loan_risk="loan_guid")
-    return _revise(store, LOAN_FACTS, loan_facts(theirs, settings), ["loan_id"])
+    return store.upsert(LOAN_FACTS, loan_facts(theirs, settings), ["loan_id"])
 
 
 def _affected_a_events(sources: Sources, new: Sources, settings: Settings) -> DataFrame:
@@ -232,14 +233,3 @@ def _restricted(sources: Sources, values: DataFrame, **key_of_table: str) -> Sou
 
 def _ids_of(rows: DataFrame) -> DataFrame:
     return with_transaction_id(rows).select("transaction_id")
-
-
-def _revise(
-    store: TableStore, name: str, rows: DataFrame, key: list[str], keys: DataFrame | None = None
-) -> Revision:
-    """Upsert ``rows`` in place of their own keys, or of ``keys`` if given."""
-    before = store.read(name) if name in store else None
-    new = store.upsert(name, rows, key, keys)
-    if before is None:
-        return Revision(new.limit(0), new)
-    return Revision(matching(before, new if keys is None else keys, key), new)

@@ -5,7 +5,8 @@ SELECT * EXCLUDE (earliest),
            posted_date = earliest,
            prev_resolved_date IS NULL,
            prev_resolved_date >= posted_date,
-           state IN ('writtenoff', 'readyforsettlement', 'readyforwriteoff', 'settled', 'suspended'),
+           state IN ('writtenoff', 'readyforsettlement', 'readyforwriteoff', 'settled',
+                     'suspended'),
            dpd > 2,
            true
        ], true) AS INTEGER) AS rule_number,

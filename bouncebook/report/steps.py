@@ -1,4 +1,4 @@
-"""The intermediate results of the report, each as a job, for tracing a figure back to its source."""
+"""The intermediate results of the report, each as a job, for tracing a figure to its source."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -112,7 +112,7 @@ def postings_with_loans(
 def postings_with_portfolio(
     spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The portfolio balance that each transaction finds by itself, before shared ids are settled."""
+    """The portfolio balance that each transaction finds, before shared ids are settled."""
     portfolio = read_source(spark, "portfolio_snapshots", source_dir)
     calendar = portfolio_calendar(portfolio, settings.portfolio_window_days)
     return portfolio_range_join(_postings(spark, source_dir, settings), calendar)

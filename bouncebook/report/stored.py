@@ -3,11 +3,14 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bouncebook.functions.dates import posting_day
 from bouncebook.operators.concurrent import concurrently
 from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import flag_first_nsf, platform_precedence
-from bouncebook.report.events import EVENT_COLUMNS, collect_events, with_event_id
+from bouncebook.report.events import EVENT_COLUMNS, collect_events, event_lines, with_event_id
+from bouncebook.report.loan_state import index_versions
 from bouncebook.report.origination import loan_facts
 from bouncebook.report.transactions import (
     daily_payments,
@@ -23,7 +26,8 @@ from bouncebook.sources.scratch import scratch_path
 from bouncebook.sources.store import TableStore
 from bouncebook.sources.views import publish_views
 
-# Tables of the store. The views carry the same names.
+# Tables of the store. Those that are published give their names to their views.
+EVENT_LINES = "event_lines"
 EVENTS = "nsf_events"
 FLAGGED_EVENTS = "first_nsf_events"
 DAILY_PAYMENTS = "daily_payments"
@@ -57,34 +61,53 @@ def stored_events(store: TableStore) -> DataFrame:
     return store.read(EVENTS).select(*EVENT_COLUMNS)
 
 
-def rebuild_report(
-    store: TableStore,
-    sources: Sources,
-    settings: Settings = DEFAULTS,
-    payments: DataFrame | None = None,
-) -> None:
+def rebuild_report(store: TableStore, sources: Sources, settings: Settings = DEFAULTS) -> None:
     """Write every stage and the report afresh. The caller commits.
 
-    A caller that has the daily ``payments`` already needs only ``event_lines`` for a ledger.
+    The ledger, by far the largest table, is read only here: once for the daily payments and once
+    for the lines that events depend on. All later work, and every refresh, starts from those two.
     """
-    if payments is None:
-        payments = daily_payments(sources["ledger"], settings.report_start)
+    ledger = sources["ledger"]
+    concurrently(
+        store.spark,
+        lambda: store.replace(DAILY_PAYMENTS, daily_payments(ledger, settings.report_start)),
+        lambda: store.replace(EVENT_LINES, event_lines(ledger)),
+    )
+    derive_report(store, sources, settings)
 
-    def store_bounces() -> None:
-        store.replace(EVENTS, with_event_id(collect_events(sources, settings)))
-        judged = flag_first_nsf(stored_events(store), sources["loan_snapshots"], settings)
-        store.replace(FLAGGED_EVENTS, platform_precedence(judged))
 
-    store.marks.pop(BUILT_FROM, None)
-    concurrently(
+def derive_report(store: TableStore, sources: Sources, settings: Settings) -> None:
+    """Write the later stages and the report from the stored parts of the ledger."""
+    sources = sources.replacing({"ledger": store.read(EVENT_LINES)})
+    days = _posting_days(store, sources, settings)
+    versions, facts, _ = concurrently(
         store.spark,
-        store_bounces,
-        lambda: store.replace(DAILY_PAYMENTS, payments),
+        lambda: index_versions(sources["loan_snapshots"], days).checkpointed(),
         lambda: store.replace(LOAN_FACTS, loan_facts(sources, settings)),
+        lambda: store_bounces(store, sources, settings),
     )
     transactions = describe_transactions(stored_transactions(store, settings), settings)
-    report = assemble_report(transactions, store.read(LOAN_FACTS), sources, settings)
-    materialize_report(store, report)
+    portfolio = sources["portfolio_snapshots"]
+    materialize_report(store, assemble_report(transactions, versions, facts, portfolio, settings))
+    store.marks.pop(BUILT_FROM, None)
+
+
+def store_bounces(store: TableStore, sources: Sources, settings: Settings) -> None:
+    """Write the events and the flagged events afresh."""
+    store.replace(EVENTS, with_event_id(collect_events(sources, settings)))
+    judged = flag_first_nsf(stored_events(store), sources["loan_snapshots"], settings)
+    store.replace(FLAGGED_EVENTS, platform_precedence(judged))
+
+
+def _posting_days(store: TableStore, sources: Sources, settings: Settings) -> DataFrame:
+    """Every day on which a transaction can fall, known before the bounces are worked out."""
+    return (
+        store.read(DAILY_PAYMENTS)
+        .select("posted_date")
+        .union(sources["ledger"].select(posting_day("posted_at")))
+        .union(sources["charges_b"].select("effective_date"))
+        .where(F.col("posted_date") >= settings.report_start)
+    )
 
 
 def publish_report(store: TableStore, settings: Settings = DEFAULTS) -> list[str]:

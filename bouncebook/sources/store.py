@@ -4,7 +4,7 @@ Plain Parquet has neither an atomic overwrite nor a merge. So every write goes t
 a small commit record says which folders make up each table::
 
     <path>/<table>/rows/write=<id>/       rows added by one write
-    <path>/<table>/replaced/write=<id>/   keys whose earlier rows that write withdraws
+    <path>/<table>/replaced/write=<id>/   earlier rows that it withdraws, by their key
     <path>/_commits/<number>.json         the highest number is the current state
 
 A job that stops before its commit leaves the previous state untouched, and readers of that state
@@ -15,12 +15,13 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bouncebook.operators.joins import lookup
+from bouncebook.operators.joins import lookup, matching
 from bouncebook.sources import files
 
 _WRITE = "write"
@@ -29,6 +30,13 @@ _WRITE = "write"
 UPSERTS_BEFORE_REWRITE = 30
 
 
+class Revision(NamedTuple):
+    """The rows of some keys of a table, before and after an upsert."""
+
+    old: DataFrame
+    new: DataFrame
+
+
 @dataclass
 class _Table:
     schema: dict
@@ -88,27 +96,31 @@ class TableStore:
         return self._add(name, self._tables[name], rows)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
-    ) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with their keys, and return them as stored.
+        self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None
+    ) -> Revision:
+        """Put ``rows`` in place of the stored rows with their keys, creating the table if need be.
 
-        A key may have several rows, and null keys equal each other. ``replaced`` lists the keys to
-        withdraw when some of them get no new rows. Only the change is written, not the table.
+        A key may have several rows, and null keys equal each other. ``keys`` lists all the keys to
+        withdraw when some of them get no new rows. Only the change is written: the new rows and
+        the old ones that give way. Readers thus pay for true updates, but not for inserts.
         """
         if name not in self:
-            return self.replace(name, rows)
+            added = self.replace(name, rows)
+            return Revision(added.limit(0), added)
         table = self._tables[name]
         if table.upserts and table.key != list(key):
             raise ValueError(f"{name} is keyed by {table.key}, not by {list(key)}")
+        before = self.read(name)
         added = self._add(name, table, rows)
         write_id = table.writes[-1]
-        keys = (added if replaced is None else replaced).select(*key)
-        keys.write.parquet(self._folder(f"{name}/replaced", write_id))
+        withdrawn = matching(before, added if keys is None else keys, key)
+        withdrawn.write.parquet(self._folder(f"{name}/replaced", write_id))
         table.key = list(key)
         table.upserts.append(write_id)
         if len(table.upserts) >= UPSERTS_BEFORE_REWRITE:
             self.replace(name, self.read(name), table.partition_by)
-        return added
+        withdrawn = self._scan(f"{name}/replaced", [write_id], before.schema.fields)
+        return Revision(withdrawn.drop(_WRITE), added)
 
     def commit(self) -> None:
         """Publish all writes and marks since the last commit.

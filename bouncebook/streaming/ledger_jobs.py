@@ -25,7 +25,7 @@ BOUNCE_ALERTS = "bounce_alerts"
 ACCEPTED = "accepted"
 
 
-def line_status() -> Column:
+def _line_status() -> Column:
     """'accepted', or the first reason why no report could place the line."""
     return (
         F.when(F.isnull("posted_at"), "no time")
@@ -60,7 +60,7 @@ def land_ledger(ledger_feed: DataFrame, output_dir: str) -> DataFrame:
         )
 
     lines = ledger_feed.drop("loaded_at").withColumns(
-        {"status": line_status(), "posting_year": F.year("posted_at")}
+        {"status": _line_status(), "posting_year": F.year("posted_at")}
     )
     store = drain(lines, output_dir, apply_batch)
     return (

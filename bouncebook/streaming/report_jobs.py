@@ -1,42 +1,29 @@
-"""The report and its bounce stages, kept current from feeds.
+"""The report and its bounce stages, kept current from feeds by ``report.incremental``."""
 
-Each batch is added to the rows received so far, and then merged in by ``report.incremental``.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from bouncebook.operators.concurrent import concurrently
+from bouncebook.report import stored
 from bouncebook.report.events import event_lines
 from bouncebook.report.incremental import update_events, update_flags, update_report
-from bouncebook.report.stored import (
-    FLAGGED_EVENTS,
-    REPORT,
-    publish_report,
-    rebuild_report,
-    stored_events,
-)
 from bouncebook.settings import DEFAULTS, Settings
+from bouncebook.sources import files
 from bouncebook.sources.reader import Sources
 from bouncebook.sources.scratch import materialize
 from bouncebook.sources.store import TableStore
 from bouncebook.streaming.feeds import combine_feeds, drain, separate_feeds
 
-
-def _receive(store: TableStore, arrivals: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add the arrivals to the rows received before, and return all of them by raw table."""
-    appends = [partial(store.append, f"received_{name}", rows) for name, rows in arrivals.items()]
-    concurrently(store.spark, *appends)
-    return {name: store.read(f"received_{name}") for name in arrivals}
+_READ_WHOLE = "tables_read_whole"
 
 
 def maintain_events(
     ledger_feed: DataFrame,
     charges_a_feed: DataFrame,
     charges_b_feed: DataFrame,
-    details_feed: DataFrame,
+    charge_details_b_feed: DataFrame,
     output_dir: str,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -50,9 +37,9 @@ def maintain_events(
         "ledger": event_lines(ledger_feed),
         "charges_a": charges_a_feed,
         "charges_b": charges_b_feed,
-        "charge_details_b": details_feed,
+        "charge_details_b": charge_details_b_feed,
     }
-    return stored_events(drain(combine_feeds(feeds), output_dir, apply_batch))
+    return stored.stored_events(drain(combine_feeds(feeds), output_dir, apply_batch))
 
 
 def maintain_flagged_events(
@@ -66,16 +53,24 @@ def maintain_flagged_events(
 
     ``sources`` gives the ledger, the resolution notes and the loan versions, which are read whole.
     """
-    sources = sources.replacing({"ledger": materialize(event_lines(sources["ledger"]))})
+    feeds = {"charges_a": charges_a_feed, "charges_b": charges_b_feed}
+    whole = sources.replacing({"ledger": materialize(event_lines(sources["ledger"]))})
+
+    def restate(store: TableStore) -> None:
+        stored.store_bounces(store, whole.replacing(_received(store, feeds)), settings)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         arrivals = separate_feeds(batch)
-        known = sources.replacing(_receive(store, arrivals))
-        events = update_events(store, known, arrivals, settings)
-        update_flags(store, events, sources["loan_snapshots"], settings)
+        known = whole.replacing(_receive(store, arrivals))
+        if stored.FLAGGED_EVENTS in store:
+            events = update_events(store, known, arrivals, settings)
+            update_flags(store, events, known["loan_snapshots"], settings)
+        else:
+            restate(store)
 
-    feeds = combine_feeds({"charges_a": charges_a_feed, "charges_b": charges_b_feed})
-    return drain(feeds, output_dir, apply_batch).read(FLAGGED_EVENTS)
+    read_whole = [sources[name] for name in ("ledger", "charge_details_b", "loan_snapshots")]
+    _restate_if_changed(read_whole, output_dir, restate)
+    return drain(combine_feeds(feeds), output_dir, apply_batch).read(stored.FLAGGED_EVENTS)
 
 
 def refresh_report(
@@ -87,13 +82,45 @@ def refresh_report(
     later ones restate only the transactions that they affect. The views are published at the end.
     """
 
+    def restate(store: TableStore) -> None:
+        stored.derive_report(store, sources, settings)
+
     def apply_batch(store: TableStore, lines: DataFrame) -> None:
-        known = sources.replacing(_receive(store, {"ledger": event_lines(lines)}))
-        if REPORT in store:
-            update_report(store, known, {"ledger": lines}, settings)
+        if stored.REPORT in store:
+            update_report(store, sources, {"ledger": lines}, settings)
         else:
-            rebuild_report(store, sources.replacing({"ledger": lines}), settings)
+            stored.rebuild_report(store, sources.replacing({"ledger": lines}), settings)
 
+    read_whole = [sources[name] for name in stored.REPORT_SOURCES if name != "ledger"]
+    _restate_if_changed(read_whole, output_dir, restate)
     store = drain(ledger_feed, output_dir, apply_batch)
-    publish_report(store, settings)
-    return store.read(REPORT)
+    stored.publish_report(store, settings)
+    return store.read(stored.REPORT)
+
+
+def _received(store: TableStore, names: Iterable[str]) -> dict[str, DataFrame]:
+    """All rows that have come in so far, by raw table."""
+    return {name: store.read(f"received_{name}") for name in names}
+
+
+def _receive(store: TableStore, arrivals: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add the arrivals to the rows received before, and return all of them."""
+    appends = [partial(store.append, f"received_{name}", rows) for name, rows in arrivals.items()]
+    concurrently(store.spark, *appends)
+    return _received(store, arrivals)
+
+
+def _restate_if_changed(
+    read_whole: list[DataFrame], output_dir: str, restate: Callable[[TableStore], None]
+) -> None:
+    """Catch up with changes, since the last run, to the files of the tables that are read whole.
+
+    Batches only restate what their own rows affect, and would never notice such a change.
+    """
+    store = TableStore(read_whole[0].sparkSession, output_dir)
+    now = files.fingerprint(store.spark, [f for table in read_whole for f in table.inputFiles()])
+    if store.marks.get(_READ_WHOLE) != now:
+        if stored.FLAGGED_EVENTS in store:
+            restate(store)
+        store.marks[_READ_WHOLE] = now
+        store.commit()

@@ -30,6 +30,11 @@ def defined(source_dir: str, name: str, **row_filters: str) -> pa.Table:
     return run_sql(source_dir, definition(name), **row_filters)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the DataFrame has been collected, the one that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def as_table(rows: Rows) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
@@ -39,7 +44,7 @@ def records(rows: Rows) -> list[dict]:
 
 
 def values(rows: Rows, *columns: str) -> list[tuple]:
-    """The rows as tuples of some or all columns, sorted with nulls last and floats compared last."""
+    """The rows as tuples of some or all columns, sorted with nulls last and by floats last."""
     table = as_table(rows)
     table = table.select(list(columns)) if columns else table
     exact = [not pa.types.is_floating(kind) for kind in table.schema.types]
