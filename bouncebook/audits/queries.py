@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.audits import ledger, raw_tables, report_rules
-from bouncebook.report.episodes import judged_events
+from bouncebook.report.episodes import flagged_events, judged_events
 from bouncebook.report.events import collect_events
 from bouncebook.report.transactions import described_transactions
 from bouncebook.settings import DEFAULTS, Settings
@@ -75,3 +75,11 @@ def enrichment_coverage(
     sources = Sources.in_folder(spark, source_dir)
     transactions = described_transactions(sources, settings)
     return report_rules.enrichment_coverage(transactions, sources, settings)
+
+
+def double_counted_bounces(
+    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The bounces that both platforms recorded and that both stay in the flagged events."""
+    flagged = flagged_events(Sources.in_folder(spark, source_dir), settings)
+    return report_rules.double_counted_bounces(flagged)

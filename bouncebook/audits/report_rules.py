@@ -130,3 +130,30 @@ def _known_loans(sources: Sources) -> DataFrame:
     )
     rated = sources["loan_risk"].selectExpr("loan_guid AS loan_id", "true AS has_risk").distinct()
     return loans.join(rated, "loan_id", "full")
+
+
+def double_counted_bounces(flagged: DataFrame) -> DataFrame:
+    """The bounces that survive as an event of each platform, and so are reported twice.
+
+    Precedence goes by the id, so a platform A event that carries a B id stays beside its twin. The
+    two are gathered by that id in one aggregation, and never paired row by row.
+    """
+    on_a, on_b = (F.col("nsf_source") == platform for platform in "AB")
+    resolved = F.col("platform_resolved").eqNullSafe(True)
+    return (
+        flagged.where("b_transaction_id IS NOT NULL")
+        .drop("is_first_nsf", "description")
+        .distinct()
+        .groupBy("b_transaction_id")
+        .agg(
+            F.max(F.when(on_b, F.col("loan_id"))).alias("loan_id"),
+            F.max(F.when(on_b, F.col("posted_date"))).alias("posted_date"),
+            F.count_if(on_a).alias("a_events"),
+            total("amount", where=on_a).alias("a_amount"),
+            total("amount", where=on_b).alias("b_amount"),
+            (F.min(resolved) == F.max(resolved)).alias("resolutions_agree"),
+            F.bool_or(on_b).alias("has_b_event"),
+        )
+        .where("a_events > 0 AND has_b_event")
+        .drop("has_b_event")
+    )

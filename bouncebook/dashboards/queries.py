@@ -15,7 +15,7 @@ from bouncebook.operators.selection import Condition
 from bouncebook.report.stored import REPORT, publish_report, report_store, stored_report
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import read_source
-from bouncebook.sources.scratch import scratch_path
+from bouncebook.sources.scratch import materialize, scratch_path
 from bouncebook.sources.views import describe_tables
 
 
@@ -187,3 +187,15 @@ def top_nsf_merchants(
 ) -> DataFrame:
     """The ten merchants with the most bounced value not cured in time, per year and industry."""
     return segments.top_nsf_merchants(stored_report(spark, source_dir, output_dir, settings))
+
+
+def rate_change_breakdown(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """How much of each year's change in the first-NSF rate is mix, and how much is behaviour."""
+    rates = nsf_rate_by_segment(spark, source_dir, output_dir=output_dir, settings=settings)
+    return segments.rate_change_breakdown(materialize(rates))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.dashboards.weekly import is_payment_row
 from bouncebook.functions.numbers import ratio, total
+from bouncebook.operators.joins import lookup
 from bouncebook.operators.ranking import keep_top
 
 DIMENSIONS = (
@@ -94,3 +95,51 @@ def top_nsf_merchants(report: DataFrame, count: int = 10) -> DataFrame:
     return keep_top(merchants, group, order, count, "merchant_rank").select(
         *group, "merchant_rank", "merchant_guid", "nsf_amount", "nsf_count", "loan_count"
     )
+
+
+def rate_change_breakdown(segments: DataFrame) -> DataFrame:
+    """Split each year's change in the first-NSF rate by segment, given ``nsf_rate_by_segment``.
+
+    ``mix_effect`` is due to the segment's share of attempts changing, and ``rate_effect`` to its
+    own rate changing; each is weighted by the two years' mean of the other. Over the segments of a
+    dimension they add up to the change in the overall rate. A segment found in only one of the
+    years is all mix.
+    """
+    counts = segments.selectExpr(
+        "dimension",
+        "segment",
+        "int(posted_year) AS year",
+        "nsf_count + payment_count AS attempts",
+        "nsf_frequency_rate AS rate",
+    ).where("attempts > 0")
+    totals = counts.groupBy("dimension", "year").agg(F.sum("attempts").alias("year_attempts"))
+    prior = totals.selectExpr("dimension", "year + 1 AS year", "year_attempts AS prior_total")
+    both_years = (
+        counts.selectExpr("* EXCEPT (year)", "stack(2, year, true, year + 1, false) AS (year, now)")
+        .groupBy("dimension", "segment", "year")
+        .agg(
+            total("attempts", where=F.col("now")).alias("attempts"),
+            total("attempts", where=~F.col("now")).alias("prior_attempts"),
+            F.expr("max(rate) FILTER (WHERE now) AS rate"),
+            F.expr("max(rate) FILTER (WHERE NOT now) AS prior_rate"),
+        )
+    )
+    mean_rate = "coalesce((rate + prior_rate) / 2, rate, prior_rate)"
+    comparable = totals.join(prior, ["dimension", "year"])
+    return (
+        lookup(both_years, comparable, ["dimension", "year"], "inner")
+        .selectExpr(
+            "dimension",
+            "segment",
+            "string(year) AS posted_year",
+            "prior_attempts / prior_total AS prior_share",
+            "attempts / year_attempts AS share",
+            "prior_rate",
+            "rate",
+        )
+        .selectExpr(
+            "*",
+            f"(share - prior_share) * {mean_rate} AS mix_effect",
+            "nvl(rate - prior_rate, 0) * (share + prior_share) / 2 AS rate_effect",
+        )
+    )

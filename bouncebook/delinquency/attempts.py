@@ -26,6 +26,16 @@ def collection_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
+def collection_attempts(ledger: DataFrame) -> DataFrame:
+    """One row per loan and transfer: when it was first booked, and whether it bounced."""
+    return (
+        collection_lines(ledger)
+        .where("money_transfer_id IS NOT NULL")
+        .groupBy("loan_id", "money_transfer_id")
+        .agg(F.min("posted_at").alias("attempted_at"), F.bool_or("is_reversal").alias("bounced"))
+    )
+
+
 def running_net_collections(ledger: DataFrame) -> DataFrame:
     """Payments less reversals per loan and day, with running totals overall and over 28 days.
 
@@ -57,15 +67,9 @@ def bounce_streaks(ledger: DataFrame, min_length: int = 2) -> DataFrame:
     Bounces belong to one run exactly when the same number of the loan's transfers went through
     before them. The loan has ``recovered`` if one went through afterwards.
     """
-    attempts = (
-        collection_lines(ledger)
-        .where("money_transfer_id IS NOT NULL")
-        .groupBy("loan_id", "money_transfer_id")
-        .agg(F.min("posted_at").alias("attempted_at"), F.bool_or("is_reversal").alias("bounced"))
-    )
     successes = fold_sum(F.expr("if(bounced, 0, 1)"))
     counted = with_folds(
-        attempts,
+        collection_attempts(ledger),
         ["loan_id"],
         ["attempted_at", "money_transfer_id"],
         successes_before=successes,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bouncebook.delinquency import attempts, backlog, cure_times, relapses
+from bouncebook.delinquency import attempts, backlog, causes, cure_times, relapses
 from bouncebook.report.episodes import flagged_events
 from bouncebook.report.events import collect_events
 from bouncebook.report.transactions import described_transactions
@@ -79,3 +79,18 @@ def running_net_collections(spark: SparkSession, source_dir: str) -> DataFrame:
 def bounce_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of two or more collection attempts in a row that bounced on one loan."""
     return attempts.bounce_streaks(read_source(spark, "ledger", source_dir))
+
+
+def return_reason_outcomes(
+    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Which of the banks' return reasons are common, and which are rarely cured."""
+    events = collect_events(Sources.in_folder(spark, source_dir), settings)
+    return causes.return_reason_outcomes(events, settings)
+
+
+def collection_day_bounce_rates(
+    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """On which weekdays and days of the month collection attempts bounce most."""
+    return causes.collection_day_bounce_rates(read_source(spark, "ledger", source_dir), settings)

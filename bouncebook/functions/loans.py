@@ -38,3 +38,9 @@ def instalments_per_month(schedule: Column | str) -> Column:
 def resolution_time(resolved: Column | str, *candidates: Column | str) -> Column:
     """When a bounce was resolved: the first candidate that is known, and null while it is open."""
     return F.when(as_column(resolved), F.coalesce(*candidates))
+
+
+def return_reason(description: Column | str) -> Column:
+    """A bounce's description without case, spacing, or the trace numbers and notes in brackets."""
+    wording = F.regexp_replace(F.lower(description), r"\([^()]*\)|[0-9]+", "")
+    return F.nullif(F.trim(F.regexp_replace(wording, r"\s+", " ")), F.lit(""))

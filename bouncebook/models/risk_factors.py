@@ -26,6 +26,7 @@ def with_early_bounce(loans: DataFrame, events: DataFrame, within_days: int) ->
     """Add whether each loan ``bounced`` within so many days of its funding."""
     early = (
         events.select("loan_id", "posted_date")
+        .distinct()
         .join(loans.select("loan_id", posting_day("loan_deposited_at").alias("funded")), "loan_id")
         .where(days_between("funded", "posted_date").between(0, within_days))
         .selectExpr("loan_id", "true AS bounced")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bouncebook.functions.dates import days_between
+from bouncebook.functions.loans import return_reason
 from bouncebook.operators.asof import asof_join
 from bouncebook.operators.joins import lookup
 from bouncebook.portfolio.book import is_live, loan_book, month_ends
@@ -43,7 +44,7 @@ _CURE_FEATURES = {
     **_LOAN_FEATURES,
     "amount": "ln(amount / 500)",
     "platform": "nsf_source",
-    "reason": r"trim(regexp_replace(lower(description), '\\([^()]*\\)|[0-9]+', ''))",
+    "reason": "reason",
 }
 _BOUNCE_FEATURES = {
     **_LOAN_FEATURES,
@@ -107,8 +108,9 @@ def cure_propensity(
         "loan_id", "dbt_valid_from", "dpd", "beacon_score", "account_status", "state"
     )
     eve = F.expr("cast(posted_date AS timestamp_ntz) - INTERVAL 1 MICROSECOND")
+    bounces = events.withColumns({"eve": eve, "reason": return_reason("description")})
     with_state = asof_join(
-        events.withColumn("eve", eve), versions, "loan_id", "eve", "dbt_valid_from"
+        bounces.drop("description"), versions, "loan_id", "eve", "dbt_valid_from"
     )
     cured = (days_between("posted_date", "resolved_date") <= threshold).eqNullSafe(True)
     rows = lookup(with_state, _loan_profiles(sources), ["loan_id"]).withColumn("cured", cured)

@@ -13,9 +13,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bouncebook.operators.joins import lookup
+from bouncebook.operators.joins import lookup, lookup_repeated
 from bouncebook.operators.ranking import SortOrder, keep_first, sort_columns
-from bouncebook.sources.scratch import cut_lineage
+from bouncebook.sources.scratch import materialize
 
 # A bucket has as many days as a bigint has bits, so any set of its days fits into one number.
 _BUCKET_DAYS = 64
@@ -53,7 +53,9 @@ def join_covering(
     buckets = F.sequence(bucket("first_day"), bucket("last_day"))
     pieces = _usable(spans, keys).withColumn(_BUCKET, F.explode(buckets))
     covers = f"first_day <= {day} AND (last_day IS NULL OR {day} <= last_day)"
-    joined = lookup(rows.withColumn(_BUCKET, bucket(day)), pieces, [*keys, _BUCKET], how, covers)
+    # Spark's size estimate overlooks the explode, so it must not choose a broadcast by it.
+    bucketed = rows.withColumn(_BUCKET, bucket(day)).hint("merge")
+    joined = lookup_repeated(bucketed, pieces, [*keys, _BUCKET], how, covers)
     return joined.drop(_BUCKET, "first_day", "last_day")
 
 
@@ -120,9 +122,9 @@ class SpanIndex:
         )
         return cls(merged, keys)
 
-    def checkpointed(self) -> "SpanIndex":
+    def materialized(self) -> "SpanIndex":
         """The same index, computed now so that several lookups can share it."""
-        return replace(self, pieces=cut_lineage(self.pieces))
+        return replace(self, pieces=materialize(self.pieces))
 
     def attach(self, rows: DataFrame, day: str, how: str = "left") -> DataFrame:
         """Add the columns of the span that has each row's key and ``day``."""

@@ -23,26 +23,57 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def lookup_repeated(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """``lookup`` in a table that may hold a mass of identical rows, each of which counts.
+
+    Spark cannot split the right side of a left join, so the copies cross it as one row and a count.
+    """
+    counted = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    return (
+        lookup(rows, counted, keys, how, where)
+        .withColumn("_copies", F.expr("explode(sequence(1, nvl(_copies, 1)))"))
+        .drop("_copies")
+    )
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_shard: int = 1000
+    rows: DataFrame, table: DataFrame, key: str, counted: DataFrame, rows_per_shard: int = 500
 ) -> DataFrame:
-    """A left join on a key that repeats on both sides, where every pair is wanted in the result.
+    """A left join to a ``table`` that repeats its key, where every pair is wanted in the result.
 
-    Spark sizes tasks by their input, and cannot see that a few rows are about to multiply. So the
-    left rows of a key are salted into shards, each of which meets its own copy of the right rows.
+    Spark sizes tasks by their input, and cannot see that a few rows are about to multiply. So a
+    crowded key's table rows are salted into shards, and each shard meets its own copy of the key's
+    ``rows`` in a task of its own. Keys are counted in ``counted``: the table itself, or something
+    cheaper to read with about as many rows per key.
     """
-    shards = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    salt = F.pmod(F.xxhash64(*left.columns), F.col("_shards"))
-    salted = lookup(left, shards, [key]).withColumn("_shard", salt)
-    copies = lookup(right.where(F.isnotnull(key)), shards, [key], "inner").selectExpr(
+    shards = F.ceil(F.count("*") / rows_per_shard).alias("_shards")
+    crowded = counted.dropna(subset=key).groupBy(key).agg(shards).where("_shards > 1")
+    if crowded.isEmpty():
+        return rows.join(table, key, "left")
+
+    # Identical rows are numbered, or they would all get the same salt.
+    numbered = (
+        lookup(table, crowded, [key], "inner")
+        .groupBy(*table.columns, "_shards")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
+    )
+    salt = F.pmod(F.xxhash64(*table.columns, "_copy"), F.col("_shards"))
+    salted = numbered.select(*table.columns, salt.alias("_shard"))
+    copies = lookup(rows, crowded, [key], "inner").selectExpr(
         "* EXCEPT (_shards)", "explode(sequence(0, _shards - 1)) AS _shard"
     )
     # An explicit number keeps adaptive execution from merging the small partitions again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = salted.repartition(tasks, key, "_shard")
-    return spread.join(copies, [key, "_shard"], "left").drop("_shard", "_shards")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies, salted = (side.repartition(tasks, key, "_shard") for side in (copies, salted))
+    other_rows, other_table = (lookup(side, crowded, [key], "left_anti") for side in (rows, table))
+    return other_rows.join(other_table, key, "left").unionByName(
+        copies.join(salted, [key, "_shard"]).drop("_shard")
+    )

@@ -37,10 +37,10 @@ class Fold:
         # What a slice inherits then covers the slice's own rows as well.
         return replace(self, whole_key=True, combine=lambda own, whole: F.coalesce(whole, own))
 
-    def frame(self, ordered: WindowSpec) -> WindowSpec:
-        """The rows of an ordered window that this aggregate sees."""
+    def along(self, value: Column | str, ordered: WindowSpec) -> Column:
+        """Aggregate ``value`` over those rows of an ordered window that this fold sees."""
         last = Window.unboundedFollowing if self.whole_key else -1
-        return ordered.rowsBetween(Window.unboundedPreceding, last)
+        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, last))
 
 
 def fold_min(value: Column | str) -> Fold:
@@ -78,15 +78,21 @@ def ordered_listing(rows: DataFrame, key: str, descending: bool = False) -> Data
     sliced = _in_slices(rows, [F.desc_nulls_first(key) if descending else key])
     earlier_slices = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("size").over(earlier_slices), F.lit(0))
-    # One row per slice, so the unpartitioned window and the broadcast are small.
+    # What turns a position into a row number. It is one row per slice, so the unpartitioned
+    # window and the broadcast are small.
     shifts = (
         sliced.groupBy(_SLICE)
         .agg(F.count("*").alias("size"), F.min(_POSITION).alias("start"))
         .select(_SLICE, (rows_before + 1 - F.col("start")).alias("_shift"))
     )
-    first_row_number = fold_min(F.col(_POSITION) + F.col("_shift")).over_whole_key()
-    ranked = _fold(sliced.join(F.broadcast(shifts), _SLICE), [key], {"sort_rank": first_row_number})
-    return ranked.orderBy(_POSITION).select("sort_rank", *rows.columns)
+    first_row = fold_min(F.struct(_POSITION, _SLICE)).over_whole_key()
+    return (
+        _fold(sliced, [key], {"_first": first_row})
+        .withColumn(_SLICE, F.col("_first")[_SLICE])
+        .join(F.broadcast(shifts), _SLICE)
+        .orderBy(_POSITION)
+        .select(F.expr(f"_first.{_POSITION} + _shift AS sort_rank"), *rows.columns)
+    )
 
 
 def _in_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
@@ -106,32 +112,33 @@ def _in_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
 
 def _fold(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
     within_slice = Window.partitionBy(*keys, _SLICE).orderBy(_POSITION)
-    results = {
-        name: fold.combine(
-            fold.aggregate(fold.value).over(fold.frame(within_slice)), F.col(f"_inherited_{name}")
-        )
+    partial = sliced.withColumns(
+        {name: fold.along(fold.value, within_slice) for name, fold in folds.items()}
+    )
+    if sliced.rdd.getNumPartitions() > 1:
+        partial = lookup(partial, F.broadcast(_inherited(sliced, keys, folds)), [*keys, _SLICE])
+    else:
+        partial = partial.withColumns({f"_inherited_{name}": F.lit(None) for name in folds})
+    results = [
+        fold.combine(F.col(name), F.col(f"_inherited_{name}")).alias(name)
         for name, fold in folds.items()
-    }
-    return _with_inherited(sliced, keys, folds).withColumns(results).select(*sliced.columns, *folds)
+    ]
+    return partial.select(*sliced.columns, *results)
 
 
-def _with_inherited(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
-    """Add, for each fold, what the row's slice inherits; null unless its key has several."""
-    if sliced.rdd.getNumPartitions() <= 1:
-        return sliced.withColumns({f"_inherited_{name}": F.lit(None) for name in folds})
+def _inherited(sliced: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+    """What each slice of a key inherits, for the keys that have several.
+
+    Only a slice's first and last key can reach into others, so this is at most two rows per slice.
+    """
     summaries = sliced.groupBy(*keys, _SLICE).agg(
         *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
     )
     whole_key = Window.partitionBy(*keys)
     across_slices = whole_key.orderBy(_SLICE)
-    inherited = summaries.select(
-        *keys,
-        _SLICE,
-        F.count("*").over(whole_key).alias("_slices"),
-        *[
-            fold.aggregate(name).over(fold.frame(across_slices)).alias(f"_inherited_{name}")
-            for name, fold in folds.items()
-        ],
+    inherited = {f"_inherited_{name}": f.along(name, across_slices) for name, f in folds.items()}
+    return (
+        summaries.withColumns({"_slices": F.count("*").over(whole_key), **inherited})
+        .where("_slices > 1")
+        .select(*keys, _SLICE, *inherited)
     )
-    # Only a slice's first and last key can reach into other slices: at most two rows per slice.
-    return lookup(sliced, F.broadcast(inherited.where("_slices > 1")), [*keys, _SLICE])

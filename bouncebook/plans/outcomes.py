@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bouncebook.functions.dates import days_before
 from bouncebook.functions.numbers import ratio, total
 from bouncebook.operators.intervals import join_covering
+from bouncebook.operators.joins import matching
 from bouncebook.report.transactions import LOAN_DAY, NSF, PAYMENT
 from bouncebook.settings import Settings
 
@@ -33,7 +34,7 @@ def plan_outcomes(
         }
     )
     activity = (
-        transactions.join(attributed, "loan_id", "left_semi")
+        matching(transactions, attributed, ["loan_id"])
         .groupBy(*LOAN_DAY)
         .agg(
             F.count_if(F.col("pymt_type") == PAYMENT).alias("payments"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.operators.concurrent import concurrently
-from bouncebook.operators.joins import lookup
+from bouncebook.operators.joins import lookup, matching
 from bouncebook.plans.attribution import attribute_plans, best_candidates
 from bouncebook.settings import Settings
 from bouncebook.sources.scratch import materialize
@@ -32,9 +32,10 @@ def _still_unmatched(
     nsfs: DataFrame, plans: DataFrame, candidates: DataFrame, matches: DataFrame
 ) -> list[DataFrame]:
     losers = candidates.join(matches, "pp_guid", "left_anti")
-    free = lookup(nsfs, matches.select("transaction_id"), ["transaction_id"], "left_anti")
+    taken = matches.select("transaction_id")
+    free = lookup(nsfs.distinct(), taken, ["transaction_id"], "left_anti")
     return concurrently(
         nsfs.sparkSession,
-        lambda: materialize(free.join(losers, "loan_id", "left_semi")),
-        lambda: materialize(plans.join(losers, "pp_guid", "left_semi")),
+        lambda: materialize(matching(free, losers, ["loan_id"])),
+        lambda: materialize(matching(plans.distinct(), losers, ["pp_guid"])),
     )

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bouncebook.portfolio import book, roll_rates, vintages
+from bouncebook.portfolio import book, provisions, roll_rates, vintages
 from bouncebook.report.events import collect_events
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources, read_source
@@ -56,3 +56,11 @@ def writeoff_after_first_nsf(
     sources = Sources.in_folder(spark, source_dir)
     events = collect_events(sources, settings)
     return vintages.writeoff_after_first_nsf(events, sources["loan_snapshots"], settings)
+
+
+def provision_roll_forward(
+    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each month's change in the loss provision, split into its causes."""
+    loans = month_end_loan_book(spark, source_dir, settings=settings)
+    return provisions.provision_roll_forward(loans, book.month_ends(settings))

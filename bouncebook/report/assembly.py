@@ -45,7 +45,7 @@ def build_report(
     if dedupe_transactions:
         without_id = transactions.where("transaction_id IS NULL")
         transactions = materialize(one_row_per_id(transactions).unionByName(without_id))
-    versions = index_versions(sources["loan_snapshots"], transactions).checkpointed()
+    versions = index_versions(sources["loan_snapshots"], transactions).materialized()
     return assemble_report(transactions, versions, facts, sources["portfolio_snapshots"], settings)
 
 
@@ -59,7 +59,7 @@ def assemble_report(
     """The report rows of ``transactions``, which must hold all rows of each of its ids.
 
     The transactions, ``index_versions`` and ``loan_facts`` are read more than once, so pass them in
-    stored or checkpointed. A row without an id gets no attributes at all.
+    stored or materialized. A row without an id gets no attributes at all.
     """
     calendar = portfolio_calendar(portfolio, settings.portfolio_window_days)
 
@@ -88,4 +88,4 @@ def attach_attributes(found: DataFrame, facts: DataFrame) -> DataFrame:
     loans = dimension_lookup(found.select("transaction_id", "loan_id"), facts)
     attributes = merchant_attributes(loans).join(one_per_id, "transaction_id")
     transactions = found.select(*TRANSACTION_COLUMNS)
-    return fan_out_join(transactions, attributes, "transaction_id").select(*REPORT_COLUMNS)
+    return fan_out_join(transactions, attributes, "transaction_id", found).select(*REPORT_COLUMNS)

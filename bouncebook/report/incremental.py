@@ -3,14 +3,16 @@
 A late row can change an old event, flip the flags of the loan's later events, give a day's payment
 another id, or make two transactions share one. So each stage works out which of its keys the
 arrivals can reach, recomputes those with the batch code, and hands on what changed. The result
-equals a full rebuild, while shuffles and writes grow with the arrivals and not with the history.
+equals a full rebuild, while the recomputing and writing grow with the arrivals only. The history
+is scanned to find the rows of those keys. The keys are materialized first, so that Spark knows
+their size and, while they fit its broadcast limit, leaves the history unshuffled.
 
 Throughout, ``sources`` holds every row known so far, the ``arrivals`` included. Raw rows are only
 ever added; after a correction or deletion in a raw table, rebuild the report.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -52,7 +54,7 @@ from bouncebook.report.transactions import (
 )
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources
-from bouncebook.sources.scratch import materialize
+from bouncebook.sources.scratch import materialize, scratch_scope
 from bouncebook.sources.store import Revision, TableStore
 
 Arrivals = Mapping[str, DataFrame]
@@ -63,23 +65,31 @@ MERGEABLE_SOURCES = ("ledger", "charges_a", "charges_b", "charge_details_b", "ad
 REPORT_CHANGES = "report_changes"
 
 
+def is_merged(store: TableStore, delivery: str) -> bool:
+    """Whether ``merge_arrivals`` has committed the delivery of that name."""
+    return f"merged {delivery}" in store.marks
+
+
 def merge_arrivals(
     store: TableStore,
     sources: Sources,
     arrivals: Arrivals,
     delivery: str,
     settings: Settings = DEFAULTS,
+    inputs: str | None = None,
 ) -> None:
     """Merge one delivery into the stored report, list its changes in a table, and commit.
 
-    ``delivery`` names the arrivals. A delivery that has been merged before is skipped.
+    ``delivery`` names the arrivals; one that has been merged before is skipped. Pass the
+    ``describe_inputs`` of the sources as ``inputs``, so that later jobs find the report current.
     """
-    mark = f"merged {delivery}"
-    if mark in store.marks:
+    if is_merged(store, delivery):
         return
-    revision = update_report(store, sources, arrivals, settings)
+    with scratch_scope(store.spark):
+        staged = concurrently(store.spark, *[partial(materialize, t) for t in arrivals.values()])
+        revision = update_report(store, sources, dict(zip(arrivals, staged)), settings)
     store.replace(REPORT_CHANGES, changed_keys(*revision, "transaction_id"))
-    store.marks[mark] = True
+    store.marks.update({f"merged {delivery}": True, BUILT_FROM: inputs or delivery})
     store.commit()
 
 
@@ -97,11 +107,10 @@ def update_report(
     snapshots = matching(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
     versions, facts = concurrently(
         store.spark,
-        lambda: index_versions(snapshots, affected).checkpointed(),
+        lambda: index_versions(snapshots, affected).materialized(),
         lambda: materialize(matching(store.read(LOAN_FACTS), loans, ["loan_id"])),
     )
     rows = assemble_report(affected, versions, facts, sources["portfolio_snapshots"], settings)
-    store.marks.pop(BUILT_FROM, None)
     return store.upsert(REPORT, rows, ["transaction_id"], ids)
 
 
@@ -183,19 +192,18 @@ def _update_loan_facts(
 
 def _affected_a_events(sources: Sources, new: Sources, settings: Settings) -> DataFrame:
     """A touched transfer affects its ids, and each of those may be decided by another transfer."""
-    transfer, a_id = "money_transfer_id", "a_transaction_id"
+    transfer, a_id = ["money_transfer_id"], ["a_transaction_id"]
     charges = normalize_charges(sources["charges_a"], settings.history_start)
     reversals = ledger_reversals(sources["ledger"], settings.history_start)
     new_reversals = ledger_reversals(new["ledger"], settings.history_start)
-    newly_reversed = charges.join(new_reversals, transfer, "left_semi")
-    touched = new["charges_a"].select(transfer).union(newly_reversed.select(transfer))
-    ids = reversals.join(touched, transfer, "left_semi")
-    contenders = materialize(matching(reversals, ids, [a_id]).select(transfer, a_id))
+    touched = new["charges_a"].select(transfer).union(new_reversals.select(transfer)).dropna()
+    charged = matching(charges, touched, transfer)
+    ids = materialize(matching(matching(reversals, touched, transfer), charged, transfer))
+    contenders = materialize(matching(reversals, ids, a_id).select(transfer + a_id))
     events = nsf_events_a(
-        charges.join(contenders, transfer, "left_semi"),
-        reversals.join(contenders, transfer, "left_semi"),
+        matching(charges, contenders, transfer), matching(reversals, contenders, transfer)
     )
-    return matching(events, contenders, [a_id])
+    return matching(events, contenders, a_id)
 
 
 def _affected_b_events(sources: Sources, new: Sources, settings: Settings) -> DataFrame:

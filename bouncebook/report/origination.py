@@ -11,7 +11,7 @@ from bouncebook.functions.documents import legal_province, monthly_sales
 from bouncebook.functions.loans import client_type, instalments_per_month
 from bouncebook.functions.numbers import coerce, ratio
 from bouncebook.operators.asof import asof_join
-from bouncebook.operators.joins import lookup
+from bouncebook.operators.joins import fan_out_join, lookup, lookup_repeated
 from bouncebook.operators.ranking import keep_first
 from bouncebook.report.columns import MERCHANT_COLUMNS
 from bouncebook.settings import Settings
@@ -87,13 +87,15 @@ def loan_facts(sources: Sources, settings: Settings) -> DataFrame:
         coerce("risk_group_combined", "string").alias("risk_group_combined"),
         "existing_customer",
     )
-    return funded_loans(sources, settings).join(ratings, "loan_id", "full")
+    rated = ratings.select("loan_id").distinct()
+    known = funded_loans(sources, settings).join(rated, "loan_id", "full")
+    return lookup_repeated(known, ratings, ["loan_id"])
 
 
 def dimension_lookup(transactions: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the ``loan_facts`` of each row's loan. A loan rated several times repeats the row."""
     return (
-        transactions.join(facts, "loan_id", "left")
+        fan_out_join(transactions, facts, "loan_id", counted=facts)
         .withColumn("client_type", client_type("existing_customer"))
         .drop("existing_customer")
     )

@@ -208,8 +208,8 @@ def report_deduplicated(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The report with one row per transaction id; rows without one go to a table beside it."""
-    store = stored.report_store(spark, source_dir, output_dir, settings)
-    report = store.read(stored.REPORT)
+    report = stored.stored_report(spark, source_dir, output_dir, settings)
+    store = TableStore(spark, output_dir or scratch_path(spark))
     store.replace(ROWS_WITHOUT_ID, report.where("transaction_id IS NULL"))
     store.commit()
     return deduplicate_report(report)
@@ -232,12 +232,11 @@ def report_incremental_merge(
     sources = Sources.in_folder(spark, source_dir)
     is_known = {name: F.col(time) < midnight(known_before) for name, time in ARRIVAL_TIME.items()}
     store = TableStore(spark, output_dir or scratch_path(spark))
-    delivery = f"since {known_before} in {stored.describe_inputs(spark, source_dir, settings)}"
-    if store.marks.get("merge_base") != delivery:
+    inputs = stored.describe_inputs(spark, source_dir, settings)
+    earlier, delivery = (f"rows {part} {known_before} of {inputs}" for part in ("before", "since"))
+    if store.marks.get(stored.BUILT_FROM) != earlier and not incremental.is_merged(store, delivery):
         known = {name: sources[name].where(condition) for name, condition in is_known.items()}
-        stored.rebuild_report(store, sources.replacing(known), settings)
-        store.marks = {"merge_base": delivery}
-        store.commit()
+        stored.commit_rebuild(store, sources.replacing(known), settings, earlier)
     arrivals = {name: sources[name].where(~condition) for name, condition in is_known.items()}
-    incremental.merge_arrivals(store, sources, arrivals, delivery, settings)
+    incremental.merge_arrivals(store, sources, arrivals, delivery, settings, inputs)
     return store.read(incremental.REPORT_CHANGES)

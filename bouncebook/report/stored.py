@@ -1,6 +1,7 @@
 """The report as a stored table, with the stages that let it be refreshed without a rebuild."""
 
 import hashlib
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources import files
 from bouncebook.sources.reader import Sources, source_path
 from bouncebook.sources.schemas import SCHEMAS
-from bouncebook.sources.scratch import scratch_path
-from bouncebook.sources.store import TableStore
+from bouncebook.sources.scratch import scratch_path, scratch_scope
+from bouncebook.sources.store import LAST_BATCH, TableStore
 from bouncebook.sources.views import publish_views
 
 # Tables of the store. Those that are published give their names to their views.
@@ -41,6 +42,9 @@ REPORT_SOURCES = tuple(name for name in SCHEMAS if name != "payment_plans")
 # The mark that says which source files and settings the stored report was built from.
 BUILT_FROM = "built_from"
 
+# Jobs that one application starts together wait for one build, by output folder.
+_build_locks: dict[str, Lock] = {}
+
 
 def materialize_report(store: TableStore, report: DataFrame) -> DataFrame:
     """Store ``report`` in place of the previous copy, and return it as stored.
@@ -82,14 +86,13 @@ def derive_report(store: TableStore, sources: Sources, settings: Settings) -> No
     days = _posting_days(store, sources, settings)
     versions, facts, _ = concurrently(
         store.spark,
-        lambda: index_versions(sources["loan_snapshots"], days).checkpointed(),
+        lambda: index_versions(sources["loan_snapshots"], days).materialized(),
         lambda: store.replace(LOAN_FACTS, loan_facts(sources, settings)),
         lambda: store_bounces(store, sources, settings),
     )
     transactions = describe_transactions(stored_transactions(store, settings), settings)
     portfolio = sources["portfolio_snapshots"]
     materialize_report(store, assemble_report(transactions, versions, facts, portfolio, settings))
-    store.marks.pop(BUILT_FROM, None)
 
 
 def store_bounces(store: TableStore, sources: Sources, settings: Settings) -> None:
@@ -138,18 +141,30 @@ def report_store(
     """The store under ``output_dir``, holding the report of the files now in ``source_dir``.
 
     The report is built if it is missing, if a source file or a setting has changed since, or if
-    ``rebuild`` is set. Without ``output_dir`` it is kept until the application ends.
+    ``rebuild`` is set. Without ``output_dir`` it is kept until the application ends. A report that
+    a stream keeps fresh is taken as it is.
     """
     if output_dir is None:
         name = hashlib.sha256(f"{source_dir} {settings}".encode()).hexdigest()
         output_dir = scratch_path(spark, f"report-{name}")
-    store = TableStore(spark, output_dir)
-    inputs = describe_inputs(spark, source_dir, settings)
-    if rebuild or store.marks.get(BUILT_FROM) != inputs:
-        rebuild_report(store, Sources.in_folder(spark, source_dir), settings)
-        store.marks[BUILT_FROM] = inputs
-        store.commit()
-    return store
+    with _build_locks.setdefault(output_dir, Lock()):
+        store = TableStore(spark, output_dir)
+        if LAST_BATCH in store.marks and not rebuild:
+            return store
+        inputs = describe_inputs(spark, source_dir, settings)
+        if rebuild or store.marks.get(BUILT_FROM) != inputs:
+            commit_rebuild(store, Sources.in_folder(spark, source_dir), settings, inputs)
+        return store
+
+
+def commit_rebuild(store: TableStore, sources: Sources, settings: Settings, inputs: str) -> None:
+    """Rebuild the report, and commit it with a note of the ``inputs`` that it reflects."""
+    if LAST_BATCH in store.marks:
+        raise ValueError(f"{store.path} belongs to a stream, which would count its lines again")
+    with scratch_scope(store.spark):
+        rebuild_report(store, sources, settings)
+    store.marks[BUILT_FROM] = inputs
+    store.commit()
 
 
 def stored_report(

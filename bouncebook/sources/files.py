@@ -2,7 +2,8 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,13 +49,30 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(file)
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
+def folder_until_exit(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` until the application ends. One that exists already is left alone."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path) and file_system.mkdirs(path):
         file_system.deleteOnExit(path)
 
 
+@contextmanager
+def folder_for_now(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create ``folder`` until the block ends.
+
+    Raises:
+        FileExistsError: If it is there already, since it is then not ours to remove.
+    """
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A digest of the name, size and change time of every data file under ``paths``.
 

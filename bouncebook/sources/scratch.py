@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from bouncebook.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -33,10 +38,24 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str | None = None) -> str:
     """A place for output that need not outlive the application; a new one unless it is named."""
     root = f"{shared_folder(spark)}/bouncebook"
-    files.create_temporary_folder(spark, root)
+    files.folder_until_exit(spark, root)
     return f"{root}/{name or uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block as soon as it ends.
+
+    Use it around work whose results are stored elsewhere by then, such as one batch of a stream.
+    """
+    with files.folder_for_now(spark, scratch_path(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, into a scratch table, and read it back through ``spark``.
 
@@ -44,6 +63,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     will broadcast the table when that is small enough, and shuffle it otherwise.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    scope = _scope_folder.get()
+    path = scratch_path(spark) if scope is None else f"{scope}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -26,6 +26,9 @@ from bouncebook.sources import files
 
 _WRITE = "write"
 
+# The mark of a store that a stream fills: the number of the last batch applied.
+LAST_BATCH = "last_batch"
+
 # A table is rewritten in one piece after this many upserts, which keeps reading it cheap.
 UPSERTS_BEFORE_REWRITE = 30
 

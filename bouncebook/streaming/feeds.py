@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from bouncebook.sources import files
 from bouncebook.sources.schemas import SCHEMAS
-from bouncebook.sources.scratch import materialize
-from bouncebook.sources.store import TableStore
+from bouncebook.sources.scratch import materialize, scratch_scope
+from bouncebook.sources.store import LAST_BATCH, TableStore
 
 _STREAM_ID = "stream_id"
-_LAST_BATCH = "last_batch"
 
 
 def read_feed(
@@ -57,12 +56,13 @@ def drain(
         stream_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
         if store.marks.get(_STREAM_ID, stream_id) != stream_id:
             raise RuntimeError(f"{output_dir} was filled from another checkpoint than {checkpoint}")
-        # Even a batch that is skipped has to be computed, or Spark would not save its state.
-        rows = materialize(batch, spark)
-        if batch_id > store.marks.get(_LAST_BATCH, -1):
-            apply_batch(store, rows)
-            store.marks.update({_STREAM_ID: stream_id, _LAST_BATCH: batch_id})
-            store.commit()
+        with scratch_scope(spark):
+            # Even a batch that is skipped has to be computed, or Spark would not save its state.
+            rows = materialize(batch, spark)
+            if batch_id > store.marks.get(LAST_BATCH, -1):
+                apply_batch(store, rows)
+                store.marks.update({_STREAM_ID: stream_id, LAST_BATCH: batch_id})
+                store.commit()
 
     query = (
         stream.writeStream.foreachBatch(apply_once)
@@ -77,9 +77,9 @@ def drain(
         query.stop()
 
     store = TableStore(spark, output_dir)
-    if _LAST_BATCH not in store.marks:
+    if LAST_BATCH not in store.marks:
         # Nothing has ever arrived. Readers should find empty tables, not missing ones.
         apply_batch(store, spark.createDataFrame([], stream.schema).limit(0))
-        store.marks[_LAST_BATCH] = -1
+        store.marks[LAST_BATCH] = -1
         store.commit()
     return store

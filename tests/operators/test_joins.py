@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from bouncebook.operators.changes import changed_keys
-from bouncebook.operators.joins import fan_out_join, lookup, matching
+from bouncebook.operators.joins import fan_out_join, lookup, lookup_repeated, matching
 from bouncebook.operators.ranking import keep_first
 from tests.comparison import physical_plan, values
 from tests.made_up import frame
@@ -36,11 +36,18 @@ def test_first_rows_are_picked_before_the_shuffle_and_nulls_sort_last(spark):
     assert "row_number(), 1, Partial" in physical_plan(first)
 
 
+def test_copies_in_a_looked_up_table_all_count(spark):
+    rows = frame(spark, "key string", [("a",), ("b",)])
+    table = frame(spark, "key string, value int", [("a", 1), ("a", 1), ("a", None)])
+    found = lookup_repeated(rows, table, ["key"])
+    assert values(found) == [("a", 1), ("a", 1), ("a", None), ("b", None)]
+
+
 def test_fan_out_gives_every_pair_from_several_tasks(spark):
-    hot = [("hot", number) for number in range(60)]
-    left = frame(spark, "key string, l int", [*hot, (None, 0), ("x", 0)])
-    right = frame(spark, "key string, r int", [*hot[:5], (None, 0), ("y", 0)])
-    joined = fan_out_join(left, right, "key", rows_per_shard=10)
+    both = [("hot", 1), ("hot", 2), ("hot", None), ("cold", 1), (None, 1)]
+    left = frame(spark, "key string, l int", [*both, ("only left", 0)])
+    right = frame(spark, "key string, r int", [*both, ("only right", 0), *[("hot", 0)] * 60])
+    joined = fan_out_join(left, right, "key", counted=right, rows_per_shard=10)
     assert Counter(values(joined)) == Counter(values(left.join(right, "key", "left")))
     placed = values(joined.select("key", F.spark_partition_id()))
     assert len({task for key, task in placed if key == "hot"}) > 1
