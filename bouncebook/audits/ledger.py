@@ -11,7 +11,7 @@ from bouncebook.functions.numbers import ratio, total
 from bouncebook.operators.components import connected_components
 from bouncebook.operators.joins import lookup
 from bouncebook.report.events import ledger_reversals
-from bouncebook.sources.scratch import materialize
+from bouncebook.runtime.scratch import materialize
 
 # The kinds of identifier on a ledger line, in sort order, and the column that holds each.
 ID_COLUMNS = {"A": "correlation_guid", "B": "b_transaction_guid", "T": "money_transfer_id"}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bouncebook.functions.numbers import total
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.operators.ordered import fold_max, with_folds
+from bouncebook.runtime.concurrent import concurrently
 from bouncebook.sources.reader import conform, source_path
 from bouncebook.sources.schemas import SCHEMAS
 

@@ -12,9 +12,9 @@ from bouncebook.report.episodes import is_superseded
 from bouncebook.report.portfolio_balance import portfolio_calendar, portfolio_range_join
 from bouncebook.report.transactions import LOAN_DAY, PAYMENT
 from bouncebook.report.versions import version_spans
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import Settings
 from bouncebook.sources.reader import Sources
-from bouncebook.sources.scratch import materialize
 
 
 def shared_transaction_id_audit(transactions: DataFrame, loan_risk: DataFrame) -> DataFrame:

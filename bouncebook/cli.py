@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.jobs import BATCH_JOBS, STREAMING_JOBS
-from bouncebook.session import create_session
+from bouncebook.runtime.session import create_session
 from bouncebook.settings import Settings
 from bouncebook.sources.reader import Sources
 from bouncebook.streaming.feeds import read_feed
@@ -19,6 +19,7 @@ _FEED = "_feed"
 # How the parameters that some jobs have are given on the command line.
 _OPTIONS = {
     "output_dir": {"help": "folder of the stored tables"},
+    "database": {"help": "existing catalog database to publish lasting views in"},
     "condition": {"help": "SQL condition that selects the rows"},
     "months": {"type": int, "nargs": "*", "help": "calendar months to admit"},
     "horizon": {"type": int, "help": "days to follow each bounce"},

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from bouncebook.dashboards import weekly
 from bouncebook.dashboards.cure_curves import AMOUNT_CURVE, FREQUENCY_CURVE, cure_curve
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.plans.uptake import coverage_of_report, plan_uptake_curve
 from bouncebook.report.stored import REPORT
+from bouncebook.runtime.concurrent import concurrently
 from bouncebook.settings import Settings
 from bouncebook.sources.store import TableStore
 from bouncebook.sources.views import publish_views

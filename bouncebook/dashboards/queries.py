@@ -13,9 +13,10 @@ from bouncebook.dashboards.cure_curves import AMOUNT_CURVE, FREQUENCY_CURVE, Cur
 from bouncebook.dashboards.publishing import publish_dashboards
 from bouncebook.operators.selection import Condition
 from bouncebook.report.stored import REPORT, publish_report, report_store, stored_report
+from bouncebook.runtime.scratch import materialize, scratch_path
 from bouncebook.settings import DEFAULTS, Settings
+from bouncebook.sources.catalog import publish_to_catalog
 from bouncebook.sources.reader import read_source
-from bouncebook.sources.scratch import materialize, scratch_path
 from bouncebook.sources.views import describe_tables
 
 
@@ -24,16 +25,23 @@ def dashboard_publish(
     source_dir: str,
     *,
     output_dir: str | None = None,
+    database: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the report, plan coverage and the six dashboard data sets, and list their sizes.
 
     The report is committed first. A run that stopped after that resumes from it, provided that
-    the source files are still the same.
+    the source files are still the same. All become views of the session and, if one is named, of
+    a ``database`` in the catalog.
     """
+    if database is not None and output_dir is None:
+        raise ValueError("views in a database outlast the application, so they need an output_dir")
     store = report_store(spark, source_dir, output_dir or scratch_path(spark), settings)
     publish_report(store, settings)
     tables = publish_dashboards(store, read_source(spark, "payment_plans", source_dir), settings)
+    if database is not None:
+        for name in (REPORT, *tables):
+            publish_to_catalog(store, name, database)
     return describe_tables({"report_build": store.read(REPORT), **tables})
 
 

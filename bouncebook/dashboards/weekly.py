@@ -14,7 +14,7 @@ from bouncebook.report.transactions import PAYMENT
 
 WEEK = ("posted_year", "posted_week")
 
-# The selections that the dashboards offer.
+# The selections that the dashboards offer. Naming is_nsf lets a filter skip the payments' files.
 ALL_NSFS = "is_nsf"
 FIRST_NSFS = "is_nsf AND first_nsf"
 UNCURED_FIRST_NSFS = "is_nsf AND first_nsf AND NOT resolved"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.functions.numbers import ratio
-from bouncebook.operators.concurrent import concurrently
-from bouncebook.sources.scratch import materialize
+from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import materialize
 
 SHARES = ["nsf_share", "cured_share", "repeat_share"]
 

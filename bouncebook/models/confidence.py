@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.functions.numbers import ratio
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import Settings
-from bouncebook.sources.scratch import materialize
 
 GROUP = ["posted_year", "nsf_source"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bouncebook.functions.dates import days_between, week_monday
 from bouncebook.functions.numbers import ratio
 from bouncebook.operators.joins import lookup
-from bouncebook.sources.scratch import materialize
+from bouncebook.runtime.scratch import materialize
 
 
 def weekly_rate_forecast(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bouncebook.functions.dates import days_between, posting_day
 from bouncebook.operators.joins import lookup
 from bouncebook.operators.literals import literal_rows
-from bouncebook.sources.scratch import materialize
+from bouncebook.runtime.scratch import materialize
 
 FACTORS = (
     "repayment_schedule",

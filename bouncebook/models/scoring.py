@@ -21,9 +21,9 @@ from bouncebook.operators.joins import lookup
 from bouncebook.portfolio.book import is_live, loan_book, month_ends
 from bouncebook.report.origination import with_merchant
 from bouncebook.report.versions import version_spans
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import Settings
 from bouncebook.sources.reader import Sources
-from bouncebook.sources.scratch import materialize
 
 _HASHED_FEATURES = 2048
 # The ridge penalty on the summed log loss. It keeps rare categories from swinging a score.

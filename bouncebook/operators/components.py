@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.operators.joins import lookup
-from bouncebook.sources.scratch import materialize
+from bouncebook.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.operators.joins import lookup, lookup_repeated
 from bouncebook.operators.ranking import SortOrder, keep_first, sort_columns
-from bouncebook.sources.scratch import materialize
+from bouncebook.runtime.scratch import materialize
 
 # A bucket has as many days as a bigint has bits, so any set of its days fits into one number.
 _BUCKET_DAYS = 64

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.operators.joins import lookup
 from bouncebook.operators.ranking import SortOrder, sort_columns
-from bouncebook.sources.scratch import cut_lineage
+from bouncebook.runtime.scratch import cut_lineage
 
 _SLICE = "_slice"
 _POSITION = "_position"

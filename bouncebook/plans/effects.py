@@ -15,8 +15,8 @@ from bouncebook.functions.numbers import ratio, total
 from bouncebook.operators.joins import lookup
 from bouncebook.portfolio.book import WRITTEN_OFF
 from bouncebook.report.shared_ids import one_row_per_id
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import Settings
-from bouncebook.sources.scratch import materialize
 
 STRATA = ("posted_year", "risk_group_combined", "repayment_schedule", "cured_in_time")
 

@@ -14,9 +14,9 @@ from bouncebook.plans import attribution, effects, outcomes, uptake
 from bouncebook.plans.plan_types import normalize_plans
 from bouncebook.plans.rematching import rematch_plans
 from bouncebook.report.stored import REPORT, report_store, stored_report, stored_transactions
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import read_source
-from bouncebook.sources.scratch import materialize
 from bouncebook.sources.views import publish_view
 
 ATTRIBUTION_VIEW = "plan_attribution"

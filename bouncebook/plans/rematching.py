@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.operators.joins import lookup, matching
 from bouncebook.plans.attribution import attribute_plans, best_candidates
+from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import Settings
-from bouncebook.sources.scratch import materialize
 
 
 def rematch_plans(nsfs: DataFrame, plans: DataFrame, settings: Settings) -> DataFrame:

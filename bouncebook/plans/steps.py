@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bouncebook.plans import attribution, uptake
 from bouncebook.plans.plan_types import normalize_plans, plan_category
 from bouncebook.report.stored import stored_report
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import read_source
-from bouncebook.sources.scratch import materialize
 
 
 def normalized_plans(spark: SparkSession, source_dir: str) -> DataFrame:

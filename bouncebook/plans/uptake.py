@@ -9,8 +9,8 @@ from bouncebook.functions.numbers import ratio
 from bouncebook.operators.curves import DAY, cohort_totals, cumulate_over_spine, order_curve
 from bouncebook.operators.selection import Condition, select_segment
 from bouncebook.plans.attribution import attributed_plans, first_nsfs
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.scratch import materialize
 
 
 def nsfs_without_plan(nsfs: DataFrame, attributed: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ spares the widest table of the job a shuffle for each block of attributes.
 
 from pyspark.sql import DataFrame
 
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.operators.intervals import SpanIndex
 from bouncebook.operators.joins import fan_out_join
 from bouncebook.report.columns import REPORT_COLUMNS, TRANSACTION_COLUMNS
@@ -25,9 +24,10 @@ from bouncebook.report.portfolio_balance import (
 )
 from bouncebook.report.shared_ids import one_row_per_id, repeated_ids
 from bouncebook.report.transactions import described_transactions
+from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources
-from bouncebook.sources.scratch import materialize
 
 
 def build_report(
@@ -62,19 +62,23 @@ def assemble_report(
     stored or materialized. A row without an id gets no attributes at all.
     """
     calendar = portfolio_calendar(portfolio, settings.portfolio_window_days)
+    identified = transactions.where("transaction_id IS NOT NULL")
+    repeated = materialize(repeated_ids(transactions))
 
-    def on_posting_day(rows: DataFrame) -> DataFrame:
+    def looked_up(how: str) -> DataFrame:
+        rows = identified.join(repeated, "transaction_id", how)
         return portfolio_range_join(point_in_time_join(rows, versions), calendar)
 
-    repeated = materialize(repeated_ids(transactions))
-    identified = transactions.where("transaction_id IS NOT NULL")
-    single = on_posting_day(identified.join(repeated, "transaction_id", "left_anti"))
-    shared = on_posting_day(identified.join(repeated, "transaction_id", "left_semi"))
+    single, shared = concurrently(
+        transactions.sparkSession,
+        lambda: with_state_bands(dimension_lookup(looked_up("left_anti"), facts)),
+        lambda: attach_attributes(materialize(looked_up("left_semi")), facts),
+    )
+    without_id = transactions.where("transaction_id IS NULL")
     return (
-        with_state_bands(dimension_lookup(single, facts))
-        .select(*REPORT_COLUMNS)
-        .unionByName(attach_attributes(materialize(shared), facts))
-        .unionByName(transactions.where("transaction_id IS NULL"), allowMissingColumns=True)
+        single.select(*REPORT_COLUMNS)
+        .unionByName(shared)
+        .unionByName(without_id, allowMissingColumns=True)
     )
 
 

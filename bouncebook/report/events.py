@@ -107,17 +107,20 @@ def nsf_events_b(
         "is_nsf_resolved AS platform_resolved",
         "description",
     )
-    notes = (
-        details.groupBy(F.col("nsf_transaction_guid").alias("b_transaction_id"))
-        .agg(F.min(F.coalesce("resolved_date", "updated_date")).alias("noted_at"))
-        .dropna(subset="b_transaction_id")
+    notes = details.groupBy(F.col("nsf_transaction_guid").alias("b_transaction_id")).agg(
+        F.min(F.coalesce("resolved_date", "updated_date")).alias("noted_at")
     )
     a_ids = (
         ledger.where(HAS_BOTH_IDS)
         .groupBy(F.col("b_transaction_guid").alias("b_transaction_id"))
         .agg(F.min("correlation_guid").alias("a_transaction_id"))
     )
-    by_id = notes.join(a_ids, "b_transaction_id", "full")
+    by_id = (
+        charges.select("b_transaction_id")
+        .distinct()
+        .join(notes, "b_transaction_id", "left")
+        .join(a_ids, "b_transaction_id", "left")
+    )
     candidates = lookup(charges, by_id, ["b_transaction_id"]).withColumn(
         "resolved_date", resolution_time("platform_resolved", "noted_at")
     )

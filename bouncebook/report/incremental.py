@@ -17,7 +17,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from bouncebook.operators.changes import changed_keys, changed_rows
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.operators.joins import matching
 from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import flag_first_nsf, platform_precedence
@@ -52,9 +51,10 @@ from bouncebook.report.transactions import (
     roll_up_payments,
     with_transaction_id,
 )
+from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import materialize, scratch_scope
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources
-from bouncebook.sources.scratch import materialize, scratch_scope
 from bouncebook.sources.store import Revision, TableStore
 
 Arrivals = Mapping[str, DataFrame]

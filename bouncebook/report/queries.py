@@ -21,10 +21,10 @@ from bouncebook.report import (
 from bouncebook.report.loan_state import STATE_BANDS
 from bouncebook.report.portfolio_balance import portfolio_attributes
 from bouncebook.report.shared_ids import deduplicate_report
+from bouncebook.runtime.scratch import scratch_path
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources, read_source
 from bouncebook.sources.schemas import ARRIVAL_TIME
-from bouncebook.sources.scratch import scratch_path
 from bouncebook.sources.store import TableStore
 from bouncebook.sources.views import publish_view
 

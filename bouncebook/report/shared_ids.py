@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.operators.ranking import keep_first
-from bouncebook.sources.scratch import materialize
+from bouncebook.runtime.scratch import materialize
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.functions.documents import legal_province, monthly_sales
 from bouncebook.functions.loans import client_type, effective_dpd, percentage_paid
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.operators.ordered import with_folds
 from bouncebook.operators.selection import project_except
 from bouncebook.report import episodes, events, loan_state, origination, stored, transactions
 from bouncebook.report.assembly import build_report
 from bouncebook.report.portfolio_balance import portfolio_calendar, portfolio_range_join
+from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources, conform, read_source, source_path
-from bouncebook.sources.scratch import materialize
 from bouncebook.sources.views import describe_tables
 
 

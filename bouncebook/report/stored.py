@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bouncebook.functions.dates import posting_day
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import flag_first_nsf, platform_precedence
 from bouncebook.report.events import EVENT_COLUMNS, collect_events, event_lines, with_event_id
@@ -19,11 +18,12 @@ from bouncebook.report.transactions import (
     reporting_window,
     union_transactions,
 )
+from bouncebook.runtime import files
+from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import scratch_path, scratch_scope
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources import files
 from bouncebook.sources.reader import Sources, source_path
 from bouncebook.sources.schemas import SCHEMAS
-from bouncebook.sources.scratch import scratch_path, scratch_scope
 from bouncebook.sources.store import LAST_BATCH, TableStore
 from bouncebook.sources.views import publish_views
 

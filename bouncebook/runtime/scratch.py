@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bouncebook.sources import files
+from bouncebook.runtime import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

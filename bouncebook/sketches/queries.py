@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bouncebook.runtime.scratch import scratch_path
 from bouncebook.sketches import estimates
 from bouncebook.sources.reader import read_source
-from bouncebook.sources.scratch import scratch_path
 from bouncebook.sources.store import TableStore
 
 DAILY_SKETCHES = "daily_loan_sketches"

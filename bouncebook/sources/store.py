@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bouncebook.operators.joins import lookup, matching
-from bouncebook.sources import files
+from bouncebook.runtime import files
 
-_WRITE = "write"
+# The two folders of a table, and the partition column that tells its writes apart.
+ROWS = "rows"
+REPLACED = "replaced"
+WRITE = "write"
 
 # The mark of a store that a stream fills: the number of the last batch applied.
 LAST_BATCH = "last_batch"
@@ -41,13 +44,20 @@ class Revision(NamedTuple):
 
 
 @dataclass
-class _Table:
+class TableLayout:
+    """What a commit records of a table: its writes, oldest first, and those that were upserts."""
+
     schema: dict
     partition_by: list[str]
     writes: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    @property
+    def struct(self) -> T.StructType:
+        """The table's columns."""
+        return T.StructType.fromJson(self.schema)
+
 
 class TableStore:
     """The tables under one output folder, for one writer at a time.
@@ -63,34 +73,35 @@ class TableStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.marks: dict[str, str | int] = {}
-        self._tables: dict[str, _Table] = {}
+        self._tables: dict[str, TableLayout] = {}
         names = files.list_names(spark, f"{self.path}/_commits")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._commit_number = max(numbers, default=0)
         if numbers:
             state = json.loads(files.read_text(spark, self._commit_file(self._commit_number)))
             self.marks = state["marks"]
-            self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
+            self._tables = {name: TableLayout(**table) for name, table in state["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def layout(self, name: str) -> TableLayout:
+        """How the table is laid out now."""
+        return self._tables[name]
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later writes do not change the DataFrame returned."""
         table = self._tables[name]
-        schema = T.StructType.fromJson(table.schema)
-        rows = self._scan(f"{name}/rows", table.writes, schema.fields)
+        rows = self._scan(f"{name}/{ROWS}", table, table.writes)
         if table.upserts:
-            replaced = self._scan(f"{name}/replaced", table.upserts, [schema[k] for k in table.key])
-            newest = replaced.groupBy(*table.key).agg(F.max(_WRITE).alias("replaced_by"))
-            rows = lookup(rows, newest, table.key).where(
-                f"replaced_by IS NULL OR {_WRITE} >= replaced_by"
-            )
-        return rows.select(*schema.names)
+            replaced = self._scan(f"{name}/{REPLACED}", table, table.upserts)
+            newest = replaced.groupBy(*table.key).agg(F.max(WRITE).alias("replaced_by"))
+            rows = lookup(rows, newest, table.key, "left_anti", f"{WRITE} < replaced_by")
+        return rows.select(*table.struct.names)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._add(name, _Table(rows.schema.jsonValue(), list(partition_by)), rows)
+        return self._add(name, TableLayout(rows.schema.jsonValue(), list(partition_by)), rows)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as stored."""
@@ -117,13 +128,16 @@ class TableStore:
         added = self._add(name, table, rows)
         write_id = table.writes[-1]
         withdrawn = matching(before, added if keys is None else keys, key)
-        withdrawn.write.parquet(self._folder(f"{name}/replaced", write_id))
+        withdrawn = self._write(f"{name}/{REPLACED}", table, write_id, withdrawn)
         table.key = list(key)
         table.upserts.append(write_id)
         if len(table.upserts) >= UPSERTS_BEFORE_REWRITE:
-            self.replace(name, self.read(name), table.partition_by)
-        withdrawn = self._scan(f"{name}/replaced", [write_id], before.schema.fields)
-        return Revision(withdrawn.drop(_WRITE), added)
+            self.compact(name)
+        return Revision(withdrawn, added)
+
+    def compact(self, name: str) -> None:
+        """Rewrite the table in one piece, so that reading it is a plain scan again."""
+        self.replace(name, self.read(name), self._tables[name].partition_by)
 
     def commit(self) -> None:
         """Publish all writes and marks since the last commit.
@@ -140,29 +154,32 @@ class TableStore:
         """Folders of superseded or abandoned writes; safe to expire while no job is running."""
         unused = []
         for name, table in self._tables.items():
-            for part, in_use in (("rows", table.writes), ("replaced", table.upserts)):
+            for part, in_use in ((ROWS, table.writes), (REPLACED, table.upserts)):
                 parent = f"{self.path}/{name}/{part}"
                 found = {f"{parent}/{child}" for child in files.list_names(self.spark, parent)}
                 unused += sorted(found - {self._folder(f"{name}/{part}", w) for w in in_use})
         return unused
 
-    def _add(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
-        schema = T.StructType.fromJson(table.schema)
-        if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in schema}:
-            raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.dtypes}")
+    def _add(self, name: str, table: TableLayout, rows: DataFrame) -> DataFrame:
+        if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in table.struct}:
+            raise ValueError(f"{name} holds {table.struct.simpleString()}, not {rows.dtypes}")
         write_id = f"{len(table.writes):08d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder(f"{name}/rows", write_id))
+        added = self._write(f"{name}/{ROWS}", table, write_id, rows)
         table.writes.append(write_id)
         self._tables[name] = table
-        return self._scan(f"{name}/rows", [write_id], schema.fields).select(*schema.names)
+        return added
+
+    def _write(self, part: str, table: TableLayout, write_id: str, rows: DataFrame) -> DataFrame:
+        rows.write.partitionBy(*table.partition_by).parquet(self._folder(part, write_id))
+        return self._scan(part, table, [write_id]).select(*table.struct.names)
 
-    def _scan(self, part: str, write_ids: list[str], fields: list[T.StructField]) -> DataFrame:
-        schema = T.StructType([*fields, T.StructField(_WRITE, T.StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
-        return reader.parquet(*[self._folder(part, write_id) for write_id in write_ids])
+    def _scan(self, part: str, table: TableLayout, write_ids: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.struct.add(WRITE, T.StringType()))
+        folders = [self._folder(part, write_id) for write_id in write_ids]
+        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
 
     def _folder(self, part: str, write_id: str) -> str:
-        return f"{self.path}/{part}/{_WRITE}={write_id}"
+        return f"{self.path}/{part}/{WRITE}={write_id}"
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:08d}.json"

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bouncebook.sources import files
+from bouncebook.runtime import files
+from bouncebook.runtime.scratch import materialize, scratch_scope
 from bouncebook.sources.schemas import SCHEMAS
-from bouncebook.sources.scratch import materialize, scratch_scope
 from bouncebook.sources.store import LAST_BATCH, TableStore
 
 _STREAM_ID = "stream_id"

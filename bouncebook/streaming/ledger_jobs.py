@@ -7,11 +7,11 @@ from bouncebook.delinquency.attempts import bounce_alerts, bounced_transfers
 from bouncebook.functions.dates import iso_calendar, month_start, posting_day
 from bouncebook.functions.ledger import is_collection, is_payment, is_reversal, posted_from
 from bouncebook.functions.numbers import ratio, total
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.operators.joins import lookup
 from bouncebook.report.incremental import update_payments
 from bouncebook.report.stored import DAILY_PAYMENTS
 from bouncebook.report.transactions import payment_lines
+from bouncebook.runtime.concurrent import concurrently
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.store import TableStore
 from bouncebook.streaming.feeds import drain

@@ -5,14 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from bouncebook.operators.concurrent import concurrently
 from bouncebook.report import stored
 from bouncebook.report.events import event_lines
 from bouncebook.report.incremental import update_events, update_flags, update_report
+from bouncebook.runtime import files
+from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources import files
 from bouncebook.sources.reader import Sources
-from bouncebook.sources.scratch import materialize
 from bouncebook.sources.store import TableStore
 from bouncebook.streaming.feeds import combine_feeds, drain, separate_feeds
 

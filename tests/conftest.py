@@ -6,13 +6,17 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from bouncebook.session import create_session
+from bouncebook.runtime.session import create_session
 from tests.made_up import AwkwardBook, write_sources
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
     session = create_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -48,3 +52,9 @@ def awkward_tables() -> dict[str, list[dict]]:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory, awkward_tables: dict) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def database(spark: SparkSession) -> str:
+    spark.sql("CREATE DATABASE published")
+    return "published"

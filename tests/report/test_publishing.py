@@ -16,7 +16,7 @@ from bouncebook.report.queries import (
 )
 from bouncebook.report.steps import published_views
 from bouncebook.sources.schemas import ARRIVAL_TIME
-from bouncebook.sources.store import TableStore
+from bouncebook.sources.store import LAST_BATCH, TableStore
 from tests.comparison import assert_same_rows, defined, physical_plan, records, values
 from tests.made_up import ledger_line, write_sources
 
@@ -54,23 +54,37 @@ def test_the_report_follows_its_sources_and_survives_a_stopped_build(spark, tmp_
     assert values(TableStore(spark, output_dir).read(ROWS_WITHOUT_ID), "amount") == [(7,)]
 
 
-def test_a_stopped_publication_resumes_from_its_report(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_publication_resumes_from_its_report(
+    spark, awkward_dir, tmp_path, monkeypatch, database
+):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(publishing, "plan_uptake_curve", stop)
         dashboard_publish(spark, awkward_dir, output_dir=str(tmp_path))
     assert "weekly_amount_rate" not in TableStore(spark, str(tmp_path))
 
     monkeypatch.setattr(stored, "rebuild_report", stop)
-    outputs = values(dashboard_publish(spark, awkward_dir, output_dir=str(tmp_path)))
+    resumed = dashboard_publish(spark, awkward_dir, output_dir=str(tmp_path), database=database)
+    outputs = values(resumed)
     assert len(outputs) == 8
     store = TableStore(spark, str(tmp_path))
     for output, row_count, column_count in outputs:
         name = stored.REPORT if output == "report_build" else output
         expected = defined(awkward_dir, name)
         assert_same_rows(store.read(name), expected)
+        assert_same_rows(spark.table(f"{database}.{name}"), expected)
         assert (row_count, column_count) == expected.shape
 
 
+def test_a_streams_report_is_read_as_it_is_and_never_rebuilt(spark, awkward_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace(stored.REPORT, spark.range(3))
+    store.marks[LAST_BATCH] = 0
+    store.commit()
+    assert stored.stored_report(spark, awkward_dir, str(tmp_path)).count() == 3
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        report_build(spark, awkward_dir, output_dir=str(tmp_path))
+
+
 def changes_between(old, new) -> set[tuple]:
     rows_of_id = defaultdict(lambda: (Counter(), Counter()))
     for side, table in enumerate((old, new)):

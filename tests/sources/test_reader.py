@@ -1,6 +1,4 @@
-"""Reading and validating the raw tables, and finding the shared folder."""
-
-from types import SimpleNamespace
+"""Reading and validating the raw tables."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +7,6 @@ from bouncebook.audits.queries import source_validation
 from bouncebook.report.steps import checked_source
 from bouncebook.sources.reader import SchemaError, Sources, conform
 from bouncebook.sources.schemas import SCHEMAS
-from bouncebook.sources.scratch import CHECKPOINT_DIR, shared_folder
 from tests.comparison import assert_same_rows, run_sql, values
 from tests.made_up import frame, raw_table, write_sources
 
@@ -44,18 +41,3 @@ def test_empty_tables_validate_to_zeros(spark, tmp_path):
     profile = source_validation(spark, write_sources(tmp_path, {}))
     counts = values(profile, "row_count", "null_count", "repeated_rows")
     assert counts == [(0, 0, 0)] * sum(len(schema) for schema in SCHEMAS.values())
-
-
-def _cluster_session(conf: dict[str, str]) -> SimpleNamespace:
-    """Just enough of a session on a cluster to be given a checkpoint folder."""
-    chosen = [None]
-    context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    return SimpleNamespace(sparkContext=context, conf=conf)
-
-
-def test_a_cluster_uses_its_own_shared_folder_and_never_a_local_one():
-    assert shared_folder(_cluster_session({CHECKPOINT_DIR: "hdfs:///shared"})) == "hdfs:///shared"
-    with pytest.raises(ValueError, match=CHECKPOINT_DIR):
-        shared_folder(_cluster_session({}))

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from bouncebook.sources import store as store_module
+from bouncebook.sources.catalog import publish_to_catalog
 from bouncebook.sources.store import TableStore
 from tests.comparison import values
 from tests.made_up import frame
@@ -87,3 +88,19 @@ def test_rows_of_another_shape_are_refused(rows, reopen):
     store.replace("t", rows(("a", 1)))
     with pytest.raises(ValueError, match="holds"):
         store.append("t", rows(("a", 1)).drop("value"))
+
+
+def test_other_sessions_see_the_state_last_published(spark, rows, reopen, database):
+    def seen_elsewhere():
+        return values(spark.newSession().table(f"{database}.t"))
+
+    store = reopen()
+    store.replace("t", rows(("a", 1), (None, 2)), partition_by=["value"])
+    publish_to_catalog(store, "t", database)
+    store.upsert("t", rows((None, 3), ("b", 4)), ["key"])
+    assert seen_elsewhere() == [("a", 1), (None, 2)]
+    publish_to_catalog(store, "t", database)
+    assert seen_elsewhere() == [("a", 1), ("b", 4), (None, 3)]
+    store.replace("t", rows())
+    publish_to_catalog(store, "t", database)
+    assert seen_elsewhere() == []

@@ -16,9 +16,9 @@ from bouncebook.models.risk_factors import FACTORS, odds_ratios
 from bouncebook.portfolio import queries as portfolio
 from bouncebook.portfolio.roll_rates import eventual_writeoff_probability
 from bouncebook.report.events import collect_events
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS
 from bouncebook.sources.reader import Sources
-from bouncebook.sources.scratch import materialize
 from tests.comparison import assert_same_rows, defined, records, run_sql, values
 from tests.made_up import frame
 
