@@ -5,6 +5,7 @@ date. A ``condition`` is a column or SQL text over the report's columns.
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -128,12 +129,14 @@ def cure_curve_amount(
     condition: Condition = AMOUNT_CURVE.condition,
     months: Collection[int] | None = AMOUNT_CURVE.months,
     horizon: int = AMOUNT_CURVE.horizon,
+    today: date | None = None,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Yearly cure curves as of ``settings.today``, preset to all bounces over 30 days."""
+    """Yearly cure curves as of ``today``, preset to all bounces over 30 days."""
     report = stored_report(spark, source_dir, output_dir, settings)
-    return cure_curves.cure_curve(report, CurveControls(condition, months, horizon), settings.today)
+    controls = CurveControls(condition, months, horizon)
+    return cure_curves.cure_curve(report, controls, today or settings.today)
 
 
 def cure_curve_frequency(
@@ -143,12 +146,14 @@ def cure_curve_frequency(
     condition: Condition = FREQUENCY_CURVE.condition,
     months: Collection[int] | None = FREQUENCY_CURVE.months,
     horizon: int = FREQUENCY_CURVE.horizon,
+    today: date | None = None,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Yearly cure curves as of ``settings.today``, preset to first NSFs of October to January."""
+    """Yearly cure curves as of ``today``, preset to first NSFs of October to January."""
     report = stored_report(spark, source_dir, output_dir, settings)
-    return cure_curves.cure_curve(report, CurveControls(condition, months, horizon), settings.today)
+    controls = CurveControls(condition, months, horizon)
+    return cure_curves.cure_curve(report, controls, today or settings.today)
 
 
 def cure_curve_by_segment(

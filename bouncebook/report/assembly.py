@@ -72,7 +72,7 @@ def assemble_report(
     single, shared = concurrently(
         transactions.sparkSession,
         lambda: with_state_bands(dimension_lookup(looked_up("left_anti"), facts)),
-        lambda: attach_attributes(materialize(looked_up("left_semi")), facts),
+        lambda: attach_attributes(materialize(looked_up("left_semi").hint("rebalance")), facts),
     )
     without_id = transactions.where("transaction_id IS NULL")
     return (

@@ -102,13 +102,13 @@ def update_report(
         raise ValueError(f"rows of {', '.join(unsupported)} cannot be merged; rebuild the report")
     ids = materialize(_update_stages(store, sources, arrivals, settings).distinct())
     transactions = describe_transactions(stored_transactions(store, settings), settings)
-    affected = materialize(matching(transactions, ids, ["transaction_id"]))
+    affected = _pick(transactions, ids, ["transaction_id"])
     loans = affected.select("loan_id")
     snapshots = matching(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
     versions, facts = concurrently(
         store.spark,
         lambda: index_versions(snapshots, affected).materialized(),
-        lambda: materialize(matching(store.read(LOAN_FACTS), loans, ["loan_id"])),
+        lambda: _pick(store.read(LOAN_FACTS), loans, ["loan_id"]),
     )
     rows = assemble_report(affected, versions, facts, sources["portfolio_snapshots"], settings)
     return store.upsert(REPORT, rows, ["transaction_id"], ids)
@@ -197,9 +197,10 @@ def _affected_a_events(sources: Sources, new: Sources, settings: Settings) -> Da
     reversals = ledger_reversals(sources["ledger"], settings.history_start)
     new_reversals = ledger_reversals(new["ledger"], settings.history_start)
     touched = new["charges_a"].select(transfer).union(new_reversals.select(transfer)).dropna()
+    links = reversals.select(transfer + a_id)
     charged = matching(charges, touched, transfer)
-    ids = materialize(matching(matching(reversals, touched, transfer), charged, transfer))
-    contenders = materialize(matching(reversals, ids, a_id).select(transfer + a_id))
+    ids = _pick(matching(links, touched, transfer), charged, transfer)
+    contenders = _pick(links, ids, a_id)
     events = nsf_events_a(
         matching(charges, contenders, transfer), matching(reversals, contenders, transfer)
     )
@@ -224,6 +225,11 @@ def _affected_b_events(sources: Sources, new: Sources, settings: Settings) -> Da
     return platform_b_events(theirs, settings)
 
 
+def _pick(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Materialize the few ``matching`` rows of a large table, in a few files."""
+    return materialize(matching(rows, others, keys).hint("rebalance"))
+
+
 def _arrived(sources: Sources, arrivals: Arrivals) -> Sources:
     """The arrivals as sources, in which a table without arrivals is empty."""
     return Sources(lambda name: sources[name].limit(0)).replacing(arrivals)

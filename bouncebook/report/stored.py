@@ -126,9 +126,9 @@ def publish_report(store: TableStore, settings: Settings = DEFAULTS) -> list[str
 
 
 def describe_inputs(spark: SparkSession, source_dir: str, settings: Settings) -> str:
-    """Text that changes whenever a source file of the report or a setting does."""
+    """Text that changes whenever a source file or a rule of the report does."""
     paths = [source_path(source_dir, name) for name in REPORT_SOURCES]
-    return f"{files.fingerprint(spark, paths)} {settings}"
+    return f"{files.fingerprint(spark, paths)} {settings.report_rules}"
 
 
 def report_store(
@@ -140,12 +140,12 @@ def report_store(
 ) -> TableStore:
     """The store under ``output_dir``, holding the report of the files now in ``source_dir``.
 
-    The report is built if it is missing, if a source file or a setting has changed since, or if
+    The report is built if it is missing, if a source file or one of its rules has changed, or if
     ``rebuild`` is set. Without ``output_dir`` it is kept until the application ends. A report that
     a stream keeps fresh is taken as it is.
     """
     if output_dir is None:
-        name = hashlib.sha256(f"{source_dir} {settings}".encode()).hexdigest()
+        name = hashlib.sha256(f"{source_dir} {settings.report_rules}".encode()).hexdigest()
         output_dir = scratch_path(spark, f"report-{name}")
     with _build_locks.setdefault(output_dir, Lock()):
         store = TableStore(spark, output_dir)

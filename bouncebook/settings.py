@@ -41,6 +41,15 @@ class Settings:
         if min(self.cure_threshold_days, self.plan_window_days, self.plan_curve_days) < 0:
             raise ValueError("thresholds and windows cannot be negative")
 
+    @property
+    def report_rules(self) -> str:
+        """The settings that the rows of the report depend on, as text."""
+        return (
+            f"history from {self.history_start}, report from {self.report_start}, "
+            f"dpd {self.max_first_nsf_dpd}, cure {self.cure_threshold_days}, "
+            f"sales {self.sales_target_id}, portfolio {self.portfolio_window_days}"
+        )
+
     @property
     def last_day(self) -> date:
         """The last complete day."""

@@ -127,7 +127,7 @@ class TableStore:
         before = self.read(name)
         added = self._add(name, table, rows)
         write_id = table.writes[-1]
-        withdrawn = matching(before, added if keys is None else keys, key)
+        withdrawn = matching(before, added if keys is None else keys, key).hint("rebalance")
         withdrawn = self._write(f"{name}/{REPLACED}", table, write_id, withdrawn)
         table.key = list(key)
         table.upserts.append(write_id)

@@ -73,7 +73,7 @@ def maintain_flagged_events(
             restate(store)
 
     read_whole = [sources[name] for name in ("ledger", "charge_details_b", "loan_snapshots")]
-    _restate_if_changed(read_whole, output_dir, restate)
+    _restate_if_changed(read_whole, settings, output_dir, restate)
     return drain(combine_feeds(feeds), output_dir, apply_batch).read(stored.FLAGGED_EVENTS)
 
 
@@ -96,7 +96,7 @@ def refresh_report(
             stored.rebuild_report(store, sources.replacing({"ledger": lines}), settings)
 
     read_whole = [sources[name] for name in stored.REPORT_SOURCES if name != "ledger"]
-    _restate_if_changed(read_whole, output_dir, restate)
+    _restate_if_changed(read_whole, settings, output_dir, restate)
     store = drain(ledger_feed, output_dir, apply_batch)
     stored.publish_report(store, settings)
     return store.read(stored.REPORT)
@@ -115,14 +115,18 @@ def _receive(store: TableStore, arrivals: Mapping[str, DataFrame]) -> dict[str,
 
 
 def _restate_if_changed(
-    read_whole: list[DataFrame], output_dir: str, restate: Callable[[TableStore], None]
+    read_whole: list[DataFrame],
+    settings: Settings,
+    output_dir: str,
+    restate: Callable[[TableStore], None],
 ) -> None:
-    """Catch up with changes, since the last run, to the files of the tables that are read whole.
+    """Catch up with changes, since the last run, to the rules or to the tables read whole.
 
     Batches only restate what their own rows affect, and would never notice such a change.
     """
     store = TableStore(read_whole[0].sparkSession, output_dir)
-    now = files.fingerprint(store.spark, [f for table in read_whole for f in table.inputFiles()])
+    paths = [path for table in read_whole for path in table.inputFiles()]
+    now = f"{files.fingerprint(store.spark, paths)} {settings.report_rules}"
     if store.marks.get(_READ_WHOLE) != now:
         if stored.FLAGGED_EVENTS in store:
             restate(store)
