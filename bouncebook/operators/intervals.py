@@ -63,18 +63,16 @@ def _cut_into_pieces(spans: DataFrame, keys: Sequence[str], days: DataFrame) ->
     """A piece of each span per bucket that holds one of ``days``, with a bit per day it covers."""
     # The calendar bounds the number of buckets: about six a year.
     in_use = sorted(days.selectExpr(f"collect_set({_bucket_of(days.columns[0])})").first()[0])
-    touched = (
-        f"filter(cast(array({', '.join(map(str, in_use))}) AS array<int>), bucket -> "
-        f"bucket BETWEEN {_bucket_of('first_day')} AND nvl({_bucket_of('last_day')}, bucket))"
-    )
+    buckets = f"cast(array({', '.join(map(str, in_use))}) AS array<int>)"
     opens = f"{_BUCKET} * {_BUCKET_DAYS}"
-    days_before = f"greatest(unix_date(first_day) - {opens}, 0)"
-    days_after = f"greatest({opens} + {_BUCKET_DAYS - 1} - unix_date(last_day), 0)"
-    covered = f"shiftleft(-1L, {days_before}) & shiftrightunsigned(-1L, {days_after})"
+    starts, ends = (f"unix_date({day}) - {opens}" for day in ("first_day", "last_day"))
+    from_start = f"shiftleft(-1L, greatest({starts}, 0))"
+    until_end = f"shiftrightunsigned(-1L, greatest({_BUCKET_DAYS - 1} - ({ends}), 0))"
     return (
         _usable(spans, keys)
-        .selectExpr("*", f"explode({touched}) AS {_BUCKET}")
-        .selectExpr("* EXCEPT (first_day, last_day)", f"{covered} AS _days")
+        .selectExpr("*", f"explode({buckets}) AS {_BUCKET}")
+        .where(f"{starts} < {_BUCKET_DAYS} AND nvl({ends}, 0) >= 0")
+        .selectExpr("* EXCEPT (first_day, last_day)", f"{from_start} & {until_end} AS _days")
     )
 
 

@@ -21,11 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and context.master.split("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured:
+        if in_use is None or not in_use.startswith(files.qualified(spark, configured) + "/"):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.split("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="bouncebook-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bouncebook-"))
     return context.getCheckpointDir()
 
 

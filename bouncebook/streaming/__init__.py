@@ -1,5 +1,6 @@
 """Jobs that keep stored tables current from feeds of arriving files.
 
 None of them has a watermark, because no row may be dropped for being late. What they have to
-remember therefore lives in the tables that they maintain, not in Spark's state store.
+remember grows with the data, so it lives in the tables that they maintain. Only the weekly rates
+are few enough for Spark's state store.
 """

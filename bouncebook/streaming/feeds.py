@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bouncebook.runtime import files
 from bouncebook.runtime.scratch import materialize, scratch_scope
@@ -13,6 +14,7 @@ from bouncebook.sources.schemas import SCHEMAS
 from bouncebook.sources.store import LAST_BATCH, TableStore
 
 _STREAM_ID = "stream_id"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_feed(
@@ -41,12 +43,15 @@ def drain(
     stream: DataFrame,
     output_dir: str,
     apply_batch: Callable[[TableStore, DataFrame], object],
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> TableStore:
     """Apply all that has arrived since the last run to the store under ``output_dir``, then stop.
 
     A batch's writes are committed together with its number. A batch that is replayed after a stop
     has thus either left no trace and is applied again, or is recognised and skipped.
+
+    A stream that aggregates must say how many ``state_partitions`` it needs, and each of its
+    batches is then the complete aggregate.
     """
     spark = stream.sparkSession
     checkpoint = f"{output_dir.rstrip('/')}/_stream"
@@ -64,13 +69,8 @@ def drain(
                 store.marks.update({_STREAM_ID: stream_id, LAST_BATCH: batch_id})
                 store.commit()
 
-    query = (
-        stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
+    query = _start(spark, writer.trigger(availableNow=True), state_partitions)
     try:
         query.awaitTermination()
     finally:
@@ -83,3 +83,20 @@ def drain(
         store.marks[LAST_BATCH] = -1
         store.commit()
     return store
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None
+) -> StreamingQuery:
+    """Spark fixes the state's partitions at the session's number of shuffle partitions on start.
+
+    That number is meant for the ledger, and would cost a small state thousands of files a batch.
+    """
+    if state_partitions is None:
+        return writer.start()
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+    try:
+        return writer.outputMode("complete").start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -100,9 +100,9 @@ def maintain_weekly_rates(
     )
 
     def apply_batch(store: TableStore, all_weeks: DataFrame) -> None:
-        store.replace(WEEKLY_RATES, all_weeks.hint("rebalance"))
+        store.replace(WEEKLY_RATES, all_weeks)
 
-    return drain(weeks, output_dir, apply_batch, "complete").read(WEEKLY_RATES)
+    return drain(weeks, output_dir, apply_batch, state_partitions=8).read(WEEKLY_RATES)
 
 
 def raise_bounce_alerts(

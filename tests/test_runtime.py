@@ -26,6 +26,10 @@ def test_a_cluster_uses_its_own_shared_folder_and_never_a_local_one():
         shared_folder(cluster_session({}))
 
 
+def test_the_application_keeps_one_shared_folder(spark):
+    assert shared_folder(spark) == shared_folder(spark.newSession())
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     def new_file() -> Path:
         return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
