@@ -1,11 +1,12 @@
-"""Audit jobs over a folder of raw tables."""
+"""Audit jobs over a folder of raw tables.
+
+Given the ``output_dir`` of the report, a job starts from the stages stored there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.audits import ledger, raw_tables, report_rules
-from bouncebook.report.episodes import flagged_events, judged_events
-from bouncebook.report.events import collect_events
-from bouncebook.report.transactions import described_transactions
+from bouncebook.report.stages import Stages
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources, read_source
 
@@ -44,42 +45,62 @@ def linked_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shared_transaction_id_audit(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The transaction ids that multiply in the report, and the value that each adds to it."""
-    sources = Sources.in_folder(spark, source_dir)
-    transactions = described_transactions(sources, settings)
-    return report_rules.shared_transaction_id_audit(transactions, sources["loan_risk"])
+    stages = Stages(spark, source_dir, output_dir, settings)
+    transactions = stages.transactions()
+    return report_rules.shared_transaction_id_audit(transactions, stages.sources["loan_risk"])
 
 
 def platform_precedence_audit(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The loans that lose bounce history because platform B's record prevails."""
-    judged = judged_events(Sources.in_folder(spark, source_dir), settings)
+    judged = Stages(spark, source_dir, output_dir, settings).judged_events()
     return report_rules.platform_precedence_audit(judged)
 
 
 def resolution_order_audit(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The loans whose bounces were not resolved oldest first."""
-    events = collect_events(Sources.in_folder(spark, source_dir), settings)
+    events = Stages(spark, source_dir, output_dir, settings).events()
     return report_rules.resolution_order_audit(events)
 
 
 def enrichment_coverage(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """By month, the transactions that the report cannot enrich, and which lookup fails."""
-    sources = Sources.in_folder(spark, source_dir)
-    transactions = described_transactions(sources, settings)
-    return report_rules.enrichment_coverage(transactions, sources, settings)
+    stages = Stages(spark, source_dir, output_dir, settings)
+    transactions = stages.transactions()
+    return report_rules.enrichment_coverage(transactions, stages.sources, settings)
 
 
 def double_counted_bounces(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The bounces that both platforms recorded and that both stay in the flagged events."""
-    flagged = flagged_events(Sources.in_folder(spark, source_dir), settings)
+    flagged = Stages(spark, source_dir, output_dir, settings).flagged_events()
     return report_rules.double_counted_bounces(flagged)

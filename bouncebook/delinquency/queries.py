@@ -1,20 +1,25 @@
-"""Delinquency and collections jobs over a folder of raw tables."""
+"""Delinquency and collections jobs over a folder of raw tables.
+
+Given the ``output_dir`` of the report, a job starts from the stages stored there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.delinquency import attempts, backlog, causes, cure_times, relapses
-from bouncebook.report.episodes import flagged_events
-from bouncebook.report.events import collect_events
-from bouncebook.report.transactions import described_transactions
+from bouncebook.report.stages import Stages
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.reader import Sources, read_source
+from bouncebook.sources.reader import read_source
 
 
 def delinquency_episodes(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each loan's delinquency episodes, with their size and cure date."""
-    flagged = flagged_events(Sources.in_folder(spark, source_dir), settings)
+    flagged = Stages(spark, source_dir, output_dir, settings).flagged_events()
     return relapses.delinquency_episodes(flagged)
 
 
@@ -27,46 +32,66 @@ def repeat_episode_rate(
 
 
 def cure_threshold_sensitivity(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How cure rates would move if the resolution threshold were shorter or longer."""
-    transactions = described_transactions(Sources.in_folder(spark, source_dir), settings)
+    transactions = Stages(spark, source_dir, output_dir, settings).transactions()
     return cure_times.cure_threshold_sensitivity(transactions, settings)
 
 
 def time_to_cure_percentiles(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The exact median and tail of days to resolve a bounce, by month and platform."""
-    events = collect_events(Sources.in_folder(spark, source_dir), settings)
+    events = Stages(spark, source_dir, output_dir, settings).events()
     return cure_times.time_to_cure_percentiles(events)
 
 
 def cure_survival_curve(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How long bounces stay open, using recent ones too."""
-    events = collect_events(Sources.in_folder(spark, source_dir), settings)
+    events = Stages(spark, source_dir, output_dir, settings).events()
     return cure_times.cure_survival_curve(events, settings)
 
 
 def open_nsf_backlog(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each platform's stock of unresolved bounces, day by day."""
-    events = collect_events(Sources.in_folder(spark, source_dir), settings)
+    events = Stages(spark, source_dir, output_dir, settings).events()
     return backlog.open_nsf_backlog(events, settings)
 
 
 def collections_worklist(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Live loans with unresolved bounces and no running payment plan, for collectors to work."""
-    sources = Sources.in_folder(spark, source_dir)
+    stages = Stages(spark, source_dir, output_dir, settings)
     return backlog.collections_worklist(
-        flagged_events(sources, settings),
-        sources["loan_snapshots"],
-        sources["payment_plans"],
+        stages.flagged_events(),
+        stages.sources["loan_snapshots"],
+        stages.sources["payment_plans"],
         settings,
     )
 
@@ -82,10 +107,14 @@ def bounce_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def return_reason_outcomes(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Which of the banks' return reasons are common, and which are rarely cured."""
-    events = collect_events(Sources.in_folder(spark, source_dir), settings)
+    events = Stages(spark, source_dir, output_dir, settings).events()
     return causes.return_reason_outcomes(events, settings)
 
 

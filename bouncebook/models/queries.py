@@ -1,4 +1,7 @@
-"""Modelling jobs over a folder of raw tables."""
+"""Modelling jobs over a folder of raw tables.
+
+Given the ``output_dir`` of the report, a job starts from the stages stored there.
+"""
 
 from datetime import date
 
@@ -6,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.functions.dates import posting_day
 from bouncebook.models import clusters, confidence, forecast, risk_factors, scoring
-from bouncebook.report.events import collect_events
 from bouncebook.report.origination import funded_loans
+from bouncebook.report.stages import Stages
 from bouncebook.report.stored import stored_report
-from bouncebook.report.transactions import described_transactions
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.reader import Sources
 
 
 def cure_propensity_model(
@@ -19,12 +20,13 @@ def cure_propensity_model(
     source_dir: str,
     *,
     scored_from: date = date(2025, 7, 1),
+    output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The chance, as seen on the day of each bounce, that it is cured in time."""
-    sources = Sources.in_folder(spark, source_dir)
-    events = collect_events(sources, settings)
-    return scoring.cure_propensity(events, sources, scored_from, settings)
+    stages = Stages(spark, source_dir, output_dir, settings)
+    events = stages.events()
+    return scoring.cure_propensity(events, stages.sources, scored_from, settings)
 
 
 def next_month_nsf_model(
@@ -32,12 +34,13 @@ def next_month_nsf_model(
     source_dir: str,
     *,
     scored_from: date = date(2025, 6, 30),
+    output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The chance, at each month end, that a live loan bounces in the coming month."""
-    sources = Sources.in_folder(spark, source_dir)
-    events = collect_events(sources, settings)
-    return scoring.next_month_bounce_risk(events, sources, scored_from, settings)
+    stages = Stages(spark, source_dir, output_dir, settings)
+    events = stages.events()
+    return scoring.next_month_bounce_risk(events, stages.sources, scored_from, settings)
 
 
 def nsf_risk_factors(
@@ -46,29 +49,38 @@ def nsf_risk_factors(
     *,
     funded_through: date = date(2025, 8, 31),
     within_days: int = 180,
+    output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How each origination segment changes the odds of a bounce soon after funding."""
-    sources = Sources.in_folder(spark, source_dir)
+    stages = Stages(spark, source_dir, output_dir, settings)
     in_period = posting_day("loan_deposited_at").between(settings.history_start, funded_through)
-    loans = funded_loans(sources.replacing({"loans": sources["loans"].where(in_period)}), settings)
-    events = collect_events(sources, settings)
+    sources = stages.sources.replacing({"loans": stages.sources["loans"].where(in_period)})
+    loans, events = funded_loans(sources, settings), stages.events()
     return risk_factors.odds_ratios(risk_factors.with_early_bounce(loans, events, within_days))
 
 
 def loan_behaviour_clusters(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The loans that have bounced, sorted into five behaviour groups."""
-    transactions = described_transactions(Sources.in_folder(spark, source_dir), settings)
+    transactions = Stages(spark, source_dir, output_dir, settings).transactions()
     return clusters.cluster_loans(clusters.behaviour_shares(transactions))
 
 
 def cure_rate_confidence(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Yearly cure rates with 95 percent intervals."""
-    transactions = described_transactions(Sources.in_folder(spark, source_dir), settings)
+    transactions = Stages(spark, source_dir, output_dir, settings).transactions()
     return confidence.cure_rate_confidence(transactions, settings)
 
 

@@ -1,11 +1,14 @@
-"""Loan-book jobs over a folder of raw tables."""
+"""Loan-book jobs over a folder of raw tables.
+
+Given the ``output_dir`` of the report, a job starts from the stages stored there.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.portfolio import book, provisions, roll_rates, vintages
-from bouncebook.report.events import collect_events
+from bouncebook.report.stages import Stages
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources, read_source
 
@@ -41,21 +44,29 @@ def portfolio_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def origination_vintage_curve(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """For each month's newly funded loans, the share that has bounced by each month on book."""
-    sources = Sources.in_folder(spark, source_dir)
-    events = collect_events(sources, settings)
-    return vintages.origination_vintage_curve(sources["loans"], events, settings)
+    stages = Stages(spark, source_dir, output_dir, settings)
+    events = stages.events()
+    return vintages.origination_vintage_curve(stages.sources["loans"], events, settings)
 
 
 def writeoff_after_first_nsf(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How often a loan is written off within a year of its earliest bounce."""
-    sources = Sources.in_folder(spark, source_dir)
-    events = collect_events(sources, settings)
-    return vintages.writeoff_after_first_nsf(events, sources["loan_snapshots"], settings)
+    stages = Stages(spark, source_dir, output_dir, settings)
+    events = stages.events()
+    return vintages.writeoff_after_first_nsf(events, stages.sources["loan_snapshots"], settings)
 
 
 def provision_roll_forward(

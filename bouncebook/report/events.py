@@ -81,10 +81,9 @@ def nsf_events_a(charges: DataFrame, reversals: DataFrame) -> DataFrame:
     The amount is all that was reversed on the transfer, even if the transfer has several ids. Of
     several reversals the earliest speaks for the id, and of several charges the first resolved.
     """
+    reversals = reversals.where("money_transfer_id IS NOT NULL")
     best_charge = keep_first(
-        charges.dropna(subset="money_transfer_id"),
-        ["money_transfer_id"],
-        ["resolved_date", "platform_resolved", "description"],
+        charges, ["money_transfer_id"], ["resolved_date", "platform_resolved", "description"]
     )
     transfers = best_charge.join(reversal_totals(reversals), "money_transfer_id")
     candidates = lookup(reversals, transfers, ["money_transfer_id"], "inner")

@@ -76,7 +76,7 @@ def identified_transactions(
 
 def _postings(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
     """Each transaction's id, loan and day: all that a lookup of its attributes needs."""
-    rows = identified_transactions(spark, source_dir, settings=settings)
+    rows = transactions.described_transactions(Sources.in_folder(spark, source_dir), settings)
     return rows.select("transaction_id", "loan_id", "posted_date")
 
 

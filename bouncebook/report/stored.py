@@ -1,6 +1,7 @@
 """The report as a stored table, with the stages that let it be refreshed without a rebuild."""
 
 import hashlib
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from bouncebook.runtime import files
 from bouncebook.runtime.concurrent import concurrently
 from bouncebook.runtime.scratch import scratch_path, scratch_scope
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.reader import Sources, source_path
+from bouncebook.sources.reader import Sources, require_columns, source_path
 from bouncebook.sources.schemas import SCHEMAS
 from bouncebook.sources.store import LAST_BATCH, TableStore
 from bouncebook.sources.views import publish_views
@@ -145,14 +146,16 @@ def report_store(
     a stream keeps fresh is taken as it is.
     """
     if output_dir is None:
-        name = hashlib.sha256(f"{source_dir} {settings.report_rules}".encode()).hexdigest()
-        output_dir = scratch_path(spark, f"report-{name}")
+        digest = hashlib.sha256(f"{source_dir} {settings.report_rules}".encode()).hexdigest()
+        output_dir = scratch_path(spark, f"report-{digest}")
     with _build_locks.setdefault(output_dir, Lock()):
         store = TableStore(spark, output_dir)
         if LAST_BATCH in store.marks and not rebuild:
             return store
         inputs = describe_inputs(spark, source_dir, settings)
         if rebuild or store.marks.get(BUILT_FROM) != inputs:
+            checks = [partial(require_columns, spark, name, source_dir) for name in REPORT_SOURCES]
+            concurrently(spark, *checks)
             commit_rebuild(store, Sources.in_folder(spark, source_dir), settings, inputs)
         return store
 

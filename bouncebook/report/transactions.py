@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bouncebook.functions.dates import days_between, iso_calendar, posting_day
 from bouncebook.functions.ledger import is_payment, line_loan_id, posted_from
 from bouncebook.report.columns import TRANSACTION_COLUMNS
-from bouncebook.report.episodes import flagged_events
+from bouncebook.report.episodes import flag_first_nsf, flagged_events, platform_precedence
+from bouncebook.report.events import collect_events
 from bouncebook.settings import Settings
 from bouncebook.sources.reader import Sources
 
@@ -93,12 +94,19 @@ def describe_transactions(transactions: DataFrame, settings: Settings) -> DataFr
 
 def collect_transactions(sources: Sources, settings: Settings) -> DataFrame:
     """All transactions, from the raw tables."""
-    return union_transactions(
-        reporting_window(flagged_events(sources, settings), settings.report_start),
-        daily_payments(sources["ledger"], settings.report_start),
-    )
+    return _with_payments(flagged_events(sources, settings), sources, settings)
 
 
 def described_transactions(sources: Sources, settings: Settings) -> DataFrame:
     """All transactions with their id, calendar and cure status, from the raw tables."""
-    return describe_transactions(collect_transactions(sources, settings), settings)
+    # Descriptions can be long and are not wanted here, but Spark cannot prune past a checkpoint.
+    events = collect_events(sources, settings).withColumn("description", F.lit(""))
+    flagged = platform_precedence(flag_first_nsf(events, sources["loan_snapshots"], settings))
+    return describe_transactions(_with_payments(flagged, sources, settings), settings)
+
+
+def _with_payments(flagged: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+    return union_transactions(
+        reporting_window(flagged, settings.report_start),
+        daily_payments(sources["ledger"], settings.report_start),
+    )

@@ -29,6 +29,14 @@ def read_source(spark: SparkSession, name: str, source_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
+def require_columns(spark: SparkSession, name: str, source_dir: str) -> None:
+    """Fail if a raw table lacks a declared column, which ``read_source`` would fill with nulls."""
+    found = {column.lower() for column in spark.read.parquet(source_path(source_dir, name)).columns}
+    missing = [column for column in SCHEMAS[name].names if column not in found]
+    if missing:
+        raise SchemaError("; ".join(f"{name}.{column} is missing" for column in missing))
+
+
 def conform(table: DataFrame, name: str) -> DataFrame:
     """Give ``table`` the declared columns and types of the raw table ``name``.
 

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bouncebook.audits.queries import source_validation
+from bouncebook.report.queries import report_build
 from bouncebook.report.steps import checked_source
 from bouncebook.sources.reader import SchemaError, Sources, conform
 from bouncebook.sources.schemas import SCHEMAS
@@ -30,11 +31,12 @@ def test_a_type_that_could_lose_something_is_refused(spark, stored_type):
         conform(table, "portfolio_snapshots")
 
 
-def test_validation_names_a_missing_column(spark, tmp_path):
+@pytest.mark.parametrize("job", [source_validation, report_build])
+def test_a_missing_column_is_named(spark, tmp_path, job):
     source_dir = write_sources(tmp_path, {})
     pq.write_table(raw_table("loans", []).drop_columns("loan_term"), tmp_path / "loans.parquet")
     with pytest.raises(SchemaError, match="loans.loan_term is missing"):
-        source_validation(spark, source_dir)
+        job(spark, source_dir)
 
 
 def test_empty_tables_validate_to_zeros(spark, tmp_path):

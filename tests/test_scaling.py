@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bouncebook.dashboards.queries import weekly_balance_exposure
+from bouncebook.jobs import BATCH_JOBS
 from bouncebook.operators.ordered import fold_sum, with_folds
 from bouncebook.plans import attribution
 from bouncebook.report import events, origination, queries
+from bouncebook.report.stored import report_store
 from bouncebook.settings import DEFAULTS
-from tests.comparison import physical_plan, values
+from tests.comparison import assert_same_rows, defined, physical_plan, values
 
 # Pairing two tables of this size on one key would take far longer than any test run.
 CROWD = 200_000
@@ -42,6 +44,15 @@ def test_a_dashboard_reads_few_columns_and_no_payments(spark, sample_dir, full_p
     assert re.search(r"PartitionFilters: \[[^\]]*is_nsf", details)
 
 
+@pytest.mark.parametrize(
+    "job", ["time_to_cure_percentiles", "delinquency_episodes", "shared_transaction_id_audit"]
+)
+def test_an_analysis_of_the_stored_stages_leaves_the_ledger_alone(spark, sample_dir, job):
+    rows = BATCH_JOBS[job](spark, sample_dir, output_dir=report_store(spark, sample_dir).path)
+    assert_same_rows(rows, defined(sample_dir, job))
+    assert rows.inputFiles() and not [file for file in rows.inputFiles() if "ledger" in file]
+
+
 def test_one_transfer_may_hold_all_charges_and_reversals(spark):
     crowd = spark.range(CROWD).withColumn("money_transfer_id", F.lit("hot"))
     charges = crowd.selectExpr(
