@@ -40,10 +40,13 @@ def nsf_rate_by_segment(report: DataFrame) -> DataFrame:
         "nsf_count": F.count_if("first_nsf"),
         "nsf_amount": total("amount", where=F.col("first_nsf")),
     }
+    named = ", ".join(f"'{dimension}', {dimension}" for dimension in DIMENSIONS)
     return (
         report.groupBy("loan_id", "posted_year", *DIMENSIONS)
         .agg(*[value.alias(name) for name, value in measures.items()])
-        .unpivot(["loan_id", "posted_year", *measures], list(DIMENSIONS), "dimension", "segment")
+        # With each loan in one partition, its copies are counted without shuffling them.
+        .repartition("loan_id")
+        .selectExpr("*", f"stack({len(DIMENSIONS)}, {named}) AS (dimension, segment)")
         .groupBy("dimension", "segment", "posted_year")
         .agg(
             F.count_distinct("loan_id").alias("loan_count"),

@@ -12,7 +12,7 @@ SELECT dimension, tag ->> 0 AS segment, CAST(year AS VARCHAR) AS posted_year,
        ifnull(earlier.part, 0) AS prior_share, ifnull(later.part, 0) AS share,
        earlier.nsf_frequency_rate AS prior_rate, later.nsf_frequency_rate AS rate,
        (share - prior_share) * list_avg([rate, prior_rate]) AS mix_effect,
-       share * ifnull(rate, 0) - prior_share * ifnull(prior_rate, 0) - mix_effect AS rate_effect
+       ifnull((rate - prior_rate) * list_avg([share, prior_share]), 0) AS rate_effect
 FROM (SELECT * REPLACE (year + 1 AS year) FROM shares) AS earlier
 FULL JOIN shares AS later USING (dimension, tag, year)
 WHERE year IN (SELECT year FROM shares) AND year - 1 IN (SELECT year FROM shares)

@@ -3,63 +3,58 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bouncebook.functions.numbers import total
 from bouncebook.portfolio.book import WRITTEN_OFF, is_live
 
 
+def provision(balance: Column, rate: Column) -> Column:
+    """A balance times its provision rate, to the cent; 0 if either is unknown."""
+    return F.coalesce((balance * rate.try_cast("decimal(12,8)")).cast("decimal(22,2)"), F.lit(0))
+
+
 def provision_roll_forward(book: DataFrame, month_ends: Sequence[date]) -> DataFrame:
     """Each month's opening provision, the movements that explain its change, and the closing one.
 
-    A live loan's provision is its balance times its provision rate, with a null taken as 0. Loans
-    come in, are written off, or leave in another way; on those that stay, the change is split into
-    the part due to the balance and the part due to the rate. The movements always add up.
+    Only live loans are provided for. Loans come in, are written off, or leave in another way; on
+    those that stay, the change is split into the part due to the balance and the part due to the
+    rate. The movements add up to the cent.
     """
     by_month = Window.partitionBy("loan_id").orderBy("month_end")
+    balance, rate = F.col("outstanding_balance"), F.col("provision_rate")
     next_month_end = F.last_day(F.date_add("month_end", 1))
     has_next = F.lead("month_end").over(by_month) == next_month_end
     has_previous = F.lag(next_month_end).over(by_month) == F.col("month_end")
-    live = (
-        book.selectExpr(
-            "*",
-            "nvl(double(outstanding_balance), 0) AS balance",
-            "nvl(provision_rate, 0) AS rate",
-        )
-        .withColumns(
-            {
-                "next_month_end": next_month_end,
-                "was_live": has_previous & F.lag(is_live()).over(by_month),
-                "stays_live": has_next & F.lead(is_live()).over(by_month),
-                "is_lost": has_next & (F.lead("stage").over(by_month) == WRITTEN_OFF),
-                "next_balance": F.lead("balance").over(by_month),
-                "next_rate": F.lead("rate").over(by_month),
-            }
-        )
-        .where(is_live())
-        .fillna(False)
-    )
+    months = book.withColumns(
+        {
+            "next_month_end": next_month_end,
+            "was_live": has_previous & F.lag(is_live()).over(by_month),
+            "stays": has_next & F.lead(is_live()).over(by_month),
+            "is_lost": has_next & (F.lead("stage").over(by_month) == WRITTEN_OFF),
+            "held": provision(balance, rate),
+            "at_next_balance": provision(F.lead(balance).over(by_month), rate),
+            "held_next": F.lead(provision(balance, rate)).over(by_month),
+        }
+    ).fillna(False)
     # A row closes its own month and opens the next.
-    entries = live.selectExpr(
+    entries = months.where(is_live()).selectExpr(
         "* EXCEPT (month_end)",
         "stack(2, month_end, false, next_month_end, true) AS (month_end, opens)",
     )
     movements = {
-        "opening": ("opens", "balance * rate"),
-        "new_loans": ("NOT opens AND NOT was_live", "balance * rate"),
-        "balance_change": ("opens AND stays_live", "(next_balance - balance) * rate"),
-        "rate_change": ("opens AND stays_live", "next_balance * (next_rate - rate)"),
-        "written_off": ("opens AND is_lost", "-balance * rate"),
-        "released": ("opens AND NOT stays_live AND NOT is_lost", "-balance * rate"),
-        "closing": ("NOT opens", "balance * rate"),
+        "opening": ("held", "opens"),
+        "new_loans": ("held", "NOT opens AND NOT was_live"),
+        "balance_change": ("at_next_balance - held", "opens AND stays"),
+        "rate_change": ("held_next - at_next_balance", "opens AND stays"),
+        "written_off": ("-held", "opens AND is_lost"),
+        "released": ("-held", "opens AND NOT stays AND NOT is_lost"),
+        "closing": ("held", "NOT opens"),
     }
-    return (
-        entries.where(F.col("month_end").isin(list(month_ends[1:])))
-        .groupBy("month_end")
-        .agg(
-            *[
-                F.expr(f"sum(if({applies}, {amount}, 0))").alias(name)
-                for name, (applies, amount) in movements.items()
-            ]
-        )
-    )
+    sums = [
+        total(F.expr(amount), where=F.expr(applies)).cast("decimal(38,2)").alias(name)
+        for name, (amount, applies) in movements.items()
+    ]
+    has_opening = F.col("month_end").isin(list(month_ends[1:]))
+    return entries.where(has_opening).groupBy("month_end").agg(*sums)

@@ -144,12 +144,9 @@ def update_events(
     """Recompute the events that new charges, ledger lines or resolution notes can affect."""
     if EVENTS in store:
         new = _arrived(sources, arrivals)
-        platforms = concurrently(
-            store.spark,
-            lambda: _affected_a_events(sources, new, settings),
-            lambda: _affected_b_events(sources, new, settings),
+        events = union_nsf_events(
+            _affected_a_events(sources, new, settings), _affected_b_events(sources, new, settings)
         )
-        events = union_nsf_events(*platforms)
     else:
         events = collect_events(sources, settings)
     return store.upsert(EVENTS, with_event_id(events), ["nsf_source", "event_id"])

@@ -55,23 +55,20 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(file)
 
 
-def folder_until_exit(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` until the application ends. One that exists already is left alone."""
+def subfolder_until_exit(spark: SparkSession, parent: str) -> str:
+    """The library's folder inside ``parent``. If it is created here, it goes at the run's end."""
+    folder = f"{parent}/bouncebook"
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path) and file_system.mkdirs(path):
         file_system.deleteOnExit(path)
+    return folder
 
 
 @contextmanager
-def folder_for_now(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Create ``folder`` until the block ends.
-
-    Raises:
-        FileExistsError: If it is there already, since it is then not ours to remove.
-    """
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A newly created folder with a unique name inside ``parent``, removed when the block ends."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
     file_system.mkdirs(path)
     try:
         yield folder

@@ -40,8 +40,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, name: str | None = None) -> str:
     """A place for output that need not outlive the application; a new one unless it is named."""
-    root = f"{shared_folder(spark)}/bouncebook"
-    files.folder_until_exit(spark, root)
+    root = files.subfolder_until_exit(spark, shared_folder(spark))
     return f"{root}/{name or uuid.uuid4().hex}"
 
 
@@ -51,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Use it around work whose results are stored elsewhere by then, such as one batch of a stream.
     """
-    with files.folder_for_now(spark, scratch_path(spark)) as folder:
+    with files.temporary_subfolder(spark, shared_folder(spark)) as folder:
         token = _scope_folder.set(folder)
         try:
             yield

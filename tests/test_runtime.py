@@ -42,10 +42,11 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert before.exists() and new_file().exists()
 
 
-def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
-    with pytest.raises(FileExistsError), files.folder_for_now(spark, str(tmp_path)):
-        pass
-    assert tmp_path.exists()
+def test_what_was_there_before_is_never_removed(spark, tmp_path):
+    (tmp_path / "earlier").mkdir()
+    with files.temporary_subfolder(spark, str(tmp_path)) as folder:
+        assert Path(folder).is_dir()
+    assert [child.name for child in tmp_path.iterdir()] == ["earlier"]
 
 
 def test_a_fingerprint_follows_the_files(spark, tmp_path):

@@ -10,9 +10,12 @@ from bouncebook.jobs import BATCH_JOBS
 from bouncebook.operators.ordered import fold_sum, with_folds
 from bouncebook.plans import attribution
 from bouncebook.report import events, origination, queries
+from bouncebook.report.assembly import build_report
 from bouncebook.report.stored import report_store
 from bouncebook.settings import DEFAULTS
+from bouncebook.sources.reader import Sources
 from tests.comparison import assert_same_rows, defined, physical_plan, values
+from tests.made_up import ledger_line, write_sources
 
 # Pairing two tables of this size on one key would take far longer than any test run.
 CROWD = 200_000
@@ -110,6 +113,24 @@ def test_one_loan_may_hold_all_first_nsfs_and_plans(spark):
     assert values(attributed, "pp_guid", "transaction_id") == expected
 
 
+def test_a_crowded_id_and_a_much_rated_loan_get_all_their_report_rows(spark, tmp_path):
+    def payment(loan: str, transaction_id: str) -> dict:
+        ids = {"loan_guid": loan, "correlation_guid": transaction_id}
+        return ledger_line("Interest Paid", "2024-03-01", 1, **ids)
+
+    tables = {
+        "ledger": [payment(f"L{number}", "placeholder") for number in range(510)]
+        + [payment("much rated", "ordinary"), payment("unrated", "plain")],
+        "loan_risk": [{"loan_guid": "much rated", "risk_group_combined": 3}] * 700,
+    }
+    report = build_report(Sources.in_folder(spark, write_sources(tmp_path, tables)))
+    assert values(report.groupBy("transaction_id", "risk_group_combined").count()) == [
+        ("ordinary", "3", 700),
+        ("placeholder", None, 510 * 510),
+        ("plain", None, 1),
+    ]
+
+
 def test_sliced_windows_come_out_the_same_after_all_shuffle_output_is_lost(scattered_spark):
     rows = scattered_spark.range(5000, numPartitions=7).selectExpr("'hot' AS key", "id % 3 t", "id")
     numbered = with_folds(rows, ["key"], ["t"], before=fold_sum(F.lit(1)))
