@@ -39,8 +39,15 @@ HAS_BOTH_IDS = "b_transaction_guid IS NOT NULL AND correlation_guid IS NOT NULL"
 
 
 def event_lines(ledger: DataFrame) -> DataFrame:
-    """The small part of the ledger that events depend on: reversals, and lines with both ids."""
-    return ledger.where(is_reversal() | F.expr(HAS_BOTH_IDS))
+    """The small part of the ledger that events depend on.
+
+    That is the reversals, and the two ids of any other line that has both; its rest is blanked.
+    """
+    reversal, ids = is_reversal(), ("correlation_guid", "b_transaction_guid")
+    lines = ledger.where(reversal | F.expr(HAS_BOTH_IDS)).drop("loaded_at")
+    return lines.withColumns(
+        {column: F.when(reversal, F.col(column)) for column in lines.columns if column not in ids}
+    )
 
 
 def normalize_charges(charges_a: DataFrame, history_start: date) -> DataFrame:

@@ -4,8 +4,7 @@ A late row can change an old event, flip the flags of the loan's later events, g
 another id, or make two transactions share one. So each stage works out which of its keys the
 arrivals can reach, recomputes those with the batch code, and hands on what changed. The result
 equals a full rebuild, while the recomputing and writing grow with the arrivals only. The history
-is scanned to find the rows of those keys. The keys are materialized first, so that Spark knows
-their size and, while they fit its broadcast limit, leaves the history unshuffled.
+is scanned to find the rows of those keys, and its large tables are sieved before any shuffle.
 
 Throughout, ``sources`` holds every row known so far, the ``arrivals`` included. Raw rows are only
 ever added; after a correction or deletion in a raw table, rebuild the report.
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from bouncebook.operators.changes import changed_keys, changed_rows
 from bouncebook.operators.joins import matching
+from bouncebook.operators.sieve import find_in_history
 from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import flag_first_nsf, platform_precedence
 from bouncebook.report.events import (
@@ -168,7 +168,7 @@ def update_flags(
 def update_payments(store: TableStore, lines: DataFrame) -> Revision:
     """Add new ``payment_lines`` to the payments of their loans and days, however old those are."""
     if DAILY_PAYMENTS in store:
-        lines = lines.unionByName(matching(store.read(DAILY_PAYMENTS), lines, LOAN_DAY))
+        lines = lines.unionByName(find_in_history(store.read(DAILY_PAYMENTS), lines, LOAN_DAY))
     return store.upsert(DAILY_PAYMENTS, roll_up_payments(lines), list(LOAN_DAY))
 
 
@@ -223,8 +223,8 @@ def _affected_b_events(sources: Sources, new: Sources, settings: Settings) -> Da
 
 
 def _pick(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """Materialize the few ``matching`` rows of a large table, in a few files."""
-    return materialize(matching(rows, others, keys).hint("rebalance"))
+    """Materialize, in a few files, the rows of a large table whose key occurs in ``others``."""
+    return materialize(find_in_history(rows, others, keys).hint("rebalance"))
 
 
 def _arrived(sources: Sources, arrivals: Arrivals) -> Sources:

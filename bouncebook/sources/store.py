@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bouncebook.operators.joins import lookup, matching
+from bouncebook.operators.joins import lookup
+from bouncebook.operators.sieve import find_in_history
 from bouncebook.runtime import files
 
 # The two folders of a table, and the partition column that tells its writes apart.
@@ -127,8 +128,8 @@ class TableStore:
         before = self.read(name)
         added = self._add(name, table, rows)
         write_id = table.writes[-1]
-        withdrawn = matching(before, added if keys is None else keys, key).hint("rebalance")
-        withdrawn = self._write(f"{name}/{REPLACED}", table, write_id, withdrawn)
+        withdrawn = find_in_history(before, added if keys is None else keys, key)
+        withdrawn = self._write(f"{name}/{REPLACED}", table, write_id, withdrawn.hint("rebalance"))
         table.key = list(key)
         table.upserts.append(write_id)
         if len(table.upserts) >= UPSERTS_BEFORE_REWRITE:

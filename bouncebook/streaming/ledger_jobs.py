@@ -8,6 +8,7 @@ from bouncebook.functions.dates import iso_calendar, month_start, posting_day
 from bouncebook.functions.ledger import is_collection, is_payment, is_reversal, posted_from
 from bouncebook.functions.numbers import ratio, total
 from bouncebook.operators.joins import lookup
+from bouncebook.operators.sieve import find_in_history
 from bouncebook.report.incremental import update_payments
 from bouncebook.report.stored import DAILY_PAYMENTS
 from bouncebook.report.transactions import payment_lines
@@ -47,7 +48,7 @@ def land_ledger(ledger_feed: DataFrame, output_dir: str) -> DataFrame:
         if name in store:
             years = lines.agg(F.collect_set("posting_year")).first()[0]
             same_years = F.col("posting_year").isin(years) | F.isnull("posting_year")
-            landed = lookup(store.read(name).where(same_years), lines, lines.columns, "left_semi")
+            landed = find_in_history(store.read(name).where(same_years), lines, lines.columns)
             lines = lookup(lines, landed, lines.columns, "left_anti")
         store.append(name, lines.distinct(), partition_by=["posting_year"])
 
