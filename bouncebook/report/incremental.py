@@ -104,7 +104,7 @@ def update_report(
     transactions = describe_transactions(stored_transactions(store, settings), settings)
     affected = _pick(transactions, ids, ["transaction_id"])
     loans = affected.select("loan_id")
-    snapshots = matching(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
+    snapshots = find_in_history(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
     versions, facts = concurrently(
         store.spark,
         lambda: index_versions(snapshots, affected).materialized(),
@@ -159,7 +159,7 @@ def update_flags(
     loans = materialize(changed_rows(*events).select("loan_id").distinct())
     judged = flag_first_nsf(
         matching(stored_events(store), loans, ["loan_id"]),
-        matching(snapshots, loans.toDF("loan_guid"), ["loan_guid"]),
+        find_in_history(snapshots, loans.toDF("loan_guid"), ["loan_guid"]),
         settings,
     )
     return store.upsert(FLAGGED_EVENTS, platform_precedence(judged), ["loan_id"], loans)
@@ -196,7 +196,7 @@ def _affected_a_events(sources: Sources, new: Sources, settings: Settings) -> Da
     touched = new["charges_a"].select(transfer).union(new_reversals.select(transfer)).dropna()
     links = reversals.select(transfer + a_id)
     charged = matching(charges, touched, transfer)
-    ids = _pick(matching(links, touched, transfer), charged, transfer)
+    ids = _pick(find_in_history(links, touched, transfer), charged, transfer)
     contenders = _pick(links, ids, a_id)
     events = nsf_events_a(
         matching(charges, contenders, transfer), matching(reversals, contenders, transfer)
@@ -236,7 +236,7 @@ def _restricted(sources: Sources, values: DataFrame, **key_of_table: str) -> Sou
     """The sources with each named table cut down to the rows whose key is among ``values``."""
     return sources.replacing(
         {
-            name: matching(sources[name], values.toDF(key), [key])
+            name: find_in_history(sources[name], values.toDF(key), [key])
             for name, key in key_of_table.items()
         }
     )

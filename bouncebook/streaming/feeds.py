@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bouncebook.operators.literals import literal_rows
 from bouncebook.runtime import files
-from bouncebook.runtime.scratch import materialize, scratch_scope
+from bouncebook.runtime.scratch import scratch_scope
 from bouncebook.sources.schemas import SCHEMAS
 from bouncebook.sources.store import LAST_BATCH, TableStore
 
@@ -55,19 +56,22 @@ def drain(
     """
     spark = stream.sparkSession
     checkpoint = f"{output_dir.rstrip('/')}/_stream"
+    no_rows = literal_rows(spark, [], stream.schema.toDDL())
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, output_dir)
         stream_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
         if store.marks.get(_STREAM_ID, stream_id) != stream_id:
             raise RuntimeError(f"{output_dir} was filled from another checkpoint than {checkpoint}")
-        with scratch_scope(spark):
+        if batch_id <= store.marks.get(LAST_BATCH, -1):
             # Even a batch that is skipped has to be computed, or Spark would not save its state.
-            rows = materialize(batch, spark)
-            if batch_id > store.marks.get(LAST_BATCH, -1):
-                apply_batch(store, rows)
-                store.marks.update({_STREAM_ID: stream_id, LAST_BATCH: batch_id})
-                store.commit()
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(spark):
+            # The union moves the batch from the stream's private session into the caller's.
+            apply_batch(store, no_rows.union(batch))
+        store.marks.update({_STREAM_ID: stream_id, LAST_BATCH: batch_id})
+        store.commit()
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     query = _start(spark, writer.trigger(availableNow=True), state_partitions)
@@ -79,7 +83,7 @@ def drain(
     store = TableStore(spark, output_dir)
     if LAST_BATCH not in store.marks:
         # Nothing has ever arrived. Readers should find empty tables, not missing ones.
-        apply_batch(store, spark.createDataFrame([], stream.schema).limit(0))
+        apply_batch(store, no_rows)
         store.marks[LAST_BATCH] = -1
         store.commit()
     return store

@@ -8,7 +8,7 @@ from bouncebook.functions.dates import iso_calendar, month_start, posting_day
 from bouncebook.functions.ledger import is_collection, is_payment, is_reversal, posted_from
 from bouncebook.functions.numbers import ratio, total
 from bouncebook.operators.joins import lookup
-from bouncebook.operators.sieve import find_in_history
+from bouncebook.operators.sieve import find_in_history, sieve
 from bouncebook.report.incremental import update_payments
 from bouncebook.report.stored import DAILY_PAYMENTS
 from bouncebook.report.transactions import payment_lines
@@ -116,10 +116,11 @@ def raise_bounce_alerts(
     """
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        store.append(BOUNCED_TRANSFERS, batch)
-        touched = batch.groupBy("loan_id").agg(F.min("posted_date").alias("touched_from"))
+        new = store.append(BOUNCED_TRANSFERS, batch)
+        touched = new.groupBy("loan_id").agg(F.min("posted_date").alias("touched_from"))
+        history = sieve(store.read(BOUNCED_TRANSFERS), new, ["loan_id"])
         in_reach = f"posted_date > date_sub(touched_from, {window_days:d})"
-        recent = lookup(store.read(BOUNCED_TRANSFERS), touched, ["loan_id"], "left_semi", in_reach)
+        recent = lookup(history, touched, ["loan_id"], "left_semi", in_reach)
         alerts = bounce_alerts(recent, window_days, min_transfers)
         revised = lookup(alerts, touched, ["loan_id"], "left_semi", "alert_date >= touched_from")
         store.upsert(BOUNCE_ALERTS, revised, ["loan_id", "alert_date"])
