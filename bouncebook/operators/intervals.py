@@ -21,6 +21,9 @@ from bouncebook.runtime.scratch import materialize
 _BUCKET_DAYS = 64
 _BUCKET = "_bucket"
 
+# This many buckets cover more than five years.
+_COMMON_BUCKETS = 32
+
 
 def _bucket_of(day: str) -> str:
     """SQL for the number of the bucket that holds a day."""
@@ -59,18 +62,33 @@ def join_covering(
     return joined.drop(_BUCKET, "first_day", "last_day")
 
 
+def _with_buckets(spans: DataFrame, days: DataFrame) -> DataFrame:
+    """Each span once for every bucket in which it may be looked up.
+
+    The fullest buckets are offered to all spans. Stray days, such as mistyped years, can add many
+    more, so these are offered only to the keys that have such a day.
+    """
+    day, *keys = days.columns
+    asked = days.selectExpr(*keys, f"{_bucket_of(day)} AS {_BUCKET}").dropna()
+    # The calendar bounds the number of buckets: about six a year.
+    sizes = dict(asked.groupBy(_BUCKET).count().collect())
+    common = sorted(sorted(sizes, key=sizes.get)[-_COMMON_BUCKETS:] if keys else sizes)
+    buckets = F.expr(f"cast(array({', '.join(map(str, common))}) AS array<int>)")
+    offered = spans.withColumn(_BUCKET, F.explode(buckets))
+    if len(common) == len(sizes):
+        return offered
+    stray = asked.where(~F.col(_BUCKET).isin(common)).distinct()
+    return offered.unionByName(spans.join(stray, keys))
+
+
 def _cut_into_pieces(spans: DataFrame, keys: Sequence[str], days: DataFrame) -> DataFrame:
     """A piece of each span per bucket that holds one of ``days``, with a bit per day it covers."""
-    # The calendar bounds the number of buckets: about six a year.
-    in_use = sorted(days.selectExpr(f"collect_set({_bucket_of(days.columns[0])})").first()[0])
-    buckets = f"cast(array({', '.join(map(str, in_use))}) AS array<int>)"
     opens = f"{_BUCKET} * {_BUCKET_DAYS}"
     starts, ends = (f"unix_date({day}) - {opens}" for day in ("first_day", "last_day"))
     from_start = f"shiftleft(-1L, greatest({starts}, 0))"
     until_end = f"shiftrightunsigned(-1L, greatest({_BUCKET_DAYS - 1} - ({ends}), 0))"
     return (
-        _usable(spans, keys)
-        .selectExpr("*", f"explode({buckets}) AS {_BUCKET}")
+        _with_buckets(_usable(spans, keys), days)
         .where(f"{starts} < {_BUCKET_DAYS} AND nvl({ends}, 0) >= 0")
         .selectExpr("* EXCEPT (first_day, last_day)", f"{from_start} & {until_end} AS _days")
     )
@@ -81,8 +99,8 @@ class SpanIndex:
     """Overlapping spans, resolved so that each day of a key belongs to at most one of them.
 
     Looking rows up is then a many-to-one join: they are neither multiplied nor shuffled again to
-    choose among matches. An index answers only for the ``days``, a DataFrame of one date column,
-    that it was built for.
+    choose among matches. An index answers only for the ``days`` that it was built for: a DataFrame
+    of a date column followed by the key columns, or of the date alone to cover every key.
     """
 
     pieces: DataFrame

@@ -73,7 +73,7 @@ def best_candidates(nsfs: DataFrame, plans: DataFrame, settings: Settings) -> Da
         _open_to_plans(nsfs, settings),
         _SPAN_KEY,
         [F.desc("posted_date"), *NSF_COLUMNS],
-        plans.select("plan_start"),
+        plans.select("plan_start", *_SPAN_KEY),
     )
     return _as_candidates(index.attach(plans, "plan_start", "inner"))
 

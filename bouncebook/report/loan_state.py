@@ -43,7 +43,8 @@ def index_versions(snapshots: DataFrame, transactions: DataFrame) -> SpanIndex:
         )
     )
     preference = [*newest_version_first(), *_VERSION_VALUES, F.desc_nulls_last("deposit_day")]
-    return SpanIndex.of_best(spans, ["loan_id"], preference, transactions.select("posted_date"))
+    days = transactions.select("posted_date", "loan_id")
+    return SpanIndex.of_best(spans, ["loan_id"], preference, days)
 
 
 def point_in_time_join(transactions: DataFrame, versions: SpanIndex) -> DataFrame:

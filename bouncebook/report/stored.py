@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bouncebook.functions.dates import posting_day
+from bouncebook.functions.ledger import line_loan_id
 from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import flag_first_nsf, platform_precedence
 from bouncebook.report.events import EVENT_COLUMNS, collect_events, event_lines, with_event_id
@@ -104,12 +105,12 @@ def store_bounces(store: TableStore, sources: Sources, settings: Settings) -> No
 
 
 def _posting_days(store: TableStore, sources: Sources, settings: Settings) -> DataFrame:
-    """Every day on which a transaction can fall, known before the bounces are worked out."""
+    """Every loan and day that can have a transaction, known before the bounces are worked out."""
     return (
         store.read(DAILY_PAYMENTS)
-        .select("posted_date")
-        .union(sources["ledger"].select(posting_day("posted_at")))
-        .union(sources["charges_b"].select("effective_date"))
+        .select("loan_id", "posted_date")
+        .union(sources["ledger"].select(line_loan_id(), posting_day("posted_at")))
+        .union(sources["charges_b"].select("loan_guid", "effective_date"))
         .where(F.col("posted_date") >= settings.report_start)
     )
 

@@ -125,6 +125,8 @@ def _restate_if_changed(
     Batches only restate what their own rows affect, and would never notice such a change.
     """
     store = TableStore(read_whole[0].sparkSession, output_dir)
+    if stored.BUILT_FROM in store.marks:
+        raise ValueError(f"{output_dir} holds a batch report, whose rows a feed would count again")
     paths = [path for table in read_whole for path in table.inputFiles()]
     now = f"{files.fingerprint(store.spark, paths)} {settings.report_rules}"
     if store.marks.get(_READ_WHOLE) != now:

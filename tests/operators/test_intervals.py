@@ -84,3 +84,14 @@ def test_an_index_does_not_grow_with_overlapping_spans(spark):
     )
     days = frame(spark, "day date", [("1970-01-05",)])
     assert SpanIndex.of_best(spans, ["key"], ["rank"], days).pieces.count() <= 64
+
+
+def test_stray_days_are_answered_without_enlarging_the_index_for_other_keys(spark):
+    keys = [f"loan {number}" for number in range(20)]
+    columns = "key string, first_day date, last_day date, rank int"
+    spans = frame(spark, columns, [(key, "2024-01-01", None, 1) for key in keys])
+    stray = [(keys[0], date(year, 1, 1)) for year in range(2100, 2600)]
+    rows = frame(spark, "key string, day date", [(key, "2024-03-01") for key in keys] + stray)
+    index = SpanIndex.of_best(spans, ["key"], ["rank"], rows.select("day", "key"))
+    assert values(index.attach(rows, "day"), "rank") == [(1,)] * 520
+    assert index.pieces.count() < 20 * 32 + 500

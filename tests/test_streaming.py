@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bouncebook.report.stored import BUILT_FROM
 from bouncebook.sources.reader import Sources
 from bouncebook.sources.store import TableStore
 from bouncebook.streaming import ledger_jobs, loan_state_job, report_jobs
@@ -93,6 +94,16 @@ def test_tables_filled_from_another_checkpoint_are_refused(spark, tmp_path, awkw
         drain(*courier.feeds(), courier.output_dir, lambda store, batch: None)
 
 
+def test_a_feed_is_not_added_to_a_batch_report(spark, tmp_path, awkward_tables, awkward_dir):
+    courier = Courier(spark, tmp_path, awkward_tables, "ledger")
+    store = TableStore(spark, courier.output_dir)
+    store.marks[BUILT_FROM] = "the whole ledger"
+    store.commit()
+    sources = Sources.in_folder(spark, awkward_dir)
+    with pytest.raises(ValueError, match="batch report"):
+        report_jobs.refresh_report(*courier.feeds(), sources, courier.output_dir)
+
+
 def test_unusable_lines_go_to_quarantine_once(spark, tmp_path):
     good = ledger_line("Reversal", "2024-03-01", 5, correlation_guid="a1")
     lines = [good, {**good, "posted_at": None}, {**good, "debit_amount": None}]
