@@ -45,12 +45,13 @@ def land_ledger(ledger_feed: DataFrame, output_dir: str) -> DataFrame:
     """
 
     def land(store: TableStore, name: str, lines: DataFrame) -> None:
+        fresh = lines.distinct()
         if name in store:
             years = lines.agg(F.collect_set("posting_year")).first()[0]
             same_years = F.col("posting_year").isin(years) | F.isnull("posting_year")
             landed = find_in_history(store.read(name).where(same_years), lines, lines.columns)
-            lines = lookup(lines, landed, lines.columns, "left_anti")
-        store.append(name, lines.distinct(), partition_by=["posting_year"])
+            fresh = lookup(fresh, landed, lines.columns, "left_anti")
+        store.append(name, fresh, partition_by=["posting_year"])
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         accepted = F.col("status") == ACCEPTED
