@@ -38,8 +38,8 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all.
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all.
 
     Raises:
         FileExistsError: If the file is there already; it is never overwritten.
@@ -48,7 +48,7 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,7 @@ from bouncebook.runtime import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -65,7 +66,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     will broadcast the table when that is small enough, and shuffle it otherwise.
     """
     spark = spark or rows.sparkSession
+    return _write_and_read(spark, rows, _new_table_path(spark))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it wrote on the way."""
+    path = _new_table_path(spark)
+    with scratch_scope(spark):
+        return _write_and_read(spark, compute(), path)
+
+
+def _new_table_path(spark: SparkSession) -> str:
     scope = _scope_folder.get()
-    path = scratch_path(spark) if scope is None else f"{scope}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    return scratch_path(spark) if scope is None else f"{scope}/{uuid.uuid4().hex}"
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

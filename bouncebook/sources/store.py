@@ -148,7 +148,7 @@ class TableStore:
         """
         tables = {name: asdict(table) for name, table in self._tables.items()}
         record = json.dumps({"marks": self.marks, "tables": tables})
-        files.create_text(self.spark, self._commit_file(self._commit_number + 1), record)
+        files.create_file(self.spark, self._commit_file(self._commit_number + 1), record.encode())
         self._commit_number += 1
 
     def unused_folders(self) -> list[str]:
