@@ -1,12 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Every node joins the neighbour with the least hash, and the graph is contracted along these choices
-until no edge is left. Each contraction shrinks the graph by a constant factor on average, so even
-a long chain takes a logarithmic number of them, and finished components drop out at once. Only
-minima and many-to-one joins are involved: no node's neighbours are ever gathered in one place.
+Every node joins its least neighbour, and the graph is contracted along these choices until no edge
+is left. Nodes are compared by value and by hash in turn. By value, a star around its least node goes
+in one step. By hash, any graph shrinks by a constant factor on average, so even a long chain takes
+a logarithmic number of steps. Only minima and many-to-one joins are involved: no node's neighbours
+are ever gathered in one place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.operators.joins import lookup
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = _simplified(edges.toDF("node", "other"))
     contractions = []
     while not graph.isEmpty():
-        contractions.append(_choose_representatives(graph, seed=len(contractions)))
+        contractions.append(_choose_representatives(graph, step=len(contractions)))
         graph = _contract(graph, contractions[-1])
     if not contractions:
         return graph.toDF("node", "component")
@@ -45,11 +46,12 @@ def _simplified(graph: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _choose_representatives(graph: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-        for end in ("node", "other")
-    ]
+def _choose_representatives(graph: DataFrame, step: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    ends = ranked("node"), ranked("other")
     offers = graph.select(F.least(*ends).alias("offer"), F.explode(F.array("node", "other")))
     return materialize(
         offers.toDF("offer", "node")
