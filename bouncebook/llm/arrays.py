@@ -53,6 +53,20 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def flagged_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The starts and stops of the maximal runs of true flags in each list, and offsets by list."""
+    joined = np.zeros(len(flags) + 1, bool)
+    joined[1:-1] = flags[1:] & flags[:-1]
+    joined[offsets] = False
+    starts, stops = np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
+    return starts, stops, np.searchsorted(starts, offsets)
+
+
+def spread(reduction: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For every element, a reduction over its list. No list may be empty."""
+    return np.repeat(reduction.reduceat(values, offsets[:-1]), np.diff(offsets))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values, ascending."""
     ordered = np.sort(values)

@@ -28,34 +28,36 @@ class Corpus:
     """
 
     documents: DataFrame
-    variant: Column
+    ids_repeat: bool
 
     @classmethod
     def of(cls, documents: DataFrame) -> Self:
         repeated = documents.groupBy(_doc()).agg(F.count("*").alias("n")).where("n > 1")
-        variant = F.lit(0) if repeated.isEmpty() else F.xxhash64(F.col("text").cast("string"))
-        return cls(documents, variant.cast("long"))
+        return cls(documents, repeated.count() > 0)
 
     def texts(self) -> DataFrame:
         """``doc``, ``variant`` and ``text`` of every row."""
-        columns = _doc(), self.variant, F.col("text").cast("string")
+        columns = _doc(), self._variant(), F.col("text").cast("string")
         return self.documents.select(*columns).toDF(*ROW_KEY, "text")
 
-    def attach(self, results: DataFrame) -> DataFrame:
-        """The documents with the columns of ``results``, which has one row per key at most."""
+    def distinct_texts(self) -> DataFrame:
+        """The same with one row per key."""
+        return self.texts().distinct() if self.ids_repeat else self.texts()
+
+    def size(self) -> int:
+        """The bytes of all texts together."""
+        return self.texts().agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def attach(self, results: DataFrame, how: str = "left") -> DataFrame:
+        """The documents joined with ``results``, which has one row per key at most."""
         helper = unused_name(self.documents, "attached")
         found = F.col(helper)
-        same_row = (_doc() == found["doc"]) & (self.variant == found["variant"])
+        same_row = (_doc() == found["doc"]) & (self._variant() == found["variant"])
         fields = {name: found[name] for name in results.columns if name not in ROW_KEY}
-        return (
-            self.documents.join(results.select(F.struct("*").alias(helper)), same_row, "left")
-            .withColumns(fields)
-            .drop(helper)
-        )
-
-
-def bucket_count(documents: DataFrame, bucket_bytes: int) -> int:
-    """How many buckets give each about so much text, and every shuffle partition a few buckets."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(size // bucket_bytes + 1, 4 * partitions)
+        joined = self.documents.join(results.select(F.struct("*").alias(helper)), same_row, how)
+        return joined.withColumns(fields).drop(helper)
+
+    def _variant(self) -> Column:
+        if not self.ids_repeat:
+            return F.lit(0).cast("long")
+        return F.xxhash64("doc_id", F.col("text").cast("string"))

@@ -61,7 +61,16 @@ class Texts:
     def cut(self, starts: np.ndarray, stops: np.ndarray) -> "Texts":
         """The given byte spans, which may overlap, as texts of their own."""
         lengths = stops - starts
-        return Texts(self.data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
+        offsets = arrays.offsets_of(lengths)
+        data = np.empty(offsets[-1], np.uint8)
+        for first, stop in pairwise(arrays.runs(offsets[:-1] // CHUNK_BYTES).tolist()):
+            wanted = arrays.ranges(starts[first:stop], lengths[first:stop])
+            data[offsets[first] : offsets[stop]] = self.data[wanted]
+        return Texts(data, offsets)
+
+    def select(self, keep: np.ndarray) -> "Texts":
+        """The same texts with only the flagged bytes."""
+        return Texts(self.data[keep], arrays.offsets_of(keep)[self.offsets])
 
     def flags(self, table: bytes) -> np.ndarray:
         """For every byte, what a table of 256 truth values says about it."""
@@ -79,13 +88,7 @@ class Texts:
 
     def words(self, alphabet: bytes = NOT_SPACE) -> "Words":
         """The maximal runs of bytes of the alphabet within each text."""
-        inside = self.flags(alphabet)
-        joined = np.zeros(len(inside) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[self.offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        stops = np.flatnonzero(inside & ~joined[1:]) + 1
-        return Words(self, starts, stops, np.searchsorted(starts, self.offsets))
+        return Words(self, *arrays.flagged_runs(self.flags(alphabet), self.offsets))
 
 
 @dataclass(frozen=True)
@@ -136,19 +139,6 @@ class Words:
             for first, stop in pairwise(self.offsets.tolist())
         ]
 
-    def joined(self, keep: np.ndarray | None = None) -> "Words":
-        """The words, or those flagged in ``keep``, in texts with one space between words."""
-        keep = np.ones(len(self.starts), bool) if keep is None else keep
-        starts, lengths = self.starts[keep], (self.stops - self.starts)[keep]
-        offsets = arrays.offsets_of(keep)[self.offsets]
-        spaced = np.ones(len(starts) + 1, bool)
-        spaced[offsets] = False
-        spaced = spaced[1:]
-        places = arrays.offsets_of(lengths + spaced)
-        data = self.texts.data[arrays.ranges(starts, lengths + spaced)]
-        data[places[1:][spaced] - 1] = ord(" ")
-        return Words(Texts(data, places[offsets]), places[:-1], places[:-1] + lengths, offsets)
-
 
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, Texts]]:
     """Consecutive rows with about ``size`` bytes of whole texts: which they are, and the texts."""
@@ -156,3 +146,12 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, T
     for first, stop in pairwise(arrays.runs(texts.offsets[:-1] // size).tolist()):
         offsets = texts.offsets[first : stop + 1]
         yield slice(first, stop), Texts(texts.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
+def covered(spans: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+    """Flag the elements of flat lists that lie in one of their list's ``start``-``stop`` spans."""
+    shift = np.repeat(offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
+    starts, stops = (spans.flatten().field(end).to_numpy() + shift for end in ("start", "stop"))
+    edges = np.column_stack(arrays.merge_spans(starts, stops)).ravel()
+    lengths = np.diff(edges, prepend=0, append=offsets[-1])
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
