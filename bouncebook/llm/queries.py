@@ -10,12 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bouncebook.llm import neighbours
 from bouncebook.llm.decontamination import find_benchmark_items
+from bouncebook.llm.jaccard import group_near_duplicates
 from bouncebook.llm.language import identify_languages, train_language_profiles
 from bouncebook.llm.license_templates import LICENSE_NAMES
 from bouncebook.llm.licenses import scan_licenses
 from bouncebook.llm.packing import pack_documents
 from bouncebook.llm.quality import grade_quality, train_quality_model
+from bouncebook.llm.substring_dedup import remove_repeated_windows
+from bouncebook.llm.suffix_dedup import remove_repeated_bytes
 from bouncebook.llm.toxicity import score_toxicity, train_toxicity_model
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -122,3 +126,36 @@ def packed_pieces(
     documents = read_table(spark, source_dir, "documents")
     pieces = pack_documents(documents, tokenizer_file or default_tokenizer_file(), END_OF_DOCUMENT)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles, and its group at a Jaccard similarity of 0.8."""
+    grouped = group_near_duplicates(read_table(spark, source_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_words_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words each document loses to 13-word windows seen before, and a digest of the rest."""
+    cut = remove_repeated_windows(read_table(spark, source_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes each document loses to repeated 400-byte strings, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeated_bytes(read_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest rows by cosine, for every embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    index = neighbours.build_index(embeddings)
+    return neighbours.search(index, embeddings.where("vec_id % 50 = 0"), count=5)
