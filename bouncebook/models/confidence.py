@@ -1,13 +1,13 @@
 """Intervals around cure rates that allow for bounces clustering within loans.
 
 Loans, not bounces, are resampled. In this Poisson bootstrap each loan gets an independent weight in
-every replicate, so no group has to be gathered in one place. Loans with equal counts are weighted
-together, and the weights come from hashes, so reruns and retried tasks draw the same ones.
+every replicate, so no group has to be gathered in one place. The weights of n loans with equal
+counts add up to one Poisson variable with mean n, which is drawn exactly, whatever n is. The draws
+are seeded by those counts, so reruns and retried tasks get the same ones.
 """
 
-import math
-from itertools import accumulate
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +17,6 @@ from bouncebook.settings import Settings
 
 GROUP = ["posted_year", "nsf_source"]
 
-# From this many alike loans on, the sum of their weights is drawn from a normal distribution.
-_MANY_LOANS = 20
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
-
 
 def cure_rate_confidence(
     transactions: DataFrame, settings: Settings, replicates: int = 2000
@@ -60,17 +56,13 @@ def _cure_rate(weight: str) -> Column:
 def _resampled(profiles: DataFrame, replicates: int) -> DataFrame:
     """How often, as ``weight``, the loans of each profile are drawn in each replicate."""
 
-    def uniform(stream: int) -> Column:
-        bits = F.xxhash64(*GROUP, "nsfs", "cured", "draw", "replicate", F.lit(stream))
-        return (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
+    @F.arrow_udf("array<bigint>")
+    def draw(seeds: pa.Array, loans: pa.Array) -> pa.Array:
+        weights = [
+            np.random.default_rng(abs(seed)).poisson(count, replicates)
+            for seed, count in zip(seeds.to_pylist(), loans.to_pylist())
+        ]
+        return pa.array(weights, pa.list_(pa.int64()))
 
-    loans, chance = F.col("loans"), F.col("chance")
-    for_one_loan = sum((chance > bound).cast("int") for bound in _POISSON_CDF)
-    normal = F.sqrt(-2 * F.ln(chance)) * F.cos(2 * math.pi * uniform(1))
-    for_all_loans = F.greatest(F.floor(loans + F.sqrt(loans) * normal + 0.5), F.lit(0))
-    return (
-        profiles.selectExpr("*", f"explode(sequence(1, if(loans < {_MANY_LOANS}, loans, 1))) draw")
-        .selectExpr("*", f"explode(sequence(1, {replicates:d})) AS replicate")
-        .withColumn("chance", uniform(0))
-        .withColumn("weight", F.when(loans < _MANY_LOANS, for_one_loan).otherwise(for_all_loans))
-    )
+    weights = draw(F.xxhash64(*GROUP, "nsfs", "cured"), "loans")
+    return profiles.select("*", F.posexplode(weights).alias("replicate", "weight"))
