@@ -24,10 +24,14 @@ def delinquency_episodes(
 
 
 def repeat_episode_rate(
-    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How often a cured loan falls into a new episode within 30, 60 and 90 days."""
-    episodes = delinquency_episodes(spark, source_dir, settings=settings)
+    episodes = delinquency_episodes(spark, source_dir, output_dir=output_dir, settings=settings)
     return relapses.repeat_episode_rate(episodes, settings.today)
 
 

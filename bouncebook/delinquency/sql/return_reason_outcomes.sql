@@ -6,7 +6,8 @@ SELECT nullif(trim(regexp_replace(wording, '\s+', ' ', 'g')), '') AS reason,
        avg(days) AS mean_days_to_resolve, cured_count / nsf_count AS cure_rate
 FROM (
     SELECT amount, CAST(resolved_date AS DATE) - posted_date AS days,
-           regexp_replace(lower(description), '\([^()]*\)|[0-9]+', '', 'g') AS wording
+           regexp_replace(lower(string_split(description, '|')[1]),
+                          '\([^()]*\)|[0-9]+', '', 'g') AS wording
     FROM nsf_events
     WHERE posted_date < DATE '2026-03-01' - 14
 )

@@ -13,24 +13,33 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED_DECIMAL = r'^"([+-]?[0-9]+(?:\.[0-9]+)?)"$'
 
 
-def _top_level_value(document: Column | str, key: str) -> Column:
-    """The value under one key of a JSON object, as a variant; null if the JSON is malformed.
+def _top_level_value(document: Column | str, key: str, data_type: str) -> Column:
+    """The value under one key of a JSON object; null if the JSON is malformed.
 
-    Other keys are skipped without being built. The document is parsed inside brackets, because
-    Spark would otherwise stop at its closing brace and overlook any text after it.
+    Other keys are skipped without being built. Spark stops reading at the end of the first value,
+    and would overlook any text after it. So the document is parsed as the first element of a list,
+    and the second must be a seal that holds the document's own hash.
     """
-    bracketed = F.concat(F.lit("["), document, F.lit("]"))
-    parsed = F.from_json(bracketed, f"array<struct<`{key}`: variant>>", _STRICT_JSON)
-    return F.get(parsed, 0).getField(key)
+    seal = F.xxhash64(document)
+    sealed = F.concat(F.lit("["), document, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    schema = f"array<struct<`{key}`: {data_type}, _seal: bigint>>"
+    parsed = F.from_json(sealed, schema, _STRICT_JSON)
+    # The fold only gives the parsed list a name, so that it is parsed once.
+    return F.aggregate(
+        F.array(),
+        parsed,
+        lambda both, _: both,
+        lambda both: F.when(F.get(both, 1)["_seal"] == seal, F.get(both, 0)[key]),
+    )
 
 
 def monthly_sales(offer_context: Column | str) -> Column:
     """A credit decision's monthly sales, rounded; null unless a number or plain decimal text."""
-    value = F.to_json(_top_level_value(offer_context, SALES_KEY))
+    value = F.to_json(_top_level_value(offer_context, SALES_KEY, "variant"))
     return coerce(F.regexp_replace(value, _QUOTED_DECIMAL, "$1"), "bigint")
 
 
 def legal_province(addresses: Column | str) -> Column:
     """The province of a merchant's first legal address; null if there is none."""
-    legal_addresses = _top_level_value(addresses, LEGAL_ADDRESS_KEY)
-    return F.try_variant_get(legal_addresses, "$[0].province", "string")
+    legal = _top_level_value(addresses, LEGAL_ADDRESS_KEY, "array<struct<province: string>>")
+    return F.get(legal, 0)["province"]

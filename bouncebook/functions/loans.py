@@ -41,6 +41,10 @@ def resolution_time(resolved: Column | str, *candidates: Column | str) -> Column
 
 
 def return_reason(description: Column | str) -> Column:
-    """A bounce's description without case, spacing, or the trace numbers and notes in brackets."""
-    wording = F.regexp_replace(F.lower(description), r"\([^()]*\)|[0-9]+", "")
+    """The bank's reason in a bounce's description, without case, spacing or trace numbers.
+
+    Agents' notes are dropped, whether they stand in brackets or after a ``|``.
+    """
+    reason = F.lower(F.substring_index(description, "|", 1))
+    wording = F.regexp_replace(reason, r"\([^()]*\)|[0-9]+", "")
     return F.nullif(F.trim(F.regexp_replace(wording, r"\s+", " ")), F.lit(""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bouncebook.functions import dates
 from bouncebook.functions.bands import BANDINGS, band
 from bouncebook.functions.documents import legal_province, monthly_sales
-from bouncebook.functions.loans import client_type, instalments_per_month
+from bouncebook.functions.loans import client_type, instalments_per_month, return_reason
 from bouncebook.functions.numbers import coerce, ratio
 from bouncebook.plans.plan_types import plan_category
 from bouncebook.settings import Settings
@@ -83,6 +83,10 @@ def test_monthly_sales_needs_the_exact_key_in_a_whole_document(check):
         f"{{{entry}": None,
         f"{{{entry}}} and more": None,
         f"[{{{entry}}}]": None,
+        f"{{{entry}}}]": None,
+        f"{{{entry}}}] junk": None,
+        f'{{{entry}}},{{"x": 1}}': None,
+        f'{{{entry}}},{{"_seal": 1}}]': None,
         "": None,
         None: None,
     }
@@ -90,8 +94,14 @@ def test_monthly_sales_needs_the_exact_key_in_a_whole_document(check):
 
 
 def test_province_comes_from_the_first_legal_address(check):
-    # The last document is made up, and cut off on purpose.
+    # The broken documents are made up, and corrupted on purpose.
+    first = '{"legal_business_address": [{"province": "ON"}'
     expected = {
+        first + ', {"city": "a", "city": "b"}]}': "ON",
+        first + ", null]}": "ON",
+        first + "]}]": None,
+        first + "]}] junk": None,
+        first + ']},{"x": 1}': None,
         '{"legal_business_address": [{"province": " Québec"}, {"province": "ON"}]}': " Québec",
         '{"legal_business_address": [{"province": ""}]}': "",
         '{"legal_business_address": [{"province": null}, {"province": "ON"}]}': None,
@@ -102,6 +112,18 @@ def test_province_comes_from_the_first_legal_address(check):
     check(legal_province, "string", expected)
 
 
+def test_a_return_reason_leaves_out_trace_numbers_and_agents_notes(check):
+    expected = {
+        "Account closed": "account closed",
+        " ACCOUNT\tclosed (trace 4711)": "account closed",
+        "Account closed (trace 1) | agent notes: called (twice\n| no answer": "account closed",
+        " | agent notes: nothing else": None,
+        "": None,
+        None: None,
+    }
+    check(return_reason, "string", expected)
+
+
 def test_the_week_year_is_not_the_calendar_year(check):
     expected = {
         "2024-12-30": {"posted_week": 1, "posted_month": 12, "posted_year": "2025"},
