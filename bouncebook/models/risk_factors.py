@@ -1,12 +1,18 @@
 """How each origination segment changes the odds of an early bounce, other segments held equal."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bouncebook.functions.dates import days_between, posting_day
 from bouncebook.operators.joins import lookup
-from bouncebook.operators.literals import literal_rows
+from bouncebook.operators.ordered import ordered_listing
 from bouncebook.runtime.scratch import materialize
 
 FACTORS = (
@@ -17,9 +23,8 @@ FACTORS = (
     "industry",
 )
 
-# The number of the term that every loan has. The levels are numbered from 1.
-_INTERCEPT = 0
-_MOST_STEPS = 100
+_COUNTS = ["loan_count", "bounced_count"]
+_MOST_STEPS = 2000
 
 
 def with_early_bounce(loans: DataFrame, events: DataFrame, within_days: int) -> DataFrame:
@@ -40,75 +45,84 @@ def odds_ratios(loans: DataFrame) -> DataFrame:
 
     It comes from a logistic regression with a weight per level that minimises the summed log loss
     plus half the squared weights. Loans alike in all factors are fitted as one row, so the
-    iterations cost the same however many loans there are. Only the model's terms are collected.
+    iterations cost the same however many loans there are. The rows are sparse and the levels stay
+    in Spark; only the vector of weights passes through the application.
     """
-    spark = loans.sparkSession
-    counts = ["loan_count", "bounced_count"]
     cells = materialize(
-        loans.groupBy(*FACTORS).agg(F.count("*"), F.count_if("bounced")).toDF(*FACTORS, *counts)
+        loans.groupBy(*FACTORS).agg(F.count("*"), F.count_if("bounced")).toDF(*FACTORS, *_COUNTS)
     )
     levels = (
-        cells.unpivot(counts, list(FACTORS), "factor", "level")
-        .groupBy("factor", "level")
-        .sum(*counts)
-        .collect()
+        cells.unpivot(_COUNTS, list(FACTORS), "factor", "level")
+        .groupBy(F.struct("factor", "level").alias("name"))
+        .agg(*[F.sum(count).alias(count) for count in _COUNTS])
     )
-    for factor in FACTORS:
-        numbered = [(row.level, n) for n, row in enumerate(levels, start=1) if row.factor == factor]
-        terms = literal_rows(spark, numbered, f"{factor} string, {factor}_term int")
-        cells = lookup(cells, terms, [factor])
-    all_terms = F.array(F.lit(_INTERCEPT), *[f"{factor}_term" for factor in FACTORS])
-    weights = _fit(materialize(cells.select(all_terms.alias("terms"), *counts)), len(levels) + 1)
-    return literal_rows(
-        spark,
-        [(*level, float(np.exp(weight))) for level, weight in zip(levels, weights[1:])],
-        "factor string, level string, loan_count bigint, bounced_count bigint, odds_ratio double",
+    levels = materialize(
+        ordered_listing(levels, "name").selectExpr("name.*", *_COUNTS, "int(sort_rank - 1) AS term")
+    )
+    weights = _by_term(levels, _fit(cells, levels))
+    return levels.join(weights, "term").select(
+        "factor", "level", *_COUNTS, F.exp("weight").alias("odds_ratio")
     )
 
 
-def _fit(cells: DataFrame, size: int) -> np.ndarray:
-    """The weight of each term, by Newton's method. All are 0 unless both outcomes occur."""
-    weights, step, lowest_loss = np.zeros(size), np.zeros(size), np.inf
-    loans, bounced = cells.agg(F.sum("loan_count"), F.sum("bounced_count")).first()
+def _by_term(like: DataFrame, weights: np.ndarray) -> DataFrame:
+    table = pa.table({"term": np.arange(len(weights), dtype=np.int32), "weight": weights})
+    return like.sparkSession.createDataFrame(table)
+
+
+def _fit(cells: DataFrame, levels: DataFrame) -> np.ndarray:
+    """The weight of each term. All are 0 unless both outcomes occur."""
+    size = levels.count()
+    loans, bounced = cells.agg(*map(F.sum, _COUNTS)).first()
     if bounced in (0, loans):
-        return weights
-    penalty = (np.arange(size) != _INTERCEPT).astype(float)
-    for _ in range(_MOST_STEPS):
-        loss, slope, curvature = _log_loss(cells, weights)
-        loss += penalty @ weights**2 / 2
-        if loss > lowest_loss * (1 + 1e-9):
-            # The last step overshot, so half of it is taken back.
-            step /= 2
-            weights += step
-            continue
-        lowest_loss = loss
-        step = np.linalg.solve(curvature + np.diag(penalty), slope + penalty * weights)
-        weights -= step
-        # Each step squares the error, so after one this small nothing is left to gain.
-        if np.abs(step).max() < 1e-6:
-            return weights
-    raise RuntimeError(f"the regression did not converge in {_MOST_STEPS} steps")
-
-
-def _log_loss(cells: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss at ``weights`` and its first two derivatives, in one aggregation."""
-    weight_list = ", ".join(f"{weight!r}D" for weight in weights.tolist())
-    log_odds = f"aggregate(terms, 0D, (total, term) -> total + array({weight_list})[term])"
-    sums = (
-        cells.selectExpr("*", f"{log_odds} AS log_odds")
-        .selectExpr("*", "1 / (1 + exp(-log_odds)) AS chance", "explode(terms) AS term")
-        .selectExpr("*", "explode(terms) AS other_term")
-        .groupBy("term", "other_term")
-        .agg(
-            F.expr("sum(loan_count * log1p(exp(log_odds)) - bounced_count * log_odds) AS loss"),
-            F.expr("sum(loan_count * chance - bounced_count) AS slope"),
-            F.expr("sum(loan_count * chance * (1 - chance)) AS curvature"),
-        )
+        return np.zeros(size)
+    examples = materialize(_examples(cells, levels)).withColumn("features", _indicators(size))
+    # Spark minimises the mean loss, so the penalty is divided by the number of loans too.
+    model = LogisticRegression(
+        weightCol="loans", regParam=1 / loans, standardization=False, tol=1e-14, maxIter=_MOST_STEPS
+    ).fit(examples)
+    fitted = model.transform(examples).withColumn("chance", vector_to_array(F.col("probability"))[1])
+    weights = model.coefficients.toArray()
+    return weights + _newton_step(fitted, weights)
+
+
+def _examples(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """For each cell and outcome, its number of ``loans`` and the ``terms`` of its levels."""
+    for factor in FACTORS:
+        terms = levels.where(F.col("factor") == factor).select("level", "term")
+        cells = lookup(cells, terms.toDF(factor, f"{factor}_term"), [factor])
+    terms = F.sort_array(F.array(*[f"{factor}_term" for factor in FACTORS])).alias("terms")
+    outcomes = "stack(2, 1D, bounced_count, 0D, loan_count - bounced_count) AS (label, loans)"
+    return cells.select(terms, F.expr(outcomes)).where("loans > 0")
+
+
+def _indicators(size: int) -> Column:
+    """A sparse vector with a 1 for each of the ``terms``. SQL can build one only by way of JSON."""
+    ones = "array_repeat(1D, size(terms))"
+    vector = f"named_struct('type', 0, 'size', {size}, 'indices', terms, 'values', {ones})"
+    as_json = F.expr(f"to_json(named_struct('vector', {vector}))")
+    return F.from_json(as_json, T.StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _newton_step(fitted: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """What is still missing from weights that are nearly right.
+
+    The search above ends when the mean loss stops changing, which a rare level of a large book
+    hardly affects. One Newton step, posed as sparse least squares, settles those weights too: the
+    examples supply the curvature, and one more row for each term its penalty and slope.
+    """
+    intercept = len(weights)
+    fitted = fitted.withColumn("terms", F.array_append("terms", intercept))
+    curvature = fitted.selectExpr("terms", "0D AS label", "loans * chance * (1 - chance) AS stiffness")
+    slopes = (
+        fitted.select(F.explode("terms").alias("term"), F.expr("loans * (chance - label) AS slope"))
+        .union(_by_term(fitted, weights))
+        .groupBy("term")
+        .agg(F.sum("slope").alias("slope"), F.expr(f"if(term = {intercept}, 1e-4, 1D) AS stiffness"))
+        .selectExpr("array(term) AS terms", "-slope / stiffness AS label", "stiffness")
     )
-    losses, slope = np.zeros((2, len(weights)))
-    curvature = np.zeros((len(weights), len(weights)))
-    for pair in sums.collect():
-        curvature[pair.term, pair.other_term] = pair.curvature
-        if pair.term == pair.other_term:
-            losses[pair.term], slope[pair.term] = pair.loss, pair.slope
-    return losses[_INTERCEPT], slope, curvature
+    rows = materialize(curvature.union(slopes).hint("rebalance"))
+    step = LinearRegression(
+        weightCol="stiffness", fitIntercept=False, solver="l-bfgs", tol=1e-12, maxIter=_MOST_STEPS
+    ).fit(rows.withColumn("features", _indicators(intercept + 1)))
+    return step.coefficients.toArray()[:intercept]

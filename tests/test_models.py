@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bouncebook.definitions import definition
 from bouncebook.models import queries, scoring
 from bouncebook.models.clusters import SHARES, cluster_loans
+from bouncebook.models.confidence import cure_rate_confidence
 from bouncebook.models.forecast import weekly_rate_forecast
 from bouncebook.models.risk_factors import FACTORS, odds_ratios
 from bouncebook.portfolio import queries as portfolio
@@ -123,6 +124,15 @@ def test_odds_ratios_equal_those_of_newtons_method(spark, request, book):
     assert {row[:2]: row[2:] for row in found} == expected
 
 
+def test_fifty_thousand_industries_each_get_their_odds_ratio(spark):
+    others = [f"'alike' AS {factor}" for factor in FACTORS if factor != "industry"]
+    loans = spark.range(50_000).selectExpr(*others, "string(id) AS industry", "id % 2 = 0 AS bounced")
+    ratios = odds_ratios(loans).where("factor = 'industry'")
+    # By symmetry, a bounced loan's weight w solves w = 1 / (1 + exp(w)).
+    found = ratios.groupBy("bounced_count", F.round(F.ln("odds_ratio"), 5)).count()
+    assert values(found) == [(0, -0.40106, 25_000), (1, 0.40106, 25_000)]
+
+
 def test_odds_ratios_are_one_if_no_loan_bounced(spark):
     columns = ", ".join(f"{factor} string" for factor in FACTORS)
     loans = frame(spark, f"{columns}, bounced boolean", [(*"abcde", False), (*"abxyz", False)])
@@ -177,6 +187,23 @@ def test_intervals_agree_with_resampling_whole_loans(spark, scattered_spark, sam
             assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
+@pytest.mark.parametrize("alike", [1, 15, 25, 4000])
+def test_intervals_hold_however_many_loans_are_alike(spark, alike):
+    profiles = np.array([(nsfs, cured) for nsfs in range(1, 11) for cured in range(nsfs + 1)])
+    transactions = (
+        frame(spark, "nsfs int, cured int", profiles.tolist())
+        .selectExpr("*", f"explode(sequence(1, {alike})) AS copy")
+        .selectExpr("*", "concat_ws('-', nsfs, cured, copy) AS loan_id", "explode(sequence(1, nsfs)) n")
+        .selectExpr("loan_id", "n <= cured AS resolved", "true AS first_nsf", "'A' AS nsf_source")
+        .selectExpr("*", "DATE '2024-03-01' AS posted_date", "'2024' AS posted_year")
+    )
+    ((low, high),) = values(cure_rate_confidence(transactions, DEFAULTS), "rate_low", "rate_high")
+    shares = np.full(len(profiles), 1 / len(profiles))
+    drawn = np.random.default_rng(0).multinomial(alike * len(profiles), shares, 20_000) @ profiles
+    bounds = np.percentile(drawn[:, 1] / drawn[:, 0], [0.5, 6, 94, 99.5])
+    assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
+
+
 def test_the_forecast_holds_up_against_the_last_quarters_rate(spark, large_sample_dir):
     columns = ["industry", "posted_date", "is_nsf"]
     report = defined(large_sample_dir, "report").select(columns).to_pandas().fillna("(none)")
