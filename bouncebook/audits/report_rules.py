@@ -98,7 +98,8 @@ def enrichment_coverage(transactions: DataFrame, sources: Sources, settings: Set
         transactions.select(*LOAN_DAY, "pymt_type", F.isnotnull("transaction_id").alias("has_id"))
     )
     spans = version_spans(sources["loan_snapshots"]).select("loan_id", "first_day", "last_day")
-    versions = SpanIndex.of_any(spans, ["loan_id"], rows.select("posted_date", "loan_id"))
+    days = rows.select("posted_date", "loan_id")
+    versions = SpanIndex.of_any(spans, ["loan_id"], days, settings.report_period)
     calendar = portfolio_calendar(sources["portfolio_snapshots"], settings.portfolio_window_days)
     found = lookup(versions.attach(rows, "posted_date"), _known_loans(sources), ["loan_id"])
 

@@ -8,7 +8,7 @@ key, so a row meets only the spans near it, and a hot key is spread over its buc
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from bouncebook.runtime.scratch import materialize
 _BUCKET_DAYS = 64
 _BUCKET = "_bucket"
 
-# This many buckets cover more than five years.
-_COMMON_BUCKETS = 32
+# The first and last day of the time in which most days lie. It affects only speed.
+Period = tuple[date, date]
 
 
 def _bucket_of(day: str) -> str:
@@ -40,13 +40,13 @@ def join_covering(
     spans: DataFrame,
     keys: Sequence[str],
     day: str,
-    period: tuple[date, date],
+    period: Period,
     how: str = "inner",
 ) -> DataFrame:
     """Pair each row with every span of its key that covers its ``day``. Null keys match nothing.
 
-    ``period`` says where most days lie, and affects only speed. Days outside it share its first or
-    last bucket, so a span that runs to the year 9999 costs no more than one that ends today.
+    Days outside the ``period`` share its first or last bucket, so a span that runs to the year 9999
+    costs no more than one that ends today.
     """
     first, last = (_bucket_of(f"DATE '{bound.isoformat()}'") for bound in period)
 
@@ -62,35 +62,65 @@ def join_covering(
     return joined.drop(_BUCKET, "first_day", "last_day")
 
 
-def _with_buckets(spans: DataFrame, days: DataFrame) -> DataFrame:
-    """Each span once for every bucket in which it may be looked up.
+def _with_listed_buckets(spans: DataFrame, days: DataFrame) -> DataFrame:
+    """Each span once for every one of its buckets that holds one of the days."""
+    # The calendar bounds the number of buckets: about six a year.
+    buckets = days.selectExpr(f"collect_set({_bucket_of(days.columns[0])})").first()[0]
+    listed = f"cast(array({', '.join(map(str, sorted(buckets)))}) AS array<int>)"
+    is_own = f"b BETWEEN {_bucket_of('first_day')} AND nvl({_bucket_of('last_day')}, b)"
+    return spans.withColumn(_BUCKET, F.expr(f"explode(filter({listed}, b -> {is_own}))"))
+
+
+def _with_own_buckets(spans: DataFrame, days: DataFrame, period: Period) -> DataFrame:
+    """Each span once for every one of its buckets in the period.
 
-    The fullest buckets are offered to all spans. Stray days, such as mistyped years, can add many
-    more, so these are offered only to the keys that have such a day.
+    Stray days, such as mistyped years, add buckets only to the keys that have such a day. They are
+    found by a filter that a scan answers from its statistics.
     """
     day, *keys = days.columns
-    asked = days.selectExpr(*keys, f"{_bucket_of(day)} AS {_BUCKET}").dropna()
-    # The calendar bounds the number of buckets: about six a year.
-    sizes = dict(asked.groupBy(_BUCKET).count().collect())
-    common = sorted(sorted(sizes, key=sizes.get)[-_COMMON_BUCKETS:] if keys else sizes)
-    buckets = F.expr(f"cast(array({', '.join(map(str, common))}) AS array<int>)")
-    offered = spans.withColumn(_BUCKET, F.explode(buckets))
-    if len(common) == len(sizes):
-        return offered
-    stray = asked.where(~F.col(_BUCKET).isin(common)).distinct()
-    return offered.unionByName(spans.join(stray, keys))
-
-
-def _cut_into_pieces(spans: DataFrame, keys: Sequence[str], days: DataFrame) -> DataFrame:
-    """A piece of each span per bucket that holds one of ``days``, with a bit per day it covers."""
+    epoch = date(1970, 1, 1)
+    first, last = ((bound - epoch).days // _BUCKET_DAYS for bound in period)
+    low = f"greatest({_bucket_of('first_day')}, {first})"
+    high = f"least({_bucket_of('last_day')}, {last})"
+    own = spans.where(f"{low} <= {high}").withColumn(
+        _BUCKET, F.expr(f"explode(sequence({low}, {high}))")
+    )
+    opens, closed = (epoch + timedelta(days=_BUCKET_DAYS * bucket) for bucket in (first, last + 1))
+    stray = (
+        days.where((F.col(day) < opens) | (F.col(day) >= closed))
+        .selectExpr(*keys, f"{_bucket_of(day)} AS {_BUCKET}")
+        .distinct()
+    )
+    return own if stray.isEmpty() else own.unionByName(spans.join(stray, keys))
+
+
+def _cut_into_pieces(
+    spans: DataFrame, keys: Sequence[str], days: DataFrame, period: Period | None = None
+) -> DataFrame:
+    """A piece of each span per bucket in which it may be looked up, with a bit per day it covers.
+
+    ``days`` are the days that will be asked for: a date column alone, which is then read in full
+    and covers every key; or, with a ``period``, a date column followed by the key columns.
+    """
+    spans = _usable(spans, keys)
+    if period is None:
+        return _as_pieces(_with_listed_buckets(spans, days))
+    return _as_pieces(_with_own_buckets(spans, days, period))
+
+
+def cut_short_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All pieces of spans that are known to be short, so that no days need be named."""
+    buckets = f"explode(sequence({_bucket_of('first_day')}, {_bucket_of('last_day')}))"
+    return _as_pieces(_usable(spans, keys).withColumn(_BUCKET, F.expr(buckets)))
+
+
+def _as_pieces(bucketed: DataFrame) -> DataFrame:
     opens = f"{_BUCKET} * {_BUCKET_DAYS}"
     starts, ends = (f"unix_date({day}) - {opens}" for day in ("first_day", "last_day"))
     from_start = f"shiftleft(-1L, greatest({starts}, 0))"
     until_end = f"shiftrightunsigned(-1L, greatest({_BUCKET_DAYS - 1} - ({ends}), 0))"
-    return (
-        _with_buckets(_usable(spans, keys), days)
-        .where(f"{starts} < {_BUCKET_DAYS} AND nvl({ends}, 0) >= 0")
-        .selectExpr("* EXCEPT (first_day, last_day)", f"{from_start} & {until_end} AS _days")
+    return bucketed.where(f"{starts} < {_BUCKET_DAYS} AND nvl({ends}, 0) >= 0").selectExpr(
+        "* EXCEPT (first_day, last_day)", f"{from_start} & {until_end} AS _days"
     )
 
 
@@ -99,8 +129,7 @@ class SpanIndex:
     """Overlapping spans, resolved so that each day of a key belongs to at most one of them.
 
     Looking rows up is then a many-to-one join: they are neither multiplied nor shuffled again to
-    choose among matches. An index answers only for the ``days`` that it was built for: a DataFrame
-    of a date column followed by the key columns, or of the date alone to cover every key.
+    choose among matches. An index answers only for the days that its spans were cut for.
     """
 
     pieces: DataFrame
@@ -108,9 +137,21 @@ class SpanIndex:
 
     @classmethod
     def of_best(
-        cls, spans: DataFrame, keys: Sequence[str], preference: SortOrder, days: DataFrame
+        cls,
+        spans: DataFrame,
+        keys: Sequence[str],
+        preference: SortOrder,
+        days: DataFrame,
+        period: Period | None = None,
     ) -> "SpanIndex":
-        """Give each day to the first span, by ``preference``, that covers it.
+        """Give each day to the first span, by ``preference``, that covers it."""
+        return cls.of_best_pieces(_cut_into_pieces(spans, keys, days, period), keys, preference)
+
+    @classmethod
+    def of_best_pieces(
+        cls, pieces: DataFrame, keys: Sequence[str], preference: SortOrder
+    ) -> "SpanIndex":
+        """The same for spans that are cut into pieces already.
 
         Of pieces that cover the same days only the best can win, which leaves at most 2,080 per
         key and bucket however many spans there are. Each keeps the days that no better one covers.
@@ -121,7 +162,7 @@ class SpanIndex:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         winners = (
-            keep_first(_cut_into_pieces(spans, keys, days), [*keys, _BUCKET, "_days"], preference)
+            keep_first(pieces, [*keys, _BUCKET, "_days"], preference)
             .withColumn("_taken", F.bit_or("_days").over(better))
             .selectExpr("* EXCEPT (_days, _taken)", "_days & ~nvl(_taken, 0) AS _days")
             .where("_days <> 0")
@@ -129,10 +170,12 @@ class SpanIndex:
         return cls(winners, keys)
 
     @classmethod
-    def of_any(cls, spans: DataFrame, keys: Sequence[str], days: DataFrame) -> "SpanIndex":
+    def of_any(
+        cls, spans: DataFrame, keys: Sequence[str], days: DataFrame, period: Period | None = None
+    ) -> "SpanIndex":
         """Record only whether some span covers a day, in the column ``covered``."""
         merged = (
-            _cut_into_pieces(spans, keys, days)
+            _cut_into_pieces(spans, keys, days, period)
             .groupBy(*keys, _BUCKET)
             .agg(F.bit_or("_days").alias("_days"), F.lit(True).alias("covered"))
         )

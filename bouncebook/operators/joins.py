@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most copies of a row that one task spells out at a time.
+COPIES_PER_BLOCK = 1 << 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
@@ -29,13 +32,28 @@ def lookup_repeated(
     """``lookup`` in a table that may hold a mass of identical rows, each of which counts.
 
     Spark cannot split the right side of a left join, so the copies cross it as one row and a count.
+    The first block of them is spelled out on the spot, and any further blocks in other tasks.
     """
     counted = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    return (
-        lookup(rows, counted, keys, how, where)
-        .withColumn("_copies", F.expr("explode(sequence(1, nvl(_copies, 1)))"))
-        .drop("_copies")
+    at_once = F.expr(f"explode(sequence(1, least(nvl(_copies, 1), {COPIES_PER_BLOCK})))")
+    first_block = lookup(rows, counted, keys, how, where).withColumn("_copy", at_once)
+    masses = lookup(rows, counted.where(f"_copies > {COPIES_PER_BLOCK}"), keys, "inner", where)
+    further_blocks = numbered_copies(masses, "_copies", first=COPIES_PER_BLOCK + 1)
+    return first_block.unionByName(further_blocks).drop("_copies", "_copy")
+
+
+def numbered_copies(rows: DataFrame, count: str, first: int = 1) -> DataFrame:
+    """Each row once for every ``_copy`` from ``first`` to its ``count``, spread out in blocks."""
+    blocks = rows.where(f"{count} >= {first}").withColumn(
+        "_copy", F.expr(f"explode(sequence({first}L, {count}, {COPIES_PER_BLOCK}))")
     )
+    within_block = F.expr(f"explode(sequence(_copy, least({count}, _copy + {COPIES_PER_BLOCK - 1})))")
+    return _spread(blocks, *blocks.columns).withColumn("_copy", within_block)
+
+
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """An explicit number keeps adaptive execution from merging the small partitions again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,36 +61,39 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def crowded_keys(table: DataFrame, key: str, rows_per_shard: int = 500) -> DataFrame | None:
+    """The keys that ``fan_out_join`` must split, with their number of shards; None if none."""
+    shards = F.ceil(F.count("*") / rows_per_shard).alias("_shards")
+    crowded = table.dropna(subset=key).groupBy(key).agg(shards).where("_shards > 1")
+    return None if crowded.isEmpty() else crowded
+
+
 def fan_out_join(
-    rows: DataFrame, table: DataFrame, key: str, counted: DataFrame, rows_per_shard: int = 500
+    rows: DataFrame, table: DataFrame, key: str, crowded: DataFrame | None
 ) -> DataFrame:
     """A left join to a ``table`` that repeats its key, where every pair is wanted in the result.
 
     Spark sizes tasks by their input, and cannot see that a few rows are about to multiply. So a
     crowded key's table rows are salted into shards, and each shard meets its own copy of the key's
-    ``rows`` in a task of its own. Keys are counted in ``counted``: the table itself, or something
-    cheaper to read with about as many rows per key.
+    ``rows`` in a task of its own. ``crowded`` are the ``crowded_keys`` of the table itself, or of
+    something cheaper to read with about as many rows per key.
     """
-    shards = F.ceil(F.count("*") / rows_per_shard).alias("_shards")
-    crowded = counted.dropna(subset=key).groupBy(key).agg(shards).where("_shards > 1")
-    if crowded.isEmpty():
+    if crowded is None:
         return rows.join(table, key, "left")
 
     # Identical rows are numbered, or they would all get the same salt.
-    numbered = (
+    counted = (
         lookup(table, crowded, [key], "inner")
         .groupBy(*table.columns, "_shards")
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
     )
+    numbered = numbered_copies(counted, "_copies")
     salt = F.pmod(F.xxhash64(*table.columns, "_copy"), F.col("_shards"))
     salted = numbered.select(*table.columns, salt.alias("_shard"))
     copies = lookup(rows, crowded, [key], "inner").selectExpr(
         "* EXCEPT (_shards)", "explode(sequence(0, _shards - 1)) AS _shard"
     )
-    # An explicit number keeps adaptive execution from merging the small partitions again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies, salted = (side.repartition(tasks, key, "_shard") for side in (copies, salted))
+    copies, salted = (_spread(side, key, "_shard") for side in (copies, salted))
     other_rows, other_table = (lookup(side, crowded, [key], "left_anti") for side in (rows, table))
     return other_rows.join(other_table, key, "left").unionByName(
         copies.join(salted, [key, "_shard"]).drop("_shard")

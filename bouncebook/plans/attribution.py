@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.functions.dates import days_between, last_midnight_before, posting_day
-from bouncebook.operators.intervals import SpanIndex, join_covering
+from bouncebook.operators.intervals import SpanIndex, cut_short_spans, join_covering
 from bouncebook.operators.ranking import keep_first
 from bouncebook.plans.plan_types import (
     AFTER_RESOLUTION,
@@ -62,19 +62,19 @@ def attributable_plans(payment_plans: DataFrame) -> DataFrame:
 
 def plan_candidates(nsfs: DataFrame, plans: DataFrame, settings: Settings) -> DataFrame:
     """Every pair of a first NSF and a plan on its loan that could have followed from it."""
-    period = (settings.report_start, settings.today)
-    pairs = join_covering(plans, _open_to_plans(nsfs, settings), _SPAN_KEY, "plan_start", period)
+    spans = open_to_plans(nsfs, settings)
+    pairs = join_covering(plans, spans, _SPAN_KEY, "plan_start", settings.report_period)
     return _as_candidates(pairs)
 
 
-def best_candidates(nsfs: DataFrame, plans: DataFrame, settings: Settings) -> DataFrame:
+def nsf_openings(nsfs: DataFrame, settings: Settings) -> DataFrame:
+    """The days on which each NSF is open to plans, cut into pieces that can be indexed."""
+    return cut_short_spans(open_to_plans(nsfs, settings), _SPAN_KEY)
+
+
+def best_candidates(openings: DataFrame, plans: DataFrame) -> DataFrame:
     """Of each plan row's ``plan_candidates``, only the one that attribution would prefer."""
-    index = SpanIndex.of_best(
-        _open_to_plans(nsfs, settings),
-        _SPAN_KEY,
-        [F.desc("posted_date"), *NSF_COLUMNS],
-        plans.select("plan_start", *_SPAN_KEY),
-    )
+    index = SpanIndex.of_best_pieces(openings, _SPAN_KEY, [F.desc("posted_date"), *NSF_COLUMNS])
     return _as_candidates(index.attach(plans, "plan_start", "inner"))
 
 
@@ -93,10 +93,10 @@ def attribute_plans(candidates: DataFrame) -> DataFrame:
 def attributed_plans(report: DataFrame, payment_plans: DataFrame, settings: Settings) -> DataFrame:
     """One row per plan that is attributed to a first NSF of the report."""
     plans = attributable_plans(payment_plans)
-    return attribute_plans(best_candidates(first_nsfs(report), plans, settings))
+    return attribute_plans(best_candidates(nsf_openings(first_nsfs(report), settings), plans))
 
 
-def _open_to_plans(nsfs: DataFrame, settings: Settings) -> DataFrame:
+def open_to_plans(nsfs: DataFrame, settings: Settings) -> DataFrame:
     """For each NSF and timing, the days on which a plan may start. A start means midnight."""
     posted, resolved = F.col("posted_date"), F.col("resolved_date")
     deadline = F.date_add(posted, settings.plan_window_days)

@@ -6,36 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.operators.joins import lookup, matching
-from bouncebook.plans.attribution import attribute_plans, best_candidates
-from bouncebook.runtime.concurrent import concurrently
-from bouncebook.runtime.scratch import materialize
+from bouncebook.plans.attribution import attribute_plans, best_candidates, nsf_openings
+from bouncebook.plans.plan_types import plan_timing
+from bouncebook.runtime.scratch import materialize, materialize_result
 from bouncebook.settings import Settings
 
+_PLAN_COLUMNS = ("pp_guid", "plan_start", "plan_end", "plan_type", "plan_category")
+
 
 def rematch_plans(nsfs: DataFrame, plans: DataFrame, settings: Settings) -> DataFrame:
     """Repeat the attribution among unmatched plans and NSFs until none of them can be matched.
 
-    ``match_round`` numbers the passes from 1. Each pass makes at least one match, and works only on
-    the plans that still had a candidate and on the NSFs of their loans.
+    ``match_round`` numbers the passes from 1, and each makes at least one match. The NSFs' spans
+    are cut once. A pass writes a single table: its matches, the next choices of the plans that lost,
+    and the free NSFs of the loans still in play. The next pass reads nothing else.
     """
-    passes = []
-    while True:
-        candidates = materialize(best_candidates(nsfs, plans, settings))
-        if passes and candidates.isEmpty():
-            return reduce(DataFrame.unionByName, passes)
-        matches = materialize(attribute_plans(candidates))
-        passes.append(matches.withColumn("match_round", F.lit(len(passes) + 1)))
-        nsfs, plans = _still_unmatched(nsfs, plans, candidates, matches)
-
-
-def _still_unmatched(
-    nsfs: DataFrame, plans: DataFrame, candidates: DataFrame, matches: DataFrame
-) -> list[DataFrame]:
-    losers = candidates.join(matches, "pp_guid", "left_anti")
-    taken = matches.select("transaction_id")
-    free = lookup(nsfs.distinct(), taken, ["transaction_id"], "left_anti")
-    return concurrently(
-        nsfs.sparkSession,
-        lambda: materialize(matching(free, losers, ["loan_id"])),
-        lambda: materialize(matching(plans.distinct(), losers, ["pp_guid"])),
+
+    def all_passes() -> DataFrame:
+        openings, passes = materialize(nsf_openings(nsfs.distinct(), settings)), []
+        candidates = materialize(best_candidates(openings, plans))
+        while not passes or not candidates.isEmpty():
+            state = materialize(_one_pass(openings, candidates))
+            matches, openings, candidates = (
+                state.where(F.isnotnull(part)).select(f"{part}.*") for part in state.columns
+            )
+            passes.append(matches.withColumn("match_round", F.lit(len(passes) + 1)))
+        return reduce(DataFrame.union, passes)
+
+    return materialize_result(nsfs.sparkSession, all_passes)
+
+
+def _one_pass(openings: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Rows that each hold one of a ``matched`` pair, a free ``opening`` and a new ``candidate``."""
+    matches = attribute_plans(candidates)
+    losers = candidates.join(matches, "pp_guid", "left_anti").select(
+        "loan_id", *_PLAN_COLUMNS, plan_timing("plan_category").alias("timing")
     )
+    in_play = matching(openings, candidates, ["loan_id"])
+    free = lookup(in_play, matches.select("transaction_id"), ["transaction_id"], "left_anti")
+    parts = {"matched": matches, "opening": free, "candidate": best_candidates(free, losers)}
+    wrapped = [rows.select(F.struct("*").alias(name)) for name, rows in parts.items()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), wrapped)

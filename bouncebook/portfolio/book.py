@@ -56,11 +56,11 @@ def loan_book(
     ``also`` names further columns to take from that version.
     """
     values = (*_BOOK_VALUES, *also)
-    in_force = (
-        _spans(snapshots, values)
-        .withColumn(day_column, F.explode(F.lit(list(days)).cast("array<date>")))
-        .where(f"{day_column} BETWEEN first_day AND nvl(last_day, {day_column})")
+    own_days = F.filter(
+        F.lit(list(days)).cast("array<date>"),
+        lambda day: day.between(F.col("first_day"), F.coalesce("last_day", day)),
     )
+    in_force = _spans(snapshots, values).withColumn(day_column, F.explode(own_days))
     prevailing = keep_first(in_force, ["loan_id", day_column], [*newest_version_first(), *values])
     return prevailing.select("loan_id", day_column, *values, delinquency_stage().alias("stage"))
 

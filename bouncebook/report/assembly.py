@@ -5,10 +5,13 @@ rows simply keep what they look up. Only the few rows that share an id are regro
 spares the widest table of the job a shuffle for each block of attributes.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from bouncebook.operators.intervals import SpanIndex
-from bouncebook.operators.joins import fan_out_join
+from bouncebook.operators.joins import crowded_keys, fan_out_join
 from bouncebook.report.columns import REPORT_COLUMNS, TRANSACTION_COLUMNS
 from bouncebook.report.loan_state import (
     index_versions,
@@ -45,7 +48,7 @@ def build_report(
     if dedupe_transactions:
         without_id = transactions.where("transaction_id IS NULL")
         transactions = materialize(one_row_per_id(transactions).unionByName(without_id))
-    versions = index_versions(sources["loan_snapshots"], transactions).materialized()
+    versions = index_versions(sources["loan_snapshots"], transactions, settings).materialized()
     return assemble_report(transactions, versions, facts, sources["portfolio_snapshots"], settings)
 
 
@@ -63,7 +66,12 @@ def assemble_report(
     """
     calendar = portfolio_calendar(portfolio, settings.portfolio_window_days)
     identified = transactions.where("transaction_id IS NOT NULL")
-    repeated = materialize(repeated_ids(transactions))
+    repeated, crowded = concurrently(
+        transactions.sparkSession,
+        lambda: materialize(repeated_ids(transactions)),
+        lambda: crowded_keys(facts, "loan_id"),
+    )
+    with_facts = partial(dimension_lookup, facts=facts, crowded=crowded)
 
     def looked_up(how: str) -> DataFrame:
         rows = identified.join(repeated, "transaction_id", how)
@@ -71,8 +79,8 @@ def assemble_report(
 
     single, shared = concurrently(
         transactions.sparkSession,
-        lambda: with_state_bands(dimension_lookup(looked_up("left_anti"), facts)),
-        lambda: attach_attributes(materialize(looked_up("left_semi").hint("rebalance")), facts),
+        lambda: with_state_bands(with_facts(looked_up("left_anti"))),
+        lambda: attach_attributes(materialize(looked_up("left_semi").hint("rebalance")), with_facts),
     )
     without_id = transactions.where("transaction_id IS NULL")
     return (
@@ -82,14 +90,15 @@ def assemble_report(
     )
 
 
-def attach_attributes(found: DataFrame, facts: DataFrame) -> DataFrame:
+def attach_attributes(found: DataFrame, with_facts: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give each transaction the attributes of its id, from what all of the id's rows ``found``.
 
     Loan state and portfolio balance are one per id. Merchant attributes are one per row, so k rows
     that share an id become k times k; ``deduplicate_report`` offers one row per id instead.
     """
     one_per_id = loan_state_attributes(found).join(portfolio_attributes(found), "transaction_id")
-    loans = dimension_lookup(found.select("transaction_id", "loan_id"), facts)
+    loans = with_facts(found.select("transaction_id", "loan_id"))
     attributes = merchant_attributes(loans).join(one_per_id, "transaction_id")
     transactions = found.select(*TRANSACTION_COLUMNS)
-    return fan_out_join(transactions, attributes, "transaction_id", found).select(*REPORT_COLUMNS)
+    crowded = crowded_keys(found, "transaction_id")
+    return fan_out_join(transactions, attributes, "transaction_id", crowded).select(*REPORT_COLUMNS)

@@ -16,6 +16,7 @@ from bouncebook.functions.ledger import is_reversal, line_loan_id, posted_from
 from bouncebook.functions.loans import resolution_time
 from bouncebook.operators.joins import lookup
 from bouncebook.operators.ranking import keep_first
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import Settings
 from bouncebook.sources.reader import Sources
 
@@ -172,7 +173,13 @@ def platform_b_events(sources: Sources, settings: Settings) -> DataFrame:
 
 
 def collect_events(sources: Sources, settings: Settings) -> DataFrame:
-    """All events, from the raw tables."""
+    """All events, from the raw tables. The ledger is scanned once, now, for its ``event_lines``."""
+    lines = materialize(event_lines(sources["ledger"]))
+    return events_of_lines(sources.replacing({"ledger": lines}), settings)
+
+
+def events_of_lines(sources: Sources, settings: Settings) -> DataFrame:
+    """All events, from sources whose ledger is cut down to its stored ``event_lines`` already."""
     return union_nsf_events(
         platform_a_events(sources, settings), platform_b_events(sources, settings)
     )

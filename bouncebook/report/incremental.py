@@ -107,7 +107,7 @@ def update_report(
     snapshots = find_in_history(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
     versions, facts = concurrently(
         store.spark,
-        lambda: index_versions(snapshots, affected).materialized(),
+        lambda: index_versions(snapshots, affected, settings).materialized(),
         lambda: _pick(store.read(LOAN_FACTS), loans, ["loan_id"]),
     )
     rows = assemble_report(affected, versions, facts, sources["portfolio_snapshots"], settings)

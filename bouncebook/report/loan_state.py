@@ -10,6 +10,7 @@ from bouncebook.operators.intervals import SpanIndex
 from bouncebook.operators.ranking import keep_first
 from bouncebook.report.columns import LOAN_STATE_COLUMNS
 from bouncebook.report.versions import newest_version_first, version_spans
+from bouncebook.settings import Settings
 
 STATE_BANDS = ("fico_bucket", "balance_bucket", "age_bucket")
 
@@ -26,7 +27,7 @@ _VERSION_VALUES = (
 )
 
 
-def index_versions(snapshots: DataFrame, transactions: DataFrame) -> SpanIndex:
+def index_versions(snapshots: DataFrame, transactions: DataFrame, settings: Settings) -> SpanIndex:
     """The version that prevails on each day of each loan, for the days of ``transactions``."""
     spans = (
         version_spans(snapshots)
@@ -44,7 +45,7 @@ def index_versions(snapshots: DataFrame, transactions: DataFrame) -> SpanIndex:
     )
     preference = [*newest_version_first(), *_VERSION_VALUES, F.desc_nulls_last("deposit_day")]
     days = transactions.select("posted_date", "loan_id")
-    return SpanIndex.of_best(spans, ["loan_id"], preference, days)
+    return SpanIndex.of_best(spans, ["loan_id"], preference, days, settings.report_period)
 
 
 def point_in_time_join(transactions: DataFrame, versions: SpanIndex) -> DataFrame:

@@ -92,10 +92,15 @@ def loan_facts(sources: Sources, settings: Settings) -> DataFrame:
     return lookup_repeated(known, ratings, ["loan_id"])
 
 
-def dimension_lookup(transactions: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the ``loan_facts`` of each row's loan. A loan rated several times repeats the row."""
+def dimension_lookup(
+    transactions: DataFrame, facts: DataFrame, crowded: DataFrame | None
+) -> DataFrame:
+    """Add the ``loan_facts`` of each row's loan. A loan rated several times repeats the row.
+
+    ``crowded`` are the ``crowded_keys`` among the loans of the facts.
+    """
     return (
-        fan_out_join(transactions, facts, "loan_id", counted=facts)
+        fan_out_join(transactions, facts, "loan_id", crowded)
         .withColumn("client_type", client_type("existing_customer"))
         .drop("existing_customer")
     )

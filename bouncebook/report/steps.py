@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.functions.documents import legal_province, monthly_sales
 from bouncebook.functions.loans import client_type, effective_dpd, percentage_paid
+from bouncebook.operators.joins import crowded_keys
 from bouncebook.operators.ordered import with_folds
 from bouncebook.operators.selection import project_except
 from bouncebook.report import episodes, events, loan_state, origination, stored, transactions
@@ -85,7 +86,8 @@ def postings_with_state(
 ) -> DataFrame:
     """The loan version that each transaction finds by itself, before shared ids are settled."""
     rows = materialize(_postings(spark, source_dir, settings))
-    versions = loan_state.index_versions(read_source(spark, "loan_snapshots", source_dir), rows)
+    snapshots = read_source(spark, "loan_snapshots", source_dir)
+    versions = loan_state.index_versions(snapshots, rows, settings)
     return loan_state.point_in_time_join(rows, versions)
 
 
@@ -106,7 +108,7 @@ def postings_with_loans(
         lambda: materialize(_postings(spark, source_dir, settings)),
         lambda: materialize(origination.loan_facts(Sources.in_folder(spark, source_dir), settings)),
     )
-    return origination.dimension_lookup(rows, facts)
+    return origination.dimension_lookup(rows, facts, crowded_keys(facts, "loan_id"))
 
 
 def postings_with_portfolio(

@@ -11,7 +11,7 @@ from bouncebook.functions.dates import posting_day
 from bouncebook.functions.ledger import line_loan_id
 from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import flag_first_nsf, platform_precedence
-from bouncebook.report.events import EVENT_COLUMNS, collect_events, event_lines, with_event_id
+from bouncebook.report.events import EVENT_COLUMNS, event_lines, events_of_lines, with_event_id
 from bouncebook.report.loan_state import index_versions
 from bouncebook.report.origination import loan_facts
 from bouncebook.report.transactions import (
@@ -88,7 +88,7 @@ def derive_report(store: TableStore, sources: Sources, settings: Settings) -> No
     days = _posting_days(store, sources, settings)
     versions, facts, _ = concurrently(
         store.spark,
-        lambda: index_versions(sources["loan_snapshots"], days).materialized(),
+        lambda: index_versions(sources["loan_snapshots"], days, settings).materialized(),
         lambda: store.replace(LOAN_FACTS, loan_facts(sources, settings)),
         lambda: store_bounces(store, sources, settings),
     )
@@ -99,7 +99,7 @@ def derive_report(store: TableStore, sources: Sources, settings: Settings) -> No
 
 def store_bounces(store: TableStore, sources: Sources, settings: Settings) -> None:
     """Write the events and the flagged events afresh."""
-    store.replace(EVENTS, with_event_id(collect_events(sources, settings)))
+    store.replace(EVENTS, with_event_id(events_of_lines(sources, settings)))
     judged = flag_first_nsf(stored_events(store), sources["loan_snapshots"], settings)
     store.replace(FLAGGED_EVENTS, platform_precedence(judged))
 

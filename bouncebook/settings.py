@@ -50,6 +50,11 @@ class Settings:
             f"sales {self.sales_target_id}, portfolio {self.portfolio_window_days}"
         )
 
+    @property
+    def report_period(self) -> tuple[date, date]:
+        """The first day of the report, and today."""
+        return self.report_start, self.today
+
     @property
     def last_day(self) -> date:
         """The last complete day."""

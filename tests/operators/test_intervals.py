@@ -61,6 +61,14 @@ def test_each_row_gets_its_best_span_once(rows, spans):
     assert Counter(values(index.attach(rows, "day"))) == Counter(expected)
 
 
+@pytest.mark.parametrize("years", [(1969, 1971), (1970, 1970), (2024, 2026)])
+def test_the_best_span_is_found_whatever_the_period(rows, spans, years):
+    period = (date(years[0], 1, 1), date(years[1], 3, 1))
+    index = SpanIndex.of_best(spans, ["key"], ["rank"], rows.select("day", "key"), period)
+    expected = [(*row, min(covering(*row), default=None)) for row in ROWS]
+    assert Counter(values(index.attach(rows, "day"))) == Counter(expected)
+
+
 def test_an_index_can_be_read_out_for_given_days(rows, spans):
     days = rows.select("day")
     found = SpanIndex.of_best(spans, ["key"], ["rank"], days).on_days(days)
@@ -92,6 +100,7 @@ def test_stray_days_are_answered_without_enlarging_the_index_for_other_keys(spar
     spans = frame(spark, columns, [(key, "2024-01-01", None, 1) for key in keys])
     stray = [(keys[0], date(year, 1, 1)) for year in range(2100, 2600)]
     rows = frame(spark, "key string, day date", [(key, "2024-03-01") for key in keys] + stray)
-    index = SpanIndex.of_best(spans, ["key"], ["rank"], rows.select("day", "key"))
+    period = (date(2024, 1, 1), date(2026, 3, 1))
+    index = SpanIndex.of_best(spans, ["key"], ["rank"], rows.select("day", "key"), period)
     assert values(index.attach(rows, "day"), "rank") == [(1,)] * 520
     assert index.pieces.count() < 20 * 32 + 500

@@ -5,7 +5,14 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from bouncebook.operators.changes import changed_keys
-from bouncebook.operators.joins import fan_out_join, lookup, lookup_repeated, matching
+from bouncebook.operators.joins import (
+    COPIES_PER_BLOCK,
+    crowded_keys,
+    fan_out_join,
+    lookup,
+    lookup_repeated,
+    matching,
+)
 from bouncebook.operators.ranking import keep_first
 from tests.comparison import physical_plan, values
 from tests.made_up import frame
@@ -43,11 +50,18 @@ def test_copies_in_a_looked_up_table_all_count(spark):
     assert values(found) == [("a", 1), ("a", 1), ("a", None), ("b", None)]
 
 
+def test_a_mass_of_copies_is_spelled_out_by_several_tasks(spark):
+    table = spark.range(6 * COPIES_PER_BLOCK + 1).selectExpr("'a' AS key", "1 AS value")
+    found = lookup_repeated(frame(spark, "key string", [("a",)]), table, ["key"])
+    per_task = [count for _, count in values(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 6 * COPIES_PER_BLOCK + 1 and len(per_task) > 2
+
+
 def test_fan_out_gives_every_pair_from_several_tasks(spark):
     both = [("hot", 1), ("hot", 2), ("hot", None), ("cold", 1), (None, 1)]
     left = frame(spark, "key string, l int", [*both, ("only left", 0)])
     right = frame(spark, "key string, r int", [*both, ("only right", 0), *[("hot", 0)] * 60])
-    joined = fan_out_join(left, right, "key", counted=right, rows_per_shard=10)
+    joined = fan_out_join(left, right, "key", crowded_keys(right, "key", rows_per_shard=10))
     assert Counter(values(joined)) == Counter(values(left.join(right, "key", "left")))
     placed = values(joined.select("key", F.spark_partition_id()))
     assert len({task for key, task in placed if key == "hot"}) > 1

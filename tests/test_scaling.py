@@ -108,7 +108,8 @@ def test_one_loan_may_hold_all_first_nsfs_and_plans(spark):
             "start_date AS end_date",
         )
     )
-    attributed = attribution.attribute_plans(attribution.best_candidates(nsfs, plans, DEFAULTS))
+    openings = attribution.nsf_openings(nsfs, DEFAULTS)
+    attributed = attribution.attribute_plans(attribution.best_candidates(openings, plans))
     expected = [(f"{day:06d}", f"{day:06d}") for day in range(40)]
     assert values(attributed, "pp_guid", "transaction_id") == expected
 
