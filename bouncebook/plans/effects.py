@@ -1,25 +1,37 @@
 """What payment plans do to later bounces and write-offs, against like NSFs that got no plan.
 
-Plans go to the loans that look worst, so a raw comparison would blame the plans for that. Here
-first NSFs are compared only within strata of equal circumstances (coarsened exact matching).
+Plans go to the loans that look worst, so a raw comparison would blame the plans for that. Here a
+plan that began so many days after its NSF is compared with the NSFs without a plan that were
+eligible for the same category after as many days, and whose loans were in the same stratum when
+they bounced (risk-set matching). Nothing that happened after the plan began enters the match.
+
 Outcomes are counted from a landmark, the last day on which a plan could still be attributed, and
-only for loans not written off by then, so that no group gains from surviving until its plan began.
-Circumstances that the tables do not record can still bias the estimate.
+only for loans that had not ended by then, so that no group gains from surviving until its plan
+began. Circumstances that the tables do not record can still bias the estimate.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bouncebook.functions.dates import posting_day
+from bouncebook.functions.dates import days_between, posting_day
 from bouncebook.functions.numbers import ratio, total
 from bouncebook.operators.joins import lookup
-from bouncebook.portfolio.book import WRITTEN_OFF
+from bouncebook.plans.attribution import open_to_plans
+from bouncebook.plans.plan_types import PLAN_CATEGORIES, plan_timing
+from bouncebook.portfolio.book import FINAL_STAGES, WRITTEN_OFF
 from bouncebook.report.shared_ids import one_row_per_id
 from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import Settings
 
-STRATA = ("posted_year", "risk_group_combined", "repayment_schedule", "cured_in_time")
+# What makes loans alike on the day of the bounce. Unknown is a value of its own.
+STRATUM = (
+    "struct(risk_group_combined > '3' AS risky, repayment_schedule = 'daily' AS daily,"
+    " dpd > 0 AS past_due, fico < 650 AS low_score, outstanding_balance >= 25000 AS large)"
+)
+OUTCOMES = ["later_bounce", "later_writeoff"]
 
+_CELL = ["plan_category", "outcome", "stratum"]
+_LAGS = ["first_lag", "last_lag"]
 _Z_95 = 1.959964
 
 
@@ -33,34 +45,51 @@ def plan_effect_estimate(
     """Per plan category and outcome, the change in its chance among NSFs with such a plan."""
     mature_before = settings.days_ago(settings.plan_window_days + follow_up_days)
     nsfs = report.where("is_nsf AND loan_id IS NOT NULL")
-    starts = one_row_per_id(
+    columns = ["transaction_id", "loan_id", "posted_date", "resolved_date", "first_nsf", "is_nsf"]
+    starts = (
         nsfs.where(F.col("first_nsf") & (F.col("posted_date") < mature_before))
-        .withColumn("cured_in_time", F.col("resolved").eqNullSafe(True))
-        .select("transaction_id", "loan_id", "posted_date", "first_nsf", "is_nsf", *STRATA)
+        .selectExpr(*columns, f"{STRATUM} AS stratum")
+        .withColumn("day", F.date_add("posted_date", settings.plan_window_days))
+    )
+    outcomes = _outcomes_after(starts.select("loan_id", "day"), nsfs, snapshots, follow_up_days)
+    plans = attributed.select("transaction_id", "plan_category", "time_to_payment_plan")
+    episodes = materialize(
+        lookup(one_row_per_id(starts), outcomes, ["loan_id", "day"], "inner").join(
+            plans, "transaction_id", "left"
+        )
     )
-    episodes = starts.join(
-        attributed.select("transaction_id", "plan_category"), "transaction_id", "left"
-    ).withColumn("day", F.date_add("posted_date", settings.plan_window_days))
-    landmarks = nsfs.where("first_nsf").select(
-        "loan_id", F.date_add("posted_date", settings.plan_window_days).alias("day")
+    planned = episodes.where("plan_category IS NOT NULL").withColumns(
+        {"has_plan": F.lit(True), **dict.fromkeys(_LAGS, F.col("time_to_payment_plan"))}
+    )
+    controls = _eligible(episodes.where("plan_category IS NULL"), settings)
+    return matched_effects(planned.unionByName(controls.select(*planned.columns)))
+
+
+def _eligible(episodes: DataFrame, settings: Settings) -> DataFrame:
+    """Each episode once for every category of plan that it could have got, and after which lags."""
+    categories = F.filter(F.lit(list(PLAN_CATEGORIES)), lambda c: plan_timing(c) == F.col("timing"))
+    lags = [days_between("posted_date", day) for day in ("first_day", "last_day")]
+    return (
+        open_to_plans(episodes, settings)
+        .where("first_day <= last_day")
+        .withColumn("plan_category", F.explode(categories))
+        .withColumns({"has_plan": F.lit(False), **dict(zip(_LAGS, lags))})
     )
-    outcomes = _outcomes_after(landmarks, nsfs, snapshots, follow_up_days)
-    return matched_effects(lookup(episodes, outcomes, ["loan_id", "day"], "inner"))
 
 
 def _outcomes_after(
     landmarks: DataFrame, nsfs: DataFrame, snapshots: DataFrame, follow_up_days: int
 ) -> DataFrame:
-    """Whether a bounce or write-off followed each day on which a loan was not written off."""
+    """Whether a bounce or write-off followed each day by which a loan had not ended."""
     bounces = nsfs.selectExpr("loan_id", "posted_date AS day", "true AS bounce")
-    writeoffs = snapshots.where(F.col("state") == WRITTEN_OFF).select(
+    endings = snapshots.where(F.col("state").isin(*FINAL_STAGES)).select(
         F.col("loan_guid").alias("loan_id"),
         posting_day("dbt_valid_from").alias("day"),
-        F.lit(True).alias("writeoff"),
+        (F.col("state") == WRITTEN_OFF).alias("writeoff"),
     )
     loan_days = (
         landmarks.unionByName(bounces, allowMissingColumns=True)
-        .unionByName(writeoffs, allowMissingColumns=True)
+        .unionByName(endings, allowMissingColumns=True)
         .groupBy("loan_id", "day")
         .agg(F.max("bounce").alias("bounce"), F.max("writeoff").alias("writeoff"))
     )
@@ -69,59 +98,77 @@ def _outcomes_after(
     return loan_days.select(
         "loan_id",
         "day",
-        (F.count("bounce").over(follow_up) > 0).alias("later_bounce"),
-        (F.count("writeoff").over(follow_up) > 0).alias("later_writeoff"),
-        F.count("writeoff").over(by_day).alias("earlier_writeoffs"),
-    ).where("earlier_writeoffs = 0")
+        (F.count_if("bounce").over(follow_up) > 0).alias("later_bounce"),
+        (F.count_if("writeoff").over(follow_up) > 0).alias("later_writeoff"),
+        F.count("writeoff").over(by_day).alias("endings"),
+    ).where("endings = 0")
 
 
 def matched_effects(episodes: DataFrame) -> DataFrame:
-    """Compare episodes with and without a ``plan_category`` within ``STRATA``.
+    """Compare the episodes that ``has_plan`` with the others of their category and ``stratum``.
 
-    ``control_rate`` weights each stratum's rate without a plan by its number of plans; plans in a
-    stratum without controls stay unmatched. ``effect`` is negative where plans help. Its 95 percent
-    interval takes episodes as independent, and adds half a case to each side of a stratum's rate so
-    that a tiny stratum never looks certain.
+    A control stands in for plans that began from its ``first_lag`` to its ``last_lag``; for a plan,
+    both are its own lag. Plans without any control stay unmatched. ``effect`` is negative where
+    plans help. Its 95 percent interval takes loans as independent, not episodes, and allows for
+    one more loan with a surprising outcome, so that a result without any case never looks certain.
     """
-    outcomes = ["later_bounce", "later_writeoff"]
-    cells = materialize(
-        episodes.unpivot([*STRATA, "plan_category"], outcomes, "outcome", "happened")
-        .groupBy(*STRATA, "outcome", "plan_category")
-        .agg(F.count("*").alias("size"), F.count_if("happened").alias("cases"))
-        .withColumn("smoothed", F.expr("(cases + 0.5D) / (size + 1)"))
-        .withColumn("variance", F.expr("smoothed * (1 - smoothed) / size"))
+    facts = ["loan_id", "plan_category", "stratum", "has_plan", *_LAGS]
+    rows = episodes.unpivot(facts, OUTCOMES, "outcome", "happened")
+    matched, weight = F.expr("has_plan AND weight > 0"), F.col("weight")
+    by_loan = (
+        lookup(rows, _match_weights(rows), [*_CELL, "has_plan", *_LAGS])
+        .groupBy("plan_category", "outcome", "loan_id")
+        .agg(
+            F.count_if("has_plan").alias("plan_count"),
+            F.count_if(matched).alias("matched_count"),
+            F.count_if(weight < 0).alias("control_count"),
+            F.count_if(matched & F.col("happened")).alias("cases"),
+            total("expected", where=matched).alias("expected_cases"),
+            total(weight * F.col("happened").cast("int") - F.col("expected")).alias("excess"),
+        )
+    )
+    counts = ["plan_count", "matched_count", "control_count"]
+    plan_rate, control_rate = (
+        ratio(F.sum(cases), F.sum("matched_count")) for cases in ("cases", "expected_cases")
     )
-    controls = cells.where("plan_category IS NULL").selectExpr(
-        *STRATA,
-        "outcome",
-        "size AS controls",
-        "cases / size AS rate_without",
-        "variance AS variance_without",
+    effect = plan_rate - control_rate
+    # The sum over loans of (excess - effect * matched_count) squared, multiplied out.
+    squares = F.expr("sum(pow(excess, 2))") + effect * (
+        effect * F.expr("sum(pow(matched_count, 2))") - F.expr("2 * sum(excess * matched_count)")
     )
-    matched = F.isnotnull("controls")
-    pooled = (
-        lookup(cells.where("plan_category IS NOT NULL"), controls, [*STRATA, "outcome"])
-        .groupBy("plan_category", "outcome")
+    margin = _Z_95 * ratio(F.sqrt(squares + 1), F.sum("matched_count"))
+    return (
+        by_loan.groupBy("plan_category", "outcome")
         .agg(
-            F.sum("size").alias("plan_count"),
-            total("size", where=matched).alias("matched_count"),
-            total("controls").alias("control_count"),
-            total("cases", where=matched).alias("cases"),
-            F.expr("sum(size * rate_without) AS expected_cases"),
-            F.expr("sqrt(sum(pow(size, 2) * (variance + variance_without))) AS spread"),
+            *[F.sum(count).alias(count) for count in counts],
+            plan_rate.alias("plan_rate"),
+            control_rate.alias("control_rate"),
+            effect.alias("effect"),
+            (effect - margin).alias("effect_low"),
+            (effect + margin).alias("effect_high"),
         )
+        .where("plan_count > 0")
+    )
+
+
+def _match_weights(rows: DataFrame) -> DataFrame:
+    """For each kind of row, its ``weight`` in the effect and that times its ``expected`` outcome.
+
+    A matched plan weighs 1. A control weighs minus its share of all the plans that it stands in for.
+    """
+    kind = [*_CELL, "has_plan", *_LAGS]
+    risk_set = Window.partitionBy(*_CELL, "lag")
+    plans, controls, cases = (
+        F.expr(f"sum(if({side}, {count}, 0))").over(risk_set)
+        for side, count in (("has_plan", "n"), ("NOT has_plan", "n"), ("NOT has_plan", "cases"))
     )
-    effect = ratio(F.col("cases") - F.col("expected_cases"), "matched_count")
-    margin = _Z_95 * ratio("spread", "matched_count")
-    return pooled.select(
-        "plan_category",
-        "outcome",
-        "plan_count",
-        "matched_count",
-        "control_count",
-        ratio("cases", "matched_count").alias("plan_rate"),
-        ratio("expected_cases", "matched_count").alias("control_rate"),
-        effect.alias("effect"),
-        (effect - margin).alias("effect_low"),
-        (effect + margin).alias("effect_high"),
+    weight = F.when(F.col("has_plan"), 1.0).otherwise(-ratio(plans, controls))
+    return (
+        rows.groupBy(*kind)
+        .agg(F.count("*").alias("n"), F.count_if("happened").alias("cases"))
+        .withColumn("lag", F.explode(F.sequence(*_LAGS)))
+        .withColumns({"share": weight, "rate": ratio(cases, controls)})
+        .where("rate IS NOT NULL")
+        .groupBy(*kind)
+        .agg(F.sum("share").alias("weight"), F.expr("sum(share * rate) AS expected"))
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bouncebook.functions.dates import iso_calendar
-from bouncebook.plans import attribution, effects, queries, uptake
+from bouncebook.plans import attribution, effects, queries, rematching, uptake
 from bouncebook.plans.rematching import rematch_plans
 from bouncebook.settings import DEFAULTS
 from tests.comparison import defined, records, values
@@ -124,17 +124,81 @@ def test_rematching_a_crowd_with_ids_that_span_loans(spark):
     assert records(rematch_plans(nsfs, plans, DEFAULTS).orderBy("pp_guid")) == expected
 
 
+def test_a_crowd_on_one_loan_is_fully_matched_with_one_write_a_round(spark, monkeypatch):
+    size, writes, write = 12, [], rematching.materialize
+    monkeypatch.setattr(rematching, "materialize", lambda rows: writes.append(1) or write(rows))
+    nsfs = made_up_nsfs(spark, [("1", f"t{n:02d}", "2024-03-01", None) for n in range(size)])
+    plans = made_up_plans(spark, [(f"p{n:02d}", "1", "nominal", "2024-03-02") for n in range(size)])
+    nsfs, plans = attribution.first_nsfs(nsfs), attribution.attributable_plans(plans)
+    found = values(rematch_plans(nsfs, plans, DEFAULTS), "transaction_id", "pp_guid", "match_round")
+    assert found == [(f"t{n:02d}", f"p{n:02d}", n + 1) for n in range(size)]
+    assert len(writes) == 2 + size, "two tables to start from, then one a round"
+
+
+def effects_of(spark, rows):
+    """The effects on bounces and on write-offs, from loan, stratum, plan and later bounce."""
+    episodes = frame(spark, "loan_id string, stratum string, plan string, later_bounce boolean", rows)
+    episodes = episodes.selectExpr(
+        "*",
+        "plan IS NOT NULL AS has_plan",
+        "'Deferred' AS plan_category",
+        "if(plan IS NULL, 0, 3) AS first_lag",
+        "if(plan IS NULL, 9, 3) AS last_lag",
+        "false AS later_writeoff",
+    )
+    return records(effects.matched_effects(episodes).orderBy("outcome"))
+
+
+def alike(report):
+    """Report rows whose loans are all in one stratum."""
+    return report.selectExpr(
+        "*",
+        "'3' AS risk_group_combined",
+        "'weekly' AS repayment_schedule",
+        "0 AS dpd",
+        "700 AS fico",
+        "1000 AS outstanding_balance",
+    )
+
+
+def made_up_attribution(spark, rows):
+    return frame(spark, "transaction_id string, plan_category string, time_to_payment_plan int", rows)
+
+
+def test_repeated_episodes_of_the_same_loans_do_not_narrow_the_interval(spark):
+    rows = [(str(n), "1", "Deferred" if n % 2 else None, n % 4 < 2) for n in range(200)]
+    once, often = (effects_of(spark, rows * copies)[0] for copies in (1, 9))
+    assert once["effect"] == often["effect"] == 0
+    assert often["effect_high"] == pytest.approx(once["effect_high"], rel=0.02)
+
+
+def test_ineligible_and_ended_controls_leave_no_effect_at_zero(spark):
+    # In the first two groups every other loan bounces again; in the next two all do; then none.
+    groups = {"planned": "03-03", "control": "03-03", "open": None, "slow": "03-20", "ended": "03-03"}
+    loans = {f"{name} {n}": day and f"2024-{day}" for name, day in groups.items() for n in range(4)}
+    again = [loan for loan in loans if loan[0] in "os" or (loan[0] in "pc" and loan[-1] in "01")]
+    starts = made_up_nsfs(spark, [(loan, loan, "2024-03-01", day) for loan, day in loans.items()])
+    repeats = made_up_nsfs(spark, [(loan, f"{loan} again", "2024-05-15", None) for loan in again])
+    report = alike(starts.union(repeats.withColumn("first_nsf", F.lit(False))))
+    closings = [
+        {"loan_guid": f"ended {n}", "state": state, "dbt_valid_from": "2024-04-25"}
+        for n, state in enumerate(["closed", "settled"] * 2)
+    ]
+    plans = made_up_attribution(spark, [(f"planned {n}", "Restructured", 5) for n in range(4)])
+    snapshots = raw_frame(spark, "loan_snapshots", *closings)
+    estimates = effects.plan_effect_estimate(report, plans, snapshots, DEFAULTS)
+    assert values(estimates, "outcome", "control_count", "control_rate", "effect") == [
+        ("later_bounce", 4, 0.5, 0.0),
+        ("later_writeoff", 4, 0.0, 0.0),
+    ]
+
+
 def test_matching_recovers_an_effect_that_a_raw_comparison_reverses(spark):
     # Plans cut bounces by ten points in both risk groups, but go mostly to the worse one.
     cells = [("1", None, 900, 180), ("1", "Deferred", 100, 10)]
     cells += [("6", None, 100, 80), ("6", "Deferred", 400, 280), ("unmatched", "Deferred", 7, 7)]
     rows = [(risk, plan, n < cases) for risk, plan, size, cases in cells for n in range(size)]
-    episodes = frame(
-        spark, "risk_group_combined string, plan_category string, later_bounce boolean", rows
-    )
-    others = [name for name in (*effects.STRATA, "later_writeoff") if name not in episodes.columns]
-    estimates = effects.matched_effects(episodes.withColumns(dict.fromkeys(others, F.lit(False))))
-    bounce, writeoff = records(estimates.orderBy("outcome"))
+    bounce, writeoff = effects_of(spark, [(str(loan), *row) for loan, row in enumerate(rows)])
     assert (bounce["plan_count"], bounce["matched_count"]) == (507, 500)
     assert bounce["effect"] == pytest.approx(-0.1)
     assert bounce["effect_low"] < -0.1 < bounce["effect_high"] < 0
@@ -148,16 +212,14 @@ def test_outcomes_count_only_from_the_end_of_the_plan_window(spark):
         spark,
         [("bounces early", "x", "2024-04-25", None), ("bounces later", "y", "2024-04-26", None)],
     )
-    report = starts.union(repeats.withColumn("first_nsf", F.lit(False))).selectExpr(
-        "*", "'3' AS risk_group_combined", "'weekly' AS repayment_schedule"
-    )
+    report = alike(starts.union(repeats.withColumn("first_nsf", F.lit(False))))
     snapshots = raw_frame(
         spark,
         "loan_snapshots",
         {"loan_guid": "written off early", "state": "writtenoff", "dbt_valid_from": "2024-04-01"},
         {"loan_guid": "written off later", "state": "writtenoff", "dbt_valid_from": "2024-06-01"},
     )
-    attributed = frame(spark, "transaction_id string, plan_category string", [("planned", "Other")])
+    attributed = made_up_attribution(spark, [("planned", "Other", 3)])
     estimates = effects.plan_effect_estimate(report, attributed, snapshots, DEFAULTS)
     assert values(estimates, "outcome", "control_count", "plan_rate", "control_rate") == [
         ("later_bounce", 3, 0.0, 1 / 3),
