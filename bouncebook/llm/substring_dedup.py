@@ -113,13 +113,21 @@ def _plan_routing(corpus: Corpus, window_words: int, minimiser_words: int, bucke
 
 def _loads(routing: _Routing, batches: tasks.Batches) -> Iterator[tasks.Columns]:
     """The bytes of text per bucket, each window standing for its first word."""
-    for _, texts in tasks.text_chunks(batches):
+
+    def summed(loads: pa.Table) -> pa.Table:
+        sums = loads.group_by("bucket", use_threads=False).aggregate([("size", "sum")])
+        return sums.rename_columns({"size_sum": "size"})
+
+    def of_chunk(texts: Texts) -> pa.Table:
         words = texts.words()
         windows, _ = words.windows(routing.window_words)
         sizes = (words.stops - words.starts + 1)[windows]
-        loads = pa.table({"bucket": routing.first_buckets(words, windows), "size": sizes})
-        sums = loads.group_by("bucket", use_threads=False).aggregate([("size", "sum")])
-        yield sums["bucket"].to_numpy(), sums["size_sum"].to_numpy()
+        return summed(pa.table({"bucket": routing.first_buckets(words, windows), "size": sizes}))
+
+    by_chunk = (of_chunk(texts) for _, texts in tasks.text_chunks(batches))
+    for parts in tasks.gather(by_chunk, len, 1 << 20):
+        sums = summed(pa.concat_tables(parts))
+        yield sums["bucket"].to_numpy(), sums["size"].to_numpy()
 
 
 def _single_spaced(texts: Texts) -> Words:
