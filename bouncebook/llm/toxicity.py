@@ -6,7 +6,7 @@ an insult and the mention of a group are harmless apart and toxic together, whic
 can say. The pairs are never listed: their sum is half the square of the sum, less the squares.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -33,19 +33,29 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, examples: TrainingSet, rank: int, steps: int) -> Self:
-        terms, count = len(examples.vocabulary.terms), len(examples.labels)
-        prior = (examples.labels.sum() + 0.1) / (count + 1)
-        model = cls(
+        """Fit the weights alone first, so that the factors learn only what weights cannot.
+
+        Otherwise a word paired with its own stem would stand in for the word's weight, and fade
+        with the length of the text.
+        """
+        terms = len(examples.vocabulary.terms)
+        prior = (examples.labels.sum() + 0.1) / (len(examples.labels) + 1)
+        additive = cls(
             examples.vocabulary,
             bias=np.array([np.log(prior / (1 - prior))], np.float32),
             weights=np.zeros(terms, np.float32),
-            factors=np.random.default_rng(0).normal(0, 0.1, (terms, rank)).astype(np.float32),
+            factors=np.zeros((terms, 0), np.float32),
         )
-        if count:
-            parameters = model.bias, model.weights, model.factors
-            penalties = 0.0, examples.penalties(), examples.penalties()[:, None] / max(rank, 1)
-            minimize(parameters, partial(model._gradients, examples), penalties, count, steps)
-        return model
+        factors = np.random.default_rng(0).normal(0, 0.1, (terms, rank)).astype(np.float32)
+        return replace(additive._descend(examples, steps), factors=factors)._descend(examples, steps)
+
+    def _descend(self, examples: TrainingSet, steps: int) -> Self:
+        if count := len(examples.labels):
+            per_term, rank = examples.penalties(), max(self.factors.shape[1], 1)
+            parameters = self.bias, self.weights, self.factors
+            penalties = 0.0, per_term, per_term.max(initial=0) / rank
+            minimize(parameters, partial(self._gradients, examples), penalties, count, steps)
+        return self
 
     def score(self, texts: Texts) -> np.ndarray:
         """The probability that each text is toxic."""
