@@ -5,10 +5,18 @@ Given the ``output_dir`` of the report, a job starts from the stages stored ther
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bouncebook.delinquency import attempts, backlog, causes, cure_times, relapses
+from bouncebook.delinquency import (
+    attempts,
+    backlog,
+    causes,
+    cure_times,
+    recoveries,
+    relapses,
+    schedules,
+)
 from bouncebook.report.stages import Stages
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.reader import read_source
+from bouncebook.sources.reader import Sources, read_source
 
 
 def delinquency_episodes(
@@ -127,3 +135,24 @@ def collection_day_bounce_rates(
 ) -> DataFrame:
     """On which weekdays and days of the month collection attempts bounce most."""
     return causes.collection_day_bounce_rates(read_source(spark, "ledger", source_dir), settings)
+
+
+def bounce_recovery_allocation(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The manual payments that each bounce recovered, beside its recorded resolution."""
+    stages = Stages(spark, source_dir, output_dir, settings)
+    return recoveries.allocate_recoveries(stages.events(), stages.sources["ledger"])
+
+
+def instalment_schedule_tracking(
+    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every instalment due in the reporting period: collected, bounced or never attempted."""
+    sources = Sources.in_folder(spark, source_dir)
+    due = schedules.instalments_due(sources["loans"], sources["loan_snapshots"], settings)
+    return schedules.track_instalments(due, sources["loans"], sources["ledger"])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bouncebook.functions.dates import midnight
 
-# The ledger's codes for scheduled instalments and for their reversals.
+# The ledger's codes for scheduled instalments, for payments made by hand, and for reversals.
 REGULAR_REQUEST = "normal_payments"
+MANUAL_REQUEST = "manual_payments"
 PAYMENT_TYPES = ("Principal Paid", "Interest Paid")
 REVERSAL_TYPE = "Reversal"
 
@@ -18,27 +19,32 @@ def line_loan_id() -> Column:
     return F.coalesce("loan_guid", "correlation_id").alias("loan_id")
 
 
-def _is_regular(*transaction_types: str) -> Column:
+def _is_debit(request_type: str, *transaction_types: str) -> Column:
     return (
         F.col("transaction_type").isin(*transaction_types)
-        & (F.col("request_type") == REGULAR_REQUEST)
+        & (F.col("request_type") == request_type)
         & (F.col("debit_amount") > 0)
     )
 
 
 def is_payment() -> Column:
     """Whether the line collects principal or interest of a scheduled instalment."""
-    return _is_regular(*PAYMENT_TYPES)
+    return _is_debit(REGULAR_REQUEST, *PAYMENT_TYPES)
+
+
+def is_manual_payment() -> Column:
+    """Whether the line is principal or interest that the merchant paid outside the schedule."""
+    return _is_debit(MANUAL_REQUEST, *PAYMENT_TYPES)
 
 
 def is_reversal() -> Column:
     """Whether the line takes back a scheduled instalment that bounced."""
-    return _is_regular(REVERSAL_TYPE)
+    return _is_debit(REGULAR_REQUEST, REVERSAL_TYPE)
 
 
 def is_collection() -> Column:
     """Whether the line is a payment or a reversal."""
-    return _is_regular(*PAYMENT_TYPES, REVERSAL_TYPE)
+    return _is_debit(REGULAR_REQUEST, *PAYMENT_TYPES, REVERSAL_TYPE)
 
 
 def posted_from(day: date) -> Column:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bouncebook.functions.dates import posting_day
-from bouncebook.models import clusters, confidence, forecast, risk_factors, scoring
+from bouncebook.models import clusters, confidence, forecast, ratings, risk_factors, scoring
 from bouncebook.report.origination import funded_loans
 from bouncebook.report.stages import Stages
 from bouncebook.report.stored import stored_report
@@ -60,6 +60,24 @@ def nsf_risk_factors(
     return risk_factors.odds_ratios(risk_factors.with_early_bounce(loans, events, within_days))
 
 
+def risk_rating_validation(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    funded_through: date = date(2025, 8, 31),
+    within_days: int = 180,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """By funding quarter, how well risk group and credit score rank early bounces, and their drift."""
+    stages = Stages(spark, source_dir, output_dir, settings)
+    in_period = posting_day("loan_deposited_at").between(settings.history_start, funded_through)
+    loans = stages.sources["loans"].where(in_period).withColumnRenamed("loan_guid", "loan_id")
+    rated = ratings.loan_ratings(stages.sources["loan_risk"], stages.sources["loan_snapshots"])
+    outcomes = risk_factors.with_early_bounce(loans, stages.events(), within_days)
+    return ratings.validate_ratings(outcomes, rated)
+
+
 def loan_behaviour_clusters(
     spark: SparkSession,
     source_dir: str,

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bouncebook.portfolio import book, provisions, roll_rates, vintages
+from bouncebook.portfolio import backtest, book, provisions, renewals, roll_rates, vintages
 from bouncebook.report.stages import Stages
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources, read_source
@@ -75,3 +75,24 @@ def provision_roll_forward(
     """Each month's change in the loss provision, split into its causes."""
     loans = month_end_loan_book(spark, source_dir, settings=settings)
     return provisions.provision_roll_forward(loans, book.month_ends(settings))
+
+
+def provision_backtest(
+    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether each month end's provision covered the next year's write-offs, by stage."""
+    loans = month_end_loan_book(spark, source_dir, settings=settings)
+    return backtest.provision_backtest(loans, settings.today)
+
+
+def renewal_risk_review(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """What a returning merchant still owed and had bounced when each new loan was funded."""
+    stages = Stages(spark, source_dir, output_dir, settings)
+    loans, snapshots = stages.sources["loans"], stages.sources["loan_snapshots"]
+    return renewals.renewal_risk_review(loans, stages.events(), snapshots, settings)
