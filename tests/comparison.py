@@ -1,6 +1,8 @@
 """Comparing Spark results with each other and with their SQL definitions."""
 
 import math
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -71,3 +73,14 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for found, wanted in zip(values(actual), values(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
+
+
+def plain(rows: Rows, *columns: str) -> list[tuple]:
+    """``values`` as one would write them by hand: dates as text, and numbers to four places."""
+
+    def written(value: object) -> object:
+        if isinstance(value, Decimal | float):
+            return round(float(value), 4)
+        return str(value) if isinstance(value, date) else value
+
+    return [tuple(map(written, row)) for row in values(rows, *columns)]

@@ -68,6 +68,24 @@ def ledger_line(kind: str, posted_at: str | None, amount: float | None, **column
     }
 
 
+def raw_rows(spark: SparkSession, name: str, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of one raw table, from tuples of the space-separated ``columns``."""
+    return raw_frame(spark, name, *[dict(zip(columns.split(), row)) for row in rows])
+
+
+def bounces(spark: SparkSession, rows: Iterable[tuple], more_columns: str = "") -> DataFrame:
+    """Platform B events of 100, numbered from b0, from loan, day, resolution time and any more."""
+    columns = "b_transaction_id string, loan_id string, posted_date date, resolved_date timestamp_ntz"
+    numbered = [(f"b{number}", *row) for number, row in enumerate(rows)]
+    return frame(spark, columns + (more_columns and f", {more_columns}"), numbered).selectExpr(
+        "*",
+        "'B' AS nsf_source",
+        "string(NULL) AS a_transaction_id",
+        "cast(100 AS decimal(28,2)) AS amount",
+        "resolved_date IS NOT NULL AS platform_resolved",
+    )
+
+
 class AwkwardBook:
     """A random loan book in which everything that may go wrong does so often.
 
