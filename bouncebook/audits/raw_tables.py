@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bouncebook.functions.numbers import total
 from bouncebook.operators.ordered import fold_max, with_folds
 from bouncebook.runtime.concurrent import concurrently
-from bouncebook.sources.reader import conform, source_path
+from bouncebook.sources.reader import conform, read_as_stored
 from bouncebook.sources.schemas import SCHEMAS
 
 
@@ -35,7 +35,7 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """
 
     def checked_profile(name: str) -> DataFrame:
-        return profile_table(conform(spark.read.parquet(source_path(source_dir, name)), name), name)
+        return profile_table(conform(read_as_stored(spark, name, source_dir), name), name)
 
     profiles = concurrently(spark, *[partial(checked_profile, name) for name in SCHEMAS])
     return reduce(DataFrame.unionByName, profiles)

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bouncebook.jobs import BATCH_JOBS, STREAMING_JOBS
+from bouncebook.jobs import BATCH_JOBS, MAINTENANCE_JOBS, STREAMING_JOBS
 from bouncebook.runtime.session import create_session
 from bouncebook.settings import Settings
 from bouncebook.sources.reader import Sources
@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="bouncebook", description="Failed-payment analytics.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**BATCH_JOBS, **STREAMING_JOBS}.items():
+    for name, job in {**BATCH_JOBS, **STREAMING_JOBS, **MAINTENANCE_JOBS}.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -59,13 +59,15 @@ def _flag(name: str) -> str:
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name = parameter.name
     if name in ("source_dir", "sources"):
-        command.add_argument("--source-dir", required=True, help="folder of the raw tables")
+        where = "folder of the raw tables, or catalog:<database>"
+        command.add_argument("--source-dir", required=True, help=where)
     elif name.endswith(_FEED):
         command.add_argument(_flag(name), required=True, help="folder in which the files arrive")
     elif name == "settings":
         for setting in fields(Settings):
             parse = date.fromisoformat if setting.type is date else setting.type
-            command.add_argument(_flag(setting.name), type=parse, default=setting.default)
+            default = date.today() if setting.name == "today" else setting.default
+            command.add_argument(_flag(setting.name), type=parse, default=default)
     elif name in _OPTIONS:
         required = parameter.default is inspect.Parameter.empty
         command.add_argument(

@@ -20,7 +20,7 @@ def publish_dashboards(
 ) -> dict[str, DataFrame]:
     """Derive the seven tables from the store's report, and publish each as a view of its name.
 
-    They are committed together, so a dashboard never shows one of them newer than another.
+    The caller commits them together, so a dashboard never shows one of them newer than another.
     """
     report = store.read(REPORT)
     from_report = {
@@ -41,7 +41,6 @@ def publish_dashboards(
 
     steps = [partial(store_derived, name, derive) for name, derive in from_report.items()]
     concurrently(store.spark, store_plan_tables, *steps)
-    store.commit()
     names = ["plan_coverage", *from_report, "plan_uptake_curve"]
     tables = {name: store.read(name) for name in names}
     publish_views(tables)

@@ -1,7 +1,8 @@
 """Dashboard jobs over a folder of raw tables.
 
-Each reads the report stored under ``output_dir``, and builds it first if it is missing or out of
-date. A ``condition`` is a column or SQL text over the report's columns.
+Each only reads the report committed under ``output_dir``, and fails if there is none or it has
+other rules. Without ``output_dir``, the application builds a scratch copy once. A ``condition`` is
+a column or SQL text over the report's columns.
 """
 
 from collections.abc import Collection
@@ -13,13 +14,17 @@ from bouncebook.dashboards import cure_curves, segments, weekly
 from bouncebook.dashboards.cure_curves import AMOUNT_CURVE, FREQUENCY_CURVE, CurveControls
 from bouncebook.dashboards.publishing import publish_dashboards
 from bouncebook.operators.selection import Condition
-from bouncebook.report.stored import REPORT, publish_report, report_store, stored_report
+from bouncebook.report import stored
+from bouncebook.report.stored import stored_report
 from bouncebook.runtime.scratch import materialize, scratch_path
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.catalog import publish_to_catalog
 from bouncebook.sources.reader import read_source
+from bouncebook.sources.store import LAST_BATCH, TableStore
 from bouncebook.sources.views import describe_tables
 
+# The mark of a report whose dashboards are still to be published, and of the run that built it.
+_UNFINISHED_RUN = "unfinished_run"
+
 
 def dashboard_publish(
     spark: SparkSession,
@@ -31,19 +36,24 @@ def dashboard_publish(
 ) -> DataFrame:
     """Store the report, plan coverage and the six dashboard data sets, and list their sizes.
 
-    The report is committed first. A run that stopped after that resumes from it, provided that
-    the source files are still the same. All become views of the session and, if one is named, of
-    a ``database`` in the catalog.
+    The report is built afresh and committed first. If the run stops after that, the next one
+    finishes it from that report. A report that a stream keeps fresh is taken as it is. All become
+    views of the session and, if one is named, of a ``database`` in the catalog.
     """
     if database is not None and output_dir is None:
         raise ValueError("views in a database outlast the application, so they need an output_dir")
-    store = report_store(spark, source_dir, output_dir or scratch_path(spark), settings)
-    publish_report(store, settings)
+    store = TableStore(spark, output_dir or scratch_path(spark))
+    this_run = {_UNFINISHED_RUN: f"{source_dir} {settings.report_rules}"}
+    if LAST_BATCH not in store.marks and not this_run.items() <= store.marks.items():
+        store = stored.commit_new_report(spark, source_dir, store.path, settings, **this_run)
+    stored.publish_report(stored.require_report(store, settings), settings)
     tables = publish_dashboards(store, read_source(spark, "payment_plans", source_dir), settings)
     if database is not None:
-        for name in (REPORT, *tables):
-            publish_to_catalog(store, name, database)
-    return describe_tables({"report_build": store.read(REPORT), **tables})
+        stored.expose_stages(store, database, settings)
+        stored.expose_tables(store, database, tables)
+    store.marks.pop(_UNFINISHED_RUN, None)
+    store.commit()
+    return describe_tables({"report_build": store.read(stored.REPORT), **tables})
 
 
 def weekly_amount_rate(

@@ -17,6 +17,7 @@ from bouncebook.portfolio import queries as portfolio
 from bouncebook.report import queries as report
 from bouncebook.report import steps as report_steps
 from bouncebook.sketches import queries as sketches
+from bouncebook.sources import maintenance
 from bouncebook.streaming import ledger_jobs, loan_state_job, report_jobs
 
 
@@ -48,3 +49,6 @@ BATCH_JOBS = _public_functions(
 
 # Each takes one stream per raw table that it follows, named ``<table>_feed``, and an output folder.
 STREAMING_JOBS = _public_functions(report_jobs, ledger_jobs, loan_state_job)
+
+# Each takes a session and an output folder.
+MAINTENANCE_JOBS = _public_functions(maintenance)

@@ -1,6 +1,6 @@
 """Differences between two states of a table. Repeats count, and null equals null."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,19 +15,22 @@ def _tally(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows that occur more often on one side than on the other."""
-    return _tally(old, new).where("old_rows <> new_rows").select(*old.columns)
+    """The distinct rows that occur more often on one side than on the other, with both counts."""
+    return _tally(old, new).where("old_rows <> new_rows")
 
 
-def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Each key whose rows differ: whether it was inserted, updated or deleted, and its rows."""
+def changed_keys(old: DataFrame, new: DataFrame, key: str, others: Column | int = 0) -> DataFrame:
+    """Each key whose rows differ: whether it was inserted, updated or deleted, and its rows.
+
+    ``others`` says, from the key, how many unchanged rows it has besides those on the two sides.
+    """
     return (
         _tally(old, new)
         .groupBy(key)
         .agg(
             F.expr("bool_or(old_rows <> new_rows) AS differs"),
-            F.sum("old_rows").alias("old_rows"),
-            F.sum("new_rows").alias("new_rows"),
+            (F.sum("old_rows") + others).alias("old_rows"),
+            (F.sum("new_rows") + others).alias("new_rows"),
         )
         .where("differs")
         .select(

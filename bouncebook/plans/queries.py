@@ -1,7 +1,7 @@
 """Payment-plan jobs over a folder of raw tables.
 
-All but the listing read the report stored under ``output_dir``, and build it first if it is
-missing or out of date.
+All but the listing only read the report committed under ``output_dir``. Without one, the
+application builds a scratch copy once.
 """
 
 from collections.abc import Collection

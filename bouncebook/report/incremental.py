@@ -1,28 +1,31 @@
-"""Bringing the stored tables up to date with newly arrived rows, without rebuilding them.
+"""Bringing the stored tables up to date with changes to the raw tables, without rebuilding them.
 
 A late row can change an old event, flip the flags of the loan's later events, give a day's payment
 another id, or make two transactions share one. So each stage works out which of its keys the
-arrivals can reach, recomputes those with the batch code, and hands on what changed. The result
-equals a full rebuild, while the recomputing and writing grow with the arrivals only. The history
-is scanned to find the rows of those keys, and its large tables are sieved before any shuffle.
+arrivals can reach, recomputes those with the batch code, and writes and hands on what changed. The
+result equals a full rebuild. Where a key holds a date, only the months concerned are read. An id
+can recur at any time, so one narrow scan of the stored transactions looks for its other rows.
 
-Throughout, ``sources`` holds every row known so far, the ``arrivals`` included. Raw rows are only
-ever added; after a correction or deletion in a raw table, rebuild the report.
+Throughout, ``sources`` holds the raw tables as they are now. ``arrivals`` holds, for the tables that
+have changed, at least the ``REACH_COLUMNS`` of the rows that came or went. Ledger lines are only
+ever added; after a correction or deletion in the ledger, rebuild the report.
 """
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bouncebook.operators.changes import changed_keys, changed_rows
-from bouncebook.operators.joins import matching
-from bouncebook.operators.sieve import find_in_history
+from bouncebook.operators.joins import lookup, matching, numbered_copies
+from bouncebook.report import stored
 from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import flag_first_nsf, platform_precedence
 from bouncebook.report.events import (
+    EVENT_KEY,
     HAS_BOTH_IDS,
-    collect_events,
     event_lines,
     ledger_reversals,
     normalize_charges,
@@ -33,16 +36,14 @@ from bouncebook.report.events import (
 )
 from bouncebook.report.loan_state import index_versions
 from bouncebook.report.origination import loan_facts
+from bouncebook.report.source_changes import take_changes
 from bouncebook.report.stored import (
-    BUILT_FROM,
     DAILY_PAYMENTS,
     EVENT_LINES,
     EVENTS,
     FLAGGED_EVENTS,
     LOAN_FACTS,
     REPORT,
-    stored_events,
-    stored_transactions,
 )
 from bouncebook.report.transactions import (
     LOAN_DAY,
@@ -54,16 +55,26 @@ from bouncebook.report.transactions import (
 from bouncebook.runtime.concurrent import concurrently
 from bouncebook.runtime.scratch import materialize, scratch_scope
 from bouncebook.settings import DEFAULTS, Settings
+from bouncebook.sources.layout import months_of
 from bouncebook.sources.reader import Sources
-from bouncebook.sources.store import Revision, TableStore
+from bouncebook.sources.store import TableStore
 
 Arrivals = Mapping[str, DataFrame]
 
-MERGEABLE_SOURCES = ("ledger", "charges_a", "charges_b", "charge_details_b", "adjudications")
-
 # The table that lists what the latest merge changed.
 REPORT_CHANGES = "report_changes"
 
+_ID_AND_DAY = ["transaction_id", "posted_date"]
+_EVENT_ID = ["nsf_source", "event_id"]
+_FACT_SOURCES = {"adjudications", "loans", "loan_risk", "merchants"}
+
+
+class Revision(NamedTuple):
+    """The report rows of some transactions, before and after an update."""
+
+    old: DataFrame
+    new: DataFrame
+
 
 def is_merged(store: TableStore, delivery: str) -> bool:
     """Whether ``merge_arrivals`` has committed the delivery of that name."""
@@ -73,138 +84,204 @@ def is_merged(store: TableStore, delivery: str) -> bool:
 def merge_arrivals(
     store: TableStore,
     sources: Sources,
-    arrivals: Arrivals,
+    new_lines: DataFrame | None,
     delivery: str,
     settings: Settings = DEFAULTS,
-    inputs: str | None = None,
+    before_commit: Callable[[TableStore], object] | None = None,
 ) -> None:
-    """Merge one delivery into the stored report, list its changes in a table, and commit.
+    """Merge new ledger lines and all changes to the other sources into the report, and commit.
 
-    ``delivery`` names the arrivals; one that has been merged before is skipped. Pass the
-    ``describe_inputs`` of the sources as ``inputs``, so that later jobs find the report current.
+    ``delivery`` names this merge; one that has been committed before is skipped. What it changed is
+    listed in the table ``report_changes``. ``before_commit`` may write further tables.
     """
+    stored.require_report(store, settings)
     if is_merged(store, delivery):
+        store.refresh_views()
         return
     with scratch_scope(store.spark):
-        staged = concurrently(store.spark, *[partial(materialize, t) for t in arrivals.values()])
-        revision = update_report(store, sources, dict(zip(arrivals, staged)), settings)
-    store.replace(REPORT_CHANGES, changed_keys(*revision, "transaction_id"))
-    store.marks.update({f"merged {delivery}": True, BUILT_FROM: inputs or delivery})
+        arrivals = take_changes(store, sources, stored.SIDE_SOURCES)
+        if new_lines is not None:
+            arrivals["ledger"] = materialize(new_lines)
+        revision = update_report(store, sources, arrivals, settings)
+        store.replace(REPORT_CHANGES, _list_changes(store.read(REPORT), revision))
+        if before_commit:
+            before_commit(store)
+    store.marks[f"merged {delivery}"] = True
     store.commit()
 
 
+def _list_changes(report: DataFrame, revision: Revision) -> DataFrame:
+    """All rows without an id count as one id, including those of days that were not restated."""
+    without_id = [rows.where("transaction_id IS NULL").count for rows in (report, revision.new)]
+    in_all, restated = concurrently(report.sparkSession, *without_id)
+    others = F.when(F.isnull("transaction_id"), in_all - restated).otherwise(0)
+    return changed_keys(*revision, "transaction_id", others)
+
+
 def update_report(
     store: TableStore, sources: Sources, arrivals: Arrivals, settings: Settings
 ) -> Revision:
     """Update every stage and the report. Of the ledger, only the arrivals are read."""
-    unsupported = sorted(set(arrivals) - set(MERGEABLE_SOURCES))
-    if unsupported:
-        raise ValueError(f"rows of {', '.join(unsupported)} cannot be merged; rebuild the report")
-    ids = materialize(_update_stages(store, sources, arrivals, settings).distinct())
-    transactions = describe_transactions(stored_transactions(store, settings), settings)
-    affected = _pick(transactions, ids, ["transaction_id"])
+    touched = materialize(_update_stages(store, sources, arrivals, settings).distinct())
+    transactions = describe_transactions(stored.stored_transactions(store, settings), settings)
+    affected = materialize(_restated_with(touched, transactions).hint("rebalance"))
     loans = affected.select("loan_id")
-    snapshots = find_in_history(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
-    versions, facts = concurrently(
+    snapshots = matching(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
+    versions, facts, months = concurrently(
         store.spark,
         lambda: index_versions(snapshots, affected, settings).materialized(),
         lambda: _pick(store.read(LOAN_FACTS), loans, ["loan_id"]),
+        lambda: months_of(touched.union(affected.select(_ID_AND_DAY)), "posted_date"),
     )
-    rows = assemble_report(affected, versions, facts, sources["portfolio_snapshots"], settings)
-    return store.upsert(REPORT, rows, ["transaction_id"], ids)
+    old = _restated_with(touched, store.read(REPORT, months))
+    new = assemble_report(affected, versions, facts, sources["portfolio_snapshots"], settings)
+    return Revision(old, store.upsert(REPORT, new, _ID_AND_DAY, old))
+
+
+def _restated_with(touched: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that share an id with a touched transaction or, having none, its day."""
+    day = F.expr("if(transaction_id IS NULL, posted_date, NULL)")
+    rows, touched = (side.withColumn("_day", day) for side in (rows, touched))
+    return matching(rows, touched, ["transaction_id", "_day"]).drop("_day")
 
 
 def _update_stages(
     store: TableStore, sources: Sources, arrivals: Arrivals, settings: Settings
 ) -> DataFrame:
-    """Update all tables but the report, and return the ids whose report rows may have changed."""
+    """Update all tables but the report; return the id and day of each transaction to restate."""
     if "ledger" in arrivals:
         store.append(EVENT_LINES, event_lines(arrivals["ledger"]))
     sources = sources.replacing({"ledger": store.read(EVENT_LINES)})
-    new_lines = _arrived(sources, arrivals)["ledger"]
-
-    def update_bounces() -> Revision:
-        events = update_events(store, sources, arrivals, settings)
-        return update_flags(store, events, sources["loan_snapshots"], settings)
-
-    bounces, payments, facts = concurrently(
+    new = _arrived(sources, arrivals)
+    bounces, payments, reassessed = concurrently(
         store.spark,
-        update_bounces,
-        lambda: update_payments(store, payment_lines(new_lines, settings.report_start)),
-        lambda: _update_loan_facts(store, sources, arrivals.get("adjudications"), settings),
+        lambda: update_bounces(store, sources, arrivals, settings),
+        lambda: update_payments(store, payment_lines(new["ledger"], settings.report_start)),
+        lambda: _update_loan_facts(store, sources, arrivals, settings),
+    )
+    transactions = stored.stored_transactions(store, settings)
+    touched = bounces, payments, *_with_new_attributes(transactions, new, reassessed, settings)
+    return reduce(DataFrame.union, [with_transaction_id(t).select(_ID_AND_DAY) for t in touched])
+
+
+def _with_new_attributes(
+    transactions: DataFrame, new: Sources, reassessed: DataFrame, settings: Settings
+) -> list[DataFrame]:
+    """The transactions within reach of changed loan facts, loan versions or portfolio balances."""
+    loans = (
+        new["loan_snapshots"]
+        .selectExpr("loan_guid AS loan_id", "to_date(dbt_valid_from) AS since")
+        .union(reassessed.select("loan_id", F.lit(settings.report_start)))
+        .groupBy("loan_id")
+        .agg(F.min("since").alias("since"))
     )
-    reassessed = matching(stored_transactions(store, settings), changed_rows(*facts), ["loan_id"])
-    touched = (changed_rows(*bounces), payments.old, payments.new, reassessed)
-    return reduce(DataFrame.union, map(_ids_of, touched))
+    covered = F.sequence(F.date_sub("as_of_date", settings.portfolio_window_days - 1), "as_of_date")
+    days = new["portfolio_snapshots"].select(F.explode(covered).alias("posted_date"))
+    return [
+        lookup(transactions, loans, ["loan_id"], "left_semi", "posted_date >= since"),
+        matching(transactions, days, ["posted_date"]),
+    ]
+
+
+def revise(
+    store: TableStore, name: str, old: DataFrame, new: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Put ``new`` in place of the stored rows ``old``, writing and returning only what differs.
+
+    On each side, rows with the same ``key`` must be identical.
+    """
+    changes = materialize(changed_rows(old, new))
+    if not changes.isEmpty():
+        further_copies = numbered_copies(changes, "new_rows", first=2).drop("_copy")
+        added = changes.where("new_rows > 0").union(further_copies).select(*old.columns)
+        store.upsert(name, added, key, changes.where("old_rows > 0"))
+    return changes.select(*old.columns)
 
 
 def update_events(
     store: TableStore, sources: Sources, arrivals: Arrivals, settings: Settings
-) -> Revision:
-    """Recompute the events that new charges, ledger lines or resolution notes can affect."""
-    if EVENTS in store:
-        new = _arrived(sources, arrivals)
-        events = union_nsf_events(
-            _affected_a_events(sources, new, settings), _affected_b_events(sources, new, settings)
-        )
-    else:
-        events = collect_events(sources, settings)
-    return store.upsert(EVENTS, with_event_id(events), ["nsf_source", "event_id"])
-
-
-def update_flags(
-    store: TableStore, events: Revision, snapshots: DataFrame, settings: Settings
-) -> Revision:
-    """Flag anew all events of each loan that gained, lost or changed one."""
-    loans = materialize(changed_rows(*events).select("loan_id").distinct())
+) -> DataFrame:
+    """Recompute the events that the arrivals can affect; return those that came, went or changed."""
+    new = _arrived(sources, arrivals)
+    a_ids, a_events = _affected_a_events(sources, new, settings)
+    b_ids, b_events = _affected_b_events(sources, new, settings)
+    ids = a_ids.selectExpr("'A'", "*").union(b_ids.selectExpr("'B'", "*")).toDF(*_EVENT_ID)
+    old = matching(store.read(EVENTS), ids, _EVENT_ID)
+    return revise(store, EVENTS, old, with_event_id(union_nsf_events(a_events, b_events)), _EVENT_ID)
+
+
+def update_bounces(
+    store: TableStore, sources: Sources, arrivals: Arrivals, settings: Settings
+) -> DataFrame:
+    """Update the events, and flag anew the loans with a changed event or version.
+
+    Returns the flagged events that came, went or changed; only those are written.
+    """
+    events = update_events(store, sources, arrivals, settings)
+    versions = _arrived(sources, arrivals)["loan_snapshots"]
+    loans = materialize(events.select("loan_id").union(versions.select("loan_guid")).distinct())
     judged = flag_first_nsf(
-        matching(stored_events(store), loans, ["loan_id"]),
-        find_in_history(snapshots, loans.toDF("loan_guid"), ["loan_guid"]),
+        matching(stored.stored_events(store), loans, ["loan_id"]),
+        matching(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"]),
         settings,
     )
-    return store.upsert(FLAGGED_EVENTS, platform_precedence(judged), ["loan_id"], loans)
+    old = matching(store.read(FLAGGED_EVENTS), loans, ["loan_id"])
+    key = [*EVENT_KEY, "is_first_nsf"]
+    return revise(store, FLAGGED_EVENTS, old, platform_precedence(judged), key)
 
 
-def update_payments(store: TableStore, lines: DataFrame) -> Revision:
-    """Add new ``payment_lines`` to the payments of their loans and days, however old those are."""
-    if DAILY_PAYMENTS in store:
-        lines = lines.unionByName(find_in_history(store.read(DAILY_PAYMENTS), lines, LOAN_DAY))
-    return store.upsert(DAILY_PAYMENTS, roll_up_payments(lines), list(LOAN_DAY))
+def update_payments(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Add new ``payment_lines`` to their loans' days; return those payments before and after."""
+    if DAILY_PAYMENTS not in store:
+        return stored.store_payments(store, roll_up_payments(lines))
+    more = materialize(roll_up_payments(lines))
+    old = _pick(store.read(DAILY_PAYMENTS, months_of(more, "posted_date")), more, LOAN_DAY)
+    return old.union(store.upsert(DAILY_PAYMENTS, roll_up_payments(old.union(more)), LOAN_DAY, old))
 
 
 def _update_loan_facts(
-    store: TableStore, sources: Sources, new_decisions: DataFrame | None, settings: Settings
-) -> Revision:
-    """Recompute the facts of all loans of the merchants that have a new credit decision."""
-    if new_decisions is None:
-        nothing = store.read(LOAN_FACTS).limit(0)
-        return Revision(nothing, nothing)
-    merchants = new_decisions.select("merchant_guid").dropna()
-    theirs = _restricted(
-        sources, merchants, loans="merchant_guid", adjudications="merchant_guid", merchants="guid"
-    )
-    theirs = _restricted(theirs, theirs["loans"].select("loan_guid"), loan_risk="loan_guid")
-    return store.upsert(LOAN_FACTS, loan_facts(theirs, settings), ["loan_id"])
-
-
-def _affected_a_events(sources: Sources, new: Sources, settings: Settings) -> DataFrame:
+    store: TableStore, sources: Sources, arrivals: Arrivals, settings: Settings
+) -> DataFrame:
+    """Recompute the loans with changed terms, rating, merchant or decision; return the changes."""
+    if not _FACT_SOURCES & arrivals.keys():
+        return store.read(LOAN_FACTS).limit(0)
+    new = _arrived(sources, arrivals)
+    merchants = new["adjudications"].select("merchant_guid").union(new["merchants"].select("guid"))
+    of_merchants = matching(sources["loans"], merchants.dropna(), ["merchant_guid"])
+    touched = [rows.select("loan_guid") for rows in (of_merchants, new["loans"], new["loan_risk"])]
+    loans = materialize(reduce(DataFrame.union, touched).distinct().toDF("loan_id"))
+
+    theirs = _restricted(sources, loans, loans="loan_guid", loan_risk="loan_guid")
+    borrowers = theirs["loans"].select("merchant_guid")
+    theirs = _restricted(theirs, borrowers, adjudications="merchant_guid", merchants="guid")
+    old = matching(store.read(LOAN_FACTS), loans, ["loan_id"])
+    key = ["loan_id", "risk_group_combined", "existing_customer"]
+    return revise(store, LOAN_FACTS, old, loan_facts(theirs, settings), key)
+
+
+def _affected_a_events(
+    sources: Sources, new: Sources, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
     """A touched transfer affects its ids, and each of those may be decided by another transfer."""
     transfer, a_id = ["money_transfer_id"], ["a_transaction_id"]
     charges = normalize_charges(sources["charges_a"], settings.history_start)
-    reversals = ledger_reversals(sources["ledger"], settings.history_start)
-    new_reversals = ledger_reversals(new["ledger"], settings.history_start)
-    touched = new["charges_a"].select(transfer).union(new_reversals.select(transfer)).dropna()
-    links = reversals.select(transfer + a_id)
-    charged = matching(charges, touched, transfer)
-    ids = _pick(find_in_history(links, touched, transfer), charged, transfer)
-    contenders = _pick(links, ids, a_id)
+    reversals = ledger_reversals(sources["ledger"], settings.history_start).dropna(subset=transfer)
+    new_reversals = ledger_reversals(new["ledger"], settings.history_start).dropna(subset=transfer)
+    reversed_now = matching(charges, new_reversals, transfer).select(transfer)
+    touched = reversed_now.union(new["charges_a"].select(transfer))
+    links = matching(reversals.union(new_reversals), touched, transfer)
+    ids = materialize(links.select(a_id).distinct())
+
+    contenders = _pick(reversals.select(transfer + a_id), ids, a_id)
     events = nsf_events_a(
         matching(charges, contenders, transfer), matching(reversals, contenders, transfer)
     )
-    return matching(events, contenders, a_id)
+    return ids, matching(events, ids, a_id)
 
 
-def _affected_b_events(sources: Sources, new: Sources, settings: Settings) -> DataFrame:
+def _affected_b_events(
+    sources: Sources, new: Sources, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
     """Everything about a platform B event hangs on its own id."""
     ids = (
         new["charges_b"]
@@ -219,12 +296,12 @@ def _affected_b_events(sources: Sources, new: Sources, settings: Settings) -> Da
         charge_details_b="nsf_transaction_guid",
         ledger="b_transaction_guid",
     )
-    return platform_b_events(theirs, settings)
+    return ids, platform_b_events(theirs, settings)
 
 
-def _pick(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+def _pick(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Materialize, in a few files, the rows of a large table whose key occurs in ``others``."""
-    return materialize(find_in_history(rows, others, keys).hint("rebalance"))
+    return materialize(matching(rows, others, keys).hint("rebalance"))
 
 
 def _arrived(sources: Sources, arrivals: Arrivals) -> Sources:
@@ -235,12 +312,5 @@ def _arrived(sources: Sources, arrivals: Arrivals) -> Sources:
 def _restricted(sources: Sources, values: DataFrame, **key_of_table: str) -> Sources:
     """The sources with each named table cut down to the rows whose key is among ``values``."""
     return sources.replacing(
-        {
-            name: find_in_history(sources[name], values.toDF(key), [key])
-            for name, key in key_of_table.items()
-        }
+        {name: matching(sources[name], values.toDF(key), [key]) for name, key in key_of_table.items()}
     )
-
-
-def _ids_of(rows: DataFrame) -> DataFrame:
-    return with_transaction_id(rows).select("transaction_id")

@@ -28,7 +28,8 @@ from bouncebook.sources.schemas import ARRIVAL_TIME
 from bouncebook.sources.store import TableStore
 from bouncebook.sources.views import publish_view
 
-# The table that takes the report rows which deduplication cannot place.
+# The subfolder and table that take the report rows which deduplication cannot place.
+SET_ASIDE = "set_aside"
 ROWS_WITHOUT_ID = "report_rows_without_id"
 
 
@@ -176,10 +177,14 @@ def report_build(
     source_dir: str,
     *,
     output_dir: str | None = None,
+    database: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Build the report afresh, store it in place of the last one, and publish it and its stages."""
-    store = stored.report_store(spark, source_dir, output_dir, settings, rebuild=True)
+    """Build the report afresh, store it in place of the last one, and publish it and its stages.
+
+    They become views of the session and, if one is named, of a ``database`` in the catalog.
+    """
+    store = stored.commit_new_report(spark, source_dir, output_dir, settings, database)
     stored.publish_report(store, settings)
     return spark.table(stored.REPORT)
 
@@ -209,7 +214,7 @@ def report_deduplicated(
 ) -> DataFrame:
     """The report with one row per transaction id; rows without one go to a table beside it."""
     report = stored.stored_report(spark, source_dir, output_dir, settings)
-    store = TableStore(spark, output_dir or scratch_path(spark))
+    store = TableStore(spark, f"{output_dir or scratch_path(spark)}/{SET_ASIDE}")
     store.replace(ROWS_WITHOUT_ID, report.where("transaction_id IS NULL"))
     store.commit()
     return deduplicate_report(report)
@@ -232,11 +237,11 @@ def report_incremental_merge(
     sources = Sources.in_folder(spark, source_dir)
     is_known = {name: F.col(time) < midnight(known_before) for name, time in ARRIVAL_TIME.items()}
     store = TableStore(spark, output_dir or scratch_path(spark))
-    inputs = stored.describe_inputs(spark, source_dir, settings)
-    earlier, delivery = (f"rows {part} {known_before} of {inputs}" for part in ("before", "since"))
+    earlier, delivery = (f"{source_dir} {part} {known_before}" for part in ("before", "since"))
     if store.marks.get(stored.BUILT_FROM) != earlier and not incremental.is_merged(store, delivery):
         known = {name: sources[name].where(condition) for name, condition in is_known.items()}
-        stored.commit_rebuild(store, sources.replacing(known), settings, earlier)
-    arrivals = {name: sources[name].where(~condition) for name, condition in is_known.items()}
-    incremental.merge_arrivals(store, sources, arrivals, delivery, settings, inputs)
+        stored.rebuild_batch_report(store, sources.replacing(known), settings, earlier)
+        store.commit()
+    new_lines = sources["ledger"].where(~is_known["ledger"])
+    incremental.merge_arrivals(store, sources, new_lines, delivery, settings)
     return store.read(incremental.REPORT_CHANGES)

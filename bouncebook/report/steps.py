@@ -13,13 +13,13 @@ from bouncebook.report.portfolio_balance import portfolio_calendar, portfolio_ra
 from bouncebook.runtime.concurrent import concurrently
 from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.reader import Sources, conform, read_source, source_path
+from bouncebook.sources.reader import Sources, conform, read_as_stored, read_source
 from bouncebook.sources.views import describe_tables
 
 
 def checked_source(spark: SparkSession, source_dir: str, *, name: str = "ledger") -> DataFrame:
     """One raw table in its declared schema, after checking that the stored columns fit it."""
-    return conform(spark.read.parquet(source_path(source_dir, name)), name)
+    return conform(read_as_stored(spark, name, source_dir), name)
 
 
 def normalized_charges(

@@ -1,8 +1,9 @@
 """The report as a stored table, with the stages that let it be refreshed without a rebuild."""
 
 import hashlib
+from collections.abc import Iterable
 from functools import partial
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +11,23 @@ from pyspark.sql import functions as F
 from bouncebook.functions.dates import posting_day
 from bouncebook.functions.ledger import line_loan_id
 from bouncebook.report.assembly import assemble_report
-from bouncebook.report.episodes import flag_first_nsf, platform_precedence
+from bouncebook.report.episodes import FLAGGED_COLUMNS, flag_first_nsf, platform_precedence
 from bouncebook.report.events import EVENT_COLUMNS, event_lines, events_of_lines, with_event_id
 from bouncebook.report.loan_state import index_versions
 from bouncebook.report.origination import loan_facts
+from bouncebook.report.source_changes import remember_sources
 from bouncebook.report.transactions import (
+    NSF,
+    PAYMENT,
     daily_payments,
     describe_transactions,
     reporting_window,
     union_transactions,
 )
-from bouncebook.runtime import files
 from bouncebook.runtime.concurrent import concurrently
 from bouncebook.runtime.scratch import scratch_path, scratch_scope
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.reader import Sources, require_columns, source_path
+from bouncebook.sources.reader import Sources, require_columns
 from bouncebook.sources.schemas import SCHEMAS
 from bouncebook.sources.store import LAST_BATCH, TableStore
 from bouncebook.sources.views import publish_views
@@ -40,20 +43,28 @@ REPORT = "report"
 TRANSACTIONS_VIEW = "loan_transactions"
 
 REPORT_SOURCES = tuple(name for name in SCHEMAS if name != "payment_plans")
+SIDE_SOURCES = tuple(name for name in REPORT_SOURCES if name != "ledger")
 
-# The mark that says which source files and settings the stored report was built from.
+# Marks of the store: the rules of its report, and where a batch build took the ledger from.
+RULES = "report_rules"
 BUILT_FROM = "built_from"
 
-# Jobs that one application starts together wait for one build, by output folder.
-_build_locks: dict[str, Lock] = {}
+# Jobs that one application starts together wait for one build of its scratch copy, by folder.
+_build_locks: dict[str, RLock] = {}
 
 
 def materialize_report(store: TableStore, report: DataFrame) -> DataFrame:
     """Store ``report`` in place of the previous copy, and return it as stored.
 
     Bounces are a small part of the rows and all that most dashboards read, so they lie apart.
+    Both parts are divided by posting month, so that an update opens only the months it touches.
     """
-    return store.replace(REPORT, report, partition_by=["is_nsf"])
+    return store.replace(REPORT, report, partition_by=["is_nsf"], monthly_by="posted_date")
+
+
+def store_payments(store: TableStore, payments: DataFrame) -> DataFrame:
+    """Store all daily payments, by month."""
+    return store.replace(DAILY_PAYMENTS, payments, monthly_by="posted_date")
 
 
 def stored_transactions(store: TableStore, settings: Settings) -> DataFrame:
@@ -76,8 +87,8 @@ def rebuild_report(store: TableStore, sources: Sources, settings: Settings = DEF
     ledger = sources["ledger"]
     concurrently(
         store.spark,
-        lambda: store.replace(DAILY_PAYMENTS, daily_payments(ledger, settings.report_start)),
-        lambda: store.replace(EVENT_LINES, event_lines(ledger)),
+        lambda: store_payments(store, daily_payments(ledger, settings.report_start)),
+        lambda: store.replace(EVENT_LINES, event_lines(ledger), partition_by=["transaction_type"]),
     )
     derive_report(store, sources, settings)
 
@@ -86,15 +97,17 @@ def derive_report(store: TableStore, sources: Sources, settings: Settings) -> No
     """Write the later stages and the report from the stored parts of the ledger."""
     sources = sources.replacing({"ledger": store.read(EVENT_LINES)})
     days = _posting_days(store, sources, settings)
-    versions, facts, _ = concurrently(
+    versions, facts, *_ = concurrently(
         store.spark,
         lambda: index_versions(sources["loan_snapshots"], days, settings).materialized(),
         lambda: store.replace(LOAN_FACTS, loan_facts(sources, settings)),
         lambda: store_bounces(store, sources, settings),
+        lambda: remember_sources(store, sources, SIDE_SOURCES),
     )
     transactions = describe_transactions(stored_transactions(store, settings), settings)
     portfolio = sources["portfolio_snapshots"]
     materialize_report(store, assemble_report(transactions, versions, facts, portfolio, settings))
+    store.marks[RULES] = settings.report_rules
 
 
 def store_bounces(store: TableStore, sources: Sources, settings: Settings) -> None:
@@ -127,10 +140,37 @@ def publish_report(store: TableStore, settings: Settings = DEFAULTS) -> list[str
     return list(views)
 
 
-def describe_inputs(spark: SparkSession, source_dir: str, settings: Settings) -> str:
-    """Text that changes whenever a source file or a rule of the report does."""
-    paths = [source_path(source_dir, name) for name in REPORT_SOURCES]
-    return f"{files.fingerprint(spark, paths)} {settings.report_rules}"
+def expose_tables(store: TableStore, database: str, names: Iterable[str]) -> None:
+    """From the next commit on, keep a lasting view of each table in the catalog ``database``."""
+    store.views.update({f"{database}.{name}": f"SELECT * FROM {{{name}}}" for name in names})
+
+
+def expose_stages(store: TableStore, database: str, settings: Settings) -> None:
+    """From the next commit on, keep the views of ``publish_report`` in the catalog as well."""
+    expose_tables(store, database, [FLAGGED_EVENTS, REPORT])
+    of_payments = ("loan_id", "a_transaction_id", "b_transaction_id", "posted_date", "amount")
+    padded = ", ".join(name if name in of_payments else "NULL" for name in FLAGGED_COLUMNS)
+    store.views[f"{database}.{EVENTS}"] = f"SELECT {', '.join(EVENT_COLUMNS)} FROM {{{EVENTS}}}"
+    store.views[f"{database}.{TRANSACTIONS_VIEW}"] = (
+        f"SELECT *, '{NSF}' AS pymt_type FROM {{{FLAGGED_EVENTS}}}"
+        f" WHERE posted_date >= DATE '{settings.report_start}'"
+        f" UNION ALL SELECT {padded}, '{PAYMENT}' FROM {{{DAILY_PAYMENTS}}}"
+    )
+
+
+def require_report(store: TableStore, settings: Settings) -> TableStore:
+    """The store itself.
+
+    Raises:
+        FileNotFoundError: If it holds no report.
+        ValueError: If its report was built under other rules than those of ``settings``.
+    """
+    if REPORT not in store:
+        raise FileNotFoundError(f"{store.path} holds no report; run report_build first")
+    if store.marks.get(RULES) != settings.report_rules:
+        built = store.marks.get(RULES)
+        raise ValueError(f"{store.path} was built under other rules ({built}) than these settings")
+    return store
 
 
 def report_store(
@@ -138,37 +178,55 @@ def report_store(
     source_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    rebuild: bool = False,
 ) -> TableStore:
-    """The store under ``output_dir``, holding the report of the files now in ``source_dir``.
+    """The committed report under ``output_dir``, to be read as it is; see ``require_report``.
 
-    The report is built if it is missing, if a source file or one of its rules has changed, or if
-    ``rebuild`` is set. Without ``output_dir`` it is kept until the application ends. A report that
-    a stream keeps fresh is taken as it is.
+    Without ``output_dir``, it is the application's own scratch copy, which is built on first use.
     """
-    if output_dir is None:
-        digest = hashlib.sha256(f"{source_dir} {settings.report_rules}".encode()).hexdigest()
-        output_dir = scratch_path(spark, f"report-{digest}")
-    with _build_locks.setdefault(output_dir, Lock()):
-        store = TableStore(spark, output_dir)
-        if LAST_BATCH in store.marks and not rebuild:
-            return store
-        inputs = describe_inputs(spark, source_dir, settings)
-        if rebuild or store.marks.get(BUILT_FROM) != inputs:
-            checks = [partial(require_columns, spark, name, source_dir) for name in REPORT_SOURCES]
-            concurrently(spark, *checks)
-            commit_rebuild(store, Sources.in_folder(spark, source_dir), settings, inputs)
+    if output_dir is not None:
+        return require_report(TableStore(spark, output_dir), settings)
+    folder = _scratch_folder(spark, source_dir, settings)
+    with _build_locks.setdefault(folder, RLock()):
+        store = TableStore(spark, folder)
+        return store if REPORT in store else commit_new_report(spark, source_dir, None, settings)
+
+
+def commit_new_report(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    settings: Settings,
+    database: str | None = None,
+    **marks: str | int,
+) -> TableStore:
+    """Build the report in place of the last one, and commit it with ``marks`` and lasting views."""
+    if database is not None and output_dir is None:
+        raise ValueError("views in a database outlast the application, so they need an output_dir")
+    folder = output_dir or _scratch_folder(spark, source_dir, settings)
+    with _build_locks.setdefault(folder, RLock()):
+        store, sources = TableStore(spark, folder), Sources.in_folder(spark, source_dir)
+        checks = [partial(require_columns, spark, name, source_dir) for name in REPORT_SOURCES]
+        concurrently(spark, *checks)
+        rebuild_batch_report(store, sources, settings, source_dir)
+        if database is not None:
+            expose_stages(store, database, settings)
+        store.marks.update(marks)
+        store.commit()
         return store
 
 
-def commit_rebuild(store: TableStore, sources: Sources, settings: Settings, inputs: str) -> None:
-    """Rebuild the report, and commit it with a note of the ``inputs`` that it reflects."""
+def rebuild_batch_report(store: TableStore, sources: Sources, settings: Settings, origin: str) -> None:
+    """``rebuild_report`` from a whole ledger, noting its ``origin``. The caller commits."""
     if LAST_BATCH in store.marks:
         raise ValueError(f"{store.path} belongs to a stream, which would count its lines again")
     with scratch_scope(store.spark):
         rebuild_report(store, sources, settings)
-    store.marks[BUILT_FROM] = inputs
-    store.commit()
+    store.marks[BUILT_FROM] = origin
+
+
+def _scratch_folder(spark: SparkSession, source_dir: str, settings: Settings) -> str:
+    digest = hashlib.sha256(f"{source_dir} {settings.report_rules}".encode()).hexdigest()
+    return scratch_path(spark, f"report-{digest}")
 
 
 def stored_report(
@@ -177,5 +235,5 @@ def stored_report(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The rows of the stored report, brought up to date first if need be."""
+    """The rows of the report in ``report_store``."""
     return report_store(spark, source_dir, output_dir, settings).read(REPORT)

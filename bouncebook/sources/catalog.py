@@ -1,44 +1,41 @@
-"""Lasting views in Spark's catalog, for dashboard tools that connect through other sessions."""
+"""Stored tables in Spark's catalog, for dashboard tools that connect through other sessions."""
 
 import hashlib
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 from bouncebook.runtime import files
-from bouncebook.sources.store import REPLACED, ROWS, WRITE, TableLayout, TableStore
+from bouncebook.sources.layout import REPLACED, ROWS, WRITE, TableLayout
 
 
-def publish_to_catalog(store: TableStore, name: str, database: str) -> None:
-    """Create or replace the view ``<database>.<name>`` of a stored table as it is now.
+def current_rows_sql(spark: SparkSession, prefix: str, folder: str, layout: TableLayout) -> str:
+    """A query for the rows of the table in ``folder``, which any session of the catalog can run.
 
-    The view picks the table's current writes from external tables over its folders. Until it is
-    published again it keeps showing this state, whatever is written in the meantime.
+    It picks the layout's writes from external tables, whose names start with ``prefix``.
     """
-    layout = store.layout(name)
-    columns = ", ".join(layout.struct.names)
 
     def current(part: str, writes: list[str]) -> str:
-        folder = files.qualified(store.spark, f"{store.path}/{name}/{part}")
-        table = _external_table(store.spark, f"{database}.{name}_{part}", folder, layout)
+        table = _external_table(spark, prefix, files.qualified(spark, folder), layout, part)
         return f"(SELECT * FROM {table} WHERE {WRITE} IN ({', '.join(map(repr, writes))}))"
 
-    query = f"SELECT {columns} FROM {current(ROWS, layout.writes)} AS added"
+    query = f"SELECT {', '.join(layout.struct.names)} FROM {current(ROWS, layout.writes)} AS added"
     if layout.upserts:
         same_key = " AND ".join(f"added.{key} <=> gone.{key}" for key in layout.key)
         query += (
             f" LEFT ANTI JOIN {current(REPLACED, layout.upserts)} AS gone"
             f" ON {same_key} AND added.{WRITE} < gone.{WRITE}"
         )
-    store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    return query
 
 
-def _external_table(spark: SparkSession, prefix: str, folder: str, layout: TableLayout) -> str:
-    """The name of a table over all writes in ``folder``. Another folder or schema gets another."""
-    columns = layout.struct.add(WRITE, T.StringType()).toNullable().toDDL()
-    partitions = ", ".join([WRITE, *layout.partition_by])
-    definition = f"({columns}) USING parquet PARTITIONED BY ({partitions}) LOCATION {folder!r}"
-    table = f"{prefix}_{hashlib.sha256(definition.encode()).hexdigest()[:8]}"
+def _external_table(
+    spark: SparkSession, prefix: str, folder: str, layout: TableLayout, part: str
+) -> str:
+    """The name of a table over all writes of one part. Another folder or schema gets another."""
+    columns, location = layout.stored_struct(part).toNullable().toDDL(), f"{folder}/{part}"
+    partitions = ", ".join([WRITE, *layout.partitions(part)])
+    definition = f"({columns}) USING parquet PARTITIONED BY ({partitions}) LOCATION {location!r}"
+    table = f"{prefix}_{part}_{hashlib.sha256(definition.encode()).hexdigest()[:8]}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
     spark.catalog.recoverPartitions(table)
     return table

@@ -1,4 +1,7 @@
-"""Access to the raw tables, from a folder of Parquet tables or from a catalog."""
+"""Access to the raw tables, from a folder of Parquet tables or from a catalog.
+
+Wherever a job takes a ``source_dir``, ``catalog:<database>`` names a database of the tables instead.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -8,6 +11,8 @@ from pyspark.sql import types as T
 
 from bouncebook.sources.schemas import DOUBLE, INT, SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 # Stored types that widen to a declared type without losing anything.
 _NARROWER_TYPES = {
     INT: (T.ByteType(), T.ShortType()),
@@ -24,14 +29,23 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_as_stored(spark: SparkSession, name: str, source_dir: str) -> DataFrame:
+    """One raw table with whatever columns and types it has."""
+    if source_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{source_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+    return spark.read.parquet(source_path(source_dir, name))
+
+
 def read_source(spark: SparkSession, name: str, source_dir: str) -> DataFrame:
     """Scan one raw table with its declared schema."""
+    if source_dir.startswith(CATALOG_PREFIX):
+        return conform(read_as_stored(spark, name, source_dir), name)
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
 def require_columns(spark: SparkSession, name: str, source_dir: str) -> None:
     """Fail if a raw table lacks a declared column, which ``read_source`` would fill with nulls."""
-    found = {column.lower() for column in spark.read.parquet(source_path(source_dir, name)).columns}
+    found = {column.lower() for column in read_as_stored(spark, name, source_dir).columns}
     missing = [column for column in SCHEMAS[name].names if column not in found]
     if missing:
         raise SchemaError("; ".join(f"{name}.{column} is missing" for column in missing))

@@ -3,8 +3,8 @@
 Plain Parquet has neither an atomic overwrite nor a merge. So every write goes to a new folder, and
 a small commit record says which folders make up each table::
 
-    <path>/<table>/rows/write=<id>/       rows added by one write
-    <path>/<table>/replaced/write=<id>/   earlier rows that it withdraws, by their key
+    <path>/<table>/rows/write=<id>/       rows added by one write, in plain Parquet partitions
+    <path>/<table>/replaced/write=<id>/   the keys whose earlier rows it withdraws
     <path>/_commits/<number>.json         the highest number is the current state
 
 A job that stops before its commit leaves the previous state untouched, and readers of that state
@@ -13,52 +13,22 @@ are never disturbed. Nothing is deleted here; ``unused_folders`` tells a retenti
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bouncebook.operators.joins import lookup
-from bouncebook.operators.sieve import find_in_history
 from bouncebook.runtime import files
-
-# The two folders of a table, and the partition column that tells its writes apart.
-ROWS = "rows"
-REPLACED = "replaced"
-WRITE = "write"
+from bouncebook.runtime.concurrent import concurrently
+from bouncebook.sources.catalog import current_rows_sql
+from bouncebook.sources.layout import MONTH, REPLACED, ROWS, WRITE, TableLayout, year_month
 
 # The mark of a store that a stream fills: the number of the last batch applied.
 LAST_BATCH = "last_batch"
 
-# A table is rewritten in one piece after this many upserts, which keeps reading it cheap.
-UPSERTS_BEFORE_REWRITE = 30
-
-
-class Revision(NamedTuple):
-    """The rows of some keys of a table, before and after an upsert."""
-
-    old: DataFrame
-    new: DataFrame
-
-
-@dataclass
-class TableLayout:
-    """What a commit records of a table: its writes, oldest first, and those that were upserts."""
-
-    schema: dict
-    partition_by: list[str]
-    writes: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-    @property
-    def struct(self) -> T.StructType:
-        """The table's columns."""
-        return T.StructType.fromJson(self.schema)
-
 
 class TableStore:
     """The tables under one output folder, for one writer at a time.
@@ -68,88 +38,98 @@ class TableStore:
     Attributes:
         marks: Notes saved with each commit, such as the last stream batch applied. They let a
             restarted job see what it has done already.
+        views: Lasting views in the catalog, which every commit brings up to date. Each has its
+            ``database.name``, and a query in which ``{table}`` stands for a stored table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.marks: dict[str, str | int] = {}
+        self.views: dict[str, str] = {}
         self._tables: dict[str, TableLayout] = {}
         names = files.list_names(spark, f"{self.path}/_commits")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._commit_number = max(numbers, default=0)
         if numbers:
             state = json.loads(files.read_text(spark, self._commit_file(self._commit_number)))
-            self.marks = state["marks"]
+            self.marks, self.views = state["marks"], state.get("views", {})
             self._tables = {name: TableLayout(**table) for name, table in state["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def layout(self, name: str) -> TableLayout:
-        """How the table is laid out now."""
-        return self._tables[name]
-
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now; later writes do not change the DataFrame returned."""
+    def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or some ``months`` of it. Later writes do not change the result."""
         table = self._tables[name]
-        rows = self._scan(f"{name}/{ROWS}", table, table.writes)
+        rows = self._scan(name, ROWS, table.writes)
+        if months is not None:
+            rows = rows.where(F.col(MONTH).isin(*months))
         if table.upserts:
-            replaced = self._scan(f"{name}/{REPLACED}", table, table.upserts)
+            replaced = self._scan(name, REPLACED, table.upserts)
             newest = replaced.groupBy(*table.key).agg(F.max(WRITE).alias("replaced_by"))
             rows = lookup(rows, newest, table.key, "left_anti", f"{WRITE} < replaced_by")
         return rows.select(*table.struct.names)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        monthly_by: str | None = None,
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._add(name, TableLayout(rows.schema.jsonValue(), list(partition_by)), rows)
-
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        table = TableLayout(rows.schema.jsonValue(), list(partition_by), monthly_by)
+        return self._add(name, table, rows)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        monthly_by: str | None = None,
+    ) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as stored."""
         if name not in self:
-            return self.replace(name, rows, partition_by)
+            return self.replace(name, rows, partition_by, monthly_by)
         return self._add(name, self._tables[name], rows)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None
-    ) -> Revision:
-        """Put ``rows`` in place of the stored rows with their keys, creating the table if need be.
+        self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame
+    ) -> DataFrame:
+        """Withdraw all stored rows with a key of ``replaced``, add ``rows``, and return those.
 
-        A key may have several rows, and null keys equal each other. ``keys`` lists all the keys to
-        withdraw when some of them get no new rows. Only the change is written: the new rows and
-        the old ones that give way. Readers thus pay for true updates, but not for inserts.
+        Null keys equal each other. The table is not searched: the caller has found the rows that
+        give way, and only their keys are written. Readers thus pay for updates, but not for inserts.
         """
-        if name not in self:
-            added = self.replace(name, rows)
-            return Revision(added.limit(0), added)
         table = self._tables[name]
         if table.upserts and table.key != list(key):
             raise ValueError(f"{name} is keyed by {table.key}, not by {list(key)}")
-        before = self.read(name)
-        added = self._add(name, table, rows)
-        write_id = table.writes[-1]
-        withdrawn = find_in_history(before, added if keys is None else keys, key)
-        withdrawn = self._write(f"{name}/{REPLACED}", table, write_id, withdrawn.hint("rebalance"))
         table.key = list(key)
-        table.upserts.append(write_id)
-        if len(table.upserts) >= UPSERTS_BEFORE_REWRITE:
-            self.compact(name)
-        return Revision(withdrawn, added)
+        return self._add(name, table, rows, replaced.select(*key).distinct())
 
-    def compact(self, name: str) -> None:
-        """Rewrite the table in one piece, so that reading it is a plain scan again."""
-        self.replace(name, self.read(name), self._tables[name].partition_by)
+    def compact(self) -> list[str]:
+        """Rewrite each table of several writes in one piece, and return their names."""
+        scattered = {name: table for name, table in self._tables.items() if len(table.writes) > 1}
+        for name, table in scattered.items():
+            self.replace(name, self.read(name), table.partition_by, table.monthly_by)
+        return list(scattered)
 
     def commit(self) -> None:
-        """Publish all writes and marks since the last commit.
+        """Publish all writes, marks and views since the last commit.
 
         Raises:
             FileExistsError: If another writer has committed in the meantime.
         """
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        record = json.dumps({"marks": self.marks, "tables": tables})
+        record = json.dumps({"marks": self.marks, "views": self.views, "tables": tables})
         files.create_file(self.spark, self._commit_file(self._commit_number + 1), record.encode())
         self._commit_number += 1
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Point the lasting views at the current writes, as after a stop right behind a commit."""
+        concurrently(self.spark, *[partial(self._refresh_view, *view) for view in self.views.items()])
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes; safe to expire while no job is running."""
@@ -158,29 +138,48 @@ class TableStore:
             for part, in_use in ((ROWS, table.writes), (REPLACED, table.upserts)):
                 parent = f"{self.path}/{name}/{part}"
                 found = {f"{parent}/{child}" for child in files.list_names(self.spark, parent)}
-                unused += sorted(found - {self._folder(f"{name}/{part}", w) for w in in_use})
+                unused += sorted(found - {self._folder(name, part, write) for write in in_use})
         return unused
 
-    def _add(self, name: str, table: TableLayout, rows: DataFrame) -> DataFrame:
+    def _refresh_view(self, view: str, query: str) -> None:
+        rows = {
+            name: f"({current_rows_sql(self.spark, view, f'{self.path}/{name}', table)})"
+            for name, table in self._tables.items()
+            if f"{{{name}}}" in query
+        }
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(**rows)}")
+
+    def _add(
+        self, name: str, table: TableLayout, rows: DataFrame, withdrawn: DataFrame | None = None
+    ) -> DataFrame:
         if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in table.struct}:
             raise ValueError(f"{name} holds {table.struct.simpleString()}, not {rows.dtypes}")
+        if table.monthly_by:
+            # Without regrouping, every task would write a small file for every month.
+            rows = rows.withColumn(MONTH, year_month(table.monthly_by))
+            rows = rows.hint("rebalance", *table.partitions(ROWS))
         write_id = f"{len(table.writes):08d}-{uuid.uuid4().hex}"
-        added = self._write(f"{name}/{ROWS}", table, write_id, rows)
+
+        def write(part: str, content: DataFrame) -> None:
+            folder = self._folder(name, part, write_id)
+            content.write.partitionBy(*table.partitions(part)).parquet(folder)
+
+        if withdrawn is None:
+            write(ROWS, rows)
+        else:
+            concurrently(self.spark, partial(write, ROWS, rows), partial(write, REPLACED, withdrawn))
+            table.upserts.append(write_id)
         table.writes.append(write_id)
         self._tables[name] = table
-        return added
-
-    def _write(self, part: str, table: TableLayout, write_id: str, rows: DataFrame) -> DataFrame:
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder(part, write_id))
-        return self._scan(part, table, [write_id]).select(*table.struct.names)
+        return self._scan(name, ROWS, [write_id]).select(*table.struct.names)
 
-    def _scan(self, part: str, table: TableLayout, write_ids: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(table.struct.add(WRITE, T.StringType()))
-        folders = [self._folder(part, write_id) for write_id in write_ids]
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
+    def _scan(self, name: str, part: str, write_ids: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._tables[name].stored_struct(part))
+        folders = [self._folder(name, part, write_id) for write_id in write_ids]
+        return reader.option("basePath", f"{self.path}/{name}/{part}").parquet(*folders)
 
-    def _folder(self, part: str, write_id: str) -> str:
-        return f"{self.path}/{part}/{WRITE}={write_id}"
+    def _folder(self, name: str, part: str, write_id: str) -> str:
+        return f"{self.path}/{name}/{part}/{WRITE}={write_id}"
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:08d}.json"

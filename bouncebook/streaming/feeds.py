@@ -1,12 +1,13 @@
 """Reading feeds, and applying their batches to stored tables exactly once."""
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from bouncebook.operators.literals import literal_rows
 from bouncebook.runtime import files
@@ -57,15 +58,16 @@ def drain(
     spark = stream.sparkSession
     checkpoint = f"{output_dir.rstrip('/')}/_stream"
     no_rows = literal_rows(spark, [], stream.schema.toDDL())
+    store = TableStore(spark, output_dir)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(spark, output_dir)
         stream_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
         if store.marks.get(_STREAM_ID, stream_id) != stream_id:
             raise RuntimeError(f"{output_dir} was filled from another checkpoint than {checkpoint}")
         if batch_id <= store.marks.get(LAST_BATCH, -1):
             # Even a batch that is skipped has to be computed, or Spark would not save its state.
             batch.write.format("noop").mode("append").save()
+            store.refresh_views()
             return
         with scratch_scope(spark):
             # The union moves the batch from the stream's private session into the caller's.
@@ -73,14 +75,13 @@ def drain(
         store.marks.update({_STREAM_ID: stream_id, LAST_BATCH: batch_id})
         store.commit()
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
-    query = _start(spark, writer.trigger(availableNow=True), state_partitions)
+    writer = _writer(stream, state_partitions).option("checkpointLocation", checkpoint)
+    query = writer.foreachBatch(apply_once).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
-    store = TableStore(spark, output_dir)
     if LAST_BATCH not in store.marks:
         # Nothing has ever arrived. Readers should find empty tables, not missing ones.
         apply_batch(store, no_rows)
@@ -89,18 +90,17 @@ def drain(
     return store
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None
-) -> StreamingQuery:
+def _writer(stream: DataFrame, state_partitions: int | None) -> DataStreamWriter:
     """Spark fixes the state's partitions at the session's number of shuffle partitions on start.
 
     That number is meant for the ledger, and would cost a small state thousands of files a batch.
+    So a stream with state is moved, by way of a shared view, into a session of its own.
     """
     if state_partitions is None:
-        return writer.start()
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
-    try:
-        return writer.outputMode("complete").start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return stream.writeStream
+    own, view = stream.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
+    own.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+    stream.createGlobalTempView(view)
+    moved = own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    own.catalog.dropGlobalTempView(view)
+    return moved.writeStream.outputMode("complete")

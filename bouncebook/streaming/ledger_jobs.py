@@ -7,13 +7,14 @@ from bouncebook.delinquency.attempts import bounce_alerts, bounced_transfers
 from bouncebook.functions.dates import iso_calendar, month_start, posting_day
 from bouncebook.functions.ledger import is_collection, is_payment, is_reversal, posted_from
 from bouncebook.functions.numbers import ratio, total
-from bouncebook.operators.joins import lookup
-from bouncebook.operators.sieve import find_in_history, sieve
-from bouncebook.report.incremental import update_payments
+from bouncebook.operators.joins import matching
+from bouncebook.report.incremental import revise, update_payments
 from bouncebook.report.stored import DAILY_PAYMENTS
 from bouncebook.report.transactions import payment_lines
 from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
+from bouncebook.sources.layout import months_of
 from bouncebook.sources.store import TableStore
 from bouncebook.streaming.feeds import drain
 
@@ -41,17 +42,16 @@ def land_ledger(ledger_feed: DataFrame, output_dir: str) -> DataFrame:
     """Store each ledger line once, in quarantine if it is unusable; return totals of both tables.
 
     Rows equal in all but ``loaded_at`` are deliveries of one line. A redelivery has the posting
-    time of its original, so only the years in a batch are searched for lines landed before.
+    time of its original, so only the months in a batch are searched for lines landed before, and
+    of those only the SHA-256 digest that is stored with each line.
     """
 
     def land(store: TableStore, name: str, lines: DataFrame) -> None:
         fresh = lines.distinct()
         if name in store:
-            years = lines.agg(F.collect_set("posting_year")).first()[0]
-            same_years = F.col("posting_year").isin(years) | F.isnull("posting_year")
-            landed = find_in_history(store.read(name).where(same_years), lines, lines.columns)
-            fresh = lookup(fresh, landed, lines.columns, "left_anti")
-        store.append(name, fresh, partition_by=["posting_year"])
+            landed = store.read(name, months_of(lines, "posted_at")).select("line_digest")
+            fresh = fresh.join(matching(landed, lines, ["line_digest"]), "line_digest", "left_anti")
+        store.append(name, fresh, monthly_by="posted_at")
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         accepted = F.col("status") == ACCEPTED
@@ -61,9 +61,9 @@ def land_ledger(ledger_feed: DataFrame, output_dir: str) -> DataFrame:
             lambda: land(store, QUARANTINED_LINES, batch.where(~accepted)),
         )
 
-    lines = ledger_feed.drop("loaded_at").withColumns(
-        {"status": _line_status(), "posting_year": F.year("posted_at")}
-    )
+    lines = ledger_feed.drop("loaded_at")
+    content = F.to_json(F.array(*[F.col(column).cast("string") for column in lines.columns]))
+    lines = lines.withColumns({"status": _line_status(), "line_digest": F.unhex(F.sha2(content, 256))})
     store = drain(lines, output_dir, apply_batch)
     return (
         store.read(ACCEPTED_LINES)
@@ -112,18 +112,26 @@ def raise_bounce_alerts(
 ) -> DataFrame:
     """Keep an alert for each day on which several transfers of a loan have bounced of late.
 
-    A reversal can only affect its loan's alerts from its own day on, so a batch recomputes those,
-    from the reversals of that time and of one window before.
+    A reversal can only affect its loan's alerts for one window from its own day on. A batch
+    recomputes those, and reads only the months within a window of its days.
     """
+    alert_key = ["loan_id", "alert_date"]
+
+    def days_around(transfers: DataFrame, days_before: int) -> DataFrame:
+        days = F.sequence(F.col("posted_date") - days_before, F.col("posted_date") + window_days)
+        loan_days = transfers.select("loan_id", "posted_date").distinct()
+        return loan_days.select("loan_id", F.explode(days).alias("alert_date"))
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        new = store.append(BOUNCED_TRANSFERS, batch)
-        touched = new.groupBy("loan_id").agg(F.min("posted_date").alias("touched_from"))
-        history = sieve(store.read(BOUNCED_TRANSFERS), new, ["loan_id"])
-        in_reach = f"posted_date > date_sub(touched_from, {window_days:d})"
-        recent = lookup(history, touched, ["loan_id"], "left_semi", in_reach)
-        alerts = bounce_alerts(recent, window_days, min_transfers)
-        revised = lookup(alerts, touched, ["loan_id"], "left_semi", "alert_date >= touched_from")
-        store.upsert(BOUNCE_ALERTS, revised, ["loan_id", "alert_date"])
+        new = store.append(BOUNCED_TRANSFERS, batch, monthly_by="posted_date")
+        if BOUNCE_ALERTS not in store:
+            alerts = bounce_alerts(new, window_days, min_transfers)
+            store.replace(BOUNCE_ALERTS, alerts, monthly_by="alert_date")
+            return
+        months = months_of(days_around(new, window_days), "alert_date")
+        recent = matching(store.read(BOUNCED_TRANSFERS, months), new, ["loan_id"])
+        alerts = store.read(BOUNCE_ALERTS, months), bounce_alerts(recent, window_days, min_transfers)
+        old, revised = (matching(side, days_around(new, 0), alert_key) for side in alerts)
+        revise(store, BOUNCE_ALERTS, old, revised, alert_key)
 
     return drain(bounced_transfers(ledger_feed), output_dir, apply_batch).read(BOUNCE_ALERTS)

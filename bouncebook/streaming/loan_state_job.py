@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bouncebook.functions.loans import effective_dpd
 from bouncebook.operators.joins import matching
 from bouncebook.operators.ranking import keep_first
+from bouncebook.runtime.scratch import materialize
 from bouncebook.sources.store import TableStore
 from bouncebook.streaming.feeds import drain
 
@@ -19,10 +20,13 @@ def maintain_loan_state(version_feed: DataFrame, output_dir: str) -> DataFrame:
     newest = [F.desc("dbt_valid_from"), F.desc_nulls_first("dbt_updated_at"), *_STATE_COLUMNS]
 
     def apply_batch(store: TableStore, versions: DataFrame) -> None:
-        if CURRENT_LOAN_STATE in store:
-            held = matching(store.read(CURRENT_LOAN_STATE), versions, ["loan_id"])
-            versions = versions.unionByName(held)
-        store.upsert(CURRENT_LOAN_STATE, keep_first(versions, ["loan_id"], newest), ["loan_id"])
+        latest = keep_first(versions, ["loan_id"], newest)
+        if CURRENT_LOAN_STATE not in store:
+            store.replace(CURRENT_LOAN_STATE, latest)
+            return
+        held = materialize(matching(store.read(CURRENT_LOAN_STATE), versions, ["loan_id"]))
+        winners = keep_first(latest.unionByName(held), ["loan_id"], newest)
+        store.upsert(CURRENT_LOAN_STATE, winners, ["loan_id"], held)
 
     versions = version_feed.withColumn("dpd", effective_dpd()).selectExpr(
         "loan_guid AS loan_id", "dbt_valid_from", "dbt_updated_at", *_STATE_COLUMNS

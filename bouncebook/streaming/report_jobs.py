@@ -1,23 +1,21 @@
 """The report and its bounce stages, kept current from feeds by ``report.incremental``."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from bouncebook.report import stored
-from bouncebook.report.events import event_lines
-from bouncebook.report.incremental import update_events, update_flags, update_report
-from bouncebook.runtime import files
+from bouncebook.report.events import event_lines, events_of_lines, with_event_id
+from bouncebook.report.incremental import Arrivals, update_bounces, update_events, update_report
+from bouncebook.report.source_changes import remember_sources, take_changes
 from bouncebook.runtime.concurrent import concurrently
-from bouncebook.runtime.scratch import materialize
+from bouncebook.runtime.scratch import materialize, scratch_scope
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.reader import Sources
 from bouncebook.sources.store import TableStore
 from bouncebook.streaming.feeds import combine_feeds, drain, separate_feeds
 
-_READ_WHOLE = "tables_read_whole"
-
 
 def maintain_events(
     ledger_feed: DataFrame,
@@ -31,7 +29,11 @@ def maintain_events(
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         arrivals = separate_feeds(batch)
-        update_events(store, Sources.of(_receive(store, arrivals)), arrivals, settings)
+        known = Sources.of(_receive(store, arrivals))
+        if stored.EVENTS in store:
+            update_events(store, known, arrivals, settings)
+        else:
+            store.replace(stored.EVENTS, with_event_id(events_of_lines(known, settings)))
 
     feeds = {
         "ledger": event_lines(ledger_feed),
@@ -58,45 +60,60 @@ def maintain_flagged_events(
     def open_table(name: str) -> DataFrame:
         return materialize(event_lines(sources[name])) if name == "ledger" else sources[name]
 
-    whole = Sources(open_table)
+    whole, read_whole = Sources(open_table), ("ledger", "charge_details_b", "loan_snapshots")
 
     def restate(store: TableStore) -> None:
         stored.store_bounces(store, whole.replacing(_received(store, feeds)), settings)
+        remember_sources(store, whole, read_whole)
+        store.marks[stored.RULES] = settings.report_rules
+
+    def update(store: TableStore, arrivals: Arrivals) -> None:
+        update_bounces(store, whole.replacing(_received(store, feeds)), arrivals, settings)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         arrivals = separate_feeds(batch)
-        known = whole.replacing(_receive(store, arrivals))
+        _receive(store, arrivals)
         if stored.FLAGGED_EVENTS in store:
-            events = update_events(store, known, arrivals, settings)
-            update_flags(store, events, known["loan_snapshots"], settings)
+            update(store, arrivals)
         else:
             restate(store)
 
-    read_whole = [sources[name] for name in ("ledger", "charge_details_b", "loan_snapshots")]
-    _restate_if_changed(read_whole, settings, output_dir, restate)
+    store = TableStore(charges_a_feed.sparkSession, output_dir)
+    _catch_up(store, whole, read_whole, settings, restate, update)
     return drain(combine_feeds(feeds), output_dir, apply_batch).read(stored.FLAGGED_EVENTS)
 
 
 def refresh_report(
-    ledger_feed: DataFrame, sources: Sources, output_dir: str, settings: Settings = DEFAULTS
+    ledger_feed: DataFrame,
+    sources: Sources,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    database: str | None = None,
 ) -> DataFrame:
     """Keep the stored report equal to a full build over the ledger lines received so far.
 
-    ``sources`` gives the other raw tables, which are read whole. The first batch builds the report;
-    later ones restate only the transactions that they affect. The views are published at the end.
+    ``sources`` gives the other raw tables, which are read whole. The first batch builds the report.
+    Later batches, and rows of the other tables that have changed since the last run, restate only
+    the transactions that they affect. The session's views are published at the end, and those in a
+    catalog ``database`` with every batch.
     """
 
     def restate(store: TableStore) -> None:
         stored.derive_report(store, sources, settings)
 
+    def update(store: TableStore, arrivals: Arrivals) -> None:
+        update_report(store, sources, arrivals, settings)
+
     def apply_batch(store: TableStore, lines: DataFrame) -> None:
         if stored.REPORT in store:
-            update_report(store, sources, {"ledger": lines}, settings)
+            update(store, {"ledger": lines})
         else:
             stored.rebuild_report(store, sources.replacing({"ledger": lines}), settings)
+        if database is not None:
+            stored.expose_stages(store, database, settings)
 
-    read_whole = [sources[name] for name in stored.REPORT_SOURCES if name != "ledger"]
-    _restate_if_changed(read_whole, settings, output_dir, restate)
+    store = TableStore(ledger_feed.sparkSession, output_dir)
+    _catch_up(store, sources, stored.SIDE_SOURCES, settings, restate, update)
     store = drain(ledger_feed, output_dir, apply_batch)
     stored.publish_report(store, settings)
     return store.read(stored.REPORT)
@@ -109,28 +126,35 @@ def _received(store: TableStore, names: Iterable[str]) -> dict[str, DataFrame]:
 
 def _receive(store: TableStore, arrivals: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Add the arrivals to the rows received before, and return all of them."""
-    appends = [partial(store.append, f"received_{name}", rows) for name, rows in arrivals.items()]
+    reversals_apart = {"ledger": ["transaction_type"]}
+    appends = [
+        partial(store.append, f"received_{name}", rows, reversals_apart.get(name, ()))
+        for name, rows in arrivals.items()
+    ]
     concurrently(store.spark, *appends)
     return _received(store, arrivals)
 
 
-def _restate_if_changed(
-    read_whole: list[DataFrame],
+def _catch_up(
+    store: TableStore,
+    sources: Sources,
+    read_whole: Sequence[str],
     settings: Settings,
-    output_dir: str,
     restate: Callable[[TableStore], None],
+    update: Callable[[TableStore, Arrivals], None],
 ) -> None:
-    """Catch up with changes, since the last run, to the rules or to the tables read whole.
+    """Apply what has changed outside the feed since the last run, which no batch would notice.
 
-    Batches only restate what their own rows affect, and would never notice such a change.
+    Changed rows of the tables read whole ``update`` their own keys; changed rules ``restate`` all.
     """
-    store = TableStore(read_whole[0].sparkSession, output_dir)
     if stored.BUILT_FROM in store.marks:
-        raise ValueError(f"{output_dir} holds a batch report, whose rows a feed would count again")
-    paths = [path for table in read_whole for path in table.inputFiles()]
-    now = f"{files.fingerprint(store.spark, paths)} {settings.report_rules}"
-    if store.marks.get(_READ_WHOLE) != now:
-        if stored.FLAGGED_EVENTS in store:
+        raise ValueError(f"{store.path} holds a batch report, whose rows a feed would count again")
+    if stored.FLAGGED_EVENTS not in store:
+        return
+    with scratch_scope(store.spark):
+        if store.marks.get(stored.RULES) != settings.report_rules:
             restate(store)
-        store.marks[_READ_WHOLE] = now
-        store.commit()
+            store.commit()
+        elif changes := take_changes(store, sources, read_whole):
+            update(store, changes)
+            store.commit()

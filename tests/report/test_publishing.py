@@ -6,20 +6,24 @@ from datetime import date
 import pytest
 
 from bouncebook.dashboards import publishing
-from bouncebook.dashboards.queries import dashboard_publish
+from bouncebook.dashboards.queries import dashboard_publish, weekly_amount_rate
 from bouncebook.report import incremental, stored
 from bouncebook.report.queries import (
     ROWS_WITHOUT_ID,
+    SET_ASIDE,
     report_build,
     report_deduplicated,
     report_incremental_merge,
 )
 from bouncebook.report.steps import published_views
+from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.schemas import ARRIVAL_TIME
 from bouncebook.sources.store import LAST_BATCH, TableStore
 from tests.comparison import assert_same_rows, defined, physical_plan, records, values
 from tests.made_up import ledger_line, write_sources
 
+OTHER_RULES = Settings(cure_threshold_days=3)
+
 
 class Stopped(Exception):
     """Stands for the application dying."""
@@ -39,19 +43,30 @@ def test_the_build_publishes_the_report_and_its_stages(spark, sample_dir):
     assert "PartitionFilters: [isnotnull(is_nsf" in physical_plan(bounces)
 
 
-def test_the_report_follows_its_sources_and_survives_a_stopped_build(spark, tmp_path, monkeypatch):
+def test_only_a_completed_build_changes_the_stored_report(spark, tmp_path, monkeypatch):
     source_dir, output_dir = write_sources(tmp_path / "in", {}), str(tmp_path / "out")
-    assert stored.stored_report(spark, source_dir, output_dir).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        weekly_amount_rate(spark, source_dir, output_dir=output_dir)
+    assert report_build(spark, source_dir, output_dir=output_dir).isEmpty()
 
     write_sources(tmp_path / "in", {"ledger": [ledger_line("Interest Paid", "2024-03-01", 7)]})
+    files_before = set((tmp_path / "out").rglob("*"))
+    for raw_tables in (source_dir, "no such folder"):
+        assert weekly_amount_rate(spark, raw_tables, output_dir=output_dir).isEmpty()
+    with pytest.raises(ValueError, match="other rules"):
+        weekly_amount_rate(spark, source_dir, output_dir=output_dir, settings=OTHER_RULES)
+    assert set((tmp_path / "out").rglob("*")) == files_before
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(stored, "derive_report", stop)
-        stored.stored_report(spark, source_dir, output_dir)
+        report_build(spark, source_dir, output_dir=output_dir)
     assert TableStore(spark, output_dir).read(stored.DAILY_PAYMENTS).isEmpty()
+    report_build(spark, source_dir, output_dir=output_dir)
     assert values(stored.stored_report(spark, source_dir, output_dir), "amount") == [(7,)]
 
     assert report_deduplicated(spark, source_dir, output_dir=output_dir).isEmpty()
-    assert values(TableStore(spark, output_dir).read(ROWS_WITHOUT_ID), "amount") == [(7,)]
+    set_aside = TableStore(spark, f"{output_dir}/{SET_ASIDE}")
+    assert values(set_aside.read(ROWS_WITHOUT_ID), "amount") == [(7,)]
 
 
 def test_a_stopped_publication_resumes_from_its_report(
@@ -78,9 +93,11 @@ def test_a_stopped_publication_resumes_from_its_report(
 def test_a_streams_report_is_read_as_it_is_and_never_rebuilt(spark, awkward_dir, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.replace(stored.REPORT, spark.range(3))
-    store.marks[LAST_BATCH] = 0
+    store.marks.update({LAST_BATCH: 0, stored.RULES: DEFAULTS.report_rules})
     store.commit()
     assert stored.stored_report(spark, awkward_dir, str(tmp_path)).count() == 3
+    with pytest.raises(ValueError, match="other rules"):
+        stored.stored_report(spark, awkward_dir, str(tmp_path), OTHER_RULES)
     with pytest.raises(ValueError, match="belongs to a stream"):
         report_build(spark, awkward_dir, output_dir=str(tmp_path))
 
@@ -111,7 +128,7 @@ def test_a_merge_equals_a_rebuild_and_lists_what_changed(spark, request, tmp_pat
         )
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(incremental, "update_flags", stop)
+        patch.setattr(incremental, "update_bounces", stop)
         merge()
     assert_same_rows(TableStore(spark, str(tmp_path)).read(stored.REPORT), old)
     for _ in range(2):

@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from bouncebook.sources import store as store_module
-from bouncebook.sources.catalog import publish_to_catalog
+from bouncebook.sources.layout import months_of
+from bouncebook.sources.maintenance import compact_tables
 from bouncebook.sources.store import TableStore
 from tests.comparison import values
 from tests.made_up import frame
@@ -46,23 +46,33 @@ def test_a_replacement_leaves_earlier_readers_undisturbed(rows, reopen):
 
 def test_upsert_replaces_all_rows_of_a_key_and_can_delete(rows, reopen):
     store = reopen()
-    store.upsert("t", rows(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)), ["key"])
-    revision = store.upsert("t", rows(("a", 5), (None, 6), (None, 6), ("d", 7)), ["key"])
-    assert values(revision.old) == [("a", 1), ("a", 1), (None, 4)]
-    store.upsert("t", rows(("a", 8)), ["key"], keys=rows(("a", 0), ("b", 0)))
-    store.upsert("t", rows(("b", 9)), ["key"])
+    store.replace("t", rows(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)))
+    update = rows(("a", 5), (None, 6), (None, 6), ("d", 7))
+    store.upsert("t", update, ["key"], replaced=update)
+    store.upsert("t", rows(("a", 8)), ["key"], replaced=rows(("a", 0), ("b", 0)))
+    store.upsert("t", rows(("b", 9)), ["key"], replaced=rows())
     store.commit()
     expected = [("a", 8), ("b", 9), ("c", 3), ("d", 7), (None, 6), (None, 6)]
     assert values(reopen().read("t")) == expected
 
 
-def test_many_upserts_are_folded_into_one_piece(rows, reopen, monkeypatch):
-    monkeypatch.setattr(store_module, "UPSERTS_BEFORE_REWRITE", 2)
+def test_many_upserts_are_folded_into_one_piece(spark, rows, reopen):
     store = reopen()
+    store.replace("t", rows())
     for number in range(3):
-        store.upsert("t", rows(("a", number), (f"k{number}", number)), ["key"])
-    assert values(store.read("t")) == [("a", 2), ("k0", 0), ("k1", 1), ("k2", 2)]
-    assert len({Path(file).parent for file in store.read("t").inputFiles()}) == 1
+        store.upsert("t", rows(("a", number), (f"k{number}", number)), ["key"], rows(("a", 0)))
+    store.commit()
+    assert compact_tables(spark, store.path).count() == 1 + 3 * 2
+    assert values(reopen().read("t")) == [("a", 2), ("k0", 0), ("k1", 1), ("k2", 2)]
+    assert len({Path(file).parent for file in reopen().read("t").inputFiles()}) == 1
+
+
+def test_months_can_be_read_on_their_own(spark, reopen):
+    days = frame(spark, "day date, n int", [("2024-03-31", 1), ("2025-03-01", 2), (None, 3)])
+    store = reopen()
+    assert store.replace("t", days, monthly_by="day").columns == ["day", "n"]
+    assert values(store.read("t", months_of(days.where("n > 1"), "day")), "n") == [(2,), (3,)]
+    assert store.read("t", []).isEmpty()
 
 
 def test_partition_columns_keep_their_place_and_type(rows, reopen):
@@ -90,17 +100,21 @@ def test_rows_of_another_shape_are_refused(rows, reopen):
         store.append("t", rows(("a", 1)).drop("value"))
 
 
-def test_other_sessions_see_the_state_last_published(spark, rows, reopen, database):
+def test_an_open_session_sees_each_commit_through_a_lasting_view(spark, rows, reopen, database):
+    other_session = spark.newSession()
+
     def seen_elsewhere():
-        return values(spark.newSession().table(f"{database}.t"))
+        return values(other_session.table(f"{database}.t"))
 
     store = reopen()
     store.replace("t", rows(("a", 1), (None, 2)), partition_by=["value"])
-    publish_to_catalog(store, "t", database)
-    store.upsert("t", rows((None, 3), ("b", 4)), ["key"])
+    store.views[f"{database}.t"] = "SELECT * FROM {t}"
+    store.commit()
+    store = reopen()
+    store.upsert("t", rows((None, 3), ("b", 4)), ["key"], rows((None, 2)))
     assert seen_elsewhere() == [("a", 1), (None, 2)]
-    publish_to_catalog(store, "t", database)
+    store.commit()
     assert seen_elsewhere() == [("a", 1), ("b", 4), (None, 3)]
     store.replace("t", rows())
-    publish_to_catalog(store, "t", database)
+    store.commit()
     assert seen_elsewhere() == []

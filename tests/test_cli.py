@@ -1,8 +1,10 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
-from bouncebook.cli import main
+from bouncebook.cli import build_parser, main
 from bouncebook.jobs import BATCH_JOBS, STREAMING_JOBS
 from tests.comparison import values
 from tests.made_up import ledger_line, raw_frame, write_sources
@@ -29,3 +31,15 @@ def test_a_streaming_job_reads_its_feed_and_shows_its_table(spark, tmp_path, cap
     raw_frame(spark, "ledger", *LINES).write.parquet(feed_dir)
     main(["maintain_daily_payments", "--ledger-feed", feed_dir, "--output-dir", output_dir], spark)
     assert "2025-03-01" in capsys.readouterr().out
+
+
+def test_today_is_the_real_date_unless_given():
+    options = build_parser().parse_args(["cure_curve_amount", "--source-dir", "anywhere"])
+    assert options.today == date.today()
+
+
+def test_a_job_reads_its_raw_tables_from_a_catalog_database(spark, capsys):
+    spark.sql("CREATE DATABASE raw_tables")
+    raw_frame(spark, "ledger", *LINES).write.saveAsTable("raw_tables.ledger")
+    main(["daily_payments", "--source-dir", "catalog:raw_tables"], spark)
+    assert "2025-03-01" in capsys.readouterr().out

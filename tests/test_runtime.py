@@ -49,15 +49,6 @@ def test_what_was_there_before_is_never_removed(spark, tmp_path):
     assert [child.name for child in tmp_path.iterdir()] == ["earlier"]
 
 
-def test_a_fingerprint_follows_the_files(spark, tmp_path):
-    seen = [files.fingerprint(spark, [])]
-    for name, content in (("a", "1"), ("b", "1"), ("a", "22")):
-        (tmp_path / name).write_text(content)
-        seen.append(files.fingerprint(spark, [str(tmp_path)]))
-    assert len(set(seen)) == 4
-    assert files.fingerprint(spark, [str(tmp_path)]) == seen[-1]
-
-
 def test_steps_keep_their_order_and_pass_on_a_failure(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):

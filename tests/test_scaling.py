@@ -56,6 +56,11 @@ def test_an_analysis_of_the_stored_stages_leaves_the_ledger_alone(spark, sample_
     assert rows.inputFiles() and not [file for file in rows.inputFiles() if "ledger" in file]
 
 
+def test_events_are_matched_without_going_back_to_the_ledger(spark, sample_dir):
+    files = queries.nsf_events(spark, sample_dir).inputFiles()
+    assert files and not [file for file in files if "ledger.parquet" in file]
+
+
 def test_one_transfer_may_hold_all_charges_and_reversals(spark):
     crowd = spark.range(CROWD).withColumn("money_transfer_id", F.lit("hot"))
     charges = crowd.selectExpr(
