@@ -55,7 +55,9 @@ def fit_shingler(corpus: Corpus, width: int) -> Broadcast:
     """Find the most common shingles, about a million at most, and broadcast them."""
     texts = corpus.texts().select("text")
     common = (
-        tasks.map_partitions(texts, partial(_common_in_batches, width), "shingle long, n long, home long")
+        tasks.map_partitions(
+            texts, partial(_common_in_batches, width), "shingle long, n long, home long"
+        )
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"), F.min("home").alias("home"))
         .where(F.col("n") >= _COMMON_IN_ALL)
@@ -70,9 +72,13 @@ def fit_shingler(corpus: Corpus, width: int) -> Broadcast:
 
 
 def describe_sets(corpus: Corpus, shingler: Broadcast) -> DataFrame:
-    """For every row key: its set's ``size``, ``digest`` and ``owner``, and its ``common`` classes."""
-    schema = "size long, digest binary, owner long, common array<struct<level:int, home:long, n:long>>"
-    described = tasks.with_text_columns(corpus.distinct_texts(), partial(_describe, shingler), schema)
+    """For every row key: its set's ``size``, ``digest``, ``owner`` and ``common`` classes."""
+    schema = (
+        "size long, digest binary, owner long, common array<struct<level:int, home:long, n:long>>"
+    )
+    described = tasks.with_text_columns(
+        corpus.distinct_texts(), partial(_describe, shingler), schema
+    )
     return described.drop("text")
 
 
@@ -86,9 +92,13 @@ def block_members(
     spark = sets.sparkSession
     buckets = parcels.bucket_count(spark, corpus.size(), _TEXT_BYTES_PER_BUCKET)
     sent = tasks.map_partitions(
-        corpus.texts().select("text"), partial(_send, shingler, buckets), "bucket long, parcel binary"
+        corpus.texts().select("text"),
+        partial(_send, shingler, buckets),
+        "bucket long, parcel binary",
+    )
+    counted = tasks.map_groups(
+        sent, ["bucket"], _classify, "owner long, level int, home long, n long"
     )
-    counted = tasks.map_groups(sent, ["bucket"], _classify, "owner long, level int, home long, n long")
 
     # Two sets whose first common class is this one overlap by no more than either's reach.
     from_here_on = Window.partitionBy("owner").orderBy(F.desc("level"), F.desc("home"))
@@ -109,9 +119,8 @@ def block_members(
         F.min(F.when(similar(reach, 2 * size, threshold), size)).alias("least_partner"),
         F.sum("weight").alias("block_weight"),
     )
-    return prefixes.join(blocks, "home").where(
-        (F.col("block_weight") > F.col("weight")) & similar(reach, size + F.col("least_partner"), threshold)
-    )
+    has_partner = similar(reach, size + F.col("least_partner"), threshold)
+    return prefixes.join(blocks, "home").where("block_weight > weight").where(has_partner)
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
@@ -119,7 +128,7 @@ def _level(counts: np.ndarray) -> np.ndarray:
 
 
 def _owner(shingles: np.ndarray) -> int:
-    """A hash of a whole set. Sets that collide only have their classes pooled, which loses nothing."""
+    """A hash of a whole set. Sets that collide have their classes pooled, which loses no pair."""
     return int(shingles.view(np.int64).sum())
 
 
@@ -128,7 +137,8 @@ def _postings(width: int, batches: tasks.Batches) -> Iterator[tuple[np.ndarray,
     sets = (one for _, texts in tasks.text_chunks(batches) for one in shingle_sets(texts, width))
     for batch in tasks.gather(sets, lambda one: len(one) + 8, _SHINGLES_PER_BATCH):
         distinct = list({one.tobytes(): one for one in batch}.values())
-        yield np.concatenate(distinct), np.repeat(list(map(_owner, distinct)), list(map(len, distinct)))
+        owners = np.repeat(list(map(_owner, distinct)), list(map(len, distinct)))
+        yield np.concatenate(distinct), owners
 
 
 def _common_in_batches(width: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
@@ -136,14 +146,17 @@ def _common_in_batches(width: int, batches: tasks.Batches) -> Iterator[tasks.Col
         order = arrays.stable_order(shingles >> 32)
         shingles = shingles[order]
         edges = arrays.runs(shingles)
-        homes, often = np.minimum.reduceat(owners[order], edges[:-1]), np.diff(edges) >= _COMMON_IN_BATCH
+        homes = np.minimum.reduceat(owners[order], edges[:-1])
+        often = np.diff(edges) >= _COMMON_IN_BATCH
         yield shingles[edges[:-1][often]].view(np.int64), np.diff(edges)[often], homes[often]
 
 
 def _tally(owners: np.ndarray, levels: np.ndarray, homes: np.ndarray) -> pa.Table:
     """How many shingles each owner has in each class."""
     shingles = pa.table({"owner": owners, "level": levels, "home": homes})
-    counts = shingles.group_by(shingles.column_names, use_threads=False).aggregate([([], "count_all")])
+    counts = (
+        shingles.group_by(shingles.column_names, use_threads=False).aggregate([([], "count_all")])
+    )
     return counts.rename_columns({"count_all": "n"}).select([*shingles.column_names, "n"])
 
 
@@ -156,7 +169,9 @@ def _describe(shared: Broadcast, texts: Texts) -> tasks.Columns:
     tally = _tally(rows, shingler.levels[places], shingler.homes[places]).sort_by("owner")
     rows, *fields = (column.to_numpy() for column in tally.columns)
     offsets = np.searchsorted(rows, np.arange(len(sets) + 1)).astype(np.int32)
-    common = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, tally.column_names[1:]))
+    common = pa.ListArray.from_arrays(
+        offsets, pa.StructArray.from_arrays(fields, tally.column_names[1:])
+    )
     return sizes, [blake2b(one, digest_size=16).digest() for one in sets], map(_owner, sets), common
 
 

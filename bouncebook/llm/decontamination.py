@@ -68,7 +68,9 @@ class _SizePartition:
         similarity = shared / (_STRIDES_PER_PASSAGE * stride + smallest - shared)
         bands = math.ceil(math.log(rule.miss_rate) / math.log(1 - similarity))
         multipliers = _multipliers(bands)
-        minima = np.concatenate([np.outer(shingles, multipliers).min(0) for shingles in sets.values()])
+        minima = np.concatenate(
+            [np.outer(shingles, multipliers).min(0) for shingles in sets.values()]
+        )
         occupied = np.zeros(1 << (16 * len(minima)).bit_length(), bool)
         occupied[minima & (len(occupied) - 1)] = True
         order = np.argsort(minima)
@@ -93,7 +95,9 @@ class _SizePartition:
         owners = arrays.owners_of(bounds)
         strides = np.arange(len(owners))
         firsts = offsets[owners] + (strides - bounds[owners]) * self.stride
-        grid = shingles[np.minimum(firsts + np.arange(self.stride)[:, None], offsets[owners + 1] - 1)]
+        grid = shingles[
+            np.minimum(firsts + np.arange(self.stride)[:, None], offsets[owners + 1] - 1)
+        ]
         minima = np.stack([(grid * factor).min(0) for factor in _multipliers(self.bands)], axis=1)
         signatures = minima
         for ahead in range(1, _STRIDES_PER_PASSAGE):

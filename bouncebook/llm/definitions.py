@@ -1,4 +1,4 @@
-"""Plain definitions of corpus jobs in DuckDB's SQL, over ``documents``, with no regard for scale."""
+"""Plain definitions of corpus jobs in DuckDB's SQL, with no regard for scale."""
 
 REPEATED_WORDS_REMOVED = r"""
 WITH split AS (
@@ -11,7 +11,8 @@ numbered AS (
 windows AS (
     SELECT doc_id, position, string_agg(word, ' ') OVER ahead AS spelled
     FROM numbered
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
     QUALIFY count(*) OVER ahead = 13
 ),
 repeats AS (

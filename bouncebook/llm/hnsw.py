@@ -28,7 +28,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Self:
-        """Index vectors that are in random order. One in ``degree`` of a layer is in the next too."""
+        """Index vectors given in random order. One in ``degree`` of a layer is in the next too."""
         count = len(vectors)
         heights = (np.log(count / np.arange(1, count + 1)) / np.log(degree)).astype(np.int64)
         offsets = arrays.offsets_of((heights + 2) * degree)
@@ -57,11 +57,15 @@ class Graph:
         """The dot product of each query with its row of nodes; minus infinity for padding."""
         rows, columns = np.nonzero(nodes >= 0)
         scores = np.full(nodes.shape, -np.inf, np.float32)
-        scores[rows, columns] = np.einsum("ij,ij->i", queries[rows], self.vectors[nodes[rows, columns]])
+        scores[rows, columns] = np.einsum(
+            "ij,ij->i", queries[rows], self.vectors[nodes[rows, columns]]
+        )
         return scores
 
-    def _search_layer(self, queries: np.ndarray, entries: np.ndarray, layer: int, beam: int) -> np.ndarray:
-        """Best-first search: follow the links of the nearest nodes until all in the beam are done."""
+    def _search_layer(
+        self, queries: np.ndarray, entries: np.ndarray, layer: int, beam: int
+    ) -> np.ndarray:
+        """Best-first search: follow the nearest nodes' links until the whole beam is done."""
         nodes = np.full((len(queries), beam), -1, np.int32)
         nodes[:, : entries.shape[1]] = entries[:, :beam]
         scores, is_open = self._similarities(queries, nodes), nodes >= 0
@@ -94,7 +98,9 @@ class Graph:
 
         found = np.zeros((len(wave), 1), np.int32)
         for layer in range(self._height(0), -1, -1):
-            found = self._search_layer(vectors, found, layer, beam if layer <= height else _UPPER_BEAM)
+            found = self._search_layer(
+                vectors, found, layer, beam if layer <= height else _UPPER_BEAM
+            )
             if layer <= height:
                 chosen = self._select(wave, np.hstack([found, mates]), self.degree)
                 self.neighbours[self._slots(wave, layer)[:, : chosen.shape[1]]] = chosen
@@ -107,7 +113,9 @@ class Graph:
         """
         scores = self._similarities(self.vectors[nodes], candidates)
         order = np.argsort(-scores, axis=1)[:, : max((candidates >= 0).sum(1).max(), count)]
-        candidates, scores = (np.take_along_axis(values, order, 1) for values in (candidates, scores))
+        candidates, scores = (
+            np.take_along_axis(values, order, 1) for values in (candidates, scores)
+        )
         vectors = self.vectors[candidates]
         shadows = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
         preferred = candidates >= 0

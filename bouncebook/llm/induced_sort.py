@@ -32,7 +32,9 @@ class Run(NamedTuple):
     common: np.ndarray
 
 
-def sorted_suffixes(text: np.ndarray, alphabet: int, limit: int, workspace: Workspace) -> Iterator[Run]:
+def sorted_suffixes(
+    text: np.ndarray, alphabet: int, limit: int, workspace: Workspace
+) -> Iterator[Run]:
     """All suffixes in ascending order, with common prefixes counted up to ``limit``.
 
     The symbols must be below ``alphabet``, and the last one must be the only 0.
@@ -107,7 +109,9 @@ class _Level:
             positions = valleys[numbers].astype(np.int64)
             known = np.minimum(valleys[numbers + common_names] - positions, limit)
             others = np.append(previous, positions[:-1])
-            yield Run(positions, self.extend(others, positions, known, limit * (others != positions)))
+            yield Run(
+                positions, self.extend(others, positions, known, limit * (others != positions))
+            )
             previous = positions[-1]
 
     def _valleys(self) -> np.ndarray:
@@ -301,7 +305,8 @@ def _filtered(runs: Iterable[Run], wanted: Callable[[np.ndarray], np.ndarray]) -
     skipped = np.zeros(0, np.int64)
     for run in runs:
         chosen = np.flatnonzero(wanted(run.positions))
-        common, ends = np.concatenate([skipped, run.common]), np.append(0, len(skipped) + chosen + 1)
+        common = np.concatenate([skipped, run.common])
+        ends = np.append(0, len(skipped) + chosen + 1)
         if len(chosen):
             yield Run(run.positions[chosen], np.minimum.reduceat(common[: ends[-1]], ends[:-1]))
         rest = common[ends[-1] :]

@@ -42,14 +42,14 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Add ``n_shingles``, and ``component_id``: the least id that links lead to, its own included.
 
-    Two documents link if the Jaccard similarity of their sets of shingles is at least ``threshold``.
-    Words are runs of anything but ASCII white space, with A to Z lower-cased, and shingles are
-    compared by 64-bit hash. A text with fewer words than a shingle is one shingle. A text that is
-    null or has no words links with nothing.
+    Two documents link if the Jaccard similarity of their sets of shingles is at least
+    ``threshold``. Words are runs of anything but ASCII white space, with A to Z lower-cased, and
+    shingles are compared by 64-bit hash. A text with fewer words than a shingle is one shingle. A
+    text that is null or has no words links with nothing.
 
     Every row is judged on its own text, even if its id is repeated. Rows with a null id link like
-    all others; ``component_id`` is null only if their whole group has no id. ``tile_shingles`` sizes
-    the work of one task, and does not affect the result.
+    all others; ``component_id`` is null only if their whole group has no id. ``tile_shingles``
+    sizes the work of one task, and does not affect the result.
     """
     corpus = Corpus.of(documents)
     groups = _groups(corpus, threshold, shingle_words, tile_shingles)
@@ -82,12 +82,16 @@ def _groups(corpus: Corpus, threshold: float, width: int, tile_shingles: int) ->
     return materialize_result(corpus.documents.sparkSession, compute)
 
 
-def _compute_groups(corpus: Corpus, threshold: Fraction, width: int, tile_shingles: int) -> DataFrame:
+def _compute_groups(
+    corpus: Corpus, threshold: Fraction, width: int, tile_shingles: int
+) -> DataFrame:
     def components(tiles: DataFrame) -> DataFrame:
         key = "struct<doc: long, variant: long>"
         join = partial(_join_tile, width, threshold)
         tiles = tiles.select("home", "tile", "component", "text")
-        return connected_components(tasks.map_groups(tiles, ["home", "tile"], join, f"a {key}, b {key}"))
+        return connected_components(
+            tasks.map_groups(tiles, ["home", "tile"], join, f"a {key}, b {key}")
+        )
 
     shingler = blocking.fit_shingler(corpus, width)
     described = materialize(blocking.describe_sets(corpus, shingler))
@@ -110,7 +114,8 @@ def _compute_groups(corpus: Corpus, threshold: Fraction, width: int, tile_shingl
     across_tiles = components(_cells(_renamed(members.where("tiles > 1"), in_tiles), tile_shingles))
 
     nodes = sets.select("digest", F.col("node").alias("component"))
-    return described.join(_renamed(_renamed(nodes, in_tiles), across_tiles), "digest", "left").select(
+    nodes = _renamed(_renamed(nodes, in_tiles), across_tiles)
+    return described.join(nodes, "digest", "left").select(
         *ROW_KEY, "size", F.coalesce("component", F.struct(*ROW_KEY)).alias("component")
     )
 
@@ -160,7 +165,9 @@ def _join_tile(width: int, threshold: Fraction, batches: tasks.Batches) -> Itera
     keys = np.column_stack([tile["component"].field(name).to_numpy() for name in ROW_KEY])
     _, firsts, labels = np.unique(keys, axis=0, return_index=True, return_inverse=True)
     if len(firsts) > 1:
-        sets = [one for _, texts in chunks(tile["text"]) for one in blocking.shingle_sets(texts, width)]
+        sets = [
+            one for _, texts in chunks(tile["text"]) for one in blocking.shingle_sets(texts, width)
+        ]
         merged = CountVectorTree(sets).connect(labels.ravel(), threshold)[firsts]
         moved = merged != np.arange(len(firsts))
         yield tile["component"].take(firsts[moved]), tile["component"].take(firsts[merged[moved]])

@@ -61,7 +61,9 @@ class LanguageProfiles:
         holders = self.offsets[places[own_ranks] + 1] - firsts
         entries = arrays.ranges(firsts, holders)
         apart = np.abs(self.ranks[entries] - np.repeat(own_ranks, holders))
-        saved = np.bincount(self.languages[entries], np.maximum(self.size - apart, 0), len(self.names))
+        saved = np.bincount(
+            self.languages[entries], np.maximum(self.size - apart, 0), len(self.names)
+        )
         return self.names[saved.argmax()], saved.max() / (len(profile) * self.size)
 
 

@@ -70,7 +70,8 @@ def _grams(rows: DataFrame, widths: list[int]) -> DataFrame:
     """Replace ``text`` by the ``position``, ``width``, ``hash`` and words of each of its grams."""
     others = [name for name in rows.columns if name != "text"]
     shifted = [
-        F.slice("words", shift + 1, F.size("words")).alias(f"w{shift}") for shift in range(widths[-1])
+        F.slice("words", shift + 1, F.size("words")).alias(f"w{shift}")
+        for shift in range(widths[-1])
     ]
     ahead = [F.col("ahead")[f"w{shift}"] for shift in range(widths[-1])]
     hashes = [
@@ -107,7 +108,9 @@ def _template_places(
 
 def _diagonals(votes: DataFrame) -> DataFrame:
     """The votes on each diagonal, of which there is at most one per place in the template."""
-    vote = F.struct("position", "place", "width", (F.col("gram") == F.col("expected")).alias("true"))
+    vote = F.struct(
+        "position", "place", "width", (F.col("gram") == F.col("expected")).alias("true")
+    )
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
     return votes.groupBy(*_SPAN_OF, diagonal).agg(F.collect_set(vote).alias("votes"))
 

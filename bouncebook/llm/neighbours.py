@@ -58,7 +58,10 @@ def build_index(
     rows = rows.distinct().withColumn("shard", shard).repartition(4 * shards, "shard")
     schema = "dimension int, shard long, node int, vector array<double>, ids array<long>"
     nodes = tasks.map_groups(
-        rows, ["shard", "dimension"], partial(_build_shard, degree, beam), f"{schema}, neighbours array<int>"
+        rows,
+        ["shard", "dimension"],
+        partial(_build_shard, degree, beam),
+        f"{schema}, neighbours array<int>",
     )
     return NeighbourIndex(materialize(nodes), shards, degree)
 
@@ -93,7 +96,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
+    rows = embeddings.selectExpr(
+        "bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector"
+    )
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     return rows.where(
         F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda component: component != 0)
@@ -151,7 +156,9 @@ def _build_shard(degree: int, beam: int, batches: tasks.Batches) -> Iterator[tas
     rows = pa.concat_batches(list(batches))
     vectors, nodes = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(vectors))
-    vectors, nodes, ids = vectors[np.argsort(shuffled)], shuffled[nodes.ravel()], rows["vec_id"].to_numpy()
+    vectors = vectors[np.argsort(shuffled)]
+    nodes = shuffled[nodes.ravel()]
+    ids = rows["vec_id"].to_numpy()
     graph = Graph.build(_directions(vectors), degree, beam)
 
     count, dimension = vectors.shape
@@ -170,13 +177,17 @@ def _scan(count: int, graph: Graph, queries: np.ndarray) -> np.ndarray:
     return np.argpartition(-queries.astype(np.float64) @ graph.vectors.T, count - 1)[:, :count]
 
 
-def _search_shard(degree: int, finder: Finder, count: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+def _search_shard(
+    degree: int, finder: Finder, count: int, batches: tasks.Batches
+) -> Iterator[tasks.Columns]:
     cell = pa.concat_batches(list(batches))
-    nodes, queries = cell.filter(cell["node"].is_valid()).sort_by("node"), cell.filter(cell["node"].is_null())
+    nodes = cell.filter(cell["node"].is_valid()).sort_by("node")
+    queries = cell.filter(cell["node"].is_null())
     if not len(nodes):
         return
     vectors, (id_offsets, ids) = _matrix(nodes["vector"]), _flat(nodes["ids"])
-    graph, lengths = Graph(_directions(vectors), degree, *_flat(nodes["neighbours"])), _lengths(vectors)
+    graph = Graph(_directions(vectors), degree, *_flat(nodes["neighbours"]))
+    lengths = _lengths(vectors)
 
     queries = queries.sort_by("vec_id")
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
@@ -184,11 +195,17 @@ def _search_shard(degree: int, finder: Finder, count: int, batches: tasks.Batche
         asked = _matrix(some["vector"])
         candidates = finder(graph, _directions(asked))
         askers, found = np.nonzero(candidates >= 0)[0], candidates[candidates >= 0]
-        cosines = (asked[askers] * vectors[found]).sum(1) / (_lengths(asked)[askers] * lengths[found])
+        products = (asked[askers] * vectors[found]).sum(1)
+        cosines = products / (_lengths(asked)[askers] * lengths[found])
 
         copies = np.minimum(np.diff(id_offsets)[found], count + 1)
         query_ids = np.repeat(some["vec_id"].to_numpy()[askers], copies)
-        yield _best(query_ids, ids[arrays.ranges(id_offsets[found], copies)], np.repeat(cosines, copies), count)
+        yield _best(
+            query_ids,
+            ids[arrays.ranges(id_offsets[found], copies)],
+            np.repeat(cosines, copies),
+            count,
+        )
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> tasks.Columns:

@@ -104,7 +104,9 @@ class BoundedPacker:
             yield fullest.pieces
 
         best = bisect_left(self._windows, piece.length, key=_room)
-        window = self._windows.pop(best) if best < len(self._windows) else _Window(self.rule.capacity)
+        window = (
+            self._windows.pop(best) if best < len(self._windows) else _Window(self.rule.capacity)
+        )
         window.pieces.append(piece)
         window.room -= piece.length
         if window.room:
@@ -132,8 +134,12 @@ def pack_documents(
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
-    placed = tasks.map_partitions(texts, partial(_pack_partition, definition, end_id, rule), _PIECES)
+    texts = documents.selectExpr(
+        "bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text"
+    )
+    placed = tasks.map_partitions(
+        texts, partial(_pack_partition, definition, end_id, rule), _PIECES
+    )
     merge_group = F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE)
     placed = materialize(placed.withColumn("merge_group", merge_group))
 
@@ -158,7 +164,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     return (
         pieces.groupBy("sequence_id")
         .agg(parts, F.sum("length").alias("length"))
-        .select("sequence_id", "length", padded.alias("ids"), F.col("parts.offset").alias("offsets"))
+        .select(
+            "sequence_id", "length", padded.alias("ids"), F.col("parts.offset").alias("offsets")
+        )
     )
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 _LEAST_BUCKETS = 128
 
 
-def bucket_count(spark: SparkSession, size: int, bucket_size: int, least: int = _LEAST_BUCKETS) -> int:
+def bucket_count(
+    spark: SparkSession, size: int, bucket_size: int, least: int = _LEAST_BUCKETS
+) -> int:
     """Enough buckets to give each about ``bucket_size``, and to keep all partitions busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(size // bucket_size + 1, 2 * partitions, least)

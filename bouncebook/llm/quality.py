@@ -100,7 +100,10 @@ class OrdinalModel:
 
 
 def train_quality_model(
-    documents: DataFrame, ratings: DataFrame, steps: int = 600, limits: SampleLimits = SampleLimits()
+    documents: DataFrame,
+    ratings: DataFrame,
+    steps: int = 600,
+    limits: SampleLimits = SampleLimits(),
 ) -> OrdinalModel:
     """Fit a model on at most ``limits.rows`` of the documents that ``ratings`` covers.
 
@@ -132,6 +135,8 @@ def grade_quality(
         chances = model.probabilities(texts)
         return chances @ model.grades, np.minimum(chances[:, model.grades >= min_grade].sum(1), 1)
 
-    graded = tasks.with_text_columns(documents, grade, "expected_grade double, tail_probability double")
+    graded = tasks.with_text_columns(
+        documents, grade, "expected_grade double, tail_probability double"
+    )
     selected = F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True))
     return graded.withColumn("selected", selected)

@@ -1,8 +1,8 @@
 """The corpus jobs, each a function of a session and a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding). The jobs report digests in place of long
-texts; call the operators themselves for cleaned texts, spans and token ids.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). The jobs report digests in
+place of long texts; call the operators themselves for cleaned texts, spans and token ids.
 """
 
 import os
@@ -65,7 +65,9 @@ def quality_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     A labelled document earns one grade for being well written and one for not being toxic.
     """
     documents = read_table(spark, source_dir, "documents")
-    ratings = training_labels(spark, source_dir).selectExpr("doc_id", "quality + 1 - toxic AS grade")
+    ratings = (
+        training_labels(spark, source_dir).selectExpr("doc_id", "quality + 1 - toxic AS grade")
+    )
     graded = grade_quality(documents, train_quality_model(documents, ratings), TOP_GRADE)
     return graded.select("doc_id", held_out(), "expected_grade", "tail_probability", "selected")
 
@@ -135,7 +137,7 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_words_removed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words each document loses to 13-word windows seen before, and a digest of the rest."""
+    """How many words each document loses to earlier 13-word windows, and a digest of the rest."""
     cut = remove_repeated_windows(read_table(spark, source_dir, "documents"))
     single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)

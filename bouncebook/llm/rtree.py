@@ -73,7 +73,7 @@ class CountVectorTree:
         return labels
 
     def _load(self, members: np.ndarray) -> _Node:
-        """Build top down, by size while sizes rule out matches and then by the widest coordinate."""
+        """Build top down, by size while sizes rule out matches, then by the widest coordinate."""
         points, sizes = self.points[members], self.sizes[members]
         parts = []
         if len(members) > 1:

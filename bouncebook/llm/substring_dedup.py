@@ -45,7 +45,9 @@ class _Routing:
 
     def first_buckets(self, words: Words, windows: np.ndarray) -> np.ndarray:
         choices = self.window_words - self.minimiser_words + 1
-        minimisers = arrays.sliding_min(arrays.sliding_hash(words.hashes, self.minimiser_words), choices)
+        minimisers = arrays.sliding_min(
+            arrays.sliding_hash(words.hashes, self.minimiser_words), choices
+        )
         return (minimisers[windows] % self.buckets).view(np.int64)
 
     def final_buckets(self, words: Words, windows: np.ndarray) -> np.ndarray:
@@ -59,13 +61,16 @@ class _Routing:
 
 
 def remove_repeated_windows(
-    documents: DataFrame, window_words: int = 13, minimiser_words: int = 3, bucket_bytes: int = 2 << 20
+    documents: DataFrame,
+    window_words: int = 13,
+    minimiser_words: int = 3,
+    bucket_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Cut from ``text`` every word in a window that a document with a smaller id has too.
 
-    Adds ``n_words``, counted before the cut, and ``n_removed``. Words are runs of anything but ASCII
-    white space, and are compared exactly. All windows are judged on the input. A removed word takes
-    the white space after it along; everything else stays as it was.
+    Adds ``n_words``, counted before the cut, and ``n_removed``. Words are runs of anything but
+    ASCII white space, and are compared exactly. All windows are judged on the input. A removed word
+    takes the white space after it along; everything else stays as it was.
 
     Repeats inside one document, or between rows with the same id, remove nothing. A row with a null
     id neither loses words nor costs others any. A null text has no words, and stays null.
@@ -79,26 +84,37 @@ def remove_repeated_windows(
     routing = _plan_routing(ranked, window_words, min(minimiser_words, window_words), bucket_bytes)
     shared = documents.sparkSession.sparkContext.broadcast(routing)
 
-    sent = tasks.map_partitions(ranked.texts(), partial(_send, shared), "bucket long, parcel binary")
+    sent = tasks.map_partitions(
+        ranked.texts(), partial(_send, shared), "bucket long, parcel binary"
+    )
     spans = tasks.map_groups(
-        sent, ["bucket"], partial(_count_bucket, window_words), "doc long, variant long, start int, stop int"
+        sent,
+        ["bucket"],
+        partial(_count_bucket, window_words),
+        "doc long, variant long, start int, stop int",
     )
     helper = unused_name(documents, "spans")
     found = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias(helper))
 
     kept = unused_name(documents, "kept")
     schema = f"{kept} binary, n_words long, n_removed long"
-    cut = tasks.with_text_columns(corpus.attach(materialize(found)), _cut_out, schema, F.col(helper))
+    cut = tasks.with_text_columns(
+        corpus.attach(materialize(found)), _cut_out, schema, F.col(helper)
+    )
     return cut.withColumn("text", F.coalesce(F.col(kept).cast("string"), "text")).drop(helper, kept)
 
 
-def _plan_routing(corpus: Corpus, window_words: int, minimiser_words: int, bucket_bytes: int) -> _Routing:
+def _plan_routing(
+    corpus: Corpus, window_words: int, minimiser_words: int, bucket_bytes: int
+) -> _Routing:
     """Count each bucket's load, and split those with twice their share or more."""
     size, none = corpus.size(), np.zeros(0, np.int64)
     buckets = parcels.bucket_count(corpus.documents.sparkSession, size, bucket_bytes)
     routing = _Routing(window_words, minimiser_words, buckets, none, none)
     crowded = (
-        tasks.map_partitions(corpus.texts().select("text"), partial(_loads, routing), "bucket long, n long")
+        tasks.map_partitions(
+            corpus.texts().select("text"), partial(_loads, routing), "bucket long, n long"
+        )
         .groupBy("bucket")
         .agg(F.floor(F.sum("n") / (size // buckets + 1)).alias("shares"))
         .where("shares >= 2")
@@ -108,7 +124,9 @@ def _plan_routing(corpus: Corpus, window_words: int, minimiser_words: int, bucke
         .sort_by("bucket")
     )
     # Windows that travel alone take about four times the space.
-    return replace(routing, crowded=crowded["bucket"].to_numpy(), parts=4 * crowded["shares"].to_numpy())
+    return replace(
+        routing, crowded=crowded["bucket"].to_numpy(), parts=4 * crowded["shares"].to_numpy()
+    )
 
 
 def _loads(routing: _Routing, batches: tasks.Batches) -> Iterator[tasks.Columns]:
@@ -139,7 +157,9 @@ def _single_spaced(texts: Texts) -> Words:
     data, keep = texts.data.copy(), texts.flags(NOT_SPACE).copy()
     data[words.stops[spaced]], keep[words.stops[spaced]] = ord(" "), True
     places = arrays.offsets_of(lengths + spaced)
-    return Words(Texts(data[keep], places[words.offsets]), places[:-1], places[:-1] + lengths, words.offsets)
+    return Words(
+        Texts(data[keep], places[words.offsets]), places[:-1], places[:-1] + lengths, words.offsets
+    )
 
 
 def _super_kmers(routing: _Routing, rows: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
@@ -147,21 +167,24 @@ def _super_kmers(routing: _Routing, rows: pa.RecordBatch, texts: Texts) -> pa.Re
     windows, offsets = words.windows(routing.window_words)
     owners, buckets = arrays.owners_of(offsets), routing.final_buckets(words, windows)
     edges = arrays.runs(owners, buckets)
-    owners, firsts, lengths = owners[edges[:-1]], windows[edges[:-1]], np.diff(edges) + routing.window_words - 1
+    owners = owners[edges[:-1]]
+    firsts = windows[edges[:-1]]
+    lengths = np.diff(edges) + routing.window_words - 1
+    spelled = words.texts.cut(words.starts[firsts], words.stops[firsts + lengths - 1])
     return pa.record_batch(
         {
             "doc": rows["doc"].take(owners),
             "variant": rows["variant"].take(owners),
             "start": (firsts - words.offsets[owners]).astype(np.int32),
             "length": lengths.astype(np.int32),
-            "words": words.texts.cut(words.starts[firsts], words.stops[firsts + lengths - 1]).to_arrow(),
+            "words": spelled.to_arrow(),
             "bucket": buckets[edges[:-1]],
         }
     )
 
 
 def _outranked(kmers: pa.RecordBatch) -> np.ndarray:
-    """Flag the super-k-mers that are here for a smaller id as well, and so are repeats throughout."""
+    """Flag the super-k-mers that a smaller id has as well, which makes them repeats throughout."""
     coded, docs = kmers["words"].dictionary_encode(), kmers["doc"].to_numpy()
     least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(least, coded.indices.to_numpy(), docs)
@@ -169,13 +192,15 @@ def _outranked(kmers: pa.RecordBatch) -> np.ndarray:
 
 
 def _send(routing: Broadcast, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """Parcels of super-k-mers by bucket. Those already known to be repeats go without their words."""
+    """Parcels of super-k-mers by bucket. Those known to be repeats go without their words."""
     pieces = (_super_kmers(routing.value, *chunk) for chunk in tasks.text_chunks(batches))
     for delivery in tasks.gather(pieces, lambda piece: piece.nbytes, _BYTES_PER_DELIVERY):
         kmers = pa.concat_batches(delivery)
         delivery.clear()
         order = pc.sort_indices(kmers["bucket"]).to_numpy()
-        words = Texts.from_arrow(kmers["words"].take(pa.array(order, mask=_outranked(kmers)[order])))
+        words = Texts.from_arrow(
+            kmers["words"].take(pa.array(order, mask=_outranked(kmers)[order]))
+        )
         buckets, *numbers = (kmers[name].to_numpy()[order] for name in ["bucket", *_NUMBERS])
         numbers.append(np.diff(words.offsets).astype(np.int32))
         edges = arrays.runs(buckets)
@@ -205,7 +230,9 @@ def _count_bucket(window_words: int, batches: tasks.Batches) -> Iterator[tasks.C
 
 def _repeated_windows(kmers: pa.RecordBatch, width: int) -> tasks.Columns:
     """Sort all windows by hash, and those that several documents may share by their words."""
-    hashes = np.concatenate([part.words().shingles(width)[0] >> 32 for _, part in chunks(kmers["words"])])
+    hashes = np.concatenate(
+        [part.words().shingles(width)[0] >> 32 for _, part in chunks(kmers["words"])]
+    )
     offsets = arrays.offsets_of(kmers["length"].to_numpy() - width + 1)
     order = arrays.stable_order(hashes)
     owners, alike = arrays.owners_of(offsets)[order], arrays.runs(hashes[order])
@@ -219,12 +246,15 @@ def _repeated_windows(kmers: pa.RecordBatch, width: int) -> tasks.Columns:
     ranks = pc.rank(spelled, tiebreaker="dense").to_numpy()
     order = arrays.stable_order(ranks)
     repeated = np.zeros(offsets[-1], bool)
-    repeated[windows[order]] = docs[order] > arrays.spread(np.minimum, docs[order], arrays.runs(ranks[order]))
+    first_holders = arrays.spread(np.minimum, docs[order], arrays.runs(ranks[order]))
+    repeated[windows[order]] = docs[order] > first_holders
 
     starts, stops, by_kmer = arrays.flagged_runs(repeated, offsets)
     owners = arrays.owners_of(by_kmer)
     shift = kmers["start"].to_numpy()[owners] - offsets[owners]
-    return *(kmers[name].take(owners) for name in ROW_KEY), starts + shift, stops + shift + width - 1
+    return (
+        *(kmers[name].take(owners) for name in ROW_KEY), starts + shift, stops + shift + width - 1
+    )
 
 
 def _cut_out(texts: Texts, spans: pa.ListArray) -> tasks.Columns:

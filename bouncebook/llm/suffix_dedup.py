@@ -57,7 +57,8 @@ def remove_repeated_bytes(
 
     Every occurrence goes, also the first, and also where occurrences overlap or lie in the same
     document. Matches never cross documents, and all are judged on the input. Ids play no part: a
-    row with a null id is treated like any other, and a repeated row is a copy. A null text is empty.
+    row with a null id is treated like any other, and a repeated row is a copy. A null text is
+    empty.
 
     Args:
         shard_bytes: About how much text goes into one suffix array. It does not affect the result.
@@ -88,15 +89,21 @@ def _shared_workspace(spark: SparkSession) -> Workspace:
     return Workspace(shared.path if shared.scheme == "file" else None)
 
 
-def _repeated_spans(texts: DataFrame, each_once: DataFrame, anchors: list[int], plan: _Plan) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, each_once: DataFrame, anchors: list[int], plan: _Plan
+) -> DataFrame:
     """Byte spans of documents that together cover the repeated windows of the texts."""
     schema = f"{_SPANS}, origin int, anchor long, places int, digest binary"
-    segments = materialize(tasks.map_partitions(texts, partial(_segments, plan.window, anchors[0]), schema))
+    segments = materialize(
+        tasks.map_partitions(texts, partial(_segments, plan.window, anchors[0]), schema)
+    )
     recurring = segments.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1")
     segments = materialize(segments.join(recurring, "anchor", "left_semi"))
     kinds = materialize(
         segments.groupBy("anchor", "places", "digest")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*_TEXT_KEY, "start", "stop")).alias("one"))
+        .agg(
+            F.count("*").alias("copies"), F.min(F.struct(*_TEXT_KEY, "start", "stop")).alias("one")
+        )
         .select("anchor", "places", "digest", "copies", "one.*")
     )
     copies = segments.join(kinds.where("copies > 1"), ["anchor", "digest"], "left_semi")
@@ -105,8 +112,12 @@ def _repeated_spans(texts: DataFrame, each_once: DataFrame, anchors: list[int],
     crowded = (F.col("load") > plan.shard_bytes // 4) & F.lit(len(anchors) > 1)
     size, crowded_count = contested.agg(F.sum("size"), F.count_if(crowded)).first()
     shards = parcels.bucket_count(texts.sparkSession, size or 0, plan.shard_bytes, least=1)
-    calm = contested.where(~crowded).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    calm = calm.select("shard", *_TEXT_KEY, "text").repartitionById(shards, F.col("shard").cast("int"))
+    calm = (
+        contested.where(~crowded).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    )
+    calm = (
+        calm.select("shard", *_TEXT_KEY, "text").repartitionById(shards, F.col("shard").cast("int"))
+    )
     spans = tasks.map_partitions(calm, partial(_search_shard, plan), _SPANS)
     if crowded_count:
         rest = contested.where(crowded).select(*_TEXT_KEY, "text")
@@ -125,13 +136,22 @@ def _contested_segments(kinds: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = (
         kinds.join(loads, "anchor")
         .groupBy(*_TEXT_KEY)
-        .agg(F.collect_list(F.struct("anchor", "load", "start", size.alias("size"))).alias("wanted"))
+        .agg(
+            F.collect_list(F.struct("anchor", "load", "start", size.alias("size"))).alias("wanted")
+        )
     )
     content = F.substring("text", F.col("start") - F.col("origin") + 1, F.col("size"))
     return (
         texts.join(wanted, _TEXT_KEY)
         .select(*_TEXT_KEY, "text", F.inline("wanted"))
-        .select(*ROW_KEY, F.col("start").alias("origin"), content.alias("text"), "anchor", "load", "size")
+        .select(
+            *ROW_KEY,
+            F.col("start").alias("origin"),
+            content.alias("text"),
+            "anchor",
+            "load",
+            "size",
+        )
     )
 
 
@@ -148,7 +168,9 @@ def _substring_hashes(texts: Texts, length: int) -> np.ndarray:
     return arrays.mix(hashes)
 
 
-def _segment_bounds(anchors: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _segment_bounds(
+    anchors: np.ndarray, offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, ...]:
     """The text, start and stop of each segment. None is longer than two windows."""
     runs = np.union1d(arrays.runs(anchors), offsets)
     pieces = -(-np.diff(runs) // window)
@@ -190,7 +212,9 @@ def _search_shard(plan: _Plan, batches: tasks.Batches) -> Iterator[tasks.Columns
     bounds = arrays.offsets_of(segments[:, -1] + 1)
     for first, stop in pairwise(arrays.runs(bounds[:-1] // plan.workspace.step)):
         offsets = bounds[first : stop + 1] - bounds[first]
-        starts, stops, by_segment = arrays.flagged_runs(repeated[bounds[first] : bounds[stop]], offsets)
+        starts, stops, by_segment = arrays.flagged_runs(
+            repeated[bounds[first] : bounds[stop]], offsets
+        )
         owners = arrays.owners_of(by_segment)
         # A suffix that runs into the separator is no window, however much of it is repeated.
         stops = np.minimum(stops + plan.window - 1, offsets[owners + 1] - 1)
@@ -201,7 +225,7 @@ def _search_shard(plan: _Plan, batches: tasks.Batches) -> Iterator[tasks.Columns
 
 
 def _load_shard(workspace: Workspace, batches: tasks.Batches) -> tuple[np.ndarray, np.ndarray]:
-    """The segments as one text, a separator after each and 0 at the end; and their keys and sizes."""
+    """The segments as one text with separators and a final 0, and their keys and sizes."""
     segments = [np.zeros((0, len(_TEXT_KEY) + 1), np.int64)]
     with BucketQueue(workspace, np.uint16, 1) as arrived:
         length = 0
@@ -209,7 +233,9 @@ def _load_shard(workspace: Workspace, batches: tasks.Batches) -> tuple[np.ndarra
             symbols = np.insert(texts.data + np.uint16(_FIRST_BYTE), texts.offsets[1:], _SEPARATOR)
             arrived.push(0, symbols)
             length += len(symbols)
-            segments.append(np.column_stack([*(rows[name] for name in _TEXT_KEY), np.diff(texts.offsets)]))
+            segments.append(
+                np.column_stack([*(rows[name] for name in _TEXT_KEY), np.diff(texts.offsets)])
+            )
         text, at = workspace.zeros(length + 1, np.uint16), 0
         for symbols in arrived.drain(0):
             text[at : at + len(symbols)] = symbols.ravel()
@@ -222,4 +248,7 @@ def _cut_out(texts: Texts, spans: pa.ListArray) -> tasks.Columns:
     starts, stops, offsets = arrays.flagged_runs(removed, texts.offsets)
     shift = texts.offsets[arrays.owners_of(offsets)]
     merged = pa.StructArray.from_arrays([starts - shift, stops - shift], ["start", "stop"])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), merged), texts.select(~removed).to_arrow()
+    return (
+        pa.ListArray.from_arrays(offsets.astype(np.int32), merged),
+        texts.select(~removed).to_arrow(),
+    )

@@ -169,17 +169,22 @@ def _pick_terms(
     for label, size in sorted(sizes.items()):
         within = F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
         for seen, margin in ((within, holders), (size - within, total - holders)):
-            evidence += F.when(seen > 0, 2 * seen * F.log(seen * total / (margin * size))).otherwise(0)
+            expected = margin * size / total
+            evidence += F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
 
     counts = tasks.map_partitions(
-        sample.select("label", "text"), partial(_count_terms, extract), "term long, label int, n long"
+        sample.select("label", "text"),
+        partial(_count_terms, extract),
+        "term long, label int, n long",
     )
     scored = materialize(
         counts.groupBy("term")
         .agg(holders.alias("holders"), evidence.alias("evidence"))
         .where("holders > 1")
     )
-    telling = scored.where(F.col("evidence") >= _MIN_G_STATISTIC).orderBy(F.desc("evidence"), "term")
+    telling = (
+        scored.where(F.col("evidence") >= _MIN_G_STATISTIC).orderBy(F.desc("evidence"), "term")
+    )
     common = scored.orderBy(F.desc("holders"), "term")
     picked = sorted({*telling.take(limits.telling_terms), *common.take(limits.common_terms)})
     terms = np.array([row.term for row in picked], np.int64).view(np.uint64)

@@ -45,9 +45,9 @@ class FactorizationMachine:
             bias=np.array([np.log(prior / (1 - prior))], np.float32),
             weights=np.zeros(terms, np.float32),
             factors=np.zeros((terms, 0), np.float32),
-        )
+        )._descend(examples, steps)
         factors = np.random.default_rng(0).normal(0, 0.1, (terms, rank)).astype(np.float32)
-        return replace(additive._descend(examples, steps), factors=factors)._descend(examples, steps)
+        return replace(additive, factors=factors)._descend(examples, steps)
 
     def _descend(self, examples: TrainingSet, steps: int) -> Self:
         if count := len(examples.labels):
@@ -95,7 +95,8 @@ def train_toxicity_model(
     """
     is_toxic = (F.col("toxic").cast("int") > 0).cast("int")
     labels = labels.select("doc_id", is_toxic.alias("label"))
-    return FactorizationMachine.fit(training_set(documents, labels, word_terms, limits), rank, steps)
+    examples = training_set(documents, labels, word_terms, limits)
+    return FactorizationMachine.fit(examples, rank, steps)
 
 
 def score_toxicity(
@@ -105,5 +106,7 @@ def score_toxicity(
 
     A null or empty text has no terms, and gets the score of the bias alone.
     """
-    scored = tasks.with_text_columns(documents, lambda texts: [model.score(texts)], "toxicity double")
+    scored = tasks.with_text_columns(
+        documents, lambda texts: [model.score(texts)], "toxicity double"
+    )
     return scored.withColumn("is_toxic", F.col("toxicity") >= threshold)

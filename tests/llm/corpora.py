@@ -59,7 +59,7 @@ def odd_documents() -> list[Document]:
 
 
 def frame(spark: SparkSession, documents: Iterable[Document], *clashing: str) -> DataFrame:
-    """The documents in three partitions, with a text column for each bystander and clashing name."""
+    """The documents in three partitions, with a column for each bystander and clashing name."""
     rows = literal_rows(spark, documents, "doc_id long, text string").repartition(3)
     return rows.withColumns({name: F.lit("untouched") for name in (*BYSTANDERS, *clashing)})
 

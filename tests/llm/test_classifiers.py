@@ -65,7 +65,9 @@ def test_models_without_examples_and_empty_tables(spark):
     profiles = train_language_profiles(nothing)
 
     def judged(rows):
-        rows = identify_languages(grade_quality(score_toxicity(rows, toxicity), quality, 1), profiles)
+        rows = identify_languages(
+            grade_quality(score_toxicity(rows, toxicity), quality, 1), profiles
+        )
         return results(rows, "toxicity", "expected_grade", "selected", "language")
 
     assert judged(nothing) == []
@@ -101,7 +103,9 @@ def test_out_of_place_distance_by_hand(spark):
 
     documents = odd_documents()
     found = identify_languages(frame(spark, documents, "language"), profiles)
-    undetermined = [(text, language == "und") for text, language in results(found, "text", "language")]
+    undetermined = [
+        (text, language == "und") for text, language in results(found, "text", "language")
+    ]
     assert_same_bag(undetermined, [(t, not any(map(str.isalpha, t or ""))) for _, t in documents])
 
 

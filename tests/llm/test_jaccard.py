@@ -72,7 +72,9 @@ def test_the_tree_verifies_few_pairs(monkeypatch):
 def test_odd_rows_chains_and_the_exact_threshold(spark):
     documents = odd_documents()
     # 8 of 10 shingles is just enough, and 7 of 9 is not.
-    documents += [(1, prose("a", 14)), (2, prose("a", 12)), (3, prose("b", 13)), (4, prose("b", 11))]
+    documents += [
+        (1, prose("a", 14)), (2, prose("a", 12)), (3, prose("b", 13)), (4, prose("b", 11))
+    ]
     chain = prose("chain", 400).split()
     documents += [(50 - n, " ".join(chain[8 * n : 8 * n + 100])) for n in range(25)]
     grouped = group_near_duplicates(frame(spark, documents, "n_shingles", "component_id"))

@@ -71,7 +71,9 @@ def test_the_job_gives_exact_cosines_and_high_recall(spark, large_sample_dir):
     cosines = {ids[row]: vectors @ vectors[row] for row in np.flatnonzero(ids % 50 == 0)}
     found = values(queries.nearest_neighbours(spark, large_sample_dir))
 
-    assert [row[:2] for row in found] == [(query, rank) for query in cosines for rank in range(1, 6)]
+    assert [row[:2] for row in found] == [
+        (query, rank) for query in cosines for rank in range(1, 6)
+    ]
     exact = [cosines[query][np.searchsorted(ids, vec_id)] for query, _, vec_id, _ in found]
     assert [row[3] for row in found] == pytest.approx(exact, abs=1e-14)
     hits = [vec_id in ids[np.argsort(-cosines[query])[1:6]] for query, _, vec_id, _ in found]

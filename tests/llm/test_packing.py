@@ -47,7 +47,9 @@ def sequence_lengths(pieces):
 def packed(lengths, **rule):
     packer = BoundedPacker(PackingRule(capacity=10, open_windows=2, **rule))
     emitted = list(packer.pack(Piece(0, 0, length, bytes(4 * length)) for length in lengths))
-    return [[[p.length for p in pieces] for pieces in part] for part in (emitted, packer.leftovers())]
+    return [
+        [[p.length for p in pieces] for pieces in part] for part in (emitted, packer.leftovers())
+    ]
 
 
 def test_best_fit_and_emitting_the_fullest():
@@ -81,7 +83,9 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer_file):
         ids = np.frombuffer(sequence["ids"], "<u4")
         assert len(ids) == (sequence["length"] if sequence["length"].bit_count() == 1 else 128)
         own = ids[piece["offset"] :][: piece["length"]].tolist()
-        tokens += [(piece["doc_id"], piece["doc_tokens"], *t) for t in enumerate(own, piece["start"])]
+        tokens += [
+            (piece["doc_id"], piece["doc_tokens"], *t) for t in enumerate(own, piece["start"])
+        ]
     expected = encoded(tokenizer_file, documents)
     assert_same_bag(tokens, [(key, len(ids), *t) for key, ids in expected for t in enumerate(ids)])
 

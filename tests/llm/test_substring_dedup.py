@@ -67,7 +67,9 @@ def test_a_passage_in_most_documents_splits_its_buckets_and_stays_exact(spark):
 
 def test_an_empty_table_and_one_without_windows(spark):
     assert results(remove_repeated_windows(frame(spark, [])), *COLUMNS) == []
-    assert results(remove_repeated_windows(frame(spark, [(1, None)])), *COLUMNS) == [(1, None, 0, 0)]
+    assert results(
+        remove_repeated_windows(frame(spark, [(1, None)])), *COLUMNS
+    ) == [(1, None, 0, 0)]
 
 
 def test_the_job_matches_its_definition(spark, sample_dir):

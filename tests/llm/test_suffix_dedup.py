@@ -20,7 +20,9 @@ from tests.llm.corpora import assert_same_bag, edited, frame, odd_documents, pro
 
 def brute_force(documents, width):
     texts = [(text or "").encode() for _, text in documents]
-    windows = [[hash(text[at : at + width]) for at in range(len(text) - width + 1)] for text in texts]
+    windows = [
+        [hash(text[at : at + width]) for at in range(len(text) - width + 1)] for text in texts
+    ]
     counts = Counter(window for own in windows for window in own)
     for (doc_id, _), text, own in zip(documents, texts, windows):
         gone = bytearray(len(text))
@@ -41,7 +43,9 @@ def outcome(rows):
 
 @pytest.mark.parametrize("memory_bytes", [256, 2048, 1 << 20])
 @pytest.mark.parametrize("alphabet", [1, 2, 3, 40])
-def test_induced_sorting_gives_the_suffix_and_common_prefix_arrays(tmp_path, alphabet, memory_bytes):
+def test_induced_sorting_gives_the_suffix_and_common_prefix_arrays(
+    tmp_path, alphabet, memory_bytes
+):
     draw = np.random.default_rng(alphabet)
     for length, repeats, limit in [(0, 1, 5), (1, 1, 5), (150, 1, 3), (150, 1, 999), (23, 7, 40)]:
         text = [*draw.integers(1, alphabet + 1, length).tolist() * repeats, 0]
@@ -96,7 +100,9 @@ def test_odd_rows_near_copies_and_the_exact_length(spark):
 def test_crowded_anchors_are_cut_again_and_stay_exact(scattered_spark, tmp_path):
     line = prose("common line", 5)
     documents = [(n, f"{prose(n, 4, 3)} {line} {prose(-n - 1, 4, 3)}") for n in range(150)]
-    cut = remove_repeated_bytes(frame(scattered_spark, documents), 48, 1500, Workspace(str(tmp_path), 8192))
+    cut = remove_repeated_bytes(
+        frame(scattered_spark, documents), 48, 1500, Workspace(str(tmp_path), 8192)
+    )
     assert_same_bag(outcome(cut), brute_force(documents, 48))
 
 
@@ -109,5 +115,7 @@ def test_the_job_matches_counting_every_window(spark, sample_dir):
     expected = []
     for doc_id, spans, kept in brute_force(values(table, "doc_id", "text"), 400):
         removed = sum(stop - start for start, stop in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert_same_bag(values(queries.repeated_bytes_removed(spark, sample_dir)), expected)
