@@ -53,7 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that hold an item of ``benchmark``."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     is_clean = F.size("benchmark_matches") == 0
-    return _keeping_columns(docs, lambda rows: find_benchmark_items(rows, benchmark).where(is_clean))
+    return _keeping_columns(
+        docs, lambda rows: find_benchmark_items(rows, benchmark).where(is_clean)
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
