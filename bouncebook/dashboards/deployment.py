@@ -59,7 +59,7 @@ class Deployment:
         merge_arrivals(store, sources, new_lines, delivery, self.settings, self._store_plan_tables)
 
     def follow(self, ledger_feed: DataFrame) -> None:
-        """Take in what has arrived on a feed of the ledger lines that no build or merge has seen."""
+        """Take in what has arrived on a feed of ledger lines that no build or merge has seen."""
         stored.require_report(TableStore(self.spark, self.output_dir), self.settings)
 
         def apply_batch(store: TableStore, lines: DataFrame) -> None:

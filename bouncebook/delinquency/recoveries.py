@@ -40,12 +40,14 @@ def allocate_recoveries(events: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     recovered = "greatest(least(nvl(reached, 0) - level + amount, amount), 0)"
     return matched.where("paid_on IS NULL").selectExpr(
-        *_BOUNCE_COLUMNS, f"cast({recovered} AS decimal(28,2)) AS recovered_amount", "recovered_date"
+        *_BOUNCE_COLUMNS,
+        f"cast({recovered} AS decimal(28,2)) AS recovered_amount",
+        "recovered_date",
     )
 
 
 def _recovered_to_date(bounces: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each day on which a loan paid: all its cash so far, less the most it was ever ahead by."""
+    """For each day on which a loan paid: its cash so far, less the most it was ever ahead by."""
     cash = ledger.where(is_manual_payment()).select(
         line_loan_id(), posting_day("posted_at").alias("posted_date"), "debit_amount"
     )

@@ -69,7 +69,7 @@ def risk_rating_validation(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """By funding quarter, how well risk group and credit score rank early bounces, and their drift."""
+    """By funding quarter, how well the two ratings rank early bounces, and how they drift."""
     stages = Stages(spark, source_dir, output_dir, settings)
     in_period = posting_day("loan_deposited_at").between(settings.history_start, funded_through)
     loans = stages.sources["loans"].where(in_period).withColumnRenamed("loan_guid", "loan_id")

@@ -35,7 +35,10 @@ def validate_ratings(loans: DataFrame, ratings: DataFrame) -> DataFrame:
     last_quarter = F.lit(counts.agg(F.max("funding_quarter")).first()[0]).cast("date")
     onward = F.sequence("funding_quarter", last_quarter, F.expr("INTERVAL 3 MONTHS"))
     later_quarter = F.explode(F.array_remove(onward, F.col("funding_quarter")))
-    history = counts.select("rating", later_quarter, "badness", "loans").toDF(*_COHORT, "badness", "earlier")
+    history = (
+        counts.select("rating", later_quarter, "badness", "loans")
+        .toDF(*_COHORT, "badness", "earlier")
+    )
 
     def share_up_to(count: str) -> Column:
         cohort = Window.partitionBy(*_COHORT)

@@ -81,7 +81,9 @@ def _fit(cells: DataFrame, levels: DataFrame) -> np.ndarray:
     model = LogisticRegression(
         weightCol="loans", regParam=1 / loans, standardization=False, tol=1e-14, maxIter=_MOST_STEPS
     ).fit(examples)
-    fitted = model.transform(examples).withColumn("chance", vector_to_array(F.col("probability"))[1])
+    fitted = (
+        model.transform(examples).withColumn("chance", vector_to_array(F.col("probability"))[1])
+    )
     weights = model.coefficients.toArray()
     return weights + _newton_step(fitted, weights)
 
@@ -113,12 +115,16 @@ def _newton_step(fitted: DataFrame, weights: np.ndarray) -> np.ndarray:
     """
     intercept = len(weights)
     fitted = fitted.withColumn("terms", F.array_append("terms", intercept))
-    curvature = fitted.selectExpr("terms", "0D AS label", "loans * chance * (1 - chance) AS stiffness")
+    curvature = fitted.selectExpr(
+        "terms", "0D AS label", "loans * chance * (1 - chance) AS stiffness"
+    )
     slopes = (
         fitted.select(F.explode("terms").alias("term"), F.expr("loans * (chance - label) AS slope"))
         .union(_by_term(fitted, weights))
         .groupBy("term")
-        .agg(F.sum("slope").alias("slope"), F.expr(f"if(term = {intercept}, 1e-4, 1D) AS stiffness"))
+        .agg(
+            F.sum("slope").alias("slope"), F.expr(f"if(term = {intercept}, 1e-4, 1D) AS stiffness")
+        )
         .selectExpr("array(term) AS terms", "-slope / stiffness AS label", "stiffness")
     )
     rows = materialize(curvature.union(slopes).hint("rebalance"))

@@ -1,10 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 Every node joins its least neighbour, and the graph is contracted along these choices until no edge
-is left. Nodes are compared by value and by hash in turn. By value, a star around its least node goes
-in one step. By hash, any graph shrinks by a constant factor on average, so even a long chain takes
-a logarithmic number of steps. Only minima and many-to-one joins are involved: no node's neighbours
-are ever gathered in one place.
+is left. Nodes are compared by value and by hash in turn. By value, a star around its least node
+goes in one step. By hash, any graph shrinks by a constant factor on average, so even a long chain
+takes a logarithmic number of steps. Only minima and many-to-one joins are involved: no node's
+neighbours are ever gathered in one place.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -47,13 +47,17 @@ def numbered_copies(rows: DataFrame, count: str, first: int = 1) -> DataFrame:
     blocks = rows.where(f"{count} >= {first}").withColumn(
         "_copy", F.expr(f"explode(sequence({first}L, {count}, {COPIES_PER_BLOCK}))")
     )
-    within_block = F.expr(f"explode(sequence(_copy, least({count}, _copy + {COPIES_PER_BLOCK - 1})))")
+    within_block = F.expr(
+        f"explode(sequence(_copy, least({count}, _copy + {COPIES_PER_BLOCK - 1})))"
+    )
     return _spread(blocks, *blocks.columns).withColumn("_copy", within_block)
 
 
 def _spread(rows: DataFrame, *columns: str) -> DataFrame:
     """An explicit number keeps adaptive execution from merging the small partitions again."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(
+        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns
+    )
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

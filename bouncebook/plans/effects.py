@@ -154,7 +154,8 @@ def matched_effects(episodes: DataFrame) -> DataFrame:
 def _match_weights(rows: DataFrame) -> DataFrame:
     """For each kind of row, its ``weight`` in the effect and that times its ``expected`` outcome.
 
-    A matched plan weighs 1. A control weighs minus its share of all the plans that it stands in for.
+    A matched plan weighs 1. A control weighs minus its share of all the plans that it stands in
+    for.
     """
     kind = [*_CELL, "has_plan", *_LAGS]
     risk_set = Window.partitionBy(*_CELL, "lag")

@@ -18,8 +18,8 @@ def rematch_plans(nsfs: DataFrame, plans: DataFrame, settings: Settings) -> Data
     """Repeat the attribution among unmatched plans and NSFs until none of them can be matched.
 
     ``match_round`` numbers the passes from 1, and each makes at least one match. The NSFs' spans
-    are cut once. A pass writes a single table: its matches, the next choices of the plans that lost,
-    and the free NSFs of the loans still in play. The next pass reads nothing else.
+    are cut once. A pass writes a single table: its matches, the next choices of the plans that
+    lost, and the free NSFs of the loans still in play. The next pass reads nothing else.
     """
 
     def all_passes() -> DataFrame:

@@ -25,7 +25,9 @@ def provision_backtest(book: DataFrame, today: date, horizon_months: int = 12) -
     lost = calendar_months_between("month_end", "next_writeoff") <= horizon_months
     has_rate = F.abs("provision_rate") < float("inf")
     return (
-        book.withColumn("next_writeoff", F.min(F.when(written_off, F.col("month_end"))).over(from_now_on))
+        book.withColumn(
+            "next_writeoff", F.min(F.when(written_off, F.col("month_end"))).over(from_now_on)
+        )
         .withColumn("last_owed", last_owed)
         .where(is_live() & (calendar_months_between("month_end", F.lit(today)) > horizon_months))
         .groupBy("month_end", "stage")

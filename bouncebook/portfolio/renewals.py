@@ -27,7 +27,10 @@ def renewal_risk_review(
 
     Only loans funded strictly earlier count, and only bounces posted before the day of funding.
     """
-    fundings = loans.selectExpr("loan_guid AS loan_id", "merchant_guid", "loan_deposited_at AS at").dropna()
+    fundings = (
+        loans.selectExpr("loan_guid AS loan_id", "merchant_guid", "loan_deposited_at AS at")
+        .dropna()
+    )
     earlier = fundings.selectExpr("loan_id", "merchant_guid", f"at + {_INSTANT} AS counts_from")
     steps = [
         fundings,
@@ -40,7 +43,11 @@ def renewal_risk_review(
     timeline = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), steps)
     sums = {f"total_{name}": fold_sum(name) for name in _TOTALS}
     totalled = with_folds(
-        timeline, ["merchant_guid"], ["at", F.asc_nulls_first("loan_id")], last_nsf_date=fold_max("posted_date"), **sums
+        timeline,
+        ["merchant_guid"],
+        ["at", F.asc_nulls_first("loan_id")],
+        last_nsf_date=fold_max("posted_date"),
+        **sums,
     )
     return totalled.where("loan_id IS NOT NULL AND total_prior_loans > 0").selectExpr(
         "loan_id",

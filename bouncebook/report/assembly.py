@@ -80,7 +80,9 @@ def assemble_report(
     single, shared = concurrently(
         transactions.sparkSession,
         lambda: with_state_bands(with_facts(looked_up("left_anti"))),
-        lambda: attach_attributes(materialize(looked_up("left_semi").hint("rebalance")), with_facts),
+        lambda: attach_attributes(
+            materialize(looked_up("left_semi").hint("rebalance")), with_facts
+        ),
     )
     without_id = transactions.where("transaction_id IS NULL")
     return (

@@ -6,9 +6,9 @@ arrivals can reach, recomputes those with the batch code, and writes and hands o
 result equals a full rebuild. Where a key holds a date, only the months concerned are read. An id
 can recur at any time, so one narrow scan of the stored transactions looks for its other rows.
 
-Throughout, ``sources`` holds the raw tables as they are now. ``arrivals`` holds, for the tables that
-have changed, at least the ``REACH_COLUMNS`` of the rows that came or went. Ledger lines are only
-ever added; after a correction or deletion in the ledger, rebuild the report.
+Throughout, ``sources`` holds the raw tables as they are now. ``arrivals`` holds, for the tables
+that have changed, at least the ``REACH_COLUMNS`` of the rows that came or went. Ledger lines are
+only ever added; after a correction or deletion in the ledger, rebuild the report.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -201,13 +201,15 @@ def revise(
 def update_events(
     store: TableStore, sources: Sources, arrivals: Arrivals, settings: Settings
 ) -> DataFrame:
-    """Recompute the events that the arrivals can affect; return those that came, went or changed."""
+    """Recompute the events that the arrivals reach; return those that came, went or changed."""
     new = _arrived(sources, arrivals)
     a_ids, a_events = _affected_a_events(sources, new, settings)
     b_ids, b_events = _affected_b_events(sources, new, settings)
     ids = a_ids.selectExpr("'A'", "*").union(b_ids.selectExpr("'B'", "*")).toDF(*_EVENT_ID)
     old = matching(store.read(EVENTS), ids, _EVENT_ID)
-    return revise(store, EVENTS, old, with_event_id(union_nsf_events(a_events, b_events)), _EVENT_ID)
+    return revise(
+        store, EVENTS, old, with_event_id(union_nsf_events(a_events, b_events)), _EVENT_ID
+    )
 
 
 def update_bounces(
@@ -312,5 +314,8 @@ def _arrived(sources: Sources, arrivals: Arrivals) -> Sources:
 def _restricted(sources: Sources, values: DataFrame, **key_of_table: str) -> Sources:
     """The sources with each named table cut down to the rows whose key is among ``values``."""
     return sources.replacing(
-        {name: matching(sources[name], values.toDF(key), [key]) for name, key in key_of_table.items()}
+        {
+            name: matching(sources[name], values.toDF(key), [key])
+            for name, key in key_of_table.items()
+        }
     )

@@ -215,7 +215,9 @@ def commit_new_report(
         return store
 
 
-def rebuild_batch_report(store: TableStore, sources: Sources, settings: Settings, origin: str) -> None:
+def rebuild_batch_report(
+    store: TableStore, sources: Sources, settings: Settings, origin: str
+) -> None:
     """``rebuild_report`` from a whole ledger, noting its ``origin``. The caller commits."""
     if LAST_BATCH in store.marks:
         raise ValueError(f"{store.path} belongs to a stream, which would count its lines again")

@@ -28,7 +28,9 @@ def ship_library(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                archive.writestr(
+                    module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes()
+                )
         path = f"{scratch_path(spark)}.zip"
         files.create_file(spark, path, content.getvalue())
         context.addPyFile(path)

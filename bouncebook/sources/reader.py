@@ -1,6 +1,7 @@
 """Access to the raw tables, from a folder of Parquet tables or from a catalog.
 
-Wherever a job takes a ``source_dir``, ``catalog:<database>`` names a database of the tables instead.
+Wherever a job takes a ``source_dir``, ``catalog:<database>`` names a database of the tables
+instead.
 """
 
 from collections.abc import Callable, Mapping

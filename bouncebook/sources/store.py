@@ -60,7 +60,7 @@ class TableStore:
         return name in self._tables
 
     def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
-        """The table as it is now, or some ``months`` of it. Later writes do not change the result."""
+        """The table as it is now, or some ``months`` of it. Later writes do not change this."""
         table = self._tables[name]
         rows = self._scan(name, ROWS, table.writes)
         if months is not None:
@@ -100,7 +100,8 @@ class TableStore:
         """Withdraw all stored rows with a key of ``replaced``, add ``rows``, and return those.
 
         Null keys equal each other. The table is not searched: the caller has found the rows that
-        give way, and only their keys are written. Readers thus pay for updates, but not for inserts.
+        give way, and only their keys are written. Readers thus pay for updates, but not for
+        inserts.
         """
         table = self._tables[name]
         if table.upserts and table.key != list(key):
@@ -129,7 +130,9 @@ class TableStore:
 
     def refresh_views(self) -> None:
         """Point the lasting views at the current writes, as after a stop right behind a commit."""
-        concurrently(self.spark, *[partial(self._refresh_view, *view) for view in self.views.items()])
+        concurrently(
+            self.spark, *[partial(self._refresh_view, *view) for view in self.views.items()]
+        )
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes; safe to expire while no job is running."""
@@ -167,7 +170,9 @@ class TableStore:
         if withdrawn is None:
             write(ROWS, rows)
         else:
-            concurrently(self.spark, partial(write, ROWS, rows), partial(write, REPLACED, withdrawn))
+            concurrently(
+                self.spark, partial(write, ROWS, rows), partial(write, REPLACED, withdrawn)
+            )
             table.upserts.append(write_id)
         table.writes.append(write_id)
         self._tables[name] = table

@@ -12,7 +12,6 @@ from bouncebook.report.incremental import revise, update_payments
 from bouncebook.report.stored import DAILY_PAYMENTS
 from bouncebook.report.transactions import payment_lines
 from bouncebook.runtime.concurrent import concurrently
-from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
 from bouncebook.sources.layout import months_of
 from bouncebook.sources.store import TableStore
@@ -63,7 +62,9 @@ def land_ledger(ledger_feed: DataFrame, output_dir: str) -> DataFrame:
 
     lines = ledger_feed.drop("loaded_at")
     content = F.to_json(F.array(*[F.col(column).cast("string") for column in lines.columns]))
-    lines = lines.withColumns({"status": _line_status(), "line_digest": F.unhex(F.sha2(content, 256))})
+    lines = lines.withColumns(
+        {"status": _line_status(), "line_digest": F.unhex(F.sha2(content, 256))}
+    )
     store = drain(lines, output_dir, apply_batch)
     return (
         store.read(ACCEPTED_LINES)
@@ -130,8 +131,9 @@ def raise_bounce_alerts(
             return
         months = months_of(days_around(new, window_days), "alert_date")
         recent = matching(store.read(BOUNCED_TRANSFERS, months), new, ["loan_id"])
-        alerts = store.read(BOUNCE_ALERTS, months), bounce_alerts(recent, window_days, min_transfers)
-        old, revised = (matching(side, days_around(new, 0), alert_key) for side in alerts)
+        in_reach = days_around(new, 0)
+        old = matching(store.read(BOUNCE_ALERTS, months), in_reach, alert_key)
+        revised = matching(bounce_alerts(recent, window_days, min_transfers), in_reach, alert_key)
         revise(store, BOUNCE_ALERTS, old, revised, alert_key)
 
     return drain(bounced_transfers(ledger_feed), output_dir, apply_batch).read(BOUNCE_ALERTS)

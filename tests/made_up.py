@@ -75,7 +75,9 @@ def raw_rows(spark: SparkSession, name: str, columns: str, rows: Iterable[tuple]
 
 def bounces(spark: SparkSession, rows: Iterable[tuple], more_columns: str = "") -> DataFrame:
     """Platform B events of 100, numbered from b0, from loan, day, resolution time and any more."""
-    columns = "b_transaction_id string, loan_id string, posted_date date, resolved_date timestamp_ntz"
+    columns = (
+        "b_transaction_id string, loan_id string, posted_date date, resolved_date timestamp_ntz"
+    )
     numbered = [(f"b{number}", *row) for number, row in enumerate(rows)]
     return frame(spark, columns + (more_columns and f", {more_columns}"), numbered).selectExpr(
         "*",

@@ -60,7 +60,9 @@ def payment(day: str, transaction_id: str | None) -> dict:
 
 
 def charge(day: str) -> dict:
-    return {"transaction_guid": f"b {day}", "loan_guid": "L1", "effective_date": day, "created_at": day}
+    return {
+        "transaction_guid": f"b {day}", "loan_guid": "L1", "effective_date": day, "created_at": day
+    }
 
 
 def test_a_small_merge_reads_its_months_and_writes_only_its_own_rows(spark, tmp_path):

@@ -10,7 +10,9 @@ from tests.made_up import bounces, ledger_line, raw_frame, raw_rows
 
 
 def test_a_profile_counts_nulls_and_whole_row_repeats(spark):
-    merchants = raw_rows(spark, "merchants", "guid macro_industry", [("M1", None)] * 3 + [("M1", "")])
+    merchants = raw_rows(
+        spark, "merchants", "guid macro_industry", [("M1", None)] * 3 + [("M1", "")]
+    )
     assert plain(raw_tables.profile_table(merchants, "merchants")) == [
         ("merchants", "addresses", 4, 4, 2),
         ("merchants", "guid", 4, 0, 2),
@@ -31,13 +33,19 @@ def test_versions_are_compared_with_the_latest_end_before_them(spark):
 
 def test_charges_and_reversals_must_agree_to_the_cent(spark):
     start, later = "2023-01-01", "2024-03-01"
-    lines = [ledger_line("Reversal", start, 10, money_transfer_id=key) for key in ("T1", "T2", None)]
-    lines.append(ledger_line("Reversal", later, 10, money_transfer_id="T3", b_transaction_guid="b1"))
+    lines = [
+        ledger_line("Reversal", start, 10, money_transfer_id=key) for key in ("T1", "T2", None)
+    ]
+    lines.append(
+        ledger_line("Reversal", later, 10, money_transfer_id="T3", b_transaction_guid="b1")
+    )
     on_a = [("T1", start, 10), ("T2", later, 10.01), ("T3", later, 10)]
     reconciled = ledger.charge_ledger_reconciliation(
         raw_frame(spark, "ledger", *lines),
         raw_rows(spark, "charges_a", "money_transfer_id created_at amount", on_a),
-        raw_rows(spark, "charges_b", "transaction_guid created_at effective_amount", [("b1", later, 10)]),
+        raw_rows(
+            spark, "charges_b", "transaction_guid created_at effective_amount", [("b1", later, 10)]
+        ),
         DEFAULTS.history_start,
     )
     assert plain(reconciled, "platform", "match_key", "status") == [
@@ -54,12 +62,16 @@ def test_a_line_is_late_only_after_more_than_a_day(spark):
         ledger_line("Interest Paid", "2024-03-10 09:00", 30, loaded_at="2024-03-11 09:00:00"),
         ledger_line("Interest Paid", "2024-03-04 09:00", 10, loaded_at="2024-03-05 09:00:01"),
     ]
-    weeks = ledger.late_arrival_restatement(raw_frame(spark, "ledger", *lines), DEFAULTS.report_start)
+    weeks = ledger.late_arrival_restatement(
+        raw_frame(spark, "ledger", *lines), DEFAULTS.report_start
+    )
     assert plain(weeks) == [("2024-03-04", "payment", 2, 40, 1, 10, 0.25, "2024-03-11 09:00:00")]
 
 
 def test_ids_link_through_chains_but_not_through_equal_values(spark):
-    rows = [("1", "x", None), ("2", "x", None), ("2", None, "y"), (None, None, "x"), (None, None, None)]
+    rows = [
+        ("1", "x", None), ("2", "x", None), ("2", None, "y"), (None, None, "x"), (None, None, None)
+    ]
     lines = raw_rows(spark, "ledger", "money_transfer_id correlation_guid b_transaction_guid", rows)
     assert plain(ledger.linked_transaction_ids(lines)) == [
         ("A", "x", "A:x", 4),
@@ -71,7 +83,9 @@ def test_ids_link_through_chains_but_not_through_equal_values(spark):
 
 
 def test_shared_ids_and_repeated_ratings_both_inflate_the_report(spark):
-    ids = {"L1": "shared", "L2": "shared", "twice rated": "own", "L3": "plain", "L4": None, "L5": None}
+    ids = {
+        "L1": "shared", "L2": "shared", "twice rated": "own", "L3": "plain", "L4": None, "L5": None
+    }
     rows = [(loan, "2024-03-01", None, key, "NSF", True) for loan, key in ids.items()]
     transactions = bounces(spark, rows, "transaction_id string, pymt_type string, is_nsf boolean")
     ratings = raw_rows(spark, "loan_risk", "loan_guid", [("twice rated",)] * 2)
@@ -92,7 +106,10 @@ def test_only_loans_with_a_b_id_lose_their_other_bounces(spark):
 
 def test_a_platform_a_twin_is_counted_twice(spark):
     on_b = bounces(spark, [("L1", "2024-03-01", None), ("L2", "2024-03-01", None)])
-    twin = on_b.where("loan_id = 'L1'").withColumns({"nsf_source": F.lit("A"), "platform_resolved": F.lit(True)})
+    twin = (
+        on_b.where("loan_id = 'L1'")
+        .withColumns({"nsf_source": F.lit("A"), "platform_resolved": F.lit(True)})
+    )
     doubled = report_rules.double_counted_bounces(on_b.union(twin).union(twin))
     assert plain(doubled) == [("b0", "L1", "2024-03-01", 1, 100, 100, False)]
 

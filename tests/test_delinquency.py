@@ -56,7 +56,9 @@ def test_a_relapse_on_the_last_day_of_a_fully_observed_horizon_counts(spark):
         ("just observed", "2026-01-01", 1, "2026-01-29"),
         ("too recent", "2026-01-01", 1, "2026-01-30"),
     ]
-    episodes = frame(spark, "loan_id string, start_date date, episode_number int, cured_date date", rows)
+    episodes = frame(
+        spark, "loan_id string, start_date date, episode_number int, cured_date date", rows
+    )
     assert plain(relapses.repeat_episode_rate(episodes, DEFAULTS.today, horizons=(30, 60))) == [
         (30, "2025-04-01", 2, 1, 0.5),
         (30, "2026-01-01", 1, 0, 0),
@@ -68,14 +70,18 @@ def test_a_cure_on_the_threshold_day_or_before_the_bounce_counts(spark):
     ends = ["2025-02-27", "2025-03-04 23:59", "2025-03-05", None]
     rows = [("L1", "2025-03-01", end) for end in ends] + [("too recent", "2025-12-31", None)]
     nsfs = bounces(spark, rows).selectExpr("*", "true AS is_first_nsf", "'NSF' AS pymt_type")
-    rates = cure_times.cure_threshold_sensitivity(describe_transactions(nsfs, DEFAULTS), DEFAULTS, (3, 60))
+    rates = cure_times.cure_threshold_sensitivity(
+        describe_transactions(nsfs, DEFAULTS), DEFAULTS, (3, 60)
+    )
     assert plain(rates) == [("2025", True, 3, 4, 2, 0.5, 0.5), ("2025", True, 60, 4, 3, 0.75, 0.75)]
 
 
 def test_percentiles_are_observed_times(spark):
     ends = [f"2024-03-{day:02d}" for day in (1, 3, 4, 5, 6, 7, 8, 9, 10, 27)] + [None]
     events = bounces(spark, [("L1", "2024-03-02", end) for end in ends])
-    assert plain(cure_times.time_to_cure_percentiles(events)) == [("2024-03-01", "B", 10, 6, 4, 8, 25, 25)]
+    assert plain(cure_times.time_to_cure_percentiles(events)) == [
+        ("2024-03-01", "B", 10, 6, 4, 8, 25, 25)
+    ]
 
 
 def test_open_bounces_are_at_risk_until_the_last_complete_day(spark):
@@ -94,7 +100,9 @@ def test_open_bounces_are_at_risk_until_the_last_complete_day(spark):
 
 
 def test_a_bounce_is_overdue_from_day_fifteen_until_its_resolution_day(spark):
-    rows = [("L1", "2023-12-18", "2024-01-03 09:00"), ("never open", "2024-01-02", "2024-01-02 18:00")]
+    rows = [
+        ("L1", "2023-12-18", "2024-01-03 09:00"), ("never open", "2024-01-02", "2024-01-02 18:00")
+    ]
     days = backlog.open_nsf_backlog(bounces(spark, rows), DEFAULTS)
     assert plain(days.where("backlog_date <= '2024-01-03' AND nsf_source = 'B'")) == [
         ("2024-01-01", "B", 0, 1, 100, 0),
@@ -110,9 +118,13 @@ def test_the_worklist_skips_ended_loans_and_plans_that_run_today(spark):
         ("plan starts today", "2026-03-01 17:00", None),
         ("plan to come", "2026-03-02", None),
     ]
-    versions = [("closed", "2026-02-28", "closed", 0, 0), ("plan ended", "2026-01-01", "active", 3, 70)]
+    versions = [
+        ("closed", "2026-02-28", "closed", 0, 0), ("plan ended", "2026-01-01", "active", 3, 70)
+    ]
     rows = [(loan, "2026-02-19", None, True) for loan in ["closed", *(plan[0] for plan in plans)]]
-    rows += [("plan ended", "2026-03-01", None, True), ("plan ended", "2026-01-01", "2026-01-02", True)]
+    rows += [
+        ("plan ended", "2026-03-01", None, True), ("plan ended", "2026-01-01", "2026-01-02", True)
+    ]
     version_columns = "loan_guid dbt_valid_from state final_delinquency outstanding_balance"
     worklist = backlog.collections_worklist(
         bounces(spark, rows, "is_first_nsf boolean"),
@@ -120,7 +132,9 @@ def test_the_worklist_skips_ended_loans_and_plans_that_run_today(spark):
         raw_rows(spark, "payment_plans", "loan_guid start_date end_date", plans),
         DEFAULTS,
     )
-    assert plain(worklist) == [("plan ended", 1, 100, 10, "3-30", 70), ("plan to come", 1, 100, 10, None, None)]
+    assert plain(worklist) == [
+        ("plan ended", 1, 100, 10, "3-30", 70), ("plan to come", 1, 100, 10, None, None)
+    ]
 
 
 def test_the_running_window_holds_twenty_eight_days(spark):
@@ -171,7 +185,9 @@ def test_cash_pays_the_oldest_bounce_first_and_is_not_carried_forward(spark):
         ledger_line("Principal Paid", f"2024-03-{day}", amount, request_type="manual_payments")
         for day, amount in cash.items()
     ]
-    allocated = recoveries.allocate_recoveries(events.union(twin), raw_frame(spark, "ledger", *lines))
+    allocated = recoveries.allocate_recoveries(
+        events.union(twin), raw_frame(spark, "ledger", *lines)
+    )
     assert plain(allocated, "b_transaction_id", "recovered_amount", "recovered_date") == [
         ("b0", 100, "2024-03-10"),
         ("b1", 100, "2024-03-15"),
@@ -182,10 +198,14 @@ def test_cash_pays_the_oldest_bounce_first_and_is_not_carried_forward(spark):
 
 def test_an_instalment_owns_the_attempts_until_the_next_falls_due(spark):
     terms = [("L1", "2023-12-18 15:00", "weekly", 52)]
-    loans = raw_rows(spark, "loans", "loan_guid loan_deposited_at repayment_schedule loan_term", terms)
+    loans = raw_rows(
+        spark, "loans", "loan_guid loan_deposited_at repayment_schedule loan_term", terms
+    )
     ending = [("L1", "settled", "2024-01-22 09:00")]
     snapshots = raw_rows(spark, "loan_snapshots", "loan_guid state dbt_valid_from", ending)
-    ledger = transfers(spark, ("2024-01-01", True), ("2024-01-07 23:59", False), ("2024-01-08", True))
+    ledger = transfers(
+        spark, ("2024-01-01", True), ("2024-01-07 23:59", False), ("2024-01-08", True)
+    )
     due = schedules.instalments_due(loans, snapshots, DEFAULTS)
     assert plain(schedules.track_instalments(due, loans, ledger)) == [
         ("L1", 2, "2024-01-01", 2, 1, "collected", 0),

@@ -126,7 +126,9 @@ def test_odds_ratios_equal_those_of_newtons_method(spark, request, book):
 
 def test_fifty_thousand_industries_each_get_their_odds_ratio(spark):
     others = [f"'alike' AS {factor}" for factor in FACTORS if factor != "industry"]
-    loans = spark.range(50_000).selectExpr(*others, "string(id) AS industry", "id % 2 = 0 AS bounced")
+    loans = (
+        spark.range(50_000).selectExpr(*others, "string(id) AS industry", "id % 2 = 0 AS bounced")
+    )
     ratios = odds_ratios(loans).where("factor = 'industry'")
     # By symmetry, a bounced loan's weight w solves w = 1 / (1 + exp(w)).
     found = ratios.groupBy("bounced_count", F.round(F.ln("odds_ratio"), 5)).count()
@@ -193,7 +195,9 @@ def test_intervals_hold_however_many_loans_are_alike(spark, alike):
     transactions = (
         frame(spark, "nsfs int, cured int", profiles.tolist())
         .selectExpr("*", f"explode(sequence(1, {alike})) AS copy")
-        .selectExpr("*", "concat_ws('-', nsfs, cured, copy) AS loan_id", "explode(sequence(1, nsfs)) n")
+        .selectExpr(
+            "*", "concat_ws('-', nsfs, cured, copy) AS loan_id", "explode(sequence(1, nsfs)) n"
+        )
         .selectExpr("loan_id", "n <= cured AS resolved", "true AS first_nsf", "'A' AS nsf_source")
         .selectExpr("*", "DATE '2024-03-01' AS posted_date", "'2024' AS posted_year")
     )

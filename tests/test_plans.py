@@ -137,7 +137,9 @@ def test_a_crowd_on_one_loan_is_fully_matched_with_one_write_a_round(spark, monk
 
 def effects_of(spark, rows):
     """The effects on bounces and on write-offs, from loan, stratum, plan and later bounce."""
-    episodes = frame(spark, "loan_id string, stratum string, plan string, later_bounce boolean", rows)
+    episodes = frame(
+        spark, "loan_id string, stratum string, plan string, later_bounce boolean", rows
+    )
     episodes = episodes.selectExpr(
         "*",
         "plan IS NOT NULL AS has_plan",
@@ -162,7 +164,9 @@ def alike(report):
 
 
 def made_up_attribution(spark, rows):
-    return frame(spark, "transaction_id string, plan_category string, time_to_payment_plan int", rows)
+    return frame(
+        spark, "transaction_id string, plan_category string, time_to_payment_plan int", rows
+    )
 
 
 def test_repeated_episodes_of_the_same_loans_do_not_narrow_the_interval(spark):
@@ -174,7 +178,9 @@ def test_repeated_episodes_of_the_same_loans_do_not_narrow_the_interval(spark):
 
 def test_ineligible_and_ended_controls_leave_no_effect_at_zero(spark):
     # In the first two groups every other loan bounces again; in the next two all do; then none.
-    groups = {"planned": "03-03", "control": "03-03", "open": None, "slow": "03-20", "ended": "03-03"}
+    groups = {
+        "planned": "03-03", "control": "03-03", "open": None, "slow": "03-20", "ended": "03-03"
+    }
     loans = {f"{name} {n}": day and f"2024-{day}" for name, day in groups.items() for n in range(4)}
     again = [loan for loan in loans if loan[0] in "os" or (loan[0] in "pc" and loan[-1] in "01")]
     starts = made_up_nsfs(spark, [(loan, loan, "2024-03-01", day) for loan, day in loans.items()])

@@ -24,7 +24,8 @@ def test_the_book_takes_the_newest_version_in_force_at_midnight(spark):
         ("L2", "2026-02-28", None, "2026-02-28", None),
     ]
     snapshots = raw_rows(spark, "loan_snapshots", f"{VALIDITY} final_delinquency", versions)
-    assert plain(book.month_end_loan_book(snapshots, DEFAULTS), "loan_id", "month_end", "stage") == [
+    loans = book.month_end_loan_book(snapshots, DEFAULTS)
+    assert plain(loans, "loan_id", "month_end", "stage") == [
         ("L1", "2024-01-31", "current"),
         ("L1", "2024-02-29", "31-60"),
         ("L1", "2024-03-31", "current"),
@@ -49,7 +50,9 @@ def test_reconciliation_sums_negative_balances_but_does_not_count_them(spark):
     versions = [("L1", "2024-03-03", None, None, 100), ("L2", "2024-03-01", "2024-03-03", None, -5)]
     snapshots = raw_rows(spark, "loan_snapshots", f"{VALIDITY} outstanding_balance", versions)
     stated = [("2024-02-25", None), ("2024-03-03", 90), ("2024-03-03", 120)]
-    portfolio = raw_rows(spark, "portfolio_snapshots", "as_of_date total_outstanding_balance", stated)
+    portfolio = raw_rows(
+        spark, "portfolio_snapshots", "as_of_date total_outstanding_balance", stated
+    )
     assert plain(book.portfolio_reconciliation(snapshots, portfolio)) == [
         ("2024-02-25", None, 0, 0, None),
         ("2024-03-03", 120, 95, 1, 25),
@@ -57,7 +60,9 @@ def test_reconciliation_sums_negative_balances_but_does_not_count_them(spark):
 
 
 def test_months_on_book_are_calendar_months_and_never_negative(spark):
-    funded = [("early", "2026-01-31", 10), ("next day", "2026-01-31", 30), ("never", "2026-01-01", 60)]
+    funded = [
+        ("early", "2026-01-31", 10), ("next day", "2026-01-31", 30), ("never", "2026-01-01", 60)
+    ]
     loans = raw_rows(spark, "loans", "loan_guid loan_deposited_at principal_amount", funded)
     events = bounces(spark, [("early", "2025-11-01", None), ("next day", "2026-02-01", None)])
     assert plain(vintages.origination_vintage_curve(loans, events, DEFAULTS)) == [
@@ -105,7 +110,11 @@ def test_a_renewal_sees_only_what_was_true_at_its_funding(spark):
     noon = "2024-06-01 12:00"
     funded = [("old", "M1", "2024-01-01"), ("new", "M1", noon), ("twin", "M1", noon)]
     loans = raw_rows(spark, "loans", "loan_guid merchant_guid loan_deposited_at", funded)
-    rows = [("old", "2024-05-01", noon), ("old", "2024-05-31", f"{noon}:01"), ("old", "2024-06-01", None)]
+    rows = [
+        ("old", "2024-05-01", noon),
+        ("old", "2024-05-31", f"{noon}:01"),
+        ("old", "2024-06-01", None),
+    ]
     versions = [
         ("old", "2024-01-01", None, "2024-01-01", 900),
         ("old", "2024-05-01", noon, "2024-05-01", 400),
@@ -113,7 +122,9 @@ def test_a_renewal_sees_only_what_was_true_at_its_funding(spark):
     ]
     snapshots = raw_rows(spark, "loan_snapshots", f"{VALIDITY} outstanding_balance", versions)
     review = renewals.renewal_risk_review(loans, bounces(spark, rows), snapshots, DEFAULTS)
-    assert plain(review) == [(loan, "M1", 1, 2, "2024-05-31", 1, 100, 400) for loan in ("new", "twin")]
+    assert plain(review) == [
+        (loan, "M1", 1, 2, "2024-05-31", 1, 100, 400) for loan in ("new", "twin")
+    ]
 
 
 def test_ties_in_a_rating_count_half_and_drift_is_against_all_earlier_quarters(spark):
