@@ -97,8 +97,8 @@ def _compute_groups(
     described = materialize(blocking.describe_sets(corpus, shingler))
     sets = materialize(
         described.where("size > 0")
-        .groupBy("digest", "owner", "size", "common")
-        .agg(F.min(F.struct(*ROW_KEY)).alias("node"))
+        .groupBy("digest", "owner", "size")
+        .agg(F.min(F.struct(*ROW_KEY)).alias("node"), F.any_value("common").alias("common"))
         .withColumn("weight", F.least(F.col("size") + _WEIGHT_PER_SET, F.lit(tile_shingles // 4)))
     )
     blocks = (

@@ -93,6 +93,13 @@ def test_crowded_blocks_in_tiny_tiles_lose_no_link(scattered_spark):
     assert_same_bag(results(grouped, *COLUMNS), brute_force(documents))
 
 
+def test_copies_made_of_many_common_passages_get_one_row_each(spark):
+    draw, passages = random.Random(2), [prose(("common", n), 12) for n in range(30)]
+    texts = [" ".join(draw.sample(passages, 20)) for _ in range(500)]
+    grouped = group_near_duplicates(frame(spark, enumerate(texts * 4)))
+    assert sorted(results(grouped, "doc_id", "component_id")) == [(n, n % 500) for n in range(2000)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose("kept", 100)
     documents = [(2, text), (2, text), (3, edited(text, 1, 1)), (None, text), (4, ""), (5, None)]
