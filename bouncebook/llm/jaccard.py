@@ -101,12 +101,14 @@ def _compute_groups(
         .agg(F.min(F.struct(*ROW_KEY)).alias("node"), F.any_value("common").alias("common"))
         .withColumn("weight", F.least(F.col("size") + _WEIGHT_PER_SET, F.lit(tile_shingles // 4)))
     )
+    memberships = materialize(blocking.block_members(corpus, sets, shingler, threshold))
     blocks = (
-        blocking.block_members(corpus, sets, shingler, threshold)
-        .withColumn("tiles", F.ceil(F.col("block_weight") / tile_shingles))
+        memberships.withColumn("tiles", F.ceil(F.col("block_weight") / tile_shingles))
         .groupBy("node.doc", "node.variant", "weight")
         .agg(F.collect_list(F.struct("home", "tiles")).alias("blocks"))
     )
+    if memberships.count() <= _MAX_BROADCAST_KEYS:
+        blocks = F.broadcast(blocks)
     members = materialize(corpus.distinct_texts().join(blocks, ROW_KEY)).select(
         *ROW_KEY, F.struct(*ROW_KEY).alias("component"), "weight", "text", F.inline("blocks")
     )
