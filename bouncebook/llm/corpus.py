@@ -57,6 +57,10 @@ class Corpus:
         joined = self.documents.join(results.select(F.struct("*").alias(helper)), same_row, how)
         return joined.withColumns(fields).drop(helper)
 
+    def attach_lists(self, results: DataFrame) -> DataFrame:
+        """``attach`` for long lists, whose small files must not get them broadcast."""
+        return self.attach(results.hint("merge"))
+
     def _variant(self) -> Column:
         if not self.ids_repeat:
             return F.lit(0).cast("long")

@@ -99,7 +99,7 @@ def remove_repeated_windows(
     kept = unused_name(documents, "kept")
     schema = f"{kept} binary, n_words long, n_removed long"
     cut = tasks.with_text_columns(
-        corpus.attach(materialize(found)), _cut_out, schema, F.col(helper)
+        corpus.attach_lists(materialize(found)), _cut_out, schema, F.col(helper)
     )
     return cut.withColumn("text", F.coalesce(F.col(kept).cast("string"), "text")).drop(helper, kept)
 

@@ -79,7 +79,7 @@ def remove_repeated_bytes(
         spans = _repeated_spans(every_row, each_once, anchors, plan)
         return spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias(helper))
 
-    marked = corpus.attach(materialize_result(spark, spans_by_document))
+    marked = corpus.attach_lists(materialize_result(spark, spans_by_document))
     schema = "removed_spans array<struct<start: long, stop: long>>, kept binary"
     return tasks.with_text_columns(marked, _cut_out, schema, F.col(helper)).drop(helper)
 
@@ -142,7 +142,7 @@ def _contested_segments(kinds: DataFrame, texts: DataFrame) -> DataFrame:
     )
     content = F.substring("text", F.col("start") - F.col("origin") + 1, F.col("size"))
     return (
-        texts.join(wanted, _TEXT_KEY)
+        texts.join(wanted.hint("merge"), _TEXT_KEY)
         .select(*_TEXT_KEY, "text", F.inline("wanted"))
         .select(
             *ROW_KEY,
