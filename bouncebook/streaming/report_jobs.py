@@ -56,11 +56,8 @@ def maintain_flagged_events(
     ``sources`` gives the ledger, the resolution notes and the loan versions, which are read whole.
     """
     feeds = {"charges_a": charges_a_feed, "charges_b": charges_b_feed}
-
-    def open_table(name: str) -> DataFrame:
-        return materialize(event_lines(sources[name])) if name == "ledger" else sources[name]
-
-    whole, read_whole = Sources(open_table), ("ledger", "charge_details_b", "loan_snapshots")
+    whole = sources.replacing({"ledger": materialize(event_lines(sources["ledger"]))})
+    read_whole = ("ledger", "charge_details_b", "loan_snapshots")
 
     def restate(store: TableStore) -> None:
         stored.store_bounces(store, whole.replacing(_received(store, feeds)), settings)
