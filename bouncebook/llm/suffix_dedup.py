@@ -21,7 +21,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bouncebook.llm import arrays, parcels, tasks
@@ -36,6 +36,9 @@ _TEXT_KEY = [*ROW_KEY, "origin"]
 _SPANS = "doc long, variant long, start int, stop int"
 _SEPARATOR, _FIRST_BYTE = 1, 2
 
+# Anchors within this many window lengths of one text count as close together.
+_NEARBY = 16
+
 
 @dataclass(frozen=True)
 class _Plan:
@@ -108,16 +111,12 @@ def _repeated_spans(
     )
     copies = segments.join(kinds.where("copies > 1"), ["anchor", "digest"], "left_semi")
 
-    contested = materialize(_contested_segments(kinds, each_once))
+    contested = materialize(_with_text(_contested_stretches(kinds, plan), each_once))
     crowded = (F.col("load") > plan.shard_bytes // 4) & F.lit(len(anchors) > 1)
     size, crowded_count = contested.agg(F.sum("size"), F.count_if(crowded)).first()
     shards = parcels.bucket_count(texts.sparkSession, size or 0, plan.shard_bytes, least=1)
-    calm = (
-        contested.where(~crowded).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    )
-    calm = (
-        calm.select("shard", *_TEXT_KEY, "text").repartitionById(shards, F.col("shard").cast("int"))
-    )
+    shard = F.pmod(F.hash("route"), F.lit(shards))
+    calm = contested.where(~crowded).repartitionById(shards, shard).select(*_TEXT_KEY, "text")
     spans = tasks.map_partitions(calm, partial(_search_shard, plan), _SPANS)
     if crowded_count:
         rest = contested.where(crowded).select(*_TEXT_KEY, "text")
@@ -125,33 +124,50 @@ def _repeated_spans(
     return spans.unionByName(copies.select(spans.columns))
 
 
-def _contested_segments(kinds: DataFrame, texts: DataFrame) -> DataFrame:
-    """One of each kind of segment, as a text, for the anchors where a window is still undecided."""
-    size = F.col("stop") - F.col("start")
-    loads = (
+def _contested_stretches(kinds: DataFrame, plan: _Plan) -> DataFrame:
+    """One segment of each kind, for the anchors where a window is still undecided.
+
+    Light anchors that first occur close together take the same ``route`` to a shard. Consecutive
+    segments, which overlap by nearly a window, can then be joined and their overlap sorted once.
+    """
+    load = F.sum(F.col("stop") - F.col("start"))
+    first_seen = F.min(F.struct(*_TEXT_KEY, F.floor(F.col("start") / (_NEARBY * plan.window))))
+    is_light = load * _NEARBY < plan.shard_bytes // 2
+    routes = (
         kinds.groupBy("anchor")
-        .agg(F.sum(size).alias("load"), F.sum("places").alias("n"), F.min("copies").alias("fewest"))
-        .where("n > 1 AND fewest = 1")
+        .agg(
+            load.alias("load"),
+            F.when(is_light, F.xxhash64(first_seen)).otherwise(F.col("anchor")).alias("route"),
+            F.expr("sum(places) > 1 AND min(copies) = 1 AS undecided"),
+        )
+        .where("undecided")
+    )
+    in_order = Window.partitionBy(*_TEXT_KEY).orderBy("start")
+    follows_on = (F.lag("route").over(in_order) == F.col("route")) & (
+        F.lag("stop").over(in_order) == F.col("start") + plan.window - 1
     )
-    wanted = (
-        kinds.join(loads, "anchor")
-        .groupBy(*_TEXT_KEY)
+    return (
+        kinds.join(routes, "anchor")
+        .withColumn("opens", ~follows_on.eqNullSafe(True))
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy(*_TEXT_KEY, "stretch", "route")
         .agg(
-            F.collect_list(F.struct("anchor", "load", "start", size.alias("size"))).alias("wanted")
+            F.max("load").alias("load"),
+            F.min("start").alias("start"),
+            (F.max("stop") - F.min("start")).alias("size"),
         )
     )
+
+
+def _with_text(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stretches as texts of their own."""
+    wanted = F.collect_list(F.struct("route", "load", "start", "size")).alias("wanted")
     content = F.substring("text", F.col("start") - F.col("origin") + 1, F.col("size"))
     return (
-        texts.join(wanted.hint("merge"), _TEXT_KEY)
+        texts.join(stretches.groupBy(*_TEXT_KEY).agg(wanted).hint("merge"), _TEXT_KEY)
         .select(*_TEXT_KEY, "text", F.inline("wanted"))
-        .select(
-            *ROW_KEY,
-            F.col("start").alias("origin"),
-            content.alias("text"),
-            "anchor",
-            "load",
-            "size",
-        )
+        .withColumns({"origin": F.col("start"), "text": content})
+        .drop("start")
     )
 
 
