@@ -25,6 +25,7 @@ from bouncebook.llm import arrays, parcels, tasks
 from bouncebook.llm.corpus import Corpus
 from bouncebook.llm.rtree import similar
 from bouncebook.llm.text import Texts
+from bouncebook.operators.joins import lookup
 from bouncebook.runtime.scratch import materialize
 
 _MAX_COMMON_SHINGLES = 1 << 20
@@ -120,7 +121,8 @@ def block_members(
         F.sum("weight").alias("block_weight"),
     )
     has_partner = similar(reach, size + F.col("least_partner"), threshold)
-    return prefixes.join(blocks, "home").where("block_weight > weight").where(has_partner)
+    members = lookup(prefixes, blocks, ["home"], "inner")
+    return members.where("block_weight > weight").where(has_partner)
 
 
 def _level(counts: np.ndarray) -> np.ndarray:

@@ -24,6 +24,7 @@ from bouncebook.llm.corpus import LAST_ID, ROW_KEY, Corpus
 from bouncebook.llm.rtree import CountVectorTree
 from bouncebook.llm.text import chunks
 from bouncebook.operators.components import connected_components
+from bouncebook.operators.joins import lookup
 from bouncebook.operators.ranking import keep_first
 from bouncebook.runtime.scratch import materialize, materialize_result
 
@@ -158,7 +159,7 @@ def _cells(members: DataFrame, tile_shingles: int) -> DataFrame:
     row = F.sequence(_lot(2, "rows") * columns, (_lot(2, "rows") + 1) * columns - 1)
     column = F.sequence(_lot(3, "columns"), cells - 1, columns)
     own = F.when(F.col("component") == F.col("largest"), row).otherwise(F.array_union(row, column))
-    return members.join(grids, "home").withColumn("tile", F.explode(own))
+    return lookup(members, grids, ["home"], "inner").withColumn("tile", F.explode(own))
 
 
 def _join_tile(width: int, threshold: Fraction, batches: tasks.Batches) -> Iterator[tasks.Columns]:

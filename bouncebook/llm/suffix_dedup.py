@@ -29,6 +29,7 @@ from bouncebook.llm.corpus import ROW_KEY, Corpus, unused_name
 from bouncebook.llm.induced_sort import sorted_suffixes
 from bouncebook.llm.spill import BucketQueue, Workspace
 from bouncebook.llm.text import Texts, covered
+from bouncebook.operators.joins import lookup
 from bouncebook.runtime.scratch import materialize, materialize_result, shared_folder
 
 # A text is a document, or the part of one that begins at byte ``origin``.
@@ -101,7 +102,7 @@ def _repeated_spans(
         tasks.map_partitions(texts, partial(_segments, plan.window, anchors[0]), schema)
     )
     recurring = segments.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1")
-    segments = materialize(segments.join(recurring, "anchor", "left_semi"))
+    segments = materialize(lookup(segments, recurring, ["anchor"], "left_semi"))
     kinds = materialize(
         segments.groupBy("anchor", "places", "digest")
         .agg(
@@ -147,7 +148,7 @@ def _contested_stretches(kinds: DataFrame, plan: _Plan) -> DataFrame:
         F.lag("stop").over(in_order) == F.col("start") + plan.window - 1
     )
     return (
-        kinds.join(routes, "anchor")
+        lookup(kinds, routes, ["anchor"], "inner")
         .withColumn("opens", ~follows_on.eqNullSafe(True))
         .withColumn("stretch", F.count_if("opens").over(in_order))
         .groupBy(*_TEXT_KEY, "stretch", "route")
