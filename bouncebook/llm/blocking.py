@@ -53,7 +53,11 @@ def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
 
 
 def fit_shingler(corpus: Corpus, width: int) -> Broadcast:
-    """Find the most common shingles, about a million at most, and broadcast them."""
+    """Find and broadcast the common shingles.
+
+    A text has no more shingles than bytes, so about a million at most can reach the threshold.
+    """
+    least = max(_COMMON_IN_ALL, corpus.size // _MAX_COMMON_SHINGLES + 1)
     texts = corpus.texts().select("text")
     common = (
         tasks.map_partitions(
@@ -61,9 +65,7 @@ def fit_shingler(corpus: Corpus, width: int) -> Broadcast:
         )
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"), F.min("home").alias("home"))
-        .where(F.col("n") >= _COMMON_IN_ALL)
-        .orderBy(F.desc("n"), "shingle")
-        .limit(_MAX_COMMON_SHINGLES)
+        .where(F.col("n") >= least)
         .toArrow()
     )
     shingles, counts, homes = (column.to_numpy() for column in common.columns)
@@ -91,7 +93,7 @@ def block_members(
     ``block_weight`` bounds the summed weights of the block's members.
     """
     spark = sets.sparkSession
-    buckets = parcels.bucket_count(spark, corpus.size(), _TEXT_BYTES_PER_BUCKET)
+    buckets = parcels.bucket_count(spark, corpus.size, _TEXT_BYTES_PER_BUCKET)
     sent = tasks.map_partitions(
         corpus.texts().select("text"),
         partial(_send, shingler, buckets),

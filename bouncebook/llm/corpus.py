@@ -1,6 +1,7 @@
 """Keys by which results that went through a shuffle find their document again."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,7 @@ class Corpus:
         """The same with one row per key."""
         return self.texts().distinct() if self.ids_repeat else self.texts()
 
+    @cached_property
     def size(self) -> int:
         """The bytes of all texts together."""
         return self.texts().agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -107,8 +107,11 @@ def remove_repeated_windows(
 def _plan_routing(
     corpus: Corpus, window_words: int, minimiser_words: int, bucket_bytes: int
 ) -> _Routing:
-    """Count each bucket's load, and split those with twice their share or more."""
-    size, none = corpus.size(), np.zeros(0, np.int64)
+    """Count each bucket's load, and split those with twice their share or more.
+
+    Beyond two million buckets that bar rises, so that about a million at most are broadcast.
+    """
+    size, none = corpus.size, np.zeros(0, np.int64)
     buckets = parcels.bucket_count(corpus.documents.sparkSession, size, bucket_bytes)
     routing = _Routing(window_words, minimiser_words, buckets, none, none)
     crowded = (
@@ -117,9 +120,7 @@ def _plan_routing(
         )
         .groupBy("bucket")
         .agg(F.floor(F.sum("n") / (size // buckets + 1)).alias("shares"))
-        .where("shares >= 2")
-        .orderBy(F.desc("shares"), "bucket")
-        .limit(min(buckets, _MAX_CROWDED_BUCKETS))
+        .where(F.col("shares") >= max(2, buckets / _MAX_CROWDED_BUCKETS))
         .toArrow()
         .sort_by("bucket")
     )

@@ -116,9 +116,9 @@ def _repeated_spans(
     crowded = (F.col("load") > plan.shard_bytes // 4) & F.lit(len(anchors) > 1)
     size, crowded_count = contested.agg(F.sum("size"), F.count_if(crowded)).first()
     shards = parcels.bucket_count(texts.sparkSession, size or 0, plan.shard_bytes, least=1)
-    shard = F.pmod(F.hash("route"), F.lit(shards))
-    calm = contested.where(~crowded).repartitionById(shards, shard).select(*_TEXT_KEY, "text")
-    spans = tasks.map_partitions(calm, partial(_search_shard, plan), _SPANS)
+    shard = F.pmod(F.xxhash64("route"), F.lit(shards)).alias("shard")
+    calm = contested.where(~crowded).select(shard, *_TEXT_KEY, "text")
+    spans = tasks.map_groups(calm, ["shard"], partial(_search_shard, plan), _SPANS)
     if crowded_count:
         rest = contested.where(crowded).select(*_TEXT_KEY, "text")
         spans = spans.unionByName(_repeated_spans(rest, rest, anchors[1:], plan))
@@ -243,7 +243,7 @@ def _search_shard(plan: _Plan, batches: tasks.Batches) -> Iterator[tasks.Columns
 
 def _load_shard(workspace: Workspace, batches: tasks.Batches) -> tuple[np.ndarray, np.ndarray]:
     """The segments as one text with separators and a final 0, and their keys and sizes."""
-    segments = [np.zeros((0, len(_TEXT_KEY) + 1), np.int64)]
+    segments = []
     with BucketQueue(workspace, np.uint16, 1) as arrived:
         length = 0
         for rows, texts in tasks.text_chunks(batches):
