@@ -192,17 +192,33 @@ def _outranked(kmers: pa.RecordBatch) -> np.ndarray:
     return docs > least[coded.indices.to_numpy()]
 
 
+def _settled_spans(kmers: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """Repeated super-k-mers in reading order, joined where they touch and without their words.
+
+    Any bucket can pass such a span on, so they are dealt out evenly.
+    """
+    doc, variant, start, length = (kmers[name].to_numpy() for name in _NUMBERS)
+    stop = start + length
+    touches = (np.roll(start, 1) < start) & (start <= np.roll(stop, 1))
+    edges = arrays.runs(doc, variant, np.cumsum(~touches))
+    firsts, lasts = edges[:-1], edges[1:] - 1
+    no_words = pa.repeat(pa.scalar(b"", pa.large_binary()), len(firsts))
+    bucket = (arrays.mix(doc[firsts].view(np.uint64)) % buckets).view(np.int64)
+    span = doc[firsts], variant[firsts], start[firsts], stop[lasts] - start[firsts]
+    return pa.record_batch([*span, no_words, bucket], schema=kmers.schema)
+
+
 def _send(routing: Broadcast, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """Parcels of super-k-mers by bucket. Those known to be repeats go without their words."""
+    """Parcels of super-k-mers by bucket."""
     pieces = (_super_kmers(routing.value, *chunk) for chunk in tasks.text_chunks(batches))
     for delivery in tasks.gather(pieces, lambda piece: piece.nbytes, _BYTES_PER_DELIVERY):
         kmers = pa.concat_batches(delivery)
         delivery.clear()
-        order = pc.sort_indices(kmers["bucket"]).to_numpy()
-        words = Texts.from_arrow(
-            kmers["words"].take(pa.array(order, mask=_outranked(kmers)[order]))
-        )
-        buckets, *numbers = (kmers[name].to_numpy()[order] for name in ["bucket", *_NUMBERS])
+        outranked = _outranked(kmers)
+        settled = _settled_spans(kmers.filter(outranked), routing.value.buckets)
+        kmers = pa.concat_batches([kmers.filter(~outranked), settled]).sort_by("bucket")
+        words = Texts.from_arrow(kmers["words"])
+        buckets, *numbers = (kmers[name].to_numpy() for name in ["bucket", *_NUMBERS])
         numbers.append(np.diff(words.offsets).astype(np.int32))
         edges = arrays.runs(buckets)
         yield buckets[edges[:-1]], [
@@ -226,7 +242,8 @@ def _count_bucket(window_words: int, batches: tasks.Batches) -> Iterator[tasks.C
         doc, variant, start, length = (kmers[name].to_numpy()[settled] for name in _NUMBERS)
         yield doc, variant, start, start + length
         held = [kmers.filter(~settled)]
-    yield _repeated_windows(held[0], window_words)
+    if len(held[0]):
+        yield _repeated_windows(held[0], window_words)
 
 
 def _repeated_windows(kmers: pa.RecordBatch, width: int) -> tasks.Columns:
