@@ -27,6 +27,7 @@ from bouncebook.runtime.scratch import materialize
 ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, doc_tokens long, ids binary, sequence_id long, offset long"
+_BYTES_PER_ENCODING = 5 << 20
 _PARTITIONS_PER_MERGE = 16
 _MERGED = 1 << 62
 
@@ -173,7 +174,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 def _tokenized(definition: str, end_id: int, batches: tasks.Batches) -> Iterator[Piece]:
     end = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
-        for rows, texts in chunks(batch["text"], 4 << 20):
+        for rows, texts in chunks(batch["text"], _BYTES_PER_ENCODING):
             encoded = shared_encoder(definition).encode(texts)
             for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
                 yield Piece(doc_id, 0, len(ids) + 1, ids.tobytes() + end)

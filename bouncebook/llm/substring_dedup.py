@@ -29,7 +29,7 @@ from bouncebook.llm.text import NOT_SPACE, Texts, Words, chunks, covered
 from bouncebook.runtime.scratch import materialize
 
 _MAX_CROWDED_BUCKETS = 1 << 20
-_BYTES_PER_DELIVERY = 24 << 20
+_BYTES_PER_DELIVERY = 16 << 20
 _NUMBERS = {"doc": np.int64, "variant": np.int64, "start": np.int32, "length": np.int32}
 
 

@@ -17,6 +17,8 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Iterable
 Item = TypeVar("Item")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = [
@@ -27,7 +29,15 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    ship_library(rows.sparkSession)
+    """Ready the session for Python tasks, and give the Arrow form of their result's schema.
+
+    A batch of texts is held several times over on its way to Python, outside the JVM's heap. So
+    unless the session says how large batches may be, they are made smaller than Spark's default.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
