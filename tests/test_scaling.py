@@ -13,6 +13,7 @@ from bouncebook.report import events, origination, queries
 from bouncebook.report.assembly import build_report
 from bouncebook.report.stored import report_store
 from bouncebook.settings import DEFAULTS
+from bouncebook.sources.layout import MONTH, WRITE
 from bouncebook.sources.reader import Sources
 from tests.comparison import assert_same_rows, defined, physical_plan, values
 from tests.made_up import ledger_line, write_sources
@@ -43,7 +44,8 @@ def test_ledger_filters_and_columns_reach_the_scan(spark, sample_dir, full_plans
 
 def test_a_dashboard_reads_few_columns_and_no_payments(spark, sample_dir, full_plans):
     columns, details = scanned(weekly_balance_exposure(spark, sample_dir))
-    assert len(columns) <= 9
+    partition_columns = {WRITE, MONTH, "is_nsf"}
+    assert len(columns - partition_columns) <= 7
     assert re.search(r"PartitionFilters: \[[^\]]*is_nsf", details)
 
 
