@@ -72,7 +72,9 @@ def map_partitions(
     arrow_schema = _prepare(rows, schema)
 
     def per_partition(batches: Batches) -> Batches:
-        return (_batch(columns, arrow_schema) for columns in function(batches))
+        yield from (_batch(columns, arrow_schema) for columns in function(batches))
+        # The worker lives on, and would keep this task's peak on top of what the next one needs.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(per_partition, schema)
 
