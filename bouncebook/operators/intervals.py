@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bouncebook.operators.joins import lookup, lookup_repeated
+from bouncebook.operators.joins import crowded_keys, lookup, lookup_repeated
 from bouncebook.operators.ranking import SortOrder, keep_first, sort_columns
 from bouncebook.runtime.scratch import materialize
 
@@ -21,6 +21,12 @@ from bouncebook.runtime.scratch import materialize
 _BUCKET_DAYS = 64
 _BUCKET = "_bucket"
 
+# The most spans of one key that are sent to one task without being thinned out first.
+_SPANS_PER_TASK = 10_000
+
+# The most rows in the broadcast table of the days that are asked for. It must be a power of two.
+_SLOTS = 1 << 20
+
 # The first and last day of the time in which most days lie. It affects only speed.
 Period = tuple[date, date]
 
@@ -30,11 +36,41 @@ def _bucket_of(day: str) -> str:
     return f"int(floor(unix_date({day}) / {_BUCKET_DAYS}))"
 
 
+def _has_bit(day: str) -> str:
+    """SQL for whether a piece in the bucket of a day covers that day."""
+    return f"bit_get(_days, pmod(unix_date({day}), {_BUCKET_DAYS})) = 1"
+
+
 def _usable(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The spans that have a key and cover at least one day."""
     return spans.dropna(subset=list(keys)).where("first_day <= coalesce(last_day, first_day)")
 
 
+def _asked_for(
+    pieces: DataFrame, bits: str, bucketed: DataFrame, keys: Sequence[str], day: str
+) -> DataFrame:
+    """Drop, without shuffling them, most pieces whose ``bits`` hold no day of a ``bucketed`` row.
+
+    Keys and buckets are hashed into a fixed number of slots, each with the days asked of it. A
+    shared slot can only keep a piece too many, which the join that follows ignores.
+    """
+    hashed = ", ".join([*[f"string(`{key}`)" for key in keys], _BUCKET])
+    slot = f"(xxhash64({hashed}) & {_SLOTS - 1})"
+    asked = bucketed.groupBy(F.expr(f"{slot} AS _slot")).agg(
+        F.expr(f"bit_or(shiftleft(1L, pmod(unix_date({day}), {_BUCKET_DAYS}))) AS _asked")
+    )
+    is_asked = F.expr(f"{slot} = _slot AND ({bits} & _asked) <> 0")
+    return pieces.join(F.broadcast(asked), is_asked, "left_semi")
+
+
+def _bits_of_span() -> str:
+    """SQL for the bits of a span's days, with all its buckets laid over each other."""
+    length = "datediff(last_day, first_day) + 1"
+    run, start = f"~shiftleft(-1L, {length})", f"pmod(unix_date(first_day), {_BUCKET_DAYS})"
+    wrapped = f"shiftleft({run}, {start}) | shiftrightunsigned({run}, {_BUCKET_DAYS} - {start})"
+    return f"if({length} < {_BUCKET_DAYS}, {wrapped}, -1L)"
+
+
 def join_covering(
     rows: DataFrame,
     spans: DataFrame,
@@ -42,11 +78,13 @@ def join_covering(
     day: str,
     period: Period,
     how: str = "inner",
+    few_rows: bool = False,
 ) -> DataFrame:
     """Pair each row with every span of its key that covers its ``day``. Null keys match nothing.
 
     Days outside the ``period`` share its first or last bucket, so a span that runs to the year 9999
-    costs no more than one that ends today.
+    costs no more than one that ends today. ``few_rows`` says that most spans cover no row; the rows
+    are then read once more, to leave those spans out of the shuffle.
     """
     first, last = (_bucket_of(f"DATE '{bound.isoformat()}'") for bound in period)
 
@@ -56,9 +94,11 @@ def join_covering(
     buckets = F.sequence(bucket("first_day"), bucket("last_day"))
     pieces = _usable(spans, keys).withColumn(_BUCKET, F.explode(buckets))
     covers = f"first_day <= {day} AND (last_day IS NULL OR {day} <= last_day)"
+    bucketed = rows.withColumn(_BUCKET, bucket(day))
+    if few_rows:
+        pieces = _asked_for(pieces, _bits_of_span(), bucketed, keys, day)
     # Spark's size estimate overlooks the explode, so it must not choose a broadcast by it.
-    bucketed = rows.withColumn(_BUCKET, bucket(day)).hint("merge")
-    joined = lookup_repeated(bucketed, pieces, [*keys, _BUCKET], how, covers)
+    joined = lookup_repeated(bucketed.hint("merge"), pieces, [*keys, _BUCKET], how, covers)
     return joined.drop(_BUCKET, "first_day", "last_day")
 
 
@@ -114,6 +154,11 @@ def cut_short_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _as_pieces(_usable(spans, keys).withColumn(_BUCKET, F.expr(buckets)))
 
 
+def pieces_near(pieces: DataFrame, rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """The pieces that have the key and ``day`` of one of the ``rows``, and a few more."""
+    return _asked_for(pieces, "_days", rows.withColumn(_BUCKET, F.expr(_bucket_of(day))), keys, day)
+
+
 def _as_pieces(bucketed: DataFrame) -> DataFrame:
     opens = f"{_BUCKET} * {_BUCKET_DAYS}"
     starts, ends = (f"unix_date({day}) - {opens}" for day in ("first_day", "last_day"))
@@ -144,8 +189,20 @@ class SpanIndex:
         days: DataFrame,
         period: Period | None = None,
     ) -> "SpanIndex":
-        """Give each day to the first span, by ``preference``, that covers it."""
-        return cls.of_best_pieces(_cut_into_pieces(spans, keys, days, period), keys, preference)
+        """Give each day to the first span, by ``preference``, that covers it.
+
+        The pieces of an ordinary key are brought together once, for both steps of
+        ``of_best_pieces``. Only those of a crowded key take a shuffle for each step.
+        """
+        pieces, key = _cut_into_pieces(spans, keys, days, period), keys[0]
+        crowded = crowded_keys(spans, key, _SPANS_PER_TASK)
+        if crowded is None:
+            return cls.of_best_pieces(pieces.repartition(key), keys, preference)
+        few, many = (lookup(pieces, crowded, [key], how) for how in ("left_anti", "left_semi"))
+        few, many = (
+            cls.of_best_pieces(part, keys, preference) for part in (few.repartition(key), many)
+        )
+        return cls(few.pieces.unionByName(many.pieces), keys)
 
     @classmethod
     def of_best_pieces(
@@ -185,15 +242,33 @@ class SpanIndex:
         """The same index, computed now so that several lookups can share it."""
         return replace(self, pieces=materialize(self.pieces))
 
+    def near(self, rows: DataFrame, day: str) -> "SpanIndex":
+        """A smaller index that gives the same answers for these ``rows``."""
+        return replace(self, pieces=pieces_near(self.pieces, rows, self.keys, day))
+
     def attach(self, rows: DataFrame, day: str, how: str = "left") -> DataFrame:
         """Add the columns of the span that has each row's key and ``day``."""
         return self._join(rows, self.keys, day, how)
 
+    def attach_daily(self, rows: DataFrame, day: str) -> DataFrame:
+        """``attach`` for rows of which a key has at most one a day.
+
+        The calendar then bounds both sides of a key, so they meet on the key alone. The result
+        stays partitioned by it, and a further join on the key needs no shuffle.
+        """
+        renamed = {key: f"_right_{key}" for key in self.keys}
+        same_key = " AND ".join(f"`{left}` = `{right}`" for left, right in renamed.items())
+        place = f"unix_date({day}) - {_BUCKET} * {_BUCKET_DAYS}"
+        covers = f"{same_key} AND {place} >= 0 AND {place} < {_BUCKET_DAYS} AND {_has_bit(day)}"
+        pieces = self.pieces.withColumnsRenamed(renamed)
+        joined = rows.repartition(*self.keys).join(pieces, F.expr(covers), "left")
+        return joined.drop(*renamed.values(), _BUCKET, "_days")
+
     def on_days(self, days: DataFrame) -> DataFrame:
         """One row per distinct day and key with a span on it. The calendar bounds the broadcast."""
         return self._join(F.broadcast(days.distinct()), [], days.columns[0], "inner")
 
     def _join(self, rows: DataFrame, keys: Sequence[str], day: str, how: str) -> DataFrame:
         bucketed = rows.withColumn(_BUCKET, F.expr(_bucket_of(day)))
-        covers = f"bit_get(_days, pmod(unix_date({day}), {_BUCKET_DAYS})) = 1"
-        return lookup(bucketed, self.pieces, [*keys, _BUCKET], how, covers).drop(_BUCKET, "_days")
+        joined = lookup(bucketed, self.pieces, [*keys, _BUCKET], how, _has_bit(day))
+        return joined.drop(_BUCKET, "_days")

@@ -3,12 +3,17 @@
 Attributes belong to a transaction id, not to a row. Nearly every id has a single row, and those
 rows simply keep what they look up. Only the few rows that share an id are regrouped by it, which
 spares the widest table of the job a shuffle for each block of attributes.
+
+Most rows are payments, of which a loan has at most one a day. They are shuffled once, by loan and
+while still narrow, and meet all their attributes there. Bounces can crowd on one loan, so they take
+joins that Spark can split.
 """
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bouncebook.operators.intervals import SpanIndex
 from bouncebook.operators.joins import crowded_keys, fan_out_join
@@ -66,30 +71,36 @@ def assemble_report(
     """
     calendar = portfolio_calendar(portfolio, settings.portfolio_window_days)
     identified = transactions.where("transaction_id IS NOT NULL")
+    # Ids that only share a hash are regrouped needlessly, but each gets its own attributes.
+    id_hash = F.xxhash64("transaction_id")
     repeated, crowded = concurrently(
         transactions.sparkSession,
-        lambda: materialize(repeated_ids(transactions)),
+        lambda: materialize(repeated_ids(identified.select(id_hash.alias("transaction_id")))),
         lambda: crowded_keys(facts, "loan_id"),
     )
     with_facts = partial(dimension_lookup, facts=facts, crowded=crowded)
 
-    def looked_up(how: str) -> DataFrame:
-        rows = identified.join(repeated, "transaction_id", how)
-        return portfolio_range_join(point_in_time_join(rows, versions), calendar)
+    def looked_up(rows: DataFrame, daily: bool = False) -> DataFrame:
+        index = versions if daily else versions.near(rows, "posted_date")
+        return portfolio_range_join(point_in_time_join(rows, index, daily), calendar)
 
-    single, shared = concurrently(
-        transactions.sparkSession,
-        lambda: with_state_bands(with_facts(looked_up("left_anti"))),
-        lambda: attach_attributes(
-            materialize(looked_up("left_semi").hint("rebalance")), with_facts
-        ),
-    )
-    without_id = transactions.where("transaction_id IS NULL")
-    return (
-        single.select(*REPORT_COLUMNS)
-        .unionByName(shared)
-        .unionByName(without_id, allowMissingColumns=True)
+    def with_own_attributes(found: DataFrame) -> DataFrame:
+        return with_state_bands(with_facts(found)).select(*REPORT_COLUMNS)
+
+    marked = identified.join(
+        repeated.selectExpr("transaction_id AS _hash"), id_hash == F.col("_hash"), "left"
+    ).selectExpr("* EXCEPT (_hash)", "_hash IS NOT NULL AS _shared")
+    payments = looked_up(marked.where("NOT is_nsf AND NOT _shared"), daily=True)
+    others = materialize(looked_up(marked.where("is_nsf OR _shared")))
+    rest = (
+        with_own_attributes(others.where("NOT _shared"))
+        .unionByName(attach_attributes(others.where("_shared"), with_facts))
+        .unionByName(transactions.where("transaction_id IS NULL"), allowMissingColumns=True)
     )
+    # These rows are few, and would otherwise be stored as a tiny file per task and month.
+    by_month = rest.hint("rebalance", "is_nsf", "posted_year", "posted_month")
+    # A merge join leaves each loan's payments side by side, where their attributes compress well.
+    return with_own_attributes(payments.hint("merge")).unionByName(by_month)
 
 
 def attach_attributes(found: DataFrame, with_facts: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -29,7 +29,7 @@ def closed_interval_join(events: DataFrame, snapshots: DataFrame, settings: Sett
     ended = version_spans(snapshots.where("dbt_valid_to IS NOT NULL"))
     spans = ended.select("loan_id", "first_day", "last_day", *_VERSION_COLUMNS)
     period = (settings.history_start, settings.today)
-    return join_covering(events, spans, ["loan_id"], "posted_date", period, "left")
+    return join_covering(events, spans, ["loan_id"], "posted_date", period, "left", few_rows=True)
 
 
 def previous_resolution() -> Fold:

@@ -48,10 +48,16 @@ def index_versions(snapshots: DataFrame, transactions: DataFrame, settings: Sett
     return SpanIndex.of_best(spans, ["loan_id"], preference, days, settings.report_period)
 
 
-def point_in_time_join(transactions: DataFrame, versions: SpanIndex) -> DataFrame:
-    """Add to each row the newest version of its loan in force on its day, and the loan's age."""
+def point_in_time_join(
+    transactions: DataFrame, versions: SpanIndex, daily: bool = False
+) -> DataFrame:
+    """Add to each row the newest version of its loan in force on its day, and the loan's age.
+
+    ``daily`` says that a loan has at most one row a day, and leaves the result partitioned by loan.
+    """
+    attach = versions.attach_daily if daily else versions.attach
     return (
-        versions.attach(transactions, "posted_date")
+        attach(transactions, "posted_date")
         .withColumn("loan_age_days", days_between("deposit_day", "posted_date"))
         .drop("deposit_day")
     )

@@ -59,12 +59,12 @@ def materialize_report(store: TableStore, report: DataFrame) -> DataFrame:
     Bounces are a small part of the rows and all that most dashboards read, so they lie apart.
     Both parts are divided by posting month, so that an update opens only the months it touches.
     """
-    return store.replace(REPORT, report, partition_by=["is_nsf"], monthly_by="posted_date")
+    return store.replace(REPORT, report, ["is_nsf"], monthly_by="posted_date", regroup=False)
 
 
 def store_payments(store: TableStore, payments: DataFrame) -> DataFrame:
     """Store all daily payments, by month."""
-    return store.replace(DAILY_PAYMENTS, payments, monthly_by="posted_date")
+    return store.replace(DAILY_PAYMENTS, payments, monthly_by="posted_date", regroup=False)
 
 
 def stored_transactions(store: TableStore, settings: Settings) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from bouncebook.operators.joins import lookup
 from bouncebook.runtime import files
 from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import PARQUET_OPTIONS
 from bouncebook.sources.catalog import current_rows_sql
 from bouncebook.sources.layout import MONTH, REPLACED, ROWS, WRITE, TableLayout, year_month
 
@@ -35,6 +36,9 @@ class TableStore:
 
     Writes are visible to this object at once, and to everybody else after ``commit``.
 
+    Rows for a monthly table are shuffled by month on their way in. Where they have just left a
+    shuffle, ``regroup=False`` saves that one, and each task writes a file for each of its months.
+
     Attributes:
         marks: Notes saved with each commit, such as the last stream batch applied. They let a
             restarted job see what it has done already.
@@ -77,10 +81,11 @@ class TableStore:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         monthly_by: str | None = None,
+        regroup: bool = True,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         table = TableLayout(rows.schema.jsonValue(), list(partition_by), monthly_by)
-        return self._add(name, table, rows)
+        return self._add(name, table, rows, regroup)
 
     def append(
         self,
@@ -88,14 +93,20 @@ class TableStore:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         monthly_by: str | None = None,
+        regroup: bool = True,
     ) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as stored."""
         if name not in self:
-            return self.replace(name, rows, partition_by, monthly_by)
-        return self._add(name, self._tables[name], rows)
+            return self.replace(name, rows, partition_by, monthly_by, regroup)
+        return self._add(name, self._tables[name], rows, regroup)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        replaced: DataFrame,
+        regroup: bool = True,
     ) -> DataFrame:
         """Withdraw all stored rows with a key of ``replaced``, add ``rows``, and return those.
 
@@ -107,7 +118,7 @@ class TableStore:
         if table.upserts and table.key != list(key):
             raise ValueError(f"{name} is keyed by {table.key}, not by {list(key)}")
         table.key = list(key)
-        return self._add(name, table, rows, replaced.select(*key).distinct())
+        return self._add(name, table, rows, regroup, replaced.select(*key).distinct())
 
     def compact(self) -> list[str]:
         """Rewrite each table of several writes in one piece, and return their names."""
@@ -153,19 +164,25 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(**rows)}")
 
     def _add(
-        self, name: str, table: TableLayout, rows: DataFrame, withdrawn: DataFrame | None = None
+        self,
+        name: str,
+        table: TableLayout,
+        rows: DataFrame,
+        regroup: bool,
+        withdrawn: DataFrame | None = None,
     ) -> DataFrame:
         if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in table.struct}:
             raise ValueError(f"{name} holds {table.struct.simpleString()}, not {rows.dtypes}")
         if table.monthly_by:
-            # Without regrouping, every task would write a small file for every month.
             rows = rows.withColumn(MONTH, year_month(table.monthly_by))
-            rows = rows.hint("rebalance", *table.partitions(ROWS))
+            if regroup:
+                rows = rows.hint("rebalance", *table.partitions(ROWS))
         write_id = f"{len(table.writes):08d}-{uuid.uuid4().hex}"
 
         def write(part: str, content: DataFrame) -> None:
             folder = self._folder(name, part, write_id)
-            content.write.partitionBy(*table.partitions(part)).parquet(folder)
+            writer = content.write.options(**PARQUET_OPTIONS)
+            writer.partitionBy(*table.partitions(part)).parquet(folder)
 
         if withdrawn is None:
             write(ROWS, rows)

@@ -104,3 +104,21 @@ def test_stray_days_are_answered_without_enlarging_the_index_for_other_keys(spar
     index = SpanIndex.of_best(spans, ["key"], ["rank"], rows.select("day", "key"), period)
     assert values(index.attach(rows, "day"), "rank") == [(1,)] * 520
     assert index.pieces.count() < 20 * 32 + 500
+
+
+@pytest.mark.parametrize("years", [(1969, 1971), (2024, 2026)])
+def test_a_few_rows_lose_none_of_their_covering_spans(scattered_spark, spans, years):
+    few, period = ROWS[-25:], (date(years[0], 1, 1), date(years[1], 3, 1))
+    rows = frame(scattered_spark, "key string, day date", few)
+    joined = join_covering(rows, spans, ["key"], "day", period, "left", few_rows=True)
+    expected = [(*row, rank) for row in few for rank in covering(*row) or [None]]
+    assert Counter(values(joined)) == Counter(expected)
+
+
+def test_daily_rows_and_a_narrowed_index_get_the_best_span_beside_a_crowded_key(rows, spans):
+    copies = spans.where("key = 'hot'").selectExpr("*", "explode(sequence(1, 400)) AS copy")
+    index = SpanIndex.of_best(spans.union(copies.drop("copy")), ["key"], ["rank"], rows[["day"]])
+    daily = rows.distinct()
+    expected = Counter((*row, min(covering(*row), default=None)) for row in set(ROWS))
+    assert Counter(values(index.attach_daily(daily, "day"))) == expected
+    assert Counter(values(index.near(daily, "day").attach(daily, "day"))) == expected
