@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.functions.dates import days_between, last_midnight_before, posting_day
-from bouncebook.operators.intervals import SpanIndex, cut_short_spans, join_covering
+from bouncebook.operators.intervals import SpanIndex, cut_short_spans, join_covering, pieces_near
 from bouncebook.operators.ranking import keep_first
 from bouncebook.plans.plan_types import (
     AFTER_RESOLUTION,
@@ -72,6 +72,11 @@ def nsf_openings(nsfs: DataFrame, settings: Settings) -> DataFrame:
     return cut_short_spans(open_to_plans(nsfs, settings), _SPAN_KEY)
 
 
+def openings_in_reach(openings: DataFrame, plans: DataFrame) -> DataFrame:
+    """Drop, before they are ever shuffled, most of the openings that none of the plans can take."""
+    return pieces_near(openings, plans, _SPAN_KEY, "plan_start")
+
+
 def best_candidates(openings: DataFrame, plans: DataFrame) -> DataFrame:
     """Of each plan row's ``plan_candidates``, only the one that attribution would prefer."""
     index = SpanIndex.of_best_pieces(openings, _SPAN_KEY, [F.desc("posted_date"), *NSF_COLUMNS])

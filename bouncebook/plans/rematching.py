@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.operators.joins import lookup, matching
-from bouncebook.plans.attribution import attribute_plans, best_candidates, nsf_openings
+from bouncebook.plans.attribution import (
+    attribute_plans,
+    best_candidates,
+    nsf_openings,
+    openings_in_reach,
+)
 from bouncebook.plans.plan_types import plan_timing
 from bouncebook.runtime.scratch import materialize, materialize_result
 from bouncebook.settings import Settings
@@ -23,7 +28,8 @@ def rematch_plans(nsfs: DataFrame, plans: DataFrame, settings: Settings) -> Data
     """
 
     def all_passes() -> DataFrame:
-        openings, passes = materialize(nsf_openings(nsfs.distinct(), settings)), []
+        in_reach = openings_in_reach(nsf_openings(nsfs.distinct(), settings), plans)
+        openings, passes = materialize(in_reach), []
         candidates = materialize(best_candidates(openings, plans))
         while not passes or not candidates.isEmpty():
             state = materialize(_one_pass(openings, candidates))
