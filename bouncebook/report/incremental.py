@@ -5,6 +5,7 @@ another id, or make two transactions share one. So each stage works out which of
 arrivals can reach, recomputes those with the batch code, and writes and hands on what changed. The
 result equals a full rebuild. Where a key holds a date, only the months concerned are read. An id
 can recur at any time, so one narrow scan of the stored transactions looks for its other rows.
+The large tables are sifted as they are scanned, so that only rows near the arrivals are shuffled.
 
 Throughout, ``sources`` holds the raw tables as they are now. ``arrivals`` holds, for the tables
 that have changed, at least the ``REACH_COLUMNS`` of the rows that came or went. Ledger lines are
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.operators.changes import changed_keys, changed_rows
 from bouncebook.operators.joins import lookup, matching, numbered_copies
+from bouncebook.operators.sieve import matching_few, sift
 from bouncebook.report import stored
 from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import flag_first_nsf, platform_precedence
@@ -126,7 +128,8 @@ def update_report(
     transactions = describe_transactions(stored.stored_transactions(store, settings), settings)
     affected = materialize(_restated_with(touched, transactions).hint("rebalance"))
     loans = affected.select("loan_id")
-    snapshots = matching(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
+    # The versions of a few further loans do no harm: nothing looks them up.
+    snapshots = sift(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"])
     versions, facts, months = concurrently(
         store.spark,
         lambda: index_versions(snapshots, affected, settings).materialized(),
@@ -142,7 +145,7 @@ def _restated_with(touched: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows that share an id with a touched transaction or, having none, its day."""
     day = F.expr("if(transaction_id IS NULL, posted_date, NULL)")
     rows, touched = (side.withColumn("_day", day) for side in (rows, touched))
-    return matching(rows, touched, ["transaction_id", "_day"]).drop("_day")
+    return matching_few(rows, touched, ["transaction_id", "_day"]).drop("_day")
 
 
 def _update_stages(
@@ -206,7 +209,7 @@ def update_events(
     a_ids, a_events = _affected_a_events(sources, new, settings)
     b_ids, b_events = _affected_b_events(sources, new, settings)
     ids = a_ids.selectExpr("'A'", "*").union(b_ids.selectExpr("'B'", "*")).toDF(*_EVENT_ID)
-    old = matching(store.read(EVENTS), ids, _EVENT_ID)
+    old = matching_few(store.read(EVENTS), ids, _EVENT_ID)
     return revise(
         store, EVENTS, old, with_event_id(union_nsf_events(a_events, b_events)), _EVENT_ID
     )
@@ -224,7 +227,7 @@ def update_bounces(
     loans = materialize(events.select("loan_id").union(versions.select("loan_guid")).distinct())
     judged = flag_first_nsf(
         matching(stored.stored_events(store), loans, ["loan_id"]),
-        matching(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"]),
+        matching_few(sources["loan_snapshots"], loans.toDF("loan_guid"), ["loan_guid"]),
         settings,
     )
     old = matching(store.read(FLAGGED_EVENTS), loans, ["loan_id"])
@@ -237,7 +240,8 @@ def update_payments(store: TableStore, lines: DataFrame) -> DataFrame:
     if DAILY_PAYMENTS not in store:
         return stored.store_payments(store, roll_up_payments(lines))
     more = materialize(roll_up_payments(lines))
-    old = _pick(store.read(DAILY_PAYMENTS, months_of(more, "posted_date")), more, LOAN_DAY)
+    same_months = store.read(DAILY_PAYMENTS, months_of(more, "posted_date"))
+    old = _pick(sift(same_months, more, LOAN_DAY), more, LOAN_DAY)
     return old.union(store.upsert(DAILY_PAYMENTS, roll_up_payments(old.union(more)), LOAN_DAY, old))
 
 
@@ -270,13 +274,13 @@ def _affected_a_events(
     reversals = ledger_reversals(sources["ledger"], settings.history_start).dropna(subset=transfer)
     new_reversals = ledger_reversals(new["ledger"], settings.history_start).dropna(subset=transfer)
     reversed_now = matching(charges, new_reversals, transfer).select(transfer)
-    touched = reversed_now.union(new["charges_a"].select(transfer))
-    links = matching(reversals.union(new_reversals), touched, transfer)
+    touched = materialize(reversed_now.union(new["charges_a"].select(transfer)))
+    links = matching_few(reversals.union(new_reversals), touched, transfer)
     ids = materialize(links.select(a_id).distinct())
 
-    contenders = _pick(reversals.select(transfer + a_id), ids, a_id)
+    contenders = _pick(sift(reversals.select(transfer + a_id), ids, a_id), ids, a_id)
     events = nsf_events_a(
-        matching(charges, contenders, transfer), matching(reversals, contenders, transfer)
+        matching(charges, contenders, transfer), matching_few(reversals, contenders, transfer)
     )
     return ids, matching(events, ids, a_id)
 
@@ -285,20 +289,20 @@ def _affected_b_events(
     sources: Sources, new: Sources, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     """Everything about a platform B event hangs on its own id."""
-    ids = (
+    # Most ids on new lines are those of payments, which have no charge and so no event.
+    on_lines = new["ledger"].where(HAS_BOTH_IDS).selectExpr("b_transaction_guid transaction_guid")
+    ids = materialize(
         new["charges_b"]
         .select("transaction_guid")
         .union(new["charge_details_b"].select("nsf_transaction_guid"))
-        .union(new["ledger"].where(HAS_BOTH_IDS).select("b_transaction_guid"))
+        .union(sift(sources["charges_b"].select("transaction_guid"), on_lines, on_lines.columns))
     )
     theirs = _restricted(
-        sources,
-        ids,
-        charges_b="transaction_guid",
-        charge_details_b="nsf_transaction_guid",
-        ledger="b_transaction_guid",
+        sources, ids, charges_b="transaction_guid", charge_details_b="nsf_transaction_guid"
     )
-    return ids, platform_b_events(theirs, settings)
+    # The lines of a few further ids do no harm: without a charge they make no event.
+    lines = sift(sources["ledger"], ids.toDF("b_transaction_guid"), ["b_transaction_guid"])
+    return ids, platform_b_events(theirs.replacing({"ledger": lines}), settings)
 
 
 def _pick(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -45,19 +45,27 @@ def take_changes(store: TableStore, sources: Sources, names: Sequence[str]) -> d
     The store then remembers the present rows, so the caller must apply the changes or not commit.
     """
     remembered = store.read(ROW_HASHES).withColumn("copies", -F.col("copies"))
+    both = _hashes(sources, names).union(remembered)
+    changed_tables = _unbalanced_tables(both)
+    if not changed_tables:
+        return {}
     changes = materialize(
-        _hashes(sources, names)
-        .union(remembered)
+        both.where(F.col("source").isin(changed_tables))
         .groupBy("source", "reach", "hash")
         .agg(F.sum("copies").alias("copies"))
         .where("copies <> 0")
     )
-    changed_tables = changes.agg(F.collect_set("source")).first()[0]
-    if changed_tables:
-        store.append(ROW_HASHES, changes)
+    store.append(ROW_HASHES, changes)
     return {name: _reach(changes, name) for name in changed_tables}
 
 
+def _unbalanced_tables(hashes: DataFrame) -> list[str]:
+    """The tables whose present and remembered hashes do not cancel out. No row is shuffled."""
+    balance = F.expr("sum(cast(hash AS decimal(19,0)) * cast(copies AS decimal(18,0)))")
+    unbalanced = hashes.groupBy("source").agg(balance.alias("balance")).where("balance <> 0")
+    return [row.source for row in unbalanced.collect()]
+
+
 def _hashes(sources: Sources, names: Sequence[str]) -> DataFrame:
     def of_table(name: str) -> DataFrame:
         reach = ", ".join(f"string({column})" for column in REACH_COLUMNS[name])

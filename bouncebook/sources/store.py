@@ -38,6 +38,7 @@ class TableStore:
 
     Rows for a monthly table are shuffled by month on their way in. Where they have just left a
     shuffle, ``regroup=False`` saves that one, and each task writes a file for each of its months.
+    The rows of an upsert come from few tasks, and are always written that way.
 
     Attributes:
         marks: Notes saved with each commit, such as the last stream batch applied. They let a
@@ -101,12 +102,7 @@ class TableStore:
         return self._add(name, self._tables[name], rows, regroup)
 
     def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        replaced: DataFrame,
-        regroup: bool = True,
+        self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame
     ) -> DataFrame:
         """Withdraw all stored rows with a key of ``replaced``, add ``rows``, and return those.
 
@@ -118,7 +114,8 @@ class TableStore:
         if table.upserts and table.key != list(key):
             raise ValueError(f"{name} is keyed by {table.key}, not by {list(key)}")
         table.key = list(key)
-        return self._add(name, table, rows, regroup, replaced.select(*key).distinct())
+        withdrawn = replaced.select(*key).distinct()
+        return self._add(name, table, rows, regroup=False, withdrawn=withdrawn)
 
     def compact(self) -> list[str]:
         """Rewrite each table of several writes in one piece, and return their names."""
