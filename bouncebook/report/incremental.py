@@ -180,9 +180,11 @@ def _with_new_attributes(
     )
     covered = F.sequence(F.date_sub("as_of_date", settings.portfolio_window_days - 1), "as_of_date")
     days = new["portfolio_snapshots"].select(F.explode(covered).alias("posted_date"))
+    of_loans = sift(transactions, loans, ["loan_id"])
     return [
-        lookup(transactions, loans, ["loan_id"], "left_semi", "posted_date >= since"),
-        matching(transactions, days, ["posted_date"]),
+        lookup(of_loans, loans, ["loan_id"], "left_semi", "posted_date >= since"),
+        # The calendar bounds the broadcast.
+        lookup(transactions, F.broadcast(days.distinct()), ["posted_date"], "left_semi"),
     ]
 
 

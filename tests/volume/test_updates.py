@@ -32,3 +32,14 @@ def test_only_a_changed_source_is_compared_row_by_row(spark, tmp_path):
     assert {name: plain(rows) for name, rows in changes.items()} == {"merchants": [("0",), ("2",)]}
     assert shuffles < 0.1
     assert take_changes(store, after, names) == {}
+
+
+def test_new_versions_and_balances_leave_the_other_transactions_unshuffled(scattered_spark):
+    spark = scattered_spark
+    transactions = payment_lines(payments(spark), DEFAULTS.report_start)
+    columns = {"loan_guid": "7", "dbt_valid_from": "'2024-03-30'", "as_of_date": "'2024-03-01'"}
+    new = Sources(lambda name: numbered_rows(spark, name, 1, **columns))
+    reached = incremental._with_new_attributes(transactions, new, transactions.limit(0), DEFAULTS)
+    counts, shuffles = id_shuffles(spark, lambda: [len(plain(rows)) for rows in reached])
+    assert counts == [1, 1000]
+    assert shuffles < 0.1
