@@ -8,12 +8,14 @@ from bouncebook.functions.dates import iso_calendar, month_start, posting_day
 from bouncebook.functions.ledger import is_collection, is_payment, is_reversal, posted_from
 from bouncebook.functions.numbers import ratio, total
 from bouncebook.operators.joins import matching
+from bouncebook.operators.sieve import count_copies, matching_few
 from bouncebook.report.incremental import revise, update_payments
 from bouncebook.report.stored import DAILY_PAYMENTS
 from bouncebook.report.transactions import payment_lines
 from bouncebook.runtime.concurrent import concurrently
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS, Settings
-from bouncebook.sources.layout import months_of
+from bouncebook.sources.layout import MONTH, months_of, year_month
 from bouncebook.sources.store import TableStore
 from bouncebook.streaming.feeds import drain
 
@@ -44,13 +46,23 @@ def land_ledger(ledger_feed: DataFrame, output_dir: str) -> DataFrame:
     time of its original, so only the months in a batch are searched for lines landed before, and
     of those only the SHA-256 digest that is stored with each line.
     """
+    feed = ledger_feed.drop("loaded_at")
+    content = F.to_json(F.array(*[F.col(column).cast("string") for column in feed.columns]))
+    digest = F.unhex(F.sha2(content, 256)).alias("line_digest")
 
     def land(store: TableStore, name: str, lines: DataFrame) -> None:
-        fresh = lines.distinct()
+        # Digests do not compress, so they are added after the lines have been shuffled by month.
+        fresh = (
+            count_copies(lines, "deliveries")
+            .select(*lines.columns, year_month("posted_at").alias(MONTH))
+            .hint("rebalance", MONTH)
+            .select(*lines.columns, digest)
+        )
         if name in store:
             landed = store.read(name, months_of(lines, "posted_at")).select("line_digest")
-            fresh = fresh.join(matching(landed, lines, ["line_digest"]), "line_digest", "left_anti")
-        store.append(name, fresh, monthly_by="posted_at")
+            again = materialize(matching_few(landed, lines.select(digest), ["line_digest"]))
+            fresh = fresh.join(again, "line_digest", "left_anti")
+        store.append(name, fresh, monthly_by="posted_at", regroup=False)
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         accepted = F.col("status") == ACCEPTED
@@ -60,12 +72,7 @@ def land_ledger(ledger_feed: DataFrame, output_dir: str) -> DataFrame:
             lambda: land(store, QUARANTINED_LINES, batch.where(~accepted)),
         )
 
-    lines = ledger_feed.drop("loaded_at")
-    content = F.to_json(F.array(*[F.col(column).cast("string") for column in lines.columns]))
-    lines = lines.withColumns(
-        {"status": _line_status(), "line_digest": F.unhex(F.sha2(content, 256))}
-    )
-    store = drain(lines, output_dir, apply_batch)
+    store = drain(feed.withColumn("status", _line_status()), output_dir, apply_batch)
     return (
         store.read(ACCEPTED_LINES)
         .unionByName(store.read(QUARANTINED_LINES))
