@@ -98,7 +98,8 @@ def attribute_plans(candidates: DataFrame) -> DataFrame:
 def attributed_plans(report: DataFrame, payment_plans: DataFrame, settings: Settings) -> DataFrame:
     """One row per plan that is attributed to a first NSF of the report."""
     plans = attributable_plans(payment_plans)
-    return attribute_plans(best_candidates(nsf_openings(first_nsfs(report), settings), plans))
+    openings = openings_in_reach(nsf_openings(first_nsfs(report), settings), plans)
+    return attribute_plans(best_candidates(openings, plans))
 
 
 def open_to_plans(nsfs: DataFrame, settings: Settings) -> DataFrame:

@@ -34,3 +34,10 @@ def test_only_openings_that_a_plan_can_take_stay_in_play(report, plans):
     openings = attribution.nsf_openings(attribution.first_nsfs(report), DEFAULTS)
     kept = attribution.openings_in_reach(openings, attribution.attributable_plans(plans))
     assert values(kept, "loan_id") == [("0",), ("1",)]
+
+
+def test_attribution_does_not_shuffle_the_bounces_of_loans_without_a_plan(spark, report, plans):
+    attributed = attribution.attributed_plans(report, plans, DEFAULTS)
+    found, shuffles = measuring.id_shuffles(spark, lambda: values(attributed, "loan_id"))
+    assert found == [("0",), ("1",)]
+    assert shuffles < 0.1
