@@ -10,6 +10,7 @@ from bouncebook.functions.ledger import is_collection, is_reversal, posted_from
 from bouncebook.functions.numbers import ratio, total
 from bouncebook.operators.components import connected_components
 from bouncebook.operators.joins import lookup
+from bouncebook.operators.sieve import Sieve
 from bouncebook.report.events import ledger_reversals
 from bouncebook.runtime.scratch import materialize
 
@@ -83,14 +84,37 @@ def late_arrival_restatement(
 def linked_transaction_ids(ledger: DataFrame) -> DataFrame:
     """Group the transfer, platform A and platform B ids that ledger lines chain together.
 
-    Every id is first tied to the least id on its lines, its anchor. That settles most groups. Only
-    ids seen with several anchors link anchors up, and only that small graph has to be contracted.
+    Most combinations of ids share none of them with another, and so are a whole group as they
+    stand. Only the remaining ones are shuffled by id.
     """
-    ids = [f"'{kind}:' || {column}" for kind, column in ID_COLUMNS.items()]
-    lines = materialize(ledger.select(*ID_COLUMNS.values()).distinct())
-    links = lines.selectExpr(
-        f"explode(array({', '.join(ids)})) AS id", f"coalesce({', '.join(ids)}) AS anchor"
+    ids = [f"'{kind}:' || {column} AS {kind}" for kind, column in ID_COLUMNS.items()]
+    lines = materialize(ledger.select(*ID_COLUMNS.values()).distinct()).selectExpr(*ids)
+    repeated = Sieve(materialize(Sieve.of_repeated(_links(lines), ["id"]).words))
+    for kind in ID_COLUMNS:
+        lines = repeated.mark(lines, [kind], f"{kind}_recurs")
+    is_chained = F.expr(" OR ".join(f"{kind} IS NOT NULL AND {kind}_recurs" for kind in ID_COLUMNS))
+    alone = _links(lines.where(~is_chained)).toDF("id", "group_id", "group_size")
+    chained = materialize(lines.where(is_chained).select(*ID_COLUMNS))
+    return alone.unionByName(_chained_groups(_links(chained))).selectExpr(
+        "left(id, 1) AS id_kind", "substring(id, 3) AS id_value", "group_id", "group_size"
+    )
+
+
+def _links(lines: DataFrame) -> DataFrame:
+    """Each ``id`` on each line, with the line's least id, its ``anchor``, and its number of ids."""
+    kinds = ", ".join(ID_COLUMNS)
+    id_count = " + ".join(f"bigint({kind} IS NOT NULL)" for kind in ID_COLUMNS)
+    return lines.selectExpr(
+        f"explode(array({kinds})) AS id", f"coalesce({kinds}) AS anchor", f"{id_count} AS id_count"
     ).where("id IS NOT NULL")
+
+
+def _chained_groups(links: DataFrame) -> DataFrame:
+    """Each ``id`` of the links with its ``group_id`` and ``group_size``.
+
+    Every id is first tied to the least of its anchors. Only ids seen with several anchors link
+    anchors up, and only that small graph has to be contracted.
+    """
     homes = materialize(
         links.groupBy("id").agg(
             F.min("anchor").alias("node"), F.expr("min(anchor) < max(anchor) AS is_bridge")
@@ -98,9 +122,7 @@ def linked_transaction_ids(ledger: DataFrame) -> DataFrame:
     )
     bridged = links.join(homes.where("is_bridge"), "id").select("node", "anchor")
     members = homes.join(connected_components(bridged), "node", "left").selectExpr(
-        "left(id, 1) AS id_kind",
-        "substring(id, 3) AS id_value",
-        "coalesce(component, node) AS group_id",
+        "id", "coalesce(component, node) AS group_id"
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_id"])
