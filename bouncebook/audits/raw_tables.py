@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from bouncebook.functions.numbers import total
 from bouncebook.operators.ordered import fold_max, with_folds
+from bouncebook.operators.sieve import count_copies
 from bouncebook.runtime.concurrent import concurrently
 from bouncebook.sources.reader import conform, read_as_stored
 from bouncebook.sources.schemas import SCHEMAS
 
 
 def profile_table(table: DataFrame, name: str) -> DataFrame:
-    """One row per column with its nulls, beside the table's rows and repeats, in a single scan."""
-    distinct_rows = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    counts = distinct_rows.agg(
+    """One row per column with its nulls, beside the table's rows and repeats.
+
+    A task holds whole rows only of those that may be repeated, and a hash of each of the others.
+    """
+    counts = count_copies(table, "_copies").agg(
         total("_copies").alias("row_count"),
         (total("_copies") - F.count("*")).alias("repeated_rows"),
         *[total("_copies", where=F.isnull(column)).alias(column) for column in table.columns],
