@@ -9,3 +9,10 @@ def test_ids_that_chain_nothing_are_shuffled_once(spark):
     groups, shuffles = id_shuffles(spark, lambda: linked_transaction_ids(payments(spark)).toArrow())
     assert values(groups, "group_size") == [(1,)] * ROWS
     assert shuffles < 1.6
+
+
+def test_groups_of_one_line_are_sized_without_a_shuffle(spark):
+    groups = linked_transaction_ids(payments(spark))
+    found, shuffles = id_shuffles(spark, groups.toArrow)
+    assert found.num_rows == ROWS
+    assert shuffles < 0.1
