@@ -26,6 +26,7 @@ DIMENSIONS = (
     "province",
 )
 CUBE_DIMENSIONS = ("posted_year", "industry", "province", "risk_group_combined")
+_CUBE_CELL = ("rolled_up", *CUBE_DIMENSIONS)
 
 
 def _bounced_share(measure: str) -> Column:
@@ -60,8 +61,8 @@ def nsf_rate_by_segment(report: DataFrame) -> DataFrame:
 def nsf_rate_cube(report: DataFrame) -> DataFrame:
     """Bounce rates with all subtotals. ``rolled_up`` has a bit for each dimension summed over."""
     measures = ("payment_amount", "nsf_amount")
-    return (
-        report.groupBy(*CUBE_DIMENSIONS, F.expr("if(is_nsf, loan_id, NULL) AS nsf_loan_id"))
+    amounts = (
+        report.groupBy(*CUBE_DIMENSIONS)
         .agg(
             total("amount", where=is_payment_row()).alias("payment_amount"),
             total("amount", where=F.col("is_nsf")).alias("nsf_amount"),
@@ -70,16 +71,41 @@ def nsf_rate_cube(report: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             *[F.sum(name).alias(name) for name in measures],
-            F.count_distinct("nsf_loan_id").alias("nsf_loan_count"),
-        )
-        .select(
-            "rolled_up",
-            *CUBE_DIMENSIONS,
-            *measures,
-            _bounced_share("amount").alias("nsf_amount_rate"),
-            "nsf_loan_count",
         )
     )
+    return lookup(amounts, _bounced_loans_by_cell(report), _CUBE_CELL).select(
+        *_CUBE_CELL,
+        *measures,
+        _bounced_share("amount").alias("nsf_amount_rate"),
+        F.coalesce("count", F.lit(0)).alias("nsf_loan_count"),
+    )
+
+
+def _bounced_loans_by_cell(report: DataFrame) -> DataFrame:
+    """The ``count`` of distinct loans with a bounce, for the cells of the cube that have any.
+
+    A loan's few segments are brought together first, so its copies for the subtotals are made and
+    counted in one task and never shuffled.
+    """
+
+    def cell(rolled_up: int) -> Column:
+        bits = format(rolled_up, f"0{len(CUBE_DIMENSIONS)}b")
+        values = [
+            F.when(F.lit(bit == "0"), F.col(name)).alias(name)
+            for name, bit in zip(CUBE_DIMENSIONS, bits)
+        ]
+        return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
+
+    return (
+        report.where("is_nsf AND loan_id IS NOT NULL")
+        .select("loan_id", *CUBE_DIMENSIONS)
+        .distinct()
+        .repartition("loan_id")
+        .select("loan_id", F.inline(F.array(*map(cell, range(1 << len(CUBE_DIMENSIONS))))))
+        .distinct()
+        .groupBy(*_CUBE_CELL)
+        .count()
+    )
 
 
 def top_nsf_merchants(report: DataFrame, count: int = 10) -> DataFrame:
