@@ -40,12 +40,22 @@ def roll_up_payments(payments: DataFrame) -> DataFrame:
     """Merge the rows of each loan and day; they may be single lines or earlier roll-ups.
 
     Each id is the greatest of its kind, so the two may come from different lines.
+
+    A loan's payments of one month stay side by side, so that its id takes next to no room in this
+    shuffle, in the stored table and in any later shuffle by loan.
     """
-    return payments.groupBy(*LOAN_DAY).agg(
+    month = F.trunc("posted_date", "month").alias("_month")
+    # Hashes skip nulls, so a run of them tells the days apart without sending them to other tasks.
+    day = F.array_repeat(F.lit(None).cast("boolean"), F.dayofmonth("posted_date")).alias("_day")
+    rolled_up = payments.groupBy("loan_id", month, day).agg(
         F.max("a_transaction_id").alias("a_transaction_id"),
         F.max("b_transaction_id").alias("b_transaction_id"),
         F.sum("amount").cast("decimal(28,2)").alias("amount"),
     )
+    posted_date = F.date_add("_month", F.array_size("_day") - 1).alias("posted_date")
+    return rolled_up.select(
+        "loan_id", posted_date, "a_transaction_id", "b_transaction_id", "amount"
+    )
 
 
 def reporting_window(flagged: DataFrame, report_start: date) -> DataFrame:

@@ -1,7 +1,10 @@
 """What building the report sends through shuffles."""
 
+from pyspark.sql import functions as F
+
 from bouncebook.report.episodes import closed_interval_join
 from bouncebook.report.stored import REPORT, rebuild_report
+from bouncebook.report.transactions import daily_payments
 from bouncebook.settings import DEFAULTS
 from bouncebook.sources.reader import Sources
 from bouncebook.sources.store import TableStore
@@ -29,3 +32,13 @@ def test_versions_that_cover_no_bounce_are_not_shuffled(spark):
     found, shuffles = id_shuffles(spark, lambda: values(joined, "state"))
     assert len(set(found)) == len(found) == 1000
     assert shuffles < 0.5
+
+
+def test_a_loans_id_is_shuffled_about_once_for_a_month_of_payments(spark):
+    ledger = payments(spark).withColumns(
+        {"loan_guid": F.sha2("loan_guid", 512), "correlation_guid": F.lit("a")}
+    )
+    rolled_up = daily_payments(ledger, DEFAULTS.report_start)
+    days, shuffles = id_shuffles(spark, lambda: values(rolled_up, "loan_id", "posted_date"))
+    assert len(set(days)) == len(days) == ROWS
+    assert shuffles < 0.2
