@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bouncebook.operators.sieve import Sieve
+
 
 def _tally(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row, with how often it occurs on either side."""
@@ -23,9 +25,14 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str, others: Column | int
     """Each key whose rows differ: whether it was inserted, updated or deleted, and its rows.
 
     ``others`` says, from the key, how many unchanged rows it has besides those on the two sides.
+    The rows of a key that is certainly new are only counted, so just their key is shuffled.
     """
+    old_keys = Sieve.of(old, [key])
+    inserted = old_keys.rejected(new, [key]).selectExpr(key, "0L AS old_rows", "1L AS new_rows")
     return (
-        _tally(old, new)
+        _tally(old, old_keys.passing(new, [key]))
+        .select(inserted.columns)
+        .union(inserted)
         .groupBy(key)
         .agg(
             F.expr("bool_or(old_rows <> new_rows) AS differs"),

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bouncebook.operators.sieve import sift
 from bouncebook.runtime.scratch import materialize
 from bouncebook.sources.reader import Sources
 from bouncebook.sources.schemas import SCHEMAS
@@ -49,16 +50,17 @@ def take_changes(store: TableStore, sources: Sources, names: Sequence[str]) -> d
     changed_tables = _unbalanced_tables(both)
     if not changed_tables:
         return {}
-    changes = materialize(
-        both.where(F.col("source").isin(changed_tables))
-        .groupBy("source", "reach", "hash")
-        .agg(F.sum("copies").alias("copies"))
-        .where("copies <> 0")
-    )
+    both = both.where(F.col("source").isin(changed_tables))
+    suspects = sift(both, _uncancelled(both, "source", "hash"), ["hash"])
+    changes = materialize(_uncancelled(suspects, "source", "reach", "hash"))
     store.append(ROW_HASHES, changes)
     return {name: _reach(changes, name) for name in changed_tables}
 
 
+def _uncancelled(hashes: DataFrame, *keys: str) -> DataFrame:
+    return hashes.groupBy(*keys).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+
+
 def _unbalanced_tables(hashes: DataFrame) -> list[str]:
     """The tables whose present and remembered hashes do not cancel out. No row is shuffled."""
     balance = F.expr("sum(cast(hash AS decimal(19,0)) * cast(copies AS decimal(18,0)))")

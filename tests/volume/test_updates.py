@@ -1,5 +1,6 @@
 """What a small update of a large report sends through shuffles."""
 
+from bouncebook.operators.changes import changed_keys
 from bouncebook.report import incremental
 from bouncebook.report.source_changes import remember_sources, take_changes
 from bouncebook.report.transactions import payment_lines
@@ -7,7 +8,7 @@ from bouncebook.settings import DEFAULTS
 from bouncebook.sources.reader import Sources
 from bouncebook.sources.store import TableStore
 from tests.comparison import plain
-from tests.volume.measuring import LONG_ID, id_shuffles, numbered_rows, payments
+from tests.volume.measuring import LONG_ID, ROWS, id_shuffles, numbered_rows, payments
 
 
 def test_late_lines_leave_the_other_payments_unshuffled(scattered_spark, tmp_path):
@@ -43,3 +44,24 @@ def test_new_versions_and_balances_leave_the_other_transactions_unshuffled(scatt
     counts, shuffles = id_shuffles(spark, lambda: [len(plain(rows)) for rows in reached])
     assert counts == [1, 1000]
     assert shuffles < 0.1
+
+
+def test_the_unchanged_rows_of_a_changed_source_send_only_their_hash(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    before, after = (
+        Sources.of({"loans": numbered_rows(spark, "loans", count, loan_guid=LONG_ID)})
+        for count in (ROWS, ROWS + 1)
+    )
+    remember_sources(store, before, ["loans"])
+    changes, shuffles = id_shuffles(spark, lambda: take_changes(store, after, ["loans"]))
+    assert plain(changes["loans"]) == plain(spark.range(ROWS, ROWS + 1).selectExpr(LONG_ID))
+    assert shuffles < 0.5
+
+
+def test_inserted_rows_are_listed_without_shuffling_their_columns(spark):
+    new = spark.range(ROWS).selectExpr("nullif(id, 0) AS key", f"{LONG_ID} AS value")
+    old = spark.range(-1, 3).selectExpr("nullif(id, 0) AS key", f"if(id = 1, '', {LONG_ID}) value")
+    changes, shuffles = id_shuffles(spark, lambda: plain(changed_keys(old, new, "key")))
+    inserts = [(key, "insert", 0, 1) for key in range(3, ROWS)]
+    assert changes == [(-1, "delete", 1, 0), (1, "update", 1, 1), *inserts]
+    assert shuffles < 0.2
