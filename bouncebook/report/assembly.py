@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.operators.intervals import SpanIndex
 from bouncebook.operators.joins import crowded_keys, fan_out_join
+from bouncebook.operators.sieve import Sieve
 from bouncebook.report.columns import REPORT_COLUMNS, TRANSACTION_COLUMNS
 from bouncebook.report.loan_state import (
     index_versions,
@@ -87,14 +88,18 @@ def assemble_report(
     def with_own_attributes(found: DataFrame) -> DataFrame:
         return with_state_bands(with_facts(found)).select(*REPORT_COLUMNS)
 
-    marked = identified.join(
-        repeated.selectExpr("transaction_id AS _hash"), id_hash == F.col("_hash"), "left"
-    ).selectExpr("* EXCEPT (_hash)", "_hash IS NOT NULL AS _shared")
-    payments = looked_up(marked.where("NOT is_nsf AND NOT _shared"), daily=True)
-    others = materialize(looked_up(marked.where("is_nsf OR _shared")))
+    # The sieve can be broadcast however many ids repeat, so no join by id shuffles all payments.
+    repeated = repeated.selectExpr("transaction_id AS _id_hash", "true AS _shared")
+    hashed = identified.withColumn("_id_hash", id_hash)
+    marked = Sieve.of(repeated, ["_id_hash"]).mark(hashed, ["_id_hash"], "_suspect")
+    payments = looked_up(marked.where("NOT is_nsf AND NOT _suspect"), daily=True)
+    others = materialize(looked_up(marked.where("is_nsf OR _suspect").drop("_id_hash")))
+    suspects = others.where("_suspect").join(repeated, id_hash == F.col("_id_hash"), "left")
+    suspects = materialize(suspects.drop("_id_hash"))
+    unshared = others.where("NOT _suspect").union(suspects.where("_shared IS NULL").drop("_shared"))
     rest = (
-        with_own_attributes(others.where("NOT _shared"))
-        .unionByName(attach_attributes(others.where("_shared"), with_facts))
+        with_own_attributes(unshared)
+        .unionByName(attach_attributes(suspects.where("_shared"), with_facts))
         .unionByName(transactions.where("transaction_id IS NULL"), allowMissingColumns=True)
     )
     # These rows are few, and would otherwise be stored as a tiny file per task and month.

@@ -42,3 +42,14 @@ def test_a_loans_id_is_shuffled_about_once_for_a_month_of_payments(spark):
     days, shuffles = id_shuffles(spark, lambda: values(rolled_up, "loan_id", "posted_date"))
     assert len(set(days)) == len(days) == ROWS
     assert shuffles < 0.2
+
+
+def test_shared_ids_too_many_to_broadcast_cost_the_payments_no_shuffle(scattered_spark, tmp_path):
+    spark, ledger = scattered_spark, payments(scattered_spark)
+    twins = ledger.where("loan_guid = '7'").withColumn("loan_guid", F.lit("twin"))
+    sources = Sources.in_folder(spark, write_sources(tmp_path / "raw", {}))
+    sources = sources.replacing({"ledger": ledger.union(twins)})
+    store = TableStore(spark, str(tmp_path / "out"))
+    _, shuffles = id_shuffles(spark, lambda: rebuild_report(store, sources))
+    assert store.read(REPORT).count() == ROWS + 3 * 30
+    assert shuffles < 3
