@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.operators.joins import crowded_keys, lookup, lookup_repeated
 from bouncebook.operators.ranking import SortOrder, keep_first, sort_columns
+from bouncebook.operators.sieve import fingerprint
 from bouncebook.runtime.scratch import materialize
 
 # A bucket has as many days as a bigint has bits, so any set of its days fits into one number.
@@ -51,15 +52,17 @@ def _asked_for(
 ) -> DataFrame:
     """Drop, without shuffling them, most pieces whose ``bits`` hold no day of a ``bucketed`` row.
 
-    Keys and buckets are hashed into a fixed number of slots, each with the days asked of it. A
-    shared slot can only keep a piece too many, which the join that follows ignores.
+    Keys and buckets are hashed into a fixed number of slots, each with the days asked of it and the
+    fingerprints of those who ask; by days alone, a long piece would pass in any slot that is used.
+    A shared slot can only keep a piece too many, which the join that follows ignores.
     """
-    hashed = ", ".join([*[f"string(`{key}`)" for key in keys], _BUCKET])
-    slot = f"(xxhash64({hashed}) & {_SLOTS - 1})"
+    columns = ", ".join([*[f"string(`{key}`)" for key in keys], _BUCKET])
+    slot, asker = f"(xxhash64({columns}) & {_SLOTS - 1})", fingerprint(f"xxhash64({columns})")
     asked = bucketed.groupBy(F.expr(f"{slot} AS _slot")).agg(
-        F.expr(f"bit_or(shiftleft(1L, pmod(unix_date({day}), {_BUCKET_DAYS}))) AS _asked")
+        F.expr(f"bit_or(shiftleft(1L, pmod(unix_date({day}), {_BUCKET_DAYS}))) AS _asked"),
+        F.expr(f"bit_or({asker}) AS _askers"),
     )
-    is_asked = F.expr(f"{slot} = _slot AND ({bits} & _asked) <> 0")
+    is_asked = F.expr(f"{slot} = _slot AND ({bits} & _asked) <> 0 AND ({asker} & ~_askers) = 0")
     return pieces.join(F.broadcast(asked), is_asked, "left_semi")
 
 

@@ -21,10 +21,15 @@ def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
+def fingerprint(hashed: str) -> str:
+    """SQL for the three bits of a word that stand for a hash. Its low 40 bits play no part."""
+    bits = [f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)]
+    return f"({' | '.join(bits)})"
+
+
 def _place_of(hashed: str) -> tuple[str, str]:
     """SQL for the word that holds a hash, and for its three bits there."""
-    bits = [f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)]
-    return f"({hashed} & {_WORDS - 1})", f"({' | '.join(bits)})"
+    return f"({hashed} & {_WORDS - 1})", fingerprint(hashed)
 
 
 @dataclass(frozen=True)

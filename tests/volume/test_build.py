@@ -53,3 +53,15 @@ def test_shared_ids_too_many_to_broadcast_cost_the_payments_no_shuffle(scattered
     _, shuffles = id_shuffles(spark, lambda: rebuild_report(store, sources))
     assert store.read(REPORT).count() == ROWS + 3 * 30
     assert shuffles < 3
+
+
+def test_long_versions_of_quiet_loans_stay_unshuffled_when_all_slots_are_used(spark, monkeypatch):
+    monkeypatch.setattr("bouncebook.operators.intervals._SLOTS", 64)
+    span = {"dbt_valid_from": "'2024-01-01'", "dbt_valid_to": "'2024-06-01'"}
+    snapshots = numbered_rows(spark, "loan_snapshots", loan_guid="id", state=LONG_ID, **span)
+    bounces = [(str(loan), "2024-03-05") for loan in range(256)]
+    events = frame(spark, "loan_id string, posted_date date", bounces)
+    joined = closed_interval_join(events, snapshots, DEFAULTS)
+    found, shuffles = id_shuffles(spark, lambda: values(joined, "state"))
+    assert len(set(found)) == len(found) == 256
+    assert shuffles < 0.5
