@@ -16,6 +16,7 @@ from bouncebook.functions.ledger import is_reversal, line_loan_id, posted_from
 from bouncebook.functions.loans import resolution_time
 from bouncebook.operators.joins import lookup
 from bouncebook.operators.ranking import keep_first
+from bouncebook.operators.sieve import sift
 from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import Settings
 from bouncebook.sources.reader import Sources
@@ -117,9 +118,11 @@ def nsf_events_b(
     notes = details.groupBy(F.col("nsf_transaction_guid").alias("b_transaction_id")).agg(
         F.min(F.coalesce("resolved_date", "updated_date")).alias("noted_at")
     )
+    # Most lines with both ids are payments, which have no charge.
+    lines = ledger.where(HAS_BOTH_IDS).withColumnRenamed("b_transaction_guid", "b_transaction_id")
     a_ids = (
-        ledger.where(HAS_BOTH_IDS)
-        .groupBy(F.col("b_transaction_guid").alias("b_transaction_id"))
+        sift(lines, charges, ["b_transaction_id"])
+        .groupBy("b_transaction_id")
         .agg(F.min("correlation_guid").alias("a_transaction_id"))
     )
     by_id = (

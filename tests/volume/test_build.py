@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from bouncebook.report.episodes import closed_interval_join
+from bouncebook.report.events import nsf_events_b
 from bouncebook.report.stored import REPORT, rebuild_report
 from bouncebook.report.transactions import daily_payments
 from bouncebook.settings import DEFAULTS
@@ -65,3 +66,14 @@ def test_long_versions_of_quiet_loans_stay_unshuffled_when_all_slots_are_used(sp
     found, shuffles = id_shuffles(spark, lambda: values(joined, "state"))
     assert len(set(found)) == len(found) == 256
     assert shuffles < 0.5
+
+
+def test_lines_without_a_charge_are_not_shuffled_to_find_its_other_id(spark):
+    ledger = numbered_rows(spark, "ledger", b_transaction_guid=LONG_ID, correlation_guid="id")
+    issued = {"transaction_guid": LONG_ID, "created_at": "'2024-03-01'"}
+    charges = numbered_rows(spark, "charges_b", 3, **issued)
+    details = numbered_rows(spark, "charge_details_b", 0)
+    events = nsf_events_b(charges, details, ledger, DEFAULTS.history_start)
+    found, shuffles = id_shuffles(spark, lambda: values(events, "a_transaction_id"))
+    assert found == [("0",), ("1",), ("2",)]
+    assert shuffles < 0.1
