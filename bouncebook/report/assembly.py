@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.operators.intervals import SpanIndex
 from bouncebook.operators.joins import crowded_keys, fan_out_join
-from bouncebook.operators.sieve import Sieve
+from bouncebook.operators.sieve import Sieve, sift
 from bouncebook.report.columns import REPORT_COLUMNS, TRANSACTION_COLUMNS
 from bouncebook.report.loan_state import (
     index_versions,
@@ -79,14 +79,13 @@ def assemble_report(
         lambda: materialize(repeated_ids(identified.select(id_hash.alias("transaction_id")))),
         lambda: crowded_keys(facts, "loan_id"),
     )
-    with_facts = partial(dimension_lookup, facts=facts, crowded=crowded)
 
     def looked_up(rows: DataFrame, daily: bool = False) -> DataFrame:
         index = versions if daily else versions.near(rows, "posted_date")
         return portfolio_range_join(point_in_time_join(rows, index, daily), calendar)
 
-    def with_own_attributes(found: DataFrame) -> DataFrame:
-        return with_state_bands(with_facts(found)).select(*REPORT_COLUMNS)
+    def with_own_attributes(found: DataFrame, facts: DataFrame) -> DataFrame:
+        return with_state_bands(dimension_lookup(found, facts, crowded)).select(*REPORT_COLUMNS)
 
     # The sieve can be broadcast however many ids repeat, so no join by id shuffles all payments.
     repeated = repeated.selectExpr("transaction_id AS _id_hash", "true AS _shared")
@@ -97,15 +96,19 @@ def assemble_report(
     suspects = others.where("_suspect").join(repeated, id_hash == F.col("_id_hash"), "left")
     suspects = materialize(suspects.drop("_id_hash"))
     unshared = others.where("NOT _suspect").union(suspects.where("_shared IS NULL").drop("_shared"))
+    their_facts = sift(facts, others, ["loan_id"])
+    with_facts = partial(
+        dimension_lookup, facts=sift(facts, suspects, ["loan_id"]), crowded=crowded
+    )
     rest = (
-        with_own_attributes(unshared)
+        with_own_attributes(unshared, their_facts)
         .unionByName(attach_attributes(suspects.where("_shared"), with_facts))
         .unionByName(transactions.where("transaction_id IS NULL"), allowMissingColumns=True)
     )
     # These rows are few, and would otherwise be stored as a tiny file per task and month.
     by_month = rest.hint("rebalance", "is_nsf", "posted_year", "posted_month")
     # A merge join leaves each loan's payments side by side, where their attributes compress well.
-    return with_own_attributes(payments.hint("merge")).unionByName(by_month)
+    return with_own_attributes(payments.hint("merge"), facts).unionByName(by_month)
 
 
 def attach_attributes(found: DataFrame, with_facts: Callable[[DataFrame], DataFrame]) -> DataFrame:

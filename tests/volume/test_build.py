@@ -2,10 +2,14 @@
 
 from pyspark.sql import functions as F
 
+from bouncebook.report.assembly import assemble_report
 from bouncebook.report.episodes import closed_interval_join
 from bouncebook.report.events import nsf_events_b
+from bouncebook.report.loan_state import index_versions
+from bouncebook.report.origination import loan_facts
 from bouncebook.report.stored import REPORT, rebuild_report
-from bouncebook.report.transactions import daily_payments
+from bouncebook.report.transactions import daily_payments, described_transactions
+from bouncebook.runtime.scratch import materialize
 from bouncebook.settings import DEFAULTS
 from bouncebook.sources.reader import Sources
 from bouncebook.sources.store import TableStore
@@ -77,3 +81,23 @@ def test_lines_without_a_charge_are_not_shuffled_to_find_its_other_id(spark):
     found, shuffles = id_shuffles(spark, lambda: values(events, "a_transaction_id"))
     assert found == [("0",), ("1",), ("2",)]
     assert shuffles < 0.1
+
+
+def test_the_facts_of_a_loan_without_bounces_are_shuffled_only_for_its_payments(scattered_spark):
+    spark, day = scattered_spark, "'2024-03-01'"
+    bounce = {"transaction_guid": "id", "loan_guid": "7", "effective_date": day, "created_at": day}
+    tables = {
+        "ledger": payments(spark).where("loan_guid = '7'"),
+        "charges_b": numbered_rows(spark, "charges_b", 1, **bounce),
+        "loans": numbered_rows(spark, "loans", loan_guid="id", merchant_guid=LONG_ID),
+    }
+    sources = Sources(lambda name: numbered_rows(spark, name, 0)).replacing(tables)
+    rows = described_transactions(sources, DEFAULTS)
+    rows = materialize(rows.union(rows.where("posted_date = '2024-03-02'")))
+    versions = index_versions(sources["loan_snapshots"], rows, DEFAULTS).materialized()
+    inputs = versions, materialize(loan_facts(sources, DEFAULTS)), sources["portfolio_snapshots"]
+    merchants, shuffles = id_shuffles(
+        spark, lambda: values(assemble_report(rows, *inputs, DEFAULTS), "merchant_guid")
+    )
+    assert merchants == values(spark.range(7, 8).selectExpr(LONG_ID)) * 34
+    assert shuffles < 1.5
