@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.operators.joins import crowded_keys, lookup, lookup_repeated
 from bouncebook.operators.ranking import SortOrder, keep_first, sort_columns
-from bouncebook.operators.sieve import fingerprint
+from bouncebook.operators.sieve import fingerprint, sift
 from bouncebook.runtime.scratch import materialize
 
 # A bucket has as many days as a bigint has bits, so any set of its days fits into one number.
@@ -191,13 +191,20 @@ class SpanIndex:
         preference: SortOrder,
         days: DataFrame,
         period: Period | None = None,
+        own_days_only: bool = False,
     ) -> "SpanIndex":
         """Give each day to the first span, by ``preference``, that covers it.
 
         The pieces of an ordinary key are brought together once, for both steps of
         ``of_best_pieces``. Only those of a crowded key take a shuffle for each step.
+
+        ``own_days_only`` says that each key is asked only for its own ``days``, which must then
+        have the key columns. Most pieces in other buckets are dropped before they are shuffled.
         """
         pieces, key = _cut_into_pieces(spans, keys, days, period), keys[0]
+        if own_days_only:
+            asked = days.withColumn(_BUCKET, F.expr(_bucket_of(days.columns[0])))
+            pieces = sift(pieces, asked, [*keys, _BUCKET])
         crowded = crowded_keys(spans, key, _SPANS_PER_TASK)
         if crowded is None:
             return cls.of_best_pieces(pieces.repartition(key), keys, preference)

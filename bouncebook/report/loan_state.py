@@ -45,7 +45,9 @@ def index_versions(snapshots: DataFrame, transactions: DataFrame, settings: Sett
     )
     preference = [*newest_version_first(), *_VERSION_VALUES, F.desc_nulls_last("deposit_day")]
     days = transactions.select("posted_date", "loan_id")
-    return SpanIndex.of_best(spans, ["loan_id"], preference, days, settings.report_period)
+    return SpanIndex.of_best(
+        spans, ["loan_id"], preference, days, settings.report_period, own_days_only=True
+    )
 
 
 def point_in_time_join(

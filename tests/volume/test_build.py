@@ -101,3 +101,13 @@ def test_the_facts_of_a_loan_without_bounces_are_shuffled_only_for_its_payments(
     )
     assert merchants == values(spark.range(7, 8).selectExpr(LONG_ID)) * 34
     assert shuffles < 1.5
+
+
+def test_versions_far_from_any_transaction_of_their_loan_are_not_indexed(spark):
+    version = {"loan_guid": "id", "account_status": LONG_ID, "dbt_valid_from": "'2024-01-01'"}
+    snapshots = numbered_rows(spark, "loan_snapshots", beacon_score="id", **version)
+    rows = frame(spark, "loan_id string, posted_date date", [("7", "2024-03-05")])
+    index = index_versions(snapshots, rows, DEFAULTS)
+    index, shuffles = id_shuffles(spark, index.materialized)
+    assert values(index.attach(rows, "posted_date"), "fico") == [(7,)]
+    assert shuffles < 0.1
