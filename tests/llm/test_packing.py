@@ -18,7 +18,7 @@ from bouncebook.llm.packing import (
     assemble_sequences,
     pack_documents,
 )
-from bouncebook.llm.text import Texts
+from bouncebook.llm.text import Texts, Words
 from bouncebook.llm.tokens import Encoder
 from tests.comparison import records, values
 from tests.llm.corpora import assert_same_bag, frame, odd_documents, prose
@@ -106,3 +106,28 @@ def test_the_job_places_every_token_once_with_little_padding(spark, sample_dir,
     assert not any(unplaced.values())
     lengths = list(sequence_lengths(pieces).values())
     assert max(lengths) == 2048 and np.mean(lengths) > 0.995 * 2048
+
+
+def test_a_known_word_is_not_encoded_again_beside_other_neighbours(tokenizer_file, monkeypatch):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encoder, text = Encoder(tokenizer.to_str()), " voilà pear, apple. voilà apple"
+    encoder.encode(Texts.of([" apple, pear. voilà"]))
+    monkeypatch.setattr(encoder, "tokenizer", None)
+    assert encoder.encode(Texts.of([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
+@pytest.mark.parametrize("hardship", ["none", "full memory", "equal hashes", "added tokens"])
+def test_cuts_at_punctuation_keep_the_tokenizers_own_ids(tokenizer_file, monkeypatch, hardship):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    if hardship == "full memory":
+        monkeypatch.setattr("bouncebook.llm.tokens._REMEMBERED_BYTES", 100_000)
+    elif hardship == "equal hashes":
+        monkeypatch.setattr(Words, "hashes", property(lambda w: np.uint64(w.stops - w.starts)))
+    elif hardship == "added tokens":
+        tokenizer.add_tokens(["a.a", "a)"])
+    parts = [*"   \n\t\x00\x85\xa0\u2003àß.,;:!?)\"'_1a", "word", "'ll", "日本", "<|endoftext|>"]
+    draw, encoder = random.Random(1), Encoder(tokenizer.to_str())
+    for longest in (1, 2, 30, 30, 30, 1):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(longest))) for _ in range(1000)]
+        expected = [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [ids.tolist() for ids in encoder.encode(Texts.of(texts))] == expected
